@@ -29,6 +29,11 @@ def time_text_fault(text: Column) -> Column:
     )
 
 
+def hour_start(time: Column) -> Column:
+    """The start of the timestamp's hour. ``date_trunc`` would go through the session's zone."""
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def week_start(time: Column) -> Column:
     """The Monday of the timestamp's week."""
     return F.trunc(time.cast("date"), "week")

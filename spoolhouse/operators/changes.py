@@ -7,6 +7,7 @@ from spoolhouse.functions.positions import parse_position, position_text
 from spoolhouse.operators.joins import lookup_join
 
 DELETE, INSERT, UPDATE = 1, 2, 4
+OPERATION_COUNTS = {INSERT: "insert_count", UPDATE: "update_count", DELETE: "delete_count"}
 
 INSTANCE = "capture_instance"
 
@@ -28,8 +29,7 @@ def is_operation(operation: int) -> Column:
 
 def operation_counts() -> list[Column]:
     """The aggregates ``insert_count``, ``update_count`` and ``delete_count``."""
-    names = {INSERT: "insert_count", UPDATE: "update_count", DELETE: "delete_count"}
-    return [F.count_if(is_operation(operation)).alias(name) for operation, name in names.items()]
+    return [F.count_if(is_operation(code)).alias(name) for code, name in OPERATION_COUNTS.items()]
 
 
 def distinct_changes(changes: DataFrame, *columns: str | Column) -> DataFrame:
@@ -47,6 +47,11 @@ def user_instances(instances: DataFrame) -> DataFrame:
     return instances.where(~F.col("is_ms_shipped"))
 
 
+def source_table_name() -> Column:
+    """The captured table as ``schema.table``."""
+    return F.concat_ws(".", "source_schema", "source_table").alias("source_table_name")
+
+
 def destination_table() -> Column:
     """The name of a captured table's change table. All instances of the table share it."""
     table = F.format_string("%s_%s__changes", "source_schema", "source_table")

@@ -1,6 +1,5 @@
 """Adding factored diameter inches (FDI) to parts from the size and wall-thickness lookups."""
 
-import hashlib
 import logging
 from functools import cached_property
 
@@ -69,10 +68,9 @@ class FactorLookups:
         ]
 
     @cached_property
-    def fingerprint(self) -> str | None:
-        """Changes whenever :meth:`enrich` may give other values; None if the lookups are large."""
-        content = [self._size.inline_rows, self._wall.inline_rows]
-        return None if None in content else hashlib.sha256(repr(content).encode()).hexdigest()
+    def fingerprint(self) -> str:
+        """Changes whenever :meth:`enrich` may give other values."""
+        return f"{self._size.fingerprint()}/{self._wall.fingerprint()}"
 
 
 def _has_inputs(parts: DataFrame) -> bool:

@@ -1,5 +1,6 @@
 """Matching values to the intervals that contain them, without a nested-loop join."""
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -95,6 +96,12 @@ class IntervalLookup:
             .select("low", F.least("high", "covered_to").alias("high"))
         )
 
+    def fingerprint(self) -> str:
+        """A digest of the intervals that doesn't depend on their order or repeats."""
+        if self.inline_rows is not None:
+            return hashlib.sha256(repr(self.inline_rows).encode()).hexdigest()
+        return str(self._intervals.distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0])
+
     def _first_match(self, value: str) -> Column:
         cases = " ".join(
             f"WHEN {quoted(value)} >= double('{low}') AND {quoted(value)} <= double('{high}') "

@@ -9,6 +9,7 @@ from spoolhouse.operators.changes import (
     DELETE,
     INSERT,
     INSTANCE,
+    OPERATION_COUNTS,
     RECORD_KEY,
     UPDATE,
     destination_table,
@@ -183,7 +184,6 @@ def cdc_instance_cutover(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_transactions(changes: DataFrame) -> DataFrame:
     """Each source transaction with the instances and records that it touched and its operations."""
-    counts = ("insert_count", "update_count", "delete_count")
     latest = F.max("commit_time").alias("commit_time")
     return (
         distinct_changes(changes, "record_id", "commit_time")
@@ -193,7 +193,7 @@ def summarize_transactions(changes: DataFrame) -> DataFrame:
         .agg(
             latest,
             F.count("*").alias("instance_count"),
-            *[F.sum(name).alias(name) for name in ("record_count", *counts)],
+            *[F.sum(name).alias(name) for name in ("record_count", *OPERATION_COUNTS.values())],
         )
         .transform(show_positions, "start_lsn")
     )

@@ -1,6 +1,7 @@
 """Named Parquet tables in the session's catalog, for readers who use SQL."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from spoolhouse.functions.identifiers import quoted
 from spoolhouse.sources.files import FreshFolder
 from spoolhouse.sources.schemas import SchemaConflict, conform, evolve_schema
+from spoolhouse.sources.scratch import Scratch
 
 
 class Catalog:
@@ -22,6 +24,11 @@ class Catalog:
         self._folder = str(folder).rstrip("/")
         self._prefix = prefix
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Catalog":
+        """An empty environment for a trial run, with its files in the shared checkpoint folder."""
+        return cls(spark, Scratch(spark, "catalog").path, prefix=f"scratch_{uuid.uuid4().hex}_")
+
     def sql_name(self, name: str) -> str:
         """The name under which SQL finds the table."""
         return ".".join(map(quoted, self._parts(name)))

@@ -1,5 +1,6 @@
 """What a load asks of a source, and what a source must be able to do."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, Protocol
 
@@ -9,6 +10,14 @@ from pyspark.sql import functions as F
 from spoolhouse.functions.identifiers import column
 from spoolhouse.functions.times import literal
 
+# The types as which a text column's marks can be compared; as text, '9' would be above '10'.
+MARK_TYPES = {"bigint": "bigint", "timestamp": "timestamp_ntz"}
+
+
+def mark_value(name: str, mark_type: str | None = None) -> Column:
+    """A mark column in the type in which it is compared: its own, or one of ``MARK_TYPES``."""
+    return column(name).try_cast(MARK_TYPES[mark_type]) if mark_type else column(name)
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -22,9 +31,10 @@ class Increment:
     column: str
     mark: Any
     lookback: Any = None
+    mark_type: str | None = None
 
     def condition(self) -> Column:
-        value = column(self.column)
+        value = mark_value(self.column, self.mark_type)
         if self.lookback is None:
             return value > literal(self.mark)
         return (value >= literal(self.mark - self.lookback)) | value.isNull()
@@ -40,15 +50,29 @@ class TableSource(Protocol):
         """The whole table, or only the rows of the increment."""
 
 
-def greatest_values(rows: DataFrame, *values: Column) -> list[Any]:
-    """The maximum of each value in its own type and at full precision; None where there is none.
+@dataclass(frozen=True)
+class FrameSource:
+    """Source tables given as DataFrames, so anything that Spark can read can be landed."""
+
+    tables: Mapping[str, DataFrame]
+
+    def columns(self, table: str) -> list[str] | None:
+        return self.tables[table].columns if table in self.tables else None
+
+    def read(self, table: str, increment: Increment | None = None) -> DataFrame:
+        rows = self.tables[table]
+        return rows.where(increment.condition()) if increment else rows
+
+
+def exact_values(rows: DataFrame, *aggregates: Column) -> list[Any]:
+    """Aggregates over all rows, each in its own type and at full precision.
 
     Arrow carries the result because it keeps timestamps with and without a zone apart.
     """
-    maxima = rows.agg(*[F.max(value).alias(f"max_{n}") for n, value in enumerate(values)])
-    return [result[0].as_py() for result in maxima.toArrow().columns]
+    results = rows.agg(*[value.alias(f"value_{n}") for n, value in enumerate(aggregates)])
+    return [result[0].as_py() for result in results.toArrow().columns]
 
 
 def high_water_mark(rows: DataFrame, name: str) -> Any:
     """The greatest value of one column, None if it has no value."""
-    return greatest_values(rows, column(name))[0]
+    return exact_values(rows, F.max(column(name)))[0]

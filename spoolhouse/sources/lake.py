@@ -19,6 +19,7 @@ from spoolhouse.sources.schemas import conform, evolve_schema
 _DATA, _VERSIONS = "data", "_versions"
 
 Notes = Mapping[str, Any]
+Bookmark = list
 
 
 class UnreadableTable(OSError):
@@ -43,6 +44,11 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson({"fields": self.fields})
 
+    @property
+    def bookmark(self) -> Bookmark:
+        """Names this version. A table that is made anew under the same path never repeats it."""
+        return [self.number, *self.paths[-1:]]
+
 
 class LakeTable:
     """A table addressed by its path."""
@@ -79,15 +85,19 @@ class LakeTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._scan(version.schema, version.paths)
 
-    def read_appended(self, after: int, through: int | None = None) -> DataFrame | None:
-        """The rows appended after a version, without opening older files.
+    def read_appended(self, after: Bookmark | None, through: int | None = None) -> DataFrame | None:
+        """The rows appended after a bookmarked version, without opening older files.
 
-        None if the table was rewritten in between, so that new rows can't be told by their files.
+        None if new rows can't be told by their files: there is no bookmark, it belongs to another
+        table, or this one was rewritten since.
         """
-        earlier, later = set(self.version(after).paths), self.version(through)
-        if not earlier.issubset(later.paths):
+        later = self.version(through)
+        if after is None or after[0] > later.number:
+            return None
+        earlier = self.version(after[0])
+        if earlier.bookmark != after or not set(earlier.paths) <= set(later.paths):
             return None
-        return self._scan(later.schema, [path for path in later.paths if path not in earlier])
+        return self._scan(later.schema, sorted(set(later.paths) - set(earlier.paths)))
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows in some of the table's files, named as in ``_metadata.file_path``."""
