@@ -34,6 +34,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def listed(names: Iterable[str], qualifier: str | None = None) -> str:
+    """The names as a SQL list. Wide projections are built as text, which costs one JVM call."""
+    return ", ".join(f"{qualifier}.{quoted(name)}" if qualifier else quoted(name) for name in names)
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name, whatever characters it holds."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))

@@ -11,8 +11,13 @@ POSITION_BYTES = 10
 _POSITION_TEXT = rf"(?i)\A0x[0-9a-f]{{{2 * POSITION_BYTES}}}\z"
 
 
+def format_position(position: bytes) -> str:
+    """A position as ``0x`` and lower-case hex digits. Such texts sort like the positions."""
+    return f"0x{position.hex()}"
+
+
 def position_text(position: Column | str) -> Column:
-    """A position as ``0x`` and lower-case hex digits."""
+    """:func:`format_position` for a column."""
     return F.concat(F.lit("0x"), F.lower(F.hex(position)))
 
 

@@ -4,52 +4,52 @@ These are aggregations, not ranking windows: every task reduces its own rows bef
 so a key that holds a third of the table sends one row per task.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.identifiers import column
+from spoolhouse.functions.identifiers import column, listed, quoted
 
 
 def has_key(keys: Sequence[str]) -> Column:
     """True where no part of the key is null. Other rows match nothing, not even each other."""
-    return reduce(and_, [column(key).isNotNull() for key in keys])
+    return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Each key's last row by ``order_by``, whole, plus aggregates over all of the key's rows."""
-    return _one_per_key(rows, keys, order_by, F.max_by, totals)
+    return _one_per_key(rows, keys, order_by, "max_by", totals)
 
 
 def earliest_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Each key's first row by ``order_by``, whole, plus aggregates over all of the key's rows."""
-    return _one_per_key(rows, keys, order_by, F.min_by, totals)
+    return _one_per_key(rows, keys, order_by, "min_by", totals)
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't stored yet."""
-    return rows.join(stored.select(*map(column, keys)).distinct(), list(keys), "left_anti").select(
-        *map(column, rows.columns)
-    )
+def unseen_rows(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The rows whose key isn't stored yet. ``stored_keys`` holds the key columns, each key once."""
+    unseen = rows.join(stored_keys, stored_keys.columns, "left_anti")
+    return unseen.selectExpr(*map(quoted, rows.columns))
 
 
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    choose: Callable[[Column, Column], Column],
+    choose: str,
     totals: dict[str, Column],
 ) -> DataFrame:
-    values = F.struct(*[column(name) for name in rows.columns if name not in keys])
+    values = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*map(column, keys)).agg(
-        choose(values, F.struct(*map(column, order_by))).alias("_chosen"),
+        F.expr(f"{choose}(struct({listed(values)}), struct({listed(order_by)})) AS _chosen"),
         *[total.alias(name) for name, total in totals.items()],
     )
-    return chosen.select("*", "_chosen.*").select(*map(column, [*rows.columns, *totals]))
+    shown = [*rows.columns, *totals]
+    return chosen.selectExpr(
+        *[f"_chosen.{quoted(name)}" if name in values else quoted(name) for name in shown]
+    )

@@ -10,48 +10,53 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.operators.joins import salted_join
-from spoolhouse.sources.scratch import Iteration
+from spoolhouse.operators.joins import hot_keys, salted_join
+from spoolhouse.sources.scratch import Iteration, Pass
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)``, rows ``(node, component)``, where the component is its least node.
 
-    That least node has no row of its own. The method is the alternating large-star and small-star
-    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never adds links.
+    That least node has no row of its own. The method, which never adds links, is the alternating
+    large-star and small-star of Kiveris et al., "Connected Components in MapReduce and Beyond".
     """
     iteration = Iteration(links.sparkSession, "components")
     downward = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges, _ = iteration.advance(downward.where("high != low").distinct(), F.lit(True))
+    edges = iteration.advance(downward.where("high != low").distinct(), F.lit(True))
     quiet_steps = 0
     for step in cycle([_large_star, _small_star]):
         stepped = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = iteration.advance(stepped, F.col("moved"))
-        quiet_steps = 0 if moved else quiet_steps + 1
+        edges = iteration.advance(stepped, F.col("moved"))
+        quiet_steps = 0 if edges.unfinished else quiet_steps + 1
         if quiet_steps == 2:
             break
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return edges.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: Pass) -> DataFrame:
     """Move each edge's low end on to that node's least neighbour."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return salted_join(edges.select("high", "low"), least, ["low"], "left").select(
+    least = edges.rows.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    return _join_edges(edges, least, "low").select(
         "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: Pass) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = edges.rows.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.col("low") != F.col("least")
-    return salted_join(edges.select("high", "low"), least, ["high"]).select(
+    return _join_edges(edges, least, "high").select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
         moved.alias("moved"),
     )
 
 
+def _join_edges(edges: Pass, nodes: DataFrame, end: str) -> DataFrame:
+    hubs = hot_keys(edges.rows, [end], edges.row_count)
+    return salted_join(edges.rows.select("high", "low"), nodes, [end], "left", hot=hubs)
+
+
 def roll_up_tree(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """For rows ``(node, parent, amounts...)``, each node's ``root``, ``depth`` and subtree sums.
 
@@ -71,23 +76,24 @@ def roll_up_tree(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         *amounts,
     )
     iteration = Iteration(nodes.sparkSession, "tree")
-    state, climbing = iteration.advance(start, F.col("climbing"))
+    state = iteration.advance(start, F.col("climbing"))
     climbing_before = None
-    while climbing not in (0, climbing_before):
-        climbing_before = climbing
-        state, climbing = iteration.advance(_double_reach(state, amounts), F.col("climbing"))
+    while state.unfinished not in (0, climbing_before):
+        climbing_before = state.unfinished
+        state = iteration.advance(_double_reach(state, amounts), F.col("climbing"))
 
     results = {"root": F.col("up"), "depth": F.col("depth").cast("int")}
     results.update({name: F.col(name) for name in amounts})
-    return state.select(
+    return state.rows.select(
         "node", *[F.when(~F.col("climbing"), value).alias(name) for name, value in results.items()]
     )
 
 
-def _double_reach(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    climbers = state.where("climbing")
-    above = state.select(F.struct("up", "depth", "climbing").alias("above"), "node")
-    jumped = salted_join(climbers, above.withColumnRenamed("node", "up"), ["up"]).select(
+def _double_reach(state: Pass, amounts: Sequence[str]) -> DataFrame:
+    climbers = state.rows.where("climbing")
+    above = state.rows.selectExpr("struct(up, depth, climbing) AS above", "node AS up")
+    hubs = hot_keys(climbers, ["up"], state.unfinished)
+    jumped = salted_join(climbers, above, ["up"], hot=hubs).select(
         "node",
         "above.up",
         (F.col("depth") + F.col("above.depth")).alias("depth"),
@@ -96,7 +102,7 @@ def _double_reach(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     )
     handed_up = climbers.select(F.col("up").alias("node"), *amounts)
     return (
-        jumped.unionByName(state.where("NOT climbing"))
+        jumped.unionByName(state.rows.where("NOT climbing"))
         .unionByName(handed_up, allowMissingColumns=True)
         .groupBy("node")
         .agg(

@@ -55,8 +55,8 @@ def range_join(
 class IntervalLookup:
     """Gives a number the least ``result`` of the intervals that contain it, so rows never multiply.
 
-    Up to ``inline_limit`` intervals become a CASE expression, which needs no join. A larger table
-    is matched with the distinct values only and joined back.
+    Up to ``inline_limit`` intervals become an expression, which needs no join. A larger table is
+    matched with the distinct values only and joined back.
     """
 
     def __init__(self, table: DataFrame, low: str, high: str, result: str, inline_limit: int = 128):
@@ -87,10 +87,11 @@ class IntervalLookup:
         return lookup_join(rows.drop(self._result), least, [value], "left")
 
     def overlaps(self) -> DataFrame:
-        """The stretches, ``low`` to ``high``, where an interval overlaps those that start earlier."""
+        """The stretches, ``low`` to ``high``, in which an interval overlaps an earlier one."""
         earlier = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
         return (
-            self._intervals.distinct()
+            self._intervals.coalesce(1)
+            .distinct()
             .withColumn("covered_to", F.max("high").over(earlier))
             .where(F.col("low") <= F.col("covered_to"))
             .select("low", F.least("high", "covered_to").alias("high"))
@@ -103,10 +104,16 @@ class IntervalLookup:
         return str(self._intervals.distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0])
 
     def _first_match(self, value: str) -> Column:
-        cases = " ".join(
-            f"WHEN {quoted(value)} >= double('{low}') AND {quoted(value)} <= double('{high}') "
-            f"THEN double('{result}')"
-            for low, high, result in self.inline_rows
-        )
-        first = F.expr(f"CASE {cases} END") if cases else F.lit(None)
-        return first.cast(self._intervals.schema[self._result].dataType)
+        """Single points go into a map, whose generated code stays short however many there are."""
+        number, value = "double('{}')".format, quoted(value)
+        if all(low == high for low, high, _ in self.inline_rows):
+            least = {low: result for low, _, result in reversed(self.inline_rows)}
+            entries = ", ".join(f"{number(low)}, {number(result)}" for low, result in least.items())
+            first = f"map({entries})[double({value})]" if entries else "NULL"
+        else:
+            cases = " ".join(
+                f"WHEN {value} >= {number(low)} AND {value} <= {number(high)} THEN {number(result)}"
+                for low, high, result in self.inline_rows
+            )
+            first = f"CASE {cases} END"
+        return F.expr(first).cast(self._intervals.schema[self._result].dataType)

@@ -15,10 +15,11 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 SHARES = "_shares"
 
+MIN_PROBES_OF_HOT_KEY = 3
+
 _PROBES_PER_PARTITION = 16
 _MAX_PROBES = MAX_BROADCAST_ROWS // 2
 _MIN_ROWS_PER_PROBE = 1_000
-_MIN_PROBES_OF_HOT_KEY = 3
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
@@ -29,23 +30,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def probe(rows: DataFrame) -> list[Row]:
+def probe(rows: DataFrame, row_count: int | None = None) -> list[Row]:
     """A few random rows per shuffle partition, each standing for a fraction of one task's work.
 
     Probes only decide how work is divided between tasks; no result depends on which rows are
     drawn. There are never more than ``MAX_BROADCAST_ROWS``.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
+    total = rows.count() if row_count is None else row_count
     wanted = min(_PROBES_PER_PARTITION * partitions, _MAX_PROBES, total // _MIN_ROWS_PER_PROBE)
-    return rows.sample(wanted / total, seed=0).take(2 * wanted) if wanted else []
+    if wanted < MIN_PROBES_OF_HOT_KEY:
+        return []
+    # With a sort, all partitions are read at once; a bare limit would read them wave by wave.
+    return rows.sample(wanted / total, seed=0).orderBy(F.rand(0)).take(2 * wanted)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
     """The keys that would overload a task, each with the number of ``SHARES`` to divide it into."""
     key_rows = rows.select(*map(column, keys))
-    counts = Counter(probe(key_rows))
-    hot = [(*key, count) for key, count in counts.items() if count >= _MIN_PROBES_OF_HOT_KEY]
+    counts = Counter(probe(key_rows, row_count))
+    hot = [(*key, count) for key, count in counts.items() if count >= MIN_PROBES_OF_HOT_KEY]
     schema = StructType([*key_rows.schema, StructField(SHARES, IntegerType())])
     return F.broadcast(control_frame(rows.sparkSession, hot, schema))
 

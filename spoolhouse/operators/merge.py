@@ -7,17 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.identifiers import column, find_column, quoted, snake_case
+from spoolhouse.functions.identifiers import column, find_column, listed, quoted, snake_case
 from spoolhouse.operators.dedupe import has_key, latest_per_key
 from spoolhouse.sources.lake import LakeTable, Notes
-from spoolhouse.sources.schemas import conform, evolve_schema
+from spoolhouse.sources.schemas import conform, evolve_schema, union_as
+from spoolhouse.sources.written import write_split
 
 logger = logging.getLogger(__name__)
 
 ACTION = "merge_action"
 
-# Up to this many files, rewriting all of them is cheaper than finding out which ones change.
-_FEW_FILES = 16
+# Up to this many rows, rewriting a whole table is cheaper than finding the files that change.
+SMALL_TABLE_ROWS = 20_000_000
+
+_COUNTED = ("inserted", "updated", "deleted")
 
 
 @dataclass(frozen=True)
@@ -59,43 +62,43 @@ def resolve_key(columns: Sequence[str], name: str) -> str:
     raise ValueError(f"neither {name} nor id is among the columns {list(columns)}")
 
 
-def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+def merge_rows(target: DataFrame | None, source: DataFrame, rule: MergeRule) -> DataFrame:
     """All merged and all deleted rows, each with its ``merge_action``.
 
     The action is ``inserted``, ``updated``, ``kept`` or ``deleted``. An update takes every source
     value, nulls included, and keeps the columns that only the target has. Rows without a key
-    bypass the join, where they would all meet in one task.
+    bypass the join, where they would all meet in one task. A missing target counts as empty.
     """
-    schema = evolve_schema(target.schema, source.schema)
     keyed = has_key(rule.keys)
-    unmatched = "deleted" if rule.full_snapshot else "kept"
-
-    old = conform(target.where(keyed), schema).withColumn("_stored", F.lit(True))
-    new = conform(_one_offer_per_key(source.where(keyed), rule), schema)
-    pairs = old.alias("old").join(
-        new.withColumn("_offered", F.lit(True)).alias("new"), list(rule.keys), "full"
-    )
-
-    def side(alias: str, name: str):
-        return F.col(f"{alias}.{quoted(name)}")
+    offers, strays = _one_offer_per_key(source.where(keyed), rule), source.where(~keyed)
+    if target is None:
+        return offers.union(strays).withColumn(ACTION, F.lit("inserted"))
 
-    action = F.when(F.isnull("_stored"), "inserted").when(F.isnull("_offered"), unmatched)
-    if rule.only_newer:
-        stored, offered = (F.struct(*[side(s, n) for n in rule.order_by]) for s in ("old", "new"))
-        action = action.when(offered <= stored, "kept")
+    schema = evolve_schema(target.schema, source.schema)
+    target = conform(target, schema)
+    old = target.where(keyed).selectExpr("*", "true AS _stored").alias("old")
+    new = conform(offers, schema).selectExpr("*", "true AS _offered").alias("new")
 
-    takes_source = F.col(ACTION).isin("inserted", "updated")
+    unmatched = "deleted" if rule.full_snapshot else "kept"
+    stored, offered = (f"struct({listed(rule.order_by, side)})" for side in ("old", "new"))
+    action = f"""
+        CASE WHEN _stored IS NULL THEN 'inserted'
+             WHEN _offered IS NULL THEN '{unmatched}'
+             WHEN {f"{offered} <= {stored}" if rule.only_newer else "false"} THEN 'kept'
+             ELSE 'updated' END"""
     values = [
-        F.when(takes_source, side("new", name)).otherwise(side("old", name)).alias(name)
+        "IF(_takes_source, new.{0}, old.{0}) AS {0}".format(quoted(name))
         if find_column(source.columns, name)
-        else side("old", name)
+        else f"old.{quoted(name)}"
         for name in schema.names
     ]
     return (
-        pairs.withColumn(ACTION, action.otherwise("updated"))
-        .select(*values, ACTION)
-        .union(conform(target.where(~keyed), schema).withColumn(ACTION, F.lit(unmatched)))
-        .union(conform(source.where(~keyed), schema).withColumn(ACTION, F.lit("inserted")))
+        old.join(new, [F.expr(f"old.{key} = new.{key}") for key in map(quoted, rule.keys)], "full")
+        .withColumn(ACTION, F.expr(action))
+        .withColumn("_takes_source", F.col(ACTION).isin("inserted", "updated"))
+        .selectExpr(*values, ACTION)
+        .union(target.where(~keyed).withColumn(ACTION, F.lit(unmatched)))
+        .union(conform(strays, schema).withColumn(ACTION, F.lit("inserted")))
     )
 
 
@@ -104,36 +107,51 @@ def merge_into(
     source: DataFrame,
     rule: MergeRule,
     notes: Notes | None = None,
-    keep_action: bool = False,
+    small_table_rows: int = SMALL_TABLE_ROWS,
 ) -> RowCounts:
     """Merge into a stored table, creating it if need be, and publish the result as one version.
 
-    Only the files that hold a matched key are rewritten. Finding them reads the source's keys
-    once more, so the source must not change during the call. With ``keep_action`` every row is
-    rewritten and records what this merge did to it.
+    Of a large table, only the files that hold a matched key are rewritten. Finding them reads the
+    source's keys once more, so the source must not change during the call.
     """
-    target = table.read() if table.exists() else source.limit(0)
-    partial = not (rule.full_snapshot or keep_action) and len(target.inputFiles()) > _FEW_FILES
-    if partial:
+    stored = table.version()
+    target = table.read() if stored.number else None
+    files = None
+    if stored.row_count > small_table_rows and not rule.full_snapshot:
         files = _files_with_keys(target, source, rule.keys)
         target = table.read_files(files)
 
     observed = Observation()
-    actions = ("inserted", "updated", "deleted")
-    merged = (
-        merge_rows(target.drop(ACTION), source, rule)
-        .observe(observed, *[F.count_if(F.col(ACTION) == name).alias(name) for name in actions])
-        .where(F.col(ACTION) != "deleted")
-    )
-    if partial:
-        table.replace_files(files, merged.drop(ACTION), notes)
+    counters = [F.expr(f"count_if({ACTION} = '{name}') AS {name}") for name in _COUNTED]
+    merged = merge_rows(target, source, rule).observe(observed, *counters)
+    surviving = merged.where(F.col(ACTION) != "deleted").drop(ACTION)
+    if files is None:
+        table.overwrite(surviving, notes)
     else:
-        table.overwrite(merged if keep_action else merged.drop(ACTION), notes)
+        table.replace_files(files, surviving, notes)
     counts = RowCounts(**observed.get)
     logger.info("merged into %s: %s", table.path, counts)
     return counts
 
 
+def merge_with_audit(
+    table: LakeTable, source: DataFrame, rule: MergeRule
+) -> tuple[RowCounts, DataFrame]:
+    """Like :func:`merge_into`, but also return every row with its action, deleted rows included.
+
+    The rows are written once, in a folder per action. The table lists all but that of the deleted.
+    """
+    merged = merge_rows(table.read() if table.exists() else None, source, rule)
+    folders = write_split(merged, ACTION, table.new_folder())
+    surviving = [files for action, files in folders.items() if action != "deleted"]
+    table.replace_with(surviving, merged.drop(ACTION).schema)
+
+    counts = RowCounts(**{name: folders[name].row_count for name in _COUNTED if name in folders})
+    logger.info("merged into %s: %s", table.path, counts)
+    audit = [table.spark.read.schema(files.schema).parquet(files.path) for files in folders.values()]
+    return counts, union_as(table.spark, merged.schema, audit)
+
+
 def _one_offer_per_key(source: DataFrame, rule: MergeRule) -> DataFrame:
     if rule.order_by:
         return latest_per_key(source, rule.keys, rule.order_by)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.operators.dedupe import has_key, latest_per_key
 from spoolhouse.operators.intervals import with_rank
-from spoolhouse.operators.joins import equi_join, probe
+from spoolhouse.operators.joins import MIN_PROBES_OF_HOT_KEY, equi_join, probe
 from spoolhouse.sources.control import control_frame
 
 _SLICE, _IS_CUT = "_slice", "_is_cut"
@@ -73,18 +73,23 @@ class Timeline:
         cuts = defaultdict(list)
         for *key, point in probe(points):
             cuts[tuple(key)] += point
-        self._most_cuts = max(map(len, cuts.values()), default=0)
-        listed = [(*key, points_of_key) for key, points_of_key in cuts.items()]
-        self._cuts = control_frame(like.sparkSession, listed, points.schema).withColumn(
+        hot = [(*key, found) for key, found in cuts.items() if len(found) >= MIN_PROBES_OF_HOT_KEY]
+        self._most_cuts = max((len(row[-1]) for row in hot), default=0)
+        self._cuts = control_frame(like.sparkSession, hot, points.schema).withColumn(
             "_cuts", F.sort_array("_cuts")
         )
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 
-        The result keeps two helper columns, so that annotating it again needs no further shuffle.
+        The result may keep two helper columns, so that annotating it again needs no new shuffle.
         """
-        inputs = self._sliced(rows).withColumns({name: m.value for name, m in measures.items()})
+        inputs = rows.withColumns({name: m.value for name, m in measures.items()})
+        if not self._most_cuts:
+            whole = Window.partitionBy(*self._keys).orderBy(*self._order)
+            return inputs.withColumns({name: m.over(name, whole) for name, m in measures.items()})
+
+        inputs = self._sliced(inputs)
         position, slice_key = F.struct(*self._order), [*self._keys, _SLICE]
 
         summaries = (

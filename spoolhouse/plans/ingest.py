@@ -3,18 +3,20 @@
 A landing's high-water mark is always worked out from its own rows, so the two can't drift apart.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import find_column, snake_case
 from spoolhouse.functions.times import literal, utc_now
 from spoolhouse.operators.dedupe import unseen_rows
 from spoolhouse.operators.merge import resolve_key
-from spoolhouse.operators.versions import INGESTED_AT
+from spoolhouse.operators.versions import INGESTED_AT, with_load_time
 from spoolhouse.plans.registry import SHARED_DESTINATION, Entry, read_entries
 from spoolhouse.plans.runs import (
     DEFAULT_WORKERS,
@@ -28,13 +30,50 @@ from spoolhouse.plans.runs import (
 )
 from spoolhouse.sources.files import Folder
 from spoolhouse.sources.increments import Increment, TableSource, exact_values, mark_value
-from spoolhouse.sources.lake import LakeTable
+from spoolhouse.sources.lake import Bookmark, LakeTable
+from spoolhouse.sources.schemas import conform
 
 LANDING_PREFIX = "raw__"
 
-# Notes on a landing: the run that wrote last, the load time of the newest full reload, and per mark
-# column the version after which its greatest value was landed.
-_RUN, RELOADED_AT, _PEAK = "run", "reloaded_at", "peak"
+# The notes on a landing: the run that wrote last, the load times of the last load and of the last
+# full reload, and per mark column the version after which its greatest value was landed.
+_RUN = "run"
+_LOADED_AT = "loaded_at"
+RELOADED_AT = "reloaded_at"
+_PEAK = "peak"
+
+
+class MissingTable(LookupError):
+    """The source has no table of that name."""
+
+
+@dataclass(frozen=True)
+class Load:
+    """What one call of :func:`land` did. ``increment`` is None if it fetched the whole table."""
+
+    landing: LakeTable
+    after: Bookmark
+    through: int
+    row_count: int
+    mark_column: str | None
+    increment: Increment | None
+
+    def rows(self) -> DataFrame:
+        """The appended rows, read from the landing."""
+        return self.landing.read_appended(self.after, self.through)
+
+    def rows_with_reason(self) -> DataFrame:
+        """The appended rows, each ``new`` or else one that a strict mark would have lost.
+
+        Those are ``undated``, ``tie`` with the mark, or ``late``, which means below it.
+        """
+        reason = F.lit("new")
+        if self.increment:
+            value, mark = self.increment.value(), literal(self.increment.mark)
+            reason = F.when(value == mark, "tie").when(value < mark, "late").otherwise(reason)
+        if self.mark_column:
+            reason = F.when(mark_value(self.mark_column).isNull(), "undated").otherwise(reason)
+        return self.rows().withColumn("reason", reason)
 
 
 def landing_table(spark: SparkSession, landing_folder: str, destination: str) -> LakeTable:
@@ -48,7 +87,7 @@ def ingest(
     reload: bool = False,
     workers: int = DEFAULT_WORKERS,
 ) -> RunReport:
-    """Land every registered table. A failure stops no other table; a restart lands nothing twice."""
+    """Land every registered table. A failure stops no other; a restart lands nothing twice."""
     spark = registry.sparkSession
     entries = read_entries(registry)
     run = Run(spark, landing_folder)
@@ -72,11 +111,12 @@ def ingest_entry(
     def work() -> dict:
         if SHARED_DESTINATION in entry.faults:
             return {"status": REJECTED, "detail": SHARED_DESTINATION}
-        if source.columns(entry.source_table) is None:
-            return {"status": SKIPPED, "detail": "the source has no such table"}
         landing = landing_table(spark, landing_folder, entry.destination_table)
-        inserted = land(entry, source, landing, run_id, reload)
-        return {"inserted": inserted, "table_rows": landing.version().row_count}
+        try:
+            load = land(entry, source, landing, run_id, reload)
+        except MissingTable as missing:
+            return {"status": SKIPPED, "detail": str(missing)}
+        return {"inserted": load.row_count, "table_rows": landing.version(load.through).row_count}
 
     return [attempt("ingest", entry.source_table, LANDING_PREFIX + entry.destination_table, work)]
 
@@ -87,70 +127,87 @@ def land(
     landing: LakeTable,
     run_id: str | None = None,
     reload: bool = False,
-) -> int:
-    """Append the source rows above the landing's mark, reading them once; return how many.
+) -> Load:
+    """Append the source rows above the landing's mark, reading them once.
 
     Without a mark, all rows are appended. That counts as a full reload, which supersedes all that
-    was landed before it, if ``reload`` is set or the table has no mark column.
+    was landed before it, if ``reload`` is set or the table has no mark column. A landing takes one
+    load per ``run_id``, so a restarted run doesn't repeat a reload.
     """
     stored = landing.version()
     if run_id is not None and stored.notes.get(_RUN) == run_id:
-        return 0
+        return Load(landing, stored.bookmark, stored.number, 0, None, None)
+    columns = source.columns(entry.source_table)
+    if columns is None:
+        raise MissingTable(f"the source has no table {entry.source_table}")
 
-    mark_column = find_column(source.columns(entry.source_table) or [], entry.mark_column)
+    mark_column = find_column(columns, entry.mark_column)
     reload = reload or mark_column is None
     peak = f"{_PEAK} {mark_column} {entry.mark_type}"
-    mark, last_load = _landed_peaks(landing, mark_column, entry.mark_type, stored.notes.get(peak))
-    increment = None
+    mark = last_load = increment = None
+    if stored.number:
+        # A batch fetched above the mark holds the new maximum, so earlier ones needn't be opened.
+        recent = landing.read_appended(stored.notes.get(peak)) or landing.read()
+        mark, last_load = _greatest(recent, (mark_column, entry.mark_type), (INGESTED_AT, None))
     if mark is not None and not reload:
         increment = Increment(mark_column, mark, entry.lookback, entry.mark_type)
     rows = source.read(entry.source_table, increment)
 
+    # Load times tell batches apart and order them, so they rise even if the clock is set back.
     load_time = max(utc_now(), last_load + timedelta(microseconds=1)) if last_load else utc_now()
-    notes = {_RUN: run_id}
+    notes = {_RUN: run_id, _LOADED_AT: load_time.isoformat()}
     if reload:
         notes[RELOADED_AT] = load_time.isoformat()
     elif entry.lookback is None:
         notes[peak] = stored.bookmark
     elif stored.number:
-        rows = unseen_rows(rows, landing.read(), _version_key(rows, entry, mark_column))
-    return landing.append(with_load_time(rows, load_time), notes)
+        rows = _unlanded_versions(rows, landing.read(), entry, mark_column)
+    count = landing.append(with_load_time(rows, load_time), notes)
+    return Load(landing, stored.bookmark, landing.version().number, count, mark_column, increment)
 
 
-def with_load_time(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """The rows with ``ingested_at``, by default now."""
-    return rows.withColumn(INGESTED_AT, literal(load_time or utc_now()))
+def is_from_last_load(landing: LakeTable) -> Column:
+    """Whether a landed row, or a curated row made from it, came with the last load. Never null."""
+    return F.coalesce(F.col(INGESTED_AT) == _noted_time(landing, _LOADED_AT), F.lit(False))
 
 
-def current_rows(landing: LakeTable, version: int | None = None) -> DataFrame:
-    """The landed rows that still count: those of the newest full reload and of later loads."""
-    reloaded_at = landing.version(version).notes.get(RELOADED_AT)
-    rows = landing.read(version)
-    if reloaded_at is None:
-        return rows
-    return rows.where(F.col(INGESTED_AT) >= literal(datetime.fromisoformat(reloaded_at)))
+def is_since_reload(landing: LakeTable, version: int | None = None) -> Column:
+    """Whether a landed row still counts: it came with the last full reload or after it."""
+    if RELOADED_AT not in landing.version(version).notes:
+        return F.lit(True)
+    return F.col(INGESTED_AT) >= _noted_time(landing, RELOADED_AT, version)
 
 
-def _landed_peaks(
-    landing: LakeTable, mark_column: str | None, mark_type: str | None, peak: list | None
-) -> list[Any]:
-    """The greatest landed mark and load time.
+def trace_loads(source_rows: DataFrame, loads: Sequence[Load], key: str) -> DataFrame:
+    """The rows of an insert-only table with ``landed_run``: which of the loads, from 1, took them.
 
-    A batch fetched above the mark holds the new maximum, so earlier batches needn't be opened.
+    It is null for a row that committed only after the mark had passed its place.
     """
-    if not landing.exists():
-        return [None, None]
-    rows = landing.read_appended(peak) or landing.read()
-    landed = [(mark_column, mark_type), (INGESTED_AT, None)]
+    numbered = [
+        load.rows().select(key, F.lit(number).alias("landed_run"))
+        for number, load in enumerate(loads, start=1)
+    ]
+    return source_rows.join(reduce(DataFrame.union, numbered), key, "left")
+
+
+def _noted_time(landing: LakeTable, note: str, version: int | None = None) -> Column:
+    return F.lit(landing.version(version).notes.get(note)).cast("timestamp_ntz")
+
+
+def _greatest(rows: DataFrame, *typed_names: tuple[str | None, str | None]) -> list[Any]:
+    """The maximum of each column, compared as its mark type; None for one that the rows lack."""
     values = [
         mark_value(name, kind) if find_column(rows.columns, name) else F.lit(None).cast("int")
-        for name, kind in landed
+        for name, kind in typed_names
     ]
     return exact_values(rows, *map(F.max, values))
 
 
-def _version_key(rows: DataFrame, entry: Entry, mark_column: str) -> list[str]:
-    """What tells versions apart: the merge key with the row version, or else with the mark."""
+def _unlanded_versions(
+    rows: DataFrame, landed: DataFrame, entry: Entry, mark_column: str
+) -> DataFrame:
+    """Versions are told apart by the merge key with the row version, or else with the mark."""
     spelled = {snake_case(name): name for name in rows.columns}
     keys = [spelled[resolve_key(list(spelled), key)] for key in entry.merge_keys or ["id"]]
-    return list(dict.fromkeys([*keys, spelled.get("row_version", mark_column)]))
+    version_key = rows.select(*dict.fromkeys([*keys, spelled.get("row_version", mark_column)]))
+    return unseen_rows(rows, conform(landed, version_key.schema).distinct())

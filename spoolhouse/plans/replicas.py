@@ -6,7 +6,7 @@ later change, so changes can be applied in any order and any number of times.
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,18 +27,25 @@ from spoolhouse.operators.dedupe import has_key
 from spoolhouse.operators.merge import MergeRule, RowCounts, merge_into
 from spoolhouse.operators.normalize import snake_case_columns
 from spoolhouse.operators.versions import INGESTED_AT
-from spoolhouse.plans.capture import REGISTRY_TABLE, capture, log_watermarks, read_watermarks
+from spoolhouse.plans.capture import (
+    REGISTRY_TABLE,
+    capture,
+    log_watermarks,
+    read_watermarks,
+    stored_window,
+)
 from spoolhouse.plans.runs import Outcome, RunReport, attempt
-from spoolhouse.sources.catalog import Catalog
+from spoolhouse.sources.catalog import LOAD_ID, Catalog
 from spoolhouse.sources.change_sources import ChangeSource, ReadWindow
 from spoolhouse.sources.control import control_rows
 from spoolhouse.sources.lake import LakeTable, Notes
+from spoolhouse.sources.schemas import evolve_schema, union_as
 
 # A snapshot includes the whole transaction at its position, so its rows sort after all of it.
 SNAPSHOT_SEQVAL = b"\xff" * POSITION_BYTES
 
 _RULE = MergeRule(RECORD_KEY, CHANGE_ORDER, only_newer=True)
-_NOT_REPLICATED = ("end_lsn", "update_mask", "commit_time", "source_table_name", INGESTED_AT)
+_LOG_ONLY = ("end_lsn", "update_mask", "commit_time", "source_table_name", INGESTED_AT, LOAD_ID)
 
 
 @dataclass(frozen=True)
@@ -51,7 +58,7 @@ class Snapshot:
 
 def apply_changes(replica: LakeTable, changes: DataFrame, notes: Notes | None = None) -> RowCounts:
     """Merge each record's last change into the replica, unless the replica holds a later one."""
-    rows = snake_case_columns(changes.drop(*_NOT_REPLICATED)).where(has_key(RECORD_KEY))
+    rows = snake_case_columns(changes.drop(*_LOG_ONLY)).where(has_key(RECORD_KEY))
     values = [name for name in rows.columns if name not in (*RECORD_KEY, *CHANGE_ORDER)]
     cleared = {name: F.when(~is_operation(DELETE), column(name)) for name in values}
     states = rows.withColumns({**cleared, "is_deleted": is_operation(DELETE)})
@@ -68,16 +75,19 @@ def refresh_replica(catalog: Catalog, replica: LakeTable) -> list[Outcome]:
 
     def work() -> dict:
         applied = dict(replica.version().notes.get("applied", {}))
-        pending = None
+        pending = []
         for instance, destination, mark in _captured_positions(catalog):
             window = ReadWindow(instance, bytes.fromhex(applied.get(instance, "")), False, mark)
             if window.from_lsn < mark and catalog.exists(destination):
-                rows = _stored_window(catalog.read(destination), window)
-                pending = rows if pending is None else pending.unionByName(rows, True)
+                pending.append(stored_window(catalog, destination, window))
                 applied[instance] = mark.hex()
-        if pending is None:
+        if not pending:
             return asdict(RowCounts())
-        counts = apply_changes(replica, pending, {"applied": applied})
+        columns = reduce(evolve_schema, [rows.schema for rows in pending])
+        changes = union_as(catalog.spark, columns, pending).withColumnRenamed(
+            "cdc_table_name", INSTANCE
+        )
+        counts = apply_changes(replica, changes, {"applied": applied})
         return asdict(counts) | {"table_rows": replica.version().row_count}
 
     return [attempt("replicate", "change tables", "replica", work)]
@@ -121,12 +131,6 @@ def _captured_positions(catalog: Catalog) -> list[Row]:
     return control_rows(registry.select(INSTANCE, "destination_table").join(marks, INSTANCE))
 
 
-def _stored_window(change_table: DataFrame, window: ReadWindow) -> DataFrame:
-    rows = change_table.withColumnRenamed("cdc_table_name", INSTANCE)
-    of_instance = F.col(INSTANCE) == window.capture_instance
-    return rows.where(of_instance & window.contains(F.col("start_lsn")))
-
-
 def _as_changes(snapshot: Snapshot, instance: str, replica: LakeTable) -> DataFrame:
     """A snapshot as one transaction that deletes every known record and inserts its own rows."""
     changes = snake_case_columns(snapshot.rows).withColumn("operation", F.lit(INSERT))

@@ -10,7 +10,7 @@ from spoolhouse.operators.changes import CHANGE_ORDER, DELETE, INSTANCE, is_oper
 from spoolhouse.operators.dedupe import earliest_per_key, latest_per_key
 from spoolhouse.operators.merge import MergeRule, merge_rows
 from spoolhouse.operators.versions import INGESTED_AT
-from spoolhouse.plans.ingest import RELOADED_AT
+from spoolhouse.plans.ingest import is_since_reload
 from spoolhouse.sources.increments import high_water_mark
 from spoolhouse.sources.lake import LakeTable
 
@@ -23,10 +23,9 @@ def compact_landing(landing: LakeTable, version_column: str = "RowVersion") -> D
     without a version can't be told to be copies and all stay.
     """
     before = landing.read()
-    reloaded_at = F.lit(landing.version().notes.get(RELOADED_AT)).cast("timestamp_ntz")
     versioned = before.where(F.isnotnull(version_column))
     firsts = earliest_per_key(
-        versioned.withColumn("_reloaded", F.col(INGESTED_AT) >= reloaded_at),
+        versioned.withColumn("_reloaded", is_since_reload(landing)),
         [version_column, "_reloaded"],
         [INGESTED_AT],
     )

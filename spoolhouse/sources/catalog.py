@@ -1,16 +1,21 @@
 """Named Parquet tables in the session's catalog, for readers who use SQL."""
 
 import re
+import threading
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spoolhouse.functions.identifiers import quoted
-from spoolhouse.sources.files import FreshFolder
+from spoolhouse.sources.files import Folder, FreshFolder
 from spoolhouse.sources.schemas import SchemaConflict, conform, evolve_schema
 from spoolhouse.sources.scratch import Scratch
+from spoolhouse.sources.written import Written, write_rows
+
+# The partition column of a table that grows by :meth:`Catalog.attach`.
+LOAD_ID = "load_id"
 
 
 class Catalog:
@@ -21,8 +26,9 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folder = Folder(spark, folder)
         self._prefix = prefix
+        self._defining = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Catalog":
@@ -48,62 +54,74 @@ class Catalog:
         may be read from the table itself, and a stop at any point loses nothing.
         """
         if not self.exists(name):
-            return self._create(name, rows, even_if_empty=True)
+            files = write_rows(rows, self.new_folder(name))
+            self._create(name, files.schema, files.path)
+            return files.row_count
         self._require_plain_parquet(name)
         stored = self.read(name).schema
-        schema = evolve_schema(stored, rows.schema)
-        files, count = self._write_beside(name, conform(rows, schema))
-        self._add_columns(name, stored, schema)
-        self.spark.sql(
-            f"ALTER TABLE {self.sql_name(name)} SET LOCATION :path", {"path": files.path}
-        )
-        return count
-
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows by column name; return how many. The table is created by its first row."""
+        files = write_rows(conform(rows, evolve_schema(stored, rows.schema)), self.new_folder(name))
+        self._add_columns(name, stored, files.schema)
+        self._alter(name, "SET LOCATION :path", path=files.path)
+        return files.row_count
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add a few rows to a log by column name. They go into one file, so all or none appear."""
+        if self.exists(name):
+            schema = self._add_columns(name, self.read(name).schema, rows.schema)
+            conform(rows.coalesce(1), schema).write.insertInto(self.sql_name(name))
+        else:
+            self.replace(name, rows.coalesce(1))
+
+    def new_folder(self, label: str) -> FreshFolder:
+        """A place for the files of one write."""
+        return FreshFolder(self.spark, f"{self._folder.location}/files", _catalog_safe(label))
+
+    def attach(self, name: str, files: Written, load_id: str) -> None:
+        """Append files as the partition ``load_id``, creating the table or new columns first.
+
+        This only changes the catalog, so a load of any size appears at once and is never copied.
+        """
+        with self._defining:
+            if self.exists(name):
+                self._add_columns(name, self.read(name).schema, files.schema)
+            else:
+                columns = StructType([*files.schema, StructField(LOAD_ID, StringType())])
+                home = "/".join([self._folder.location, *self._parts(name)])
+                self._create(name, columns, home, f"PARTITIONED BY ({LOAD_ID})")
+        partition = f"ADD PARTITION ({LOAD_ID} = :load_id) LOCATION :path"
+        self._alter(name, partition, load_id=load_id, path=files.path)
+
+    def load_ids(self, name: str) -> list[str]:
+        """The loads attached to the table, found without opening a file; none if it is missing."""
         if not self.exists(name):
-            return self._create(name, rows, even_if_empty=False)
-        stored = self.read(name).schema
-        schema = evolve_schema(stored, rows.schema)
-        self._add_columns(name, stored, schema)
-        written = Observation()
-        counted = conform(rows, schema).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self.sql_name(name))
-        return written.get["rows"]
+            return []
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(name)}").collect()
+        return [unquote(row.partition.removeprefix(f"{LOAD_ID}=")) for row in partitions]
 
     def _parts(self, name: str) -> tuple[str, str]:
         schema, table = name.split(".", 1) if "." in name else ("default", name)
         return _catalog_safe(self._prefix + schema), _catalog_safe(table)
 
-    def _write_beside(self, name: str, rows: DataFrame) -> tuple[FreshFolder, int]:
-        schema, table = self._parts(name)
-        files = FreshFolder(self.spark, f"{self._folder}/{schema}", table)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(files.path)
-        return files, written.get["rows"]
-
-    def _create(self, name: str, rows: DataFrame, even_if_empty: bool) -> int:
-        files, count = self._write_beside(name, rows)
-        if not count and not even_if_empty:
-            files.discard()
-            return 0
+    def _create(self, name: str, columns: StructType, path: str, layout: str = "") -> None:
         schema, _ = self._parts(name)
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :path",
-            {"path": f"{self._folder}/{schema}"},
+            {"path": f"{self._folder.location}/{schema}"},
         )
-        self.spark.catalog.createTable(
-            self.sql_name(name), files.path, "parquet", rows.schema.toNullable()
+        self.spark.sql(
+            f"CREATE TABLE {self.sql_name(name)} ({columns.toDDL()}) "
+            f"USING parquet {layout} LOCATION :path",
+            {"path": path},
         )
-        return count
-
-    def _add_columns(self, name: str, stored: StructType, evolved: StructType) -> None:
-        added = [
-            f"{quoted(field.name)} {field.dataType.simpleString()}"
-            for field in evolved.fields[len(stored) :]
-        ]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD COLUMNS ({', '.join(added)})")
+
+    def _alter(self, name: str, change: str, **values: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} {change}", values)
+
+    def _add_columns(self, name: str, stored: StructType, incoming: StructType) -> StructType:
+        evolved = evolve_schema(stored, incoming)
+        if added := evolved[len(stored) :]:
+            self._alter(name, f"ADD COLUMNS ({added.toDDL()})")
+        return evolved
 
     def _require_plain_parquet(self, name: str) -> None:
         """Partitions, buckets and other formats would not follow a change of location."""

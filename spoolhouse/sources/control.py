@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from spoolhouse.sources.schemas import as_schema, empty_frame
+
 MAX_CONTROL_ROWS = 100_000
 
 
@@ -28,6 +30,8 @@ def control_frame(
     spark: SparkSession, rows: Iterable[tuple], schema: str | StructType
 ) -> DataFrame:
     """A few rows as a local relation, whose size Spark knows and which needs no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    schema = as_schema(schema).toNullable()
     records = pa.array([tuple(row) for row in rows], to_arrow_type(schema))
+    if not len(records):
+        return empty_frame(spark, schema)
     return spark.createDataFrame(pa.Table.from_struct_array(records), schema)

@@ -2,19 +2,40 @@
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def plain_location(uri: str) -> str:
+    """One spelling, ``scheme://host/path`` without escapes, for the URIs that Spark reports."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
 class Folder:
     """A folder addressed through Hadoop, so it uses the session's credentials and URI schemes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _as_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _system(self):
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._as_path(self.path).getFileSystem(settings)
+
+    @cached_property
+    def location(self) -> str:
+        """The full path, which means the same in every process and working directory."""
+        qualified = self._system.makeQualified(self._as_path(self.path))
+        return plain_location(qualified.toUri().toString())
 
     def child(self, name: str) -> str:
         """The path of an entry of this folder. Names from a registry can't lead out of it."""
@@ -56,7 +77,8 @@ class FreshFolder(Folder):
     """A uniquely named folder made by this run: the only kind of path that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{str(parent).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, Folder(spark, parent).child(self.name))
 
     def discard(self) -> None:
         self._system.delete(self._as_path(self.path), True)
@@ -69,7 +91,7 @@ class NumberedFiles:
         self._folder = folder
 
     def last_number(self) -> int:
-        """The highest number, 0 if there is none. Found by bisection, so nothing is listed."""
+        """The highest number, 0 if there is none. A long series is bisected, not listed."""
         present, absent = 0, 1
         while self._folder.has(self._name(absent)):
             present, absent = absent, 2 * absent
@@ -79,6 +101,8 @@ class NumberedFiles:
                 present = middle
             else:
                 absent = middle
+        if not present and self._folder.names():
+            raise FileNotFoundError(f"{self._folder.child(self._name(1))} has gone missing")
         return present
 
     def read(self, number: int) -> Any:

@@ -33,11 +33,13 @@ class Increment:
     lookback: Any = None
     mark_type: str | None = None
 
+    def value(self) -> Column:
+        return mark_value(self.column, self.mark_type)
+
     def condition(self) -> Column:
-        value = mark_value(self.column, self.mark_type)
         if self.lookback is None:
-            return value > literal(self.mark)
-        return (value >= literal(self.mark - self.lookback)) | value.isNull()
+            return self.value() > literal(self.mark)
+        return (self.value() >= literal(self.mark - self.lookback)) | self.value().isNull()
 
 
 class TableSource(Protocol):

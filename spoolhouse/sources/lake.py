@@ -5,16 +5,16 @@ makes up the table. A stop before that file appears leaves the table as it was,
 half a load, and earlier versions stay readable. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spoolhouse.sources.files import Folder, FreshFolder, NumberedFiles
-from spoolhouse.sources.schemas import conform, evolve_schema
+from spoolhouse.sources.files import Folder, FreshFolder, NumberedFiles, plain_location
+from spoolhouse.sources.schemas import conform, empty_frame, evolve_schema
+from spoolhouse.sources.written import Written, write_rows
 
 _DATA, _VERSIONS = "data", "_versions"
 
@@ -30,8 +30,8 @@ class UnreadableTable(OSError):
 class Version:
     """One state of a table; number 0 stands for a table that doesn't exist yet.
 
-    Jobs keep their progress in ``notes``, so it is published together with the rows. Notes carry
-    over from one version to the next.
+    ``paths`` are relative to the table, except those of adopted files. Jobs keep their progress in
+    ``notes``, so it is published together with the rows. Notes carry over to the next version.
     """
 
     number: int = 0
@@ -46,7 +46,7 @@ class Version:
 
     @property
     def bookmark(self) -> Bookmark:
-        """Names this version. A table that is made anew under the same path never repeats it."""
+        """Names this version. A table that is written anew under the same path never repeats it."""
         return [self.number, *self.paths[-1:]]
 
 
@@ -101,39 +101,66 @@ class LakeTable:
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows in some of the table's files, named as in ``_metadata.file_path``."""
-        return self._scan(self.version().schema, sorted(map(_relative, files)))
+        return self._scan(self.version().schema, sorted(map(plain_location, files)))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add rows by column name, creating the table or new columns; return how many.
 
-        An empty batch leaves an existing table untouched.
+        An empty batch adds no file, and no version either unless it brings new columns.
         """
-        base = self.version()
-        schema = evolve_schema(base.schema, rows.schema)
-        batch, count = self._write(conform(rows, schema))
-        if count or not base.number:
-            self._publish(base, schema, base.paths, batch, base.row_count + count, notes)
-        else:
-            batch.discard()
-        return count
+        base, folder = self.version(), self.new_folder()
+        batch = write_rows(conform(rows, evolve_schema(base.schema, rows.schema)), folder)
+        if batch.row_count or not base.number:
+            self._publish(base, [batch], batch.schema, notes)
+            return batch.row_count
+        folder.discard()
+        if batch.schema.names != base.schema.names:
+            self._publish(base, [], batch.schema, None)
+        return 0
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Replace rows and schema; return the new size. ``rows`` may be read from this table."""
         base = self.version()
-        batch, count = self._write(rows)
-        self._publish(base, rows.schema, [], batch, count, notes)
-        return count
+        batch = write_rows(rows, self.new_folder())
+        self._publish(replace(base, paths=[], row_count=0), [batch], batch.schema, notes)
+        return batch.row_count
+
+    def new_folder(self) -> FreshFolder:
+        """A place inside the table for files that :meth:`replace_with` will publish."""
+        return FreshFolder(self.spark, f"{self._folder.location}/{_DATA}", "batch")
+
+    def replace_with(self, batches: Sequence[Written], schema: StructType) -> None:
+        """Replace rows and schema by files that are already written."""
+        self._publish(replace(self.version(), paths=[], row_count=0), batches, schema, None)
 
     def replace_files(
         self, files: Collection[str], rows: DataFrame, notes: Notes | None = None
     ) -> None:
         """Put ``rows`` in the place of some of the table's files and keep the others."""
         base = self.version()
-        schema = evolve_schema(base.schema, rows.schema)
-        kept = set(map(_relative, self.read().inputFiles())) - set(map(_relative, files))
-        kept_rows = base.row_count - self.read_files(files).count()
-        batch, count = self._write(conform(rows, schema))
-        self._publish(base, schema, sorted(kept), batch, kept_rows + count, notes)
+        others = set(map(plain_location, self.read().inputFiles())) - set(map(plain_location, files))
+        kept = replace(
+            base,
+            paths=sorted(map(self._relative, others)),
+            row_count=base.row_count - self.read_files(files).count(),
+        )
+        batch = write_rows(conform(rows, evolve_schema(base.schema, rows.schema)), self.new_folder())
+        self._publish(kept, [batch], batch.schema, notes)
+
+    def adopt(self, parquet_path: str) -> None:
+        """Start the table as a copy of a plain Parquet table, sharing its files.
+
+        No write ever changes or removes a published file, so the original is safe. It must stay
+        where it is for as long as a version that lists it is read.
+        """
+        if self.exists():
+            raise FileExistsError(f"there already is a table at {self.path}")
+        rows = self.spark.read.parquet(parquet_path)
+        files = sorted(map(plain_location, rows.inputFiles()))
+        location = Folder(self.spark, parquet_path).location
+        if any(location not in (file, file.rpartition("/")[0]) for file in files):
+            raise ValueError(f"{parquet_path} keeps columns in folder names; copy its rows instead")
+        self._publish(Version(row_count=rows.count(), paths=files), [], rows.schema, None)
 
     def restore(self, number: int) -> None:
         """Publish an earlier version again, with the notes it had. No row is read or written."""
@@ -143,37 +170,23 @@ class LakeTable:
         restored = replace(self.version(number), number=current + 1)
         self._versions.publish(restored.number, asdict(restored))
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return conform(self.spark.range(0).drop("id"), schema)
-        data = self._folder.child(_DATA)
-        return self.spark.read.schema(schema).parquet(*[f"{data}/{path}" for path in paths])
+            return empty_frame(self.spark, schema)
+        located = [path if "://" in path else f"{self.path}/{path}" for path in paths]
+        return self.spark.read.schema(schema).parquet(*located)
 
-    def _write(self, rows: DataFrame) -> tuple[FreshFolder, int]:
-        batch = FreshFolder(self.spark, self._folder.child(_DATA), "batch")
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(batch.path)
-        return batch, written.get["rows"]
+    def _relative(self, location: str) -> str:
+        return location.removeprefix(f"{self._folder.location}/")
 
     def _publish(
-        self,
-        base: Version,
-        schema: StructType,
-        kept: list[str],
-        batch: FreshFolder,
-        row_count: int,
-        notes: Notes | None,
+        self, kept: Version, added: Sequence[Written], schema: StructType, notes: Notes | None
     ) -> None:
         version = Version(
-            number=base.number + 1,
-            row_count=row_count,
-            paths=[*kept, batch.path.rpartition("/")[2]],
+            number=kept.number + 1,
+            row_count=kept.row_count + sum(batch.row_count for batch in added),
+            paths=[*kept.paths, *[self._relative(batch.path) for batch in added]],
             fields=schema.toNullable().jsonValue()["fields"],
-            notes={**base.notes, **(notes or {})},
+            notes={**kept.notes, **(notes or {})},
         )
         self._versions.publish(version.number, asdict(version))
-
-
-def _relative(file: str) -> str:
-    """``<batch folder>/<file name>``, however the file's location is spelled."""
-    return "/".join(file.split("/")[-2:])

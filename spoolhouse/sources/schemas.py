@@ -1,10 +1,13 @@
 """How a stored table's schema follows its source."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructType
 
-from spoolhouse.functions.identifiers import column
+from spoolhouse.functions.identifiers import column, quoted
 
 # Within each chain, a type holds every value of the types before it.
 _WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
@@ -29,15 +32,35 @@ def evolve_schema(stored: StructType, incoming: StructType) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns, matched by name; absent ones are null."""
-    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
-        return rows
-    present = {name.lower(): column(name) for name in rows.columns}
-    return rows.select(
-        *[
-            present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        ]
-    )
+    kinds = {field.name: field.dataType.simpleString() for field in rows.schema}
+    spellings = {name.lower(): name for name in kinds}
+    adjusted = {}
+    for field in schema:
+        if kinds.get(field.name) != field.dataType.simpleString():
+            present = spellings.get(field.name.lower())
+            adjusted[field.name] = (column(present) if present else F.lit(None)).cast(field.dataType)
+    if adjusted:
+        rows = rows.withColumns(adjusted)
+    return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions built on it."""
+    return conform(spark.sql("SELECT 1 AS _nothing WHERE false"), as_schema(schema))
+
+
+def union_as(
+    spark: SparkSession, schema: StructType | str, tables: Sequence[DataFrame]
+) -> DataFrame:
+    """The rows of any number of tables, each made to :func:`conform` to the schema."""
+    schema = as_schema(schema)
+    conformed = [conform(rows, schema) for rows in tables]
+    return reduce(DataFrame.union, conformed) if tables else empty_frame(spark, schema)
+
+
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def _fits(incoming: DataType, stored: DataType) -> bool:

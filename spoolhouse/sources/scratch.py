@@ -2,8 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +34,21 @@ class Scratch(FreshFolder):
     def __exit__(self, *_) -> None:
         self.discard()
 
-    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table without lineage."""
         path = self.child(uuid.uuid4().hex)
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+class Pass(NamedTuple):
+    """The stored state of a loop, with its number of rows and how many still need work."""
+
+    rows: DataFrame
+    row_count: int
+    unfinished: int
+
+
 class Iteration:
     """Keeps the newest state of a loop in the shared folder and removes the one before it."""
 
@@ -49,11 +56,12 @@ class Iteration:
         self._spark, self._label = spark, label
         self._current: Scratch | None = None
 
-    def advance(self, state: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
-        """Store the next state. Return it with its number of ``unfinished`` rows."""
+    def advance(self, state: DataFrame, unfinished: Column) -> Pass:
+        """Store the next state, counting its rows on the way."""
         scratch, observed = Scratch(self._spark, self._label), Observation()
-        stored = scratch.store(state.observe(observed, F.count_if(unfinished).alias("rows")))
+        counts = F.count("*").alias("row_count"), F.count_if(unfinished).alias("unfinished")
+        stored = scratch.store(state.observe(observed, *counts))
         if self._current is not None:
             self._current.discard()
         self._current = scratch
-        return stored, observed.get["rows"]
+        return Pass(stored, **observed.get)

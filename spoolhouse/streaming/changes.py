@@ -9,23 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from spoolhouse.functions.times import hour_start
 from spoolhouse.operators.changes import (
     CHANGE_KEY,
+    CHANGE_ORDER,
     INSTANCE,
     OPERATION_COUNTS,
     destination_table,
-    distinct_changes,
     operation_counts,
     source_table_name,
 )
 from spoolhouse.operators.dedupe import unseen_rows
 from spoolhouse.operators.joins import lookup_join
-from spoolhouse.plans.capture import STORED_CHANGE_KEY, stored_changes
-from spoolhouse.plans.ingest import with_load_time
+from spoolhouse.operators.versions import with_load_time
+from spoolhouse.plans.capture import stored_changes
 from spoolhouse.plans.replicas import apply_changes
-from spoolhouse.plans.runs import Outcome, RunReport, attempt, side_by_side
 from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.control import control_rows
 from spoolhouse.sources.lake import LakeTable
-from spoolhouse.sources.scratch import Scratch
+from spoolhouse.sources.written import write_split
 from spoolhouse.streaming.batches import Batch, start
 
 # The table for changes of instances that the source's catalog doesn't list.
@@ -33,10 +32,10 @@ UNROUTED = "unrouted"
 
 
 def route_changes(changes: DataFrame, instances: DataFrame) -> DataFrame:
-    """Each change once with its ``destination_table``. Changes of system objects are dropped."""
+    """The changes with their ``destination_table``. Changes of system objects are dropped."""
     routes = instances.select(INSTANCE, "is_ms_shipped", source_table_name(), destination_table())
     return (
-        lookup_join(changes.distinct(), routes, [INSTANCE], "left")
+        lookup_join(changes, routes, [INSTANCE], "left")
         .where(~F.col("is_ms_shipped").eqNullSafe(True))
         .drop("is_ms_shipped")
         .fillna({"destination_table": UNROUTED})
@@ -44,14 +43,9 @@ def route_changes(changes: DataFrame, instances: DataFrame) -> DataFrame:
     )
 
 
-def fanned_out_changes(catalog: Catalog, instances: DataFrame, like: DataFrame) -> DataFrame:
-    """All that :func:`fan_out_changes` has stored of a stream with the columns of ``like``."""
-    known = [UNROUTED, *_destinations_of(instances.select(destination_table()))]
-    return stored_changes(catalog, known, like.withColumnRenamed(INSTANCE, "cdc_table_name"))
-
-
-def _destinations_of(rows: DataFrame) -> list[str]:
-    return [row[0] for row in control_rows(rows.select("destination_table").distinct())]
+def all_destinations(instances: DataFrame) -> list[str]:
+    """The tables that :func:`fan_out_changes` may write to."""
+    return [UNROUTED, *[row[0] for row in control_rows(instances.select(destination_table()))]]
 
 
 def fan_out_changes(
@@ -63,27 +57,22 @@ def fan_out_changes(
 ) -> StreamingQuery:
     """Append each change to its source table's change table, which its first row creates.
 
-    Changes that a table already holds are left out. That drops repeats across batches, and lets a
-    batch that was stopped between two tables finish without doubling anything.
+    A batch is written once, however many tables it feeds. Changes that a table already holds are
+    left out. That drops repeats across batches, and lets a batch that was stopped between two
+    tables finish without doubling anything.
     """
-
-    def append(new: DataFrame, destination: str) -> list[Outcome]:
-        rows = new.where(F.col("destination_table") == destination).drop("destination_table")
-
-        def work() -> dict:
-            return {"inserted": catalog.append(destination, rows)}
-
-        return [attempt("fan out", "change stream", destination, work)]
+    destinations = all_destinations(instances)
+    stored_key = stream.select(*CHANGE_ORDER, F.col(INSTANCE).alias("cdc_table_name")).schema
 
     def handle(batch: Batch) -> None:
-        routed = route_changes(batch.rows, instances)
-        stored = fanned_out_changes(catalog, instances, batch.rows)
-        nearby = stored.where(batch.within_range("start_lsn"))
-        unseen = with_load_time(unseen_rows(routed, nearby, STORED_CHANGE_KEY))
-        with Scratch(catalog.spark, "fan-out") as scratch:
-            new = scratch.store(unseen, partition_by=["destination_table"])
-            steps = [partial(append, new, destination) for destination in _destinations_of(new)]
-            RunReport(side_by_side(catalog.spark, steps)).raise_if_failed()
+        stored = stored_changes(catalog, stored_key, destinations).toDF(*CHANGE_KEY)
+        routed = with_load_time(route_changes(_unseen_changes(batch, stored), instances))
+        folder = catalog.new_folder("changes")
+        tables = write_split(routed, "destination_table", folder)
+        for destination, files in tables.items():
+            catalog.attach(destination, files.without(["destination_table"]), folder.name)
+        if not tables:
+            folder.discard()
 
     return start(stream, checkpoint, handle, interval)
 
@@ -98,7 +87,7 @@ def replicate_changes(
 def hourly_volume(changes: DataFrame) -> DataFrame:
     """Per instance and hour of commit, the number of each operation and the greatest position."""
     hour = hour_start(F.col("commit_time")).alias("hour_start")
-    return changes.groupBy(INSTANCE, hour).agg(
+    return changes.groupBy(hour, INSTANCE).agg(
         *operation_counts(), F.max("start_lsn").alias("max_lsn")
     )
 
@@ -115,18 +104,20 @@ def count_changes(
     ``seen`` collects each change's key once. ``volume`` notes how much of it has been counted, so
     a stop between the two writes counts nothing twice.
     """
+    keys = stream.select(*CHANGE_KEY, "commit_time")
+    return start(keys, checkpoint, partial(_count_batch, seen, volume), interval)
 
-    def handle(batch: Batch) -> None:
-        keys = distinct_changes(batch.rows, "commit_time")
-        if seen.exists():
-            keys = unseen_rows(keys, seen.read().where(batch.within_range("start_lsn")), CHANGE_KEY)
-        seen.append(keys)
-        _count_new_keys(seen, volume)
 
-    return start(stream.select(*CHANGE_KEY, "commit_time"), checkpoint, handle, interval)
+def _unseen_changes(batch: Batch, stored: DataFrame | None) -> DataFrame:
+    """Each change of the batch that isn't stored, once. Both steps share one shuffle on the key."""
+    changes = batch.rows.dropDuplicates(list(CHANGE_KEY))
+    if stored is None:
+        return changes
+    return unseen_rows(changes, stored.where(batch.within_range("start_lsn")).select(*CHANGE_KEY))
 
 
-def _count_new_keys(seen: LakeTable, volume: LakeTable) -> None:
+def _count_batch(seen: LakeTable, volume: LakeTable, batch: Batch) -> None:
+    seen.append(_unseen_changes(batch, seen.read() if seen.exists() else None))
     uncounted = seen.read_appended(volume.version().notes.get("counted"))
     if uncounted is None:
         hours = hourly_volume(seen.read())
@@ -135,7 +126,7 @@ def _count_new_keys(seen: LakeTable, volume: LakeTable) -> None:
         hours = (
             volume.read()
             .unionByName(hourly_volume(uncounted))
-            .groupBy(INSTANCE, "hour_start")
+            .groupBy("hour_start", INSTANCE)
             .agg(*sums, F.max("max_lsn").alias("max_lsn"))
         )
     volume.overwrite(hours, {"counted": seen.version().bookmark})

@@ -7,8 +7,7 @@ from spoolhouse.operators.dedupe import has_key, unseen_rows
 from spoolhouse.operators.enrich import FactorLookups
 from spoolhouse.operators.merge import MergeRule, merge_into
 from spoolhouse.operators.normalize import normalize, snake_case_columns
-from spoolhouse.operators.versions import INGESTED_AT, VERSION_ORDER
-from spoolhouse.plans.ingest import with_load_time
+from spoolhouse.operators.versions import INGESTED_AT, VERSION_ORDER, with_load_time
 from spoolhouse.sources.lake import LakeTable
 from spoolhouse.streaming.batches import Batch, start
 
@@ -55,10 +54,10 @@ def enrich_arrivals(
     """Append landed parts with their factored diameter inches, and doubled rows only once."""
 
     def handle(batch: Batch) -> None:
-        rows = snake_case_columns(batch.rows).distinct()
+        rows = snake_case_columns(batch.rows).dropDuplicates(list(VERSION_ORDER))
         if enriched.exists():
             nearby = enriched.read().where(batch.within_range(INGESTED_AT))
-            rows = unseen_rows(rows, nearby, VERSION_ORDER)
+            rows = unseen_rows(rows, nearby.select(*VERSION_ORDER))
         enriched.append(lookups.enrich(rows))
 
     return start(stream, checkpoint, handle, interval)
