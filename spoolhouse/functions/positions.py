@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 POSITION_BYTES = 10
 
+# A mask of any length is read in words of this many bits, which a bigint holds without a sign.
+MASK_WORD_BITS = 56
+_WORD_BYTES = MASK_WORD_BITS // 8
+
 _POSITION_TEXT = rf"(?i)\A0x[0-9a-f]{{{2 * POSITION_BYTES}}}\z"
 
 
@@ -26,8 +30,14 @@ def parse_position(text: Column) -> Column:
     return F.when(text.rlike(_POSITION_TEXT), F.unhex(F.substring(text, 3, 2 * POSITION_BYTES)))
 
 
-def mask_has_bit(mask: Column, bit: Column) -> Column:
-    """Whether a big-endian mask of any length has ``bit`` set, 0 being the lowest. Never null."""
-    byte_number = F.length(mask) - F.shiftright(bit, 3)
-    byte = F.conv(F.hex(F.substring(mask, byte_number, 1)), 16, 10).cast("int")
-    return F.when((bit >= 0) & (byte_number >= 1), F.getbit(byte, bit % 8) == 1).otherwise(False)
+def mask_word_numbers(mask: Column) -> Column:
+    """The numbers of a mask's words, from 0 for the lowest. A null or empty mask has one word."""
+    last = F.greatest(((F.length(mask) - 1) / _WORD_BYTES).cast("int"), F.lit(0))
+    return F.sequence(F.lit(0), last)
+
+
+def mask_word(mask: Column, number: Column) -> Column:
+    """One word of a big-endian mask as a number; null for a null or empty mask."""
+    end = F.length(mask) - number * _WORD_BYTES
+    size = F.least(end, F.lit(_WORD_BYTES))
+    return F.conv(F.hex(F.substring(mask, end - size + 1, size)), 16, 10).cast("long")

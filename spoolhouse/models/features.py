@@ -1,5 +1,8 @@
-"""Describing a part as a set of terms, such as ``description=sch40`` or ``diameter=17``."""
+"""Describing a part as a set of terms, such as ``description=sch40`` or ``outside_diameter=17``."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -11,36 +14,65 @@ from spoolhouse.functions.times import literal
 # Parts edited before this day are taken as settled, and the models learn from them.
 SETTLED_BEFORE = datetime(2025, 6, 1)
 
+WEIGHT = "weight"
+
 # Within the limit up to which Spark solves a regression exactly, in one pass.
 _VOCABULARY_SIZE = 2_000
 
 _BANDS_PER_E_FOLD = 20
 
 
+@dataclass(frozen=True)
+class Features:
+    """The text columns and the measures that a model may look at."""
+
+    texts: Sequence[str]
+    measures: Sequence[str]
+
+    def describe(self, parts: DataFrame) -> DataFrame:
+        """The parts with their ``terms``."""
+        terms = F.concat(*map(_word_terms, self.texts), *map(_measure_term, self.measures))
+        return parts.withColumn("terms", terms)
+
+    @contextmanager
+    def weighted_examples(self, parts: DataFrame, target: str) -> Iterator[DataFrame]:
+        """``(terms, target, weight)``, cached for the passes that training makes over them.
+
+        Parts that look alike are counted first, so each description is split into terms once.
+        """
+        alike = parts.groupBy(*self.texts, *self.measures, target).agg(F.count("*").alias(WEIGHT))
+        examples = self.describe(alike).select("terms", target, WEIGHT).persist()
+        try:
+            yield examples
+        finally:
+            examples.unpersist()
+
+
 def is_example(target: str, settled_before: datetime) -> Column:
     """Whether a part is learnt from: its target is known and it is settled. Never null."""
     settled = F.coalesce(F.col("modified_dt") < literal(settled_before), F.lit(False))
     return F.isnotnull(target) & settled
 
 
-def word_terms(name: str) -> Column:
+def learn_vocabulary(examples: DataFrame) -> CountVectorizerModel:
+    """Turns ``terms`` into ``features`` for the commonest terms of some weighted examples.
+
+    Ties are broken by the term, so the vocabulary doesn't depend on how the rows are partitioned.
+    """
+    used = examples.select(F.explode("terms").alias("term"), WEIGHT)
+    counted = used.groupBy("term").agg(F.sum(WEIGHT).alias("uses"))
+    terms = [row.term for row in counted.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)]
+    return CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+
+
+def _word_terms(name: str) -> Column:
     """One term per word or number of a whole text column; none if it is null."""
     word = F.lit(r"[\p{L}\p{Nd}]+(?:\.\d+)?")
     words = F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), word, F.lit(0))
     return F.transform(F.array_distinct(words), lambda text: F.concat(F.lit(f"{name}="), text))
 
 
-def measure_term(name: str) -> Column:
+def _measure_term(name: str) -> Column:
     """One term for the band, about 5% wide, in which a measure lies. No measure is a band too."""
     band = F.rint(F.log(F.when(F.col(name) > 0, F.col(name))) * _BANDS_PER_E_FOLD).cast("int")
     return F.array(F.concat_ws("=", F.lit(name), band))
-
-
-def learn_vocabulary(examples: DataFrame) -> CountVectorizerModel | None:
-    """Turns ``terms`` into ``features`` for the commonest terms; None if there are no examples.
-
-    Ties are broken by the term, so the vocabulary doesn't depend on how the rows are partitioned.
-    """
-    counted = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    terms = [row.term for row in counted.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)]
-    return CountVectorizerModel.from_vocabulary(terms, "terms", "features") if terms else None

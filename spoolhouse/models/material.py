@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from spoolhouse.functions.factors import material_class
 from spoolhouse.models.features import (
     SETTLED_BEFORE,
+    WEIGHT,
+    Features,
     is_example,
     learn_vocabulary,
-    measure_term,
-    word_terms,
 )
 from spoolhouse.reports.inputs import load
 
 OTHER = "other"
 
+_FEATURES = Features(
+    texts=("description", "cad_part_type"), measures=("outside_diameter", "part_material_thickness")
+)
+
 
 def material_label(group: Column) -> Column:
     """``carbon``, ``stainless`` or ``other``; null if the group is missing or only white space."""
@@ -29,25 +33,23 @@ def predict_materials(parts: DataFrame, settled_before: datetime = SETTLED_BEFOR
 
     Naive Bayes only counts terms, so it trains in one pass and always gives the same model.
     """
-    terms = F.concat(
-        word_terms("description"),
-        word_terms("cad_part_type"),
-        measure_term("outside_diameter"),
-        measure_term("part_material_thickness"),
-    )
-    described = parts.withColumns({"label": material_label(F.col("material_group")), "terms": terms})
-    examples = described.where(is_example("label", settled_before))
-    others = described.where(~is_example("label", settled_before))
-
-    classes = sorted(row.label for row in examples.select("label").distinct().collect())
-    if len(classes) < 2:
-        return others.select("id", "label", F.lit(min(classes, default=OTHER)).alias("predicted"))
-
-    vocabulary = learn_vocabulary(examples)
-    numbered = examples.withColumn("class", F.array_position(F.lit(classes), F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class").fit(vocabulary.transform(numbered))
-    predicted = F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted")
-    return model.transform(vocabulary.transform(others)).select("id", "label", predicted)
+    labelled = parts.withColumn("label", material_label(F.col("material_group")))
+    learnt_from = is_example("label", settled_before)
+    others = labelled.where(~learnt_from)
+
+    with _FEATURES.weighted_examples(labelled.where(learnt_from), "label") as examples:
+        classes = sorted(row.label for row in examples.select("label").distinct().collect())
+        if len(classes) < 2:
+            only_class = min(classes, default=OTHER)
+            return others.select("id", "label", F.lit(only_class).alias("predicted"))
+        vocabulary = learn_vocabulary(examples)
+        number = F.array_position(F.lit(classes), F.col("label")) - 1
+        numbered = vocabulary.transform(examples.withColumn("class", number))
+        model = NaiveBayes(labelCol="class", weightCol=WEIGHT).fit(numbered)
+
+    scored = model.transform(vocabulary.transform(_FEATURES.describe(others)))
+    predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
+    return scored.select("id", "label", predicted.alias("predicted"))
 
 
 def predict_material_factor(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from spoolhouse.models.features import (
     SETTLED_BEFORE,
+    WEIGHT,
+    Features,
     is_example,
     learn_vocabulary,
-    measure_term,
-    word_terms,
 )
 from spoolhouse.reports.inputs import load
 
@@ -22,6 +22,12 @@ DEFAULT_THICKNESS = 0.154
 # the model doesn't depend on the order in which tasks finish.
 _STEPS_PER_E_FOLD = 256
 
+_FEATURES = Features(
+    texts=("description", "material_group", "cad_part_type"), measures=("outside_diameter",)
+)
+
+_KNOWN = "known_thickness"
+
 
 def predict_thicknesses(parts: DataFrame, settled_before: datetime = SETTLED_BEFORE) -> DataFrame:
     """``(id, known_thickness, predicted_thickness)`` for every part that wasn't learnt from.
@@ -30,29 +36,29 @@ def predict_thicknesses(parts: DataFrame, settled_before: datetime = SETTLED_BEF
     its logarithm. Predictions stay within the range of the examples.
     """
     thickness = F.col("part_material_thickness")
-    terms = F.concat(
-        *map(word_terms, ["description", "material_group", "cad_part_type"]),
-        measure_term("outside_diameter"),
-    )
-    described = parts.withColumns(
-        {"known_thickness": F.when(thickness > 0, thickness), "terms": terms}
-    )
-    examples = described.where(is_example("known_thickness", settled_before))
-    others = described.where(~is_example("known_thickness", settled_before))
-
-    count, thinnest, thickest = examples.agg(F.count("*"), F.min(thickness), F.max(thickness)).first()
-    predicted = F.lit(thinnest or DEFAULT_THICKNESS)
-    if thinnest != thickest:
+    measured = parts.withColumn(_KNOWN, F.when(thickness > 0, thickness))
+    learnt_from = is_example(_KNOWN, settled_before)
+    others = measured.where(~learnt_from)
+
+    with _FEATURES.weighted_examples(measured.where(learnt_from), _KNOWN) as examples:
+        size, thinnest, thickest = examples.agg(F.sum(WEIGHT), F.min(_KNOWN), F.max(_KNOWN)).first()
+        if thinnest == thickest:
+            only_value = F.lit(thinnest or DEFAULT_THICKNESS)
+            return others.select("id", _KNOWN, only_value.alias("predicted_thickness"))
         vocabulary = learn_vocabulary(examples)
-        stepped = examples.withColumn("steps", F.rint(F.log(thickness) * _STEPS_PER_E_FOLD))
-        regression = LinearRegression(
-            labelCol="steps", solver="normal", standardization=False, regParam=_STEPS_PER_E_FOLD / count
-        )
-        model = regression.fit(vocabulary.transform(stepped))
-        others = model.transform(vocabulary.transform(others))
-        fitted = F.exp(F.col("prediction") / _STEPS_PER_E_FOLD)
-        predicted = F.least(F.greatest(fitted, F.lit(thinnest)), F.lit(thickest))
-    return others.select("id", "known_thickness", predicted.alias("predicted_thickness"))
+        stepped = examples.withColumn("steps", F.rint(F.log(_KNOWN) * _STEPS_PER_E_FOLD))
+        model = LinearRegression(
+            labelCol="steps",
+            weightCol=WEIGHT,
+            solver="normal",
+            standardization=False,
+            regParam=_STEPS_PER_E_FOLD / size,
+        ).fit(vocabulary.transform(stepped))
+
+    scored = model.transform(vocabulary.transform(_FEATURES.describe(others)))
+    fitted = F.exp(F.col("prediction") / _STEPS_PER_E_FOLD)
+    predicted = F.least(F.greatest(fitted, F.lit(thinnest)), F.lit(thickest))
+    return scored.select("id", _KNOWN, predicted.alias("predicted_thickness"))
 
 
 def impute_wall_thickness(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,11 @@ def has_key(keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
+def keyless_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a null in the key, packed so that not every task writes a file for a few."""
+    return rows.where(~has_key(keys)).hint("rebalance")
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column
 ) -> DataFrame:
@@ -45,6 +50,8 @@ def _one_per_key(
     totals: dict[str, Column],
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
+    if not totals and not (values and order_by):
+        return rows.dropDuplicates(list(keys))
     chosen = rows.groupBy(*map(column, keys)).agg(
         F.expr(f"{choose}(struct({listed(values)}), struct({listed(order_by)})) AS _chosen"),
         *[total.alias(name) for name, total in totals.items()],

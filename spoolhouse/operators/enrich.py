@@ -42,14 +42,14 @@ class FactorLookups:
 
     def enrich(self, parts: DataFrame) -> DataFrame:
         """One row per part, with the three factors and FDI. Of several matches the least counts."""
-        if not _has_inputs(parts):
+        if not can_enrich(parts):
             return parts
         sized = self._size.add_result(parts, "outside_diameter")
         return _with_inches(self._wall.add_result(sized, "part_material_thickness"))
 
     def every_match(self, parts: DataFrame) -> DataFrame:
         """One row per part, matching size and matching band; a side without a match is null."""
-        if not _has_inputs(parts):
+        if not can_enrich(parts):
             return parts
         sizes = self.sizes.distinct().withColumnRenamed("od_in", "outside_diameter")
         sized = lookup_join(parts, sizes, ["outside_diameter"], "left")
@@ -73,7 +73,8 @@ class FactorLookups:
         return f"{self._size.fingerprint()}/{self._wall.fingerprint()}"
 
 
-def _has_inputs(parts: DataFrame) -> bool:
+def can_enrich(parts: DataFrame) -> bool:
+    """Whether the table has all of ``FDI_INPUTS``. If it hasn't, a notice is logged."""
     missing = missing_columns(parts, FDI_INPUTS)
     if missing:
         logger.warning("no factored diameter inches: the table lacks %s", ", ".join(missing))

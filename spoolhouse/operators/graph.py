@@ -10,7 +10,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.operators.joins import hot_keys, salted_join
+from spoolhouse.operators.joins import salted_join
 from spoolhouse.sources.scratch import Iteration, Pass
 
 
@@ -53,8 +53,8 @@ def _small_star(edges: Pass) -> DataFrame:
 
 
 def _join_edges(edges: Pass, nodes: DataFrame, end: str) -> DataFrame:
-    hubs = hot_keys(edges.rows, [end], edges.row_count)
-    return salted_join(edges.rows.select("high", "low"), nodes, [end], "left", hot=hubs)
+    ends = edges.rows.select("high", "low")
+    return salted_join(ends, nodes, [end], "left", row_count=edges.row_count)
 
 
 def roll_up_tree(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -92,8 +92,7 @@ def roll_up_tree(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
 def _double_reach(state: Pass, amounts: Sequence[str]) -> DataFrame:
     climbers = state.rows.where("climbing")
     above = state.rows.selectExpr("struct(up, depth, climbing) AS above", "node AS up")
-    hubs = hot_keys(climbers, ["up"], state.unfinished)
-    jumped = salted_join(climbers, above, ["up"], hot=hubs).select(
+    jumped = salted_join(climbers, above, ["up"], row_count=state.unfinished).select(
         "node",
         "above.up",
         (F.col("depth") + F.col("above.depth")).alias("depth"),

@@ -1,16 +1,18 @@
 """Matching values to the intervals that contain them, without a nested-loop join."""
 
 import hashlib
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, quoted
+from spoolhouse.functions.times import literal
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.sources.control import rows_if_few
 
-_GRID_CELLS = 255
+_GRID_CUTS = 255
 
 
 def with_rank(rows: DataFrame, name: str, value: Column, cuts: Column, size: int) -> DataFrame:
@@ -28,17 +30,24 @@ def with_rank(rows: DataFrame, name: str, value: Column, cuts: Column, size: int
 
 
 def range_join(
-    rows: DataFrame, value: str, intervals: DataFrame, low: str, high: str, how: str = "inner"
+    rows: DataFrame,
+    value: str,
+    intervals: DataFrame,
+    low: str,
+    high: str,
+    how: str = "inner",
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Join each row with every interval for which ``low <= value <= high``. Nulls never match.
+    """Join each row with every interval of equal ``keys`` for which ``low <= value <= high``.
 
-    The number line is cut into cells at quantiles of the lower bounds. An interval is listed under
-    each cell that it touches, so the join is an equi-join on the cell.
+    Values may be of any ordered type, and nulls never match. Their range is cut into cells at
+    randomly drawn lower bounds. An interval is listed under each cell that it touches, so the join
+    is an equi-join on the cell, and its result doesn't depend on where the cuts fall.
     """
     intervals = intervals.where(column(low) <= column(high))
-    shares = [cell / _GRID_CELLS for cell in range(1, _GRID_CELLS + 1)]
-    edges = sorted(set(intervals.approxQuantile(quoted(low), shares, 0.001)))
-    cuts = F.lit(edges).cast("array<double>")
+    drawn = intervals.select(column(low), F.rand(0).alias("_turn")).orderBy("_turn").take(_GRID_CUTS)
+    edges = sorted({row[0] for row in drawn})
+    cuts = F.array(*map(literal, edges))
 
     spans = with_rank(intervals, "_first_cell", column(low), cuts, len(edges))
     spans = with_rank(spans, "_last_cell", column(high), cuts, len(edges))
@@ -46,7 +55,7 @@ def range_join(
     return lookup_join(
         with_rank(rows, "_cell", column(value), cuts, len(edges)),
         listed.drop("_first_cell", "_last_cell"),
-        ["_cell"],
+        [*keys, "_cell"],
         how,
         column(value).between(column(low), column(high)),
     ).drop("_cell")

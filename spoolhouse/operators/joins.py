@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from spoolhouse.functions.identifiers import column
+from spoolhouse.functions.identifiers import column, listed, quoted
 from spoolhouse.sources.control import control_frame
 
 MAX_BROADCAST_ROWS = 50_000
@@ -16,18 +16,18 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 SHARES = "_shares"
 
 MIN_PROBES_OF_HOT_KEY = 3
+MIN_ROWS_PER_PROBE = 1_000
 
 _PROBES_PER_PARTITION = 16
 _MAX_PROBES = MAX_BROADCAST_ROWS // 2
-_MIN_ROWS_PER_PROBE = 1_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
-    """The rows, computed once and marked for broadcast, if they are within the bounds; else None."""
+def held_if_small(rows: DataFrame) -> DataFrame | None:
+    """The rows, computed once and held in the plan, if they are few enough to broadcast."""
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
 def probe(rows: DataFrame, row_count: int | None = None) -> list[Row]:
@@ -38,48 +38,64 @@ def probe(rows: DataFrame, row_count: int | None = None) -> list[Row]:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = rows.count() if row_count is None else row_count
-    wanted = min(_PROBES_PER_PARTITION * partitions, _MAX_PROBES, total // _MIN_ROWS_PER_PROBE)
+    wanted = min(_PROBES_PER_PARTITION * partitions, _MAX_PROBES, total // MIN_ROWS_PER_PROBE)
     if wanted < MIN_PROBES_OF_HOT_KEY:
         return []
     # With a sort, all partitions are read at once; a bare limit would read them wave by wave.
-    return rows.sample(wanted / total, seed=0).orderBy(F.rand(0)).take(2 * wanted)
+    drawn = rows.sample(fraction=wanted / total, seed=1)
+    return drawn.orderBy(F.expr(f"xxhash64({listed(rows.columns)})")).take(2 * wanted)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
-    """The keys that would overload a task, each with the number of ``SHARES`` to divide it into."""
-    key_rows = rows.select(*map(column, keys))
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    like: DataFrame | None = None,
+    row_count: int | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which the left side's hot keys are spread over tasks.
+
+    Hot keys are looked for in ``like``, a table with about the same spread of keys that is cheap to
+    scan; by default in the left side itself. Passing its ``row_count`` saves counting it.
+    """
+    key_rows = (like or left).select(*map(column, keys))
     counts = Counter(probe(key_rows, row_count))
     hot = [(*key, count) for key, count in counts.items() if count >= MIN_PROBES_OF_HOT_KEY]
+    if not hot:
+        return equi_join(left, right, keys, how, condition)
     schema = StructType([*key_rows.schema, StructField(SHARES, IntegerType())])
-    return F.broadcast(control_frame(rows.sparkSession, hot, schema))
+    shares = F.broadcast(control_frame(left.sparkSession, hot, schema))
+    return join_in_shares(left, right, keys, shares, how, condition)
 
 
-def salted_join(
+def join_in_shares(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
+    shares: DataFrame,
     how: str = "inner",
     condition: Column | None = None,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the left side's hot keys are spread over tasks.
+    """Join with each key that is listed in ``shares`` divided into its number of ``SHARES``.
 
-    Each left row of a hot key goes to one of the key's shares, and the key's right rows go to all
-    of them. Other keys join as usual. The share is a hash of the row, so a task that is run again
-    after an executor's loss sends each row where it went before. ``hot`` defaults to the
-    :func:`hot_keys` of the left side, which should then be cheap to scan.
+    Each left row of such a key goes to one share, and the key's right rows go to all of them. The
+    share is a hash of the row, so a task that is run again after an executor's loss sends each row
+    where it went before. Exact copies of a row therefore stay together: count them before the join,
+    or leave them to adaptive execution's skew handling.
     """
-    hot = hot_keys(left, keys) if hot is None else hot
-    shares = F.coalesce(SHARES, F.lit(1))
-    row_share = F.when(shares > 1, F.pmod(F.xxhash64(*map(column, left.columns)), shares))
-    spread = equi_join(left, hot, keys, "left", nulls_match=True).withColumn(
-        "_salt", row_share.otherwise(0).cast("int")
-    )
-    copied = equi_join(right, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), shares - 1))
-    )
-    joined = equi_join(spread.drop(SHARES), copied.drop(SHARES), [*keys, "_salt"], how, condition)
-    return joined.drop("_salt")
+    own_share = f"IF({SHARES} > 1, int(pmod(xxhash64({listed(left.columns)}), {SHARES})), 0)"
+    all_shares = f"explode(sequence(0, coalesce({SHARES}, 1) - 1))"
+    spread = equi_join(left, shares, keys, "left", nulls_match=True)
+    copied = equi_join(right, shares, keys, "left")
+    return equi_join(
+        spread.withColumn("_salt", F.expr(own_share)).drop(SHARES),
+        copied.withColumn("_salt", F.expr(all_shares)).drop(SHARES),
+        [*keys, "_salt"],
+        how,
+        condition,
+    ).drop("_salt")
 
 
 def lookup_join(
@@ -90,10 +106,10 @@ def lookup_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """Join with a table that is expected to be small: by broadcast if it is, else salted."""
-    small = broadcast_if_small(right)
+    small = held_if_small(right)
     if small is None:
         return salted_join(left, right, keys, how, condition)
-    return equi_join(left, small, keys, how, condition)
+    return equi_join(left, F.broadcast(small), keys, how, condition)
 
 
 def equi_join(
@@ -106,10 +122,8 @@ def equi_join(
 ) -> DataFrame:
     """Join on equally named columns and a further ``condition``, keeping the left side's keys."""
     renamed = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
-    matches = [
-        column(key).eqNullSafe(F.col(other)) if nulls_match else column(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
+    equals = "<=>" if nulls_match else "="
+    matches = [F.expr(f"{quoted(key)} {equals} {other}") for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,14 +1,14 @@
 """Merging a batch into a keyed table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, find_column, listed, quoted, snake_case
-from spoolhouse.operators.dedupe import has_key, latest_per_key
+from spoolhouse.operators.dedupe import has_key, keyless_rows, latest_per_key
 from spoolhouse.sources.lake import LakeTable, Notes
 from spoolhouse.sources.schemas import conform, evolve_schema, union_as
 from spoolhouse.sources.written import write_split
@@ -30,13 +30,17 @@ class MergeRule:
     ``order_by`` picks the newest among several source rows of a key; without it, a repeated source
     key fails the merge. With ``only_newer`` a stored row gives way only to a newer one, so batches
     can come in any order. ``full_snapshot`` declares that the source is the whole table, which is
-    the only case in which stored rows absent from it are deleted.
+    the only case in which stored rows absent from it are deleted. ``skip_keyless`` leaves out the
+    source rows without a key instead of inserting them. ``finish`` adds columns to the source rows
+    that remain after ``order_by``, so they aren't computed for superseded ones.
     """
 
     keys: Sequence[str]
     order_by: Sequence[str] = ()
     only_newer: bool = False
     full_snapshot: bool = False
+    skip_keyless: bool = False
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self):
         if not self.keys:
@@ -70,11 +74,14 @@ def merge_rows(target: DataFrame | None, source: DataFrame, rule: MergeRule) ->
     bypass the join, where they would all meet in one task. A missing target counts as empty.
     """
     keyed = has_key(rule.keys)
-    offers, strays = _one_offer_per_key(source.where(keyed), rule), source.where(~keyed)
+    offers = _one_offer_per_key(source.where(keyed), rule)
+    strays = source.limit(0) if rule.skip_keyless else keyless_rows(source, rule.keys)
+    if rule.finish:
+        offers, strays = rule.finish(offers), rule.finish(strays)
     if target is None:
         return offers.union(strays).withColumn(ACTION, F.lit("inserted"))
 
-    schema = evolve_schema(target.schema, source.schema)
+    schema = evolve_schema(target.schema, offers.schema)
     target = conform(target, schema)
     old = target.where(keyed).selectExpr("*", "true AS _stored").alias("old")
     new = conform(offers, schema).selectExpr("*", "true AS _offered").alias("new")
@@ -88,7 +95,7 @@ def merge_rows(target: DataFrame | None, source: DataFrame, rule: MergeRule) ->
              ELSE 'updated' END"""
     values = [
         "IF(_takes_source, new.{0}, old.{0}) AS {0}".format(quoted(name))
-        if find_column(source.columns, name)
+        if find_column(offers.columns, name)
         else f"old.{quoted(name)}"
         for name in schema.names
     ]
@@ -97,7 +104,7 @@ def merge_rows(target: DataFrame | None, source: DataFrame, rule: MergeRule) ->
         .withColumn(ACTION, F.expr(action))
         .withColumn("_takes_source", F.col(ACTION).isin("inserted", "updated"))
         .selectExpr(*values, ACTION)
-        .union(target.where(~keyed).withColumn(ACTION, F.lit(unmatched)))
+        .union(keyless_rows(target, rule.keys).withColumn(ACTION, F.lit(unmatched)))
         .union(conform(strays, schema).withColumn(ACTION, F.lit("inserted")))
     )
 
@@ -155,7 +162,7 @@ def merge_with_audit(
 def _one_offer_per_key(source: DataFrame, rule: MergeRule) -> DataFrame:
     if rule.order_by:
         return latest_per_key(source, rule.keys, rule.order_by)
-    counted = latest_per_key(source, rule.keys, rule.keys, _offers=F.count("*"))
+    counted = latest_per_key(source, rule.keys, [], _offers=F.count("*"))
     complaint = f"the source repeats a value of {list(rule.keys)}; order_by must say which row wins"
     return counted.where(F.assert_true(F.col("_offers") == 1, complaint).isNull()).drop("_offers")
 

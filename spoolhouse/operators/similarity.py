@@ -3,14 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolhouse.operators.joins import SHARES, broadcast_if_small, hot_keys, salted_join
+from spoolhouse.operators.joins import SHARES, join_in_shares, salted_join
 from spoolhouse.sources.scratch import Scratch
 
 _BLOCK_LENGTH = 128
-_PROBES_PER_SHARE = 256
+_SETS_PER_SHARE = 256
 
 
 def single_edit_links(texts: DataFrame) -> DataFrame:
@@ -19,16 +19,14 @@ def single_edit_links(texts: DataFrame) -> DataFrame:
     A text is filed under every pattern made by putting a wildcard in the place of a character or
     between two. Two texts share a pattern exactly if one insertion, deletion or replacement makes
     them equal. A pattern's texts are each linked to the least of them instead of to each other,
-    which connects the same texts with a number of links that is linear.
+    which connects the same texts with a number of links that is linear. They differ only at the
+    wildcard, so no pattern holds more texts than the alphabet has characters, plus one.
     """
-    filed = _wildcard_patterns(texts)
-    centres = (
-        filed.groupBy("pattern", "check")
-        .agg(F.min("node").alias("a"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
-    )
-    linked = salted_join(filed, centres, ["pattern", "check"])
-    return linked.select("a", F.col("node").alias("b")).where("a != b")
+    # A text becomes two rows per character, so the texts are spread out before they multiply.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filed = _wildcard_patterns(texts.repartition(partitions, "node"))
+    least = F.min("node").over(Window.partitionBy("pattern", "check"))
+    return filed.select(least.alias("a"), F.col("node").alias("b")).where("a != b")
 
 
 def _wildcard_patterns(texts: DataFrame) -> DataFrame:
@@ -82,12 +80,13 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     filed = _subset_signatures(short).unionByName(_rare_item_signatures(long))
     with Scratch(sets.sparkSession, "signatures") as signatures:
         useful = signatures.store(filed.where(_reaches(F.col("reach"), F.col("size"), share)))
-        candidates = scratch.store(_candidate_pairs(useful, share))
+        crowded = signatures.store(_crowded_signatures(useful))
+        candidates = scratch.store(_candidate_pairs(useful, crowded, share))
 
     pairs = candidates
     for side in ("a", "b"):
         items = numbered.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}"))
-        pairs = salted_join(pairs, items, [side], hot=hot_keys(candidates, [side]))
+        pairs = salted_join(pairs, items, [side], like=candidates)
     shared = F.size(F.array_intersect("items_a", "items_b"))
     either = F.size("items_a") + F.size("items_b") - shared
     return pairs.where(_reaches(shared, either, share)).select(
@@ -135,22 +134,22 @@ def _rare_item_signatures(sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(filed: DataFrame, share: Fraction) -> DataFrame:
+def _crowded_signatures(filed: DataFrame) -> DataFrame:
+    shares = F.ceil(F.count("*") / _SETS_PER_SHARE).cast("int")
+    return filed.groupBy("key").agg(shares.alias(SHARES)).where(F.col(SHARES) > 1)
+
+
+def _candidate_pairs(filed: DataFrame, crowded: DataFrame, share: Fraction) -> DataFrame:
     """Match the smaller set's signatures, of which fewer can succeed, with the larger set's."""
     entry = F.struct("size", "node", "reach")
     smaller = filed.where(_reaches(F.col("reach"), F.expr("2 * size - reach"), share))
-    crowded = (
-        filed.groupBy("key")
-        .agg(F.ceil(F.count("*") / _PROBES_PER_SHARE).cast("int").alias(SHARES))
-        .where(F.col(SHARES) > 1)
-    )
     reach = F.least("small.reach", "large.reach")
     either = F.col("small.size") + F.col("large.size") - reach
-    matched = salted_join(
+    matched = join_in_shares(
         filed.select("key", entry.alias("large")),
         smaller.select("key", entry.alias("small")),
         ["key"],
+        crowded,
         condition=(F.col("small") < F.col("large")) & _reaches(reach, either, share),
-        hot=broadcast_if_small(crowded) or crowded,
     )
     return matched.select(F.col("small.node").alias("a"), F.col("large.node").alias("b")).distinct()

@@ -2,17 +2,18 @@
 
 An ordinary window sends all rows of a key to one task. Here a long sequence is cut into slices at
 a few of its own rows. Each slice is an ordinary window, and what a row needs from the other slices
-reaches it through one summary row per slice.
+reaches it through one summary row per slice. Without a hot key, only the ordinary window remains.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spoolhouse.operators.dedupe import has_key, latest_per_key
+from spoolhouse.operators.dedupe import earliest_per_key, has_key, latest_per_key
 from spoolhouse.operators.intervals import with_rank
 from spoolhouse.operators.joins import MIN_PROBES_OF_HOT_KEY, equi_join, probe
 from spoolhouse.sources.control import control_frame
@@ -59,62 +60,95 @@ def total_after(value: Column) -> Measure:
     return _total(value, over)
 
 
+@dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending ``order``, nulls first. ``order`` must not have ties.
+    """The ``rows`` of each key in ascending ``order``, nulls first.
 
-    The cuts are drawn from ``like``: any table with about the same spread of keys, best the plain
-    scan that the rows derive from. They affect only the balance between tasks, never the result.
-    Cuts and slice summaries are as few as the probes, which is why they can be broadcast.
+    Rows that are equal in key and order lie at one *point*. Reduce each point to one row, then
+    :meth:`annotate`. ``rows`` may carry two helper columns, so select what is needed at the end.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
-        points = like.select(*keys, F.array(F.struct(*order)).alias("_cuts"))
-        cuts = defaultdict(list)
-        for *key, point in probe(points):
-            cuts[tuple(key)] += point
-        hot = [(*key, found) for key, found in cuts.items() if len(found) >= MIN_PROBES_OF_HOT_KEY]
-        self._most_cuts = max((len(row[-1]) for row in hot), default=0)
-        self._cuts = control_frame(like.sparkSession, hot, points.schema).withColumn(
-            "_cuts", F.sort_array("_cuts")
-        )
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_sliced: bool
+    has_crowded_point: bool
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure.
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut the hot keys of ``rows``, which should be a plain scan, at randomly drawn points.
 
-        The result may keep two helper columns, so that annotating it again needs no new shuffle.
+        The cuts affect only the balance between tasks, never the result. Cuts and slice summaries
+        are as few as the probes, which is why they can be broadcast.
         """
-        inputs = rows.withColumns({name: m.value for name, m in measures.items()})
-        if not self._most_cuts:
-            whole = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return inputs.withColumns({name: m.over(name, whole) for name, m in measures.items()})
-
-        inputs = self._sliced(inputs)
-        position, slice_key = F.struct(*self._order), [*self._keys, _SLICE]
+        points = rows.select(*keys, F.array(F.struct(*order)).alias("_cuts"))
+        drawn = defaultdict(Counter)
+        for *key, point in probe(points):
+            drawn[tuple(key)].update(point)
+        hot = {key: cuts for key, cuts in drawn.items() if cuts.total() >= MIN_PROBES_OF_HOT_KEY}
+        crowded = any(max(cuts.values()) >= MIN_PROBES_OF_HOT_KEY for cuts in hot.values())
+
+        if hot:
+            listed = [(*key, list(cuts)) for key, cuts in hot.items()]
+            cuts = control_frame(rows.sparkSession, listed, points.schema)
+            cuts = F.broadcast(cuts.withColumn("_cuts", F.sort_array("_cuts")))
+            rows = equi_join(rows, cuts, keys, "left", nulls_match=True)
+            most_cuts = max(map(len, hot.values()))
+            rows = with_rank(rows, _SLICE, F.struct(*order), F.col("_cuts"), most_cuts)
+            rows = rows.withColumn(_IS_CUT, F.isnotnull("_cuts")).drop("_cuts")
+
+        # One shuffle by slice serves both the reduction and the window. A crowded point can't be
+        # cut, so then the reduction keeps its own shuffle, before which every task pre-aggregates.
+        timeline = cls(rows, keys, order, bool(hot), crowded)
+        return timeline if crowded else replace(timeline, rows=rows.repartition(*timeline._slice))
+
+    def keep_last(self, *order_by: str) -> Self:
+        """Each point's last row by ``order_by``; without it, any one of what must be copies."""
+        return replace(self, rows=latest_per_key(self.rows, self._point, order_by))
+
+    def keep_first(self, *order_by: str) -> Self:
+        """Each point's first row by ``order_by``."""
+        return replace(self, rows=earliest_per_key(self.rows, self._point, order_by))
+
+    def aggregate(self, *aggregates: Column) -> Self:
+        """One row per point, with aggregates over its rows."""
+        return replace(self, rows=self.rows.groupBy(*self._point).agg(*aggregates))
+
+    def where(self, condition: Column) -> Self:
+        return replace(self, rows=self.rows.where(condition))
+
+    def annotate(self, **measures: Measure) -> Self:
+        """Add one column per measure. Annotating again needs no further shuffle."""
+        inputs = self.rows.withColumns({name: m.value for name, m in measures.items()})
+        within = Window.partitionBy(*self._slice).orderBy(*self.order)
+        inside = inputs.withColumns({name: m.over(name, within) for name, m in measures.items()})
+        if not self.is_sliced:
+            return replace(self, rows=inside)
 
+        position = F.struct(*self.order)
         summaries = (
             inputs.where(_IS_CUT)
-            .groupBy(*slice_key)
+            .groupBy(*self._slice)
             .agg(*[m.summarize(F.col(name), position).alias(name) for name, m in measures.items()])
         )
-        across = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         outside = F.struct(*[m.over(name, across).alias(name) for name, m in measures.items()])
-        carried = summaries.select(*slice_key, outside.alias("_outside"))
+        carried = summaries.select(*self._slice, outside.alias("_outside"))
 
-        within = Window.partitionBy(*slice_key).orderBy(*self._order)
-        inside = inputs.withColumns({name: m.over(name, within) for name, m in measures.items()})
+        joined = equi_join(inside, F.broadcast(carried), self._slice, "left", nulls_match=True)
         combined = {
             name: m.combine(F.col(name), F.col(f"_outside.{name}")) for name, m in measures.items()
         }
-        joined = equi_join(inside, F.broadcast(carried), slice_key, "left", nulls_match=True)
-        return joined.withColumns(combined).drop("_outside")
+        return replace(self, rows=joined.withColumns(combined).drop("_outside"))
+
+    @property
+    def _slice(self) -> list[str]:
+        return [*self.keys, _SLICE] if self.is_sliced else [*self.keys]
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        if _SLICE in rows.columns:
-            return rows
-        joined = equi_join(rows, F.broadcast(self._cuts), self._keys, "left", nulls_match=True)
-        ranked = with_rank(joined, _SLICE, F.struct(*self._order), F.col("_cuts"), self._most_cuts)
-        return ranked.withColumn(_IS_CUT, F.isnotnull("_cuts")).drop("_cuts")
+    @property
+    def _point(self) -> list[str]:
+        """Listed in the window's order, so that one sort serves the reduction too."""
+        return [*self._slice, *self.order, *([_IS_CUT] if self.is_sliced else [])]
 
 
 def as_of_join(
@@ -126,27 +160,23 @@ def as_of_join(
 ) -> DataFrame:
     """Give each event the columns of its key's latest version at or before the event's ``time``.
 
-    Both sides have ``keys`` and ``time``; their other columns must differ in name. Versions of
-    equal time are decided by ``tie_break``. Nulls never match, and every event comes out once.
-    Events and versions are merged into one timeline, so no pairs of them are ever formed.
+    Both sides have ``keys`` and ``time``; their other columns must differ in name. Events must be
+    distinct rows. Versions may repeat, and ``tie_break`` decides between those of equal time. Nulls
+    never match. Both sides are merged into one timeline, so no pairs of them are ever formed.
     """
     own = [name for name in events.columns if name not in (*keys, time)]
     gained = [name for name in versions.columns if name not in (*keys, time)]
-    versions = versions.where(has_key([*keys, time]))
-
-    def interleaved(version_rows: DataFrame) -> DataFrame:
-        # Versions get a null turn and so precede the events of their time. Events that tie can
-        # be cut apart by their turn, and their order among each other doesn't matter.
-        packed = version_rows.select(*keys, time, F.struct(*gained).alias("_version"))
-        return events.withColumn("_turn", F.xxhash64(time, *own)).unionByName(packed, True)
-
-    timeline = Timeline(interleaved(versions), keys, [time, "_turn"])
-    rows = interleaved(latest_per_key(versions, [*keys, time], [*tie_break, *gained]))
-    return (
-        timeline.annotate(rows, _in_force=previous(F.col("_version")))
-        .where(F.isnotnull("_turn"))
-        .select(*events.columns, "_in_force.*")
+    packed = versions.where(has_key([*keys, time])).select(
+        *keys, time, *tie_break, F.struct(*gained).alias("_version")
     )
+    # Versions get a null turn and so precede the events of their time. Events that tie can be cut
+    # apart by their turn, and their order among each other doesn't matter.
+    rows = events.withColumn("_turn", F.xxhash64(time, *own)).unionByName(packed, True)
+    timeline = Timeline.of(rows, keys, [time, "_turn", *tie_break])
+    if timeline.has_crowded_point:
+        timeline = replace(timeline, rows=timeline.rows.distinct())
+    matched = timeline.annotate(_in_force=previous(F.col("_version"))).rows
+    return matched.where(F.isnotnull("_turn")).select(*events.columns, "_in_force.*")
 
 
 def _nearest(value: Column, offset: str, choose: Callable[[Column, Column], Column]) -> Measure:

@@ -41,5 +41,5 @@ def timestamp_text_quarantine(
     """
     quarantine = LakeTable(spark, quarantine_path or Scratch(spark, "quarantine").path)
     tables = {name: read_table(spark, folder, name) for name in SHOP_TABLES.values()}
-    quarantine.overwrite(bad_time_texts(tables))
+    quarantine.overwrite(bad_time_texts(tables).hint("rebalance"))
     return quarantine.read()

@@ -23,7 +23,6 @@ from spoolhouse.operators.changes import (
     logged_positions,
     read_windows,
 )
-from spoolhouse.operators.dedupe import has_key
 from spoolhouse.operators.merge import MergeRule, RowCounts, merge_into
 from spoolhouse.operators.normalize import snake_case_columns
 from spoolhouse.operators.versions import INGESTED_AT
@@ -44,7 +43,7 @@ from spoolhouse.sources.schemas import evolve_schema, union_as
 # A snapshot includes the whole transaction at its position, so its rows sort after all of it.
 SNAPSHOT_SEQVAL = b"\xff" * POSITION_BYTES
 
-_RULE = MergeRule(RECORD_KEY, CHANGE_ORDER, only_newer=True)
+_RULE = MergeRule(RECORD_KEY, CHANGE_ORDER, only_newer=True, skip_keyless=True)
 _LOG_ONLY = ("end_lsn", "update_mask", "commit_time", "source_table_name", INGESTED_AT, LOAD_ID)
 
 
@@ -58,7 +57,7 @@ class Snapshot:
 
 def apply_changes(replica: LakeTable, changes: DataFrame, notes: Notes | None = None) -> RowCounts:
     """Merge each record's last change into the replica, unless the replica holds a later one."""
-    rows = snake_case_columns(changes.drop(*_LOG_ONLY)).where(has_key(RECORD_KEY))
+    rows = snake_case_columns(changes.drop(*_LOG_ONLY))
     values = [name for name in rows.columns if name not in (*RECORD_KEY, *CHANGE_ORDER)]
     cleared = {name: F.when(~is_operation(DELETE), column(name)) for name in values}
     states = rows.withColumns({**cleared, "is_deleted": is_operation(DELETE)})

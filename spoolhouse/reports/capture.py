@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.positions import mask_has_bit
+from spoolhouse.functions.positions import MASK_WORD_BITS, mask_word, mask_word_numbers
 from spoolhouse.operators.changes import (
+    CHANGE_KEY,
     CHANGE_ORDER,
     DELETE,
     INSERT,
@@ -23,15 +24,12 @@ from spoolhouse.operators.changes import (
     user_instances,
 )
 from spoolhouse.operators.dedupe import latest_per_key
-from spoolhouse.operators.joins import lookup_join
-from spoolhouse.operators.timeline import Timeline, following, previous, total_after, total_before
+from spoolhouse.operators.intervals import range_join
+from spoolhouse.operators.joins import held_if_small, lookup_join
+from spoolhouse.operators.timeline import Timeline, total_after, total_before
 from spoolhouse.reports.inputs import load
 
 
-def _transaction_sizes(changes: DataFrame) -> DataFrame:
-    return distinct_changes(changes).groupBy("start_lsn", INSTANCE).agg(F.count("*").alias("size"))
-
-
 def backlog(instances: DataFrame, watermarks: DataFrame, changes: DataFrame) -> DataFrame:
     """Each instance's next read window, its pending changes and its status.
 
@@ -100,26 +98,26 @@ def cdc_net_changes(spark: SparkSession, folder: str) -> DataFrame:
 def audit_windows(watermarks: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes in each window between logged positions, and those exactly on its upper end.
 
-    Positions and transactions are laid on one timeline per instance, where each transaction finds
-    the logged positions on either side of it.
+    The watermark log has one position per instance and run, however many changes there are.
     """
-    marks = logged_positions(watermarks).withColumn("start_lsn", F.col("mark"))
-    sizes = distinct_changes(changes).select(INSTANCE, "start_lsn", "operation")
-    points = (
-        sizes.unionByName(marks, allowMissingColumns=True)
-        .groupBy("start_lsn", INSTANCE)
-        .agg(F.count("operation").alias("size"), (F.count("mark") > 0).alias("is_mark"))
+    before = F.lag("mark").over(Window.partitionBy(INSTANCE).orderBy("mark"))
+    windows = (
+        logged_positions(watermarks)
+        .select(INSTANCE, before.alias("from_lsn"), F.col("mark").alias("to_lsn"))
+        .withColumn("low", F.coalesce("from_lsn", F.lit(b"")))
+        .where("low < to_lsn")
+    )
+    windows = held_if_small(windows) or windows
+    read = range_join(
+        distinct_changes(changes), "start_lsn", windows, "low", "to_lsn", keys=[INSTANCE]
     )
-    mark = F.when(F.col("is_mark"), F.col("start_lsn"))
     return (
-        Timeline(changes, [INSTANCE], ["start_lsn"])
-        .annotate(points, from_lsn=previous(mark), next_mark=following(mark))
-        .withColumn("to_lsn", F.coalesce(mark, "next_mark"))
-        .where(F.isnotnull("to_lsn"))
+        read.where("start_lsn > low")
+        .unionByName(windows, allowMissingColumns=True)
         .groupBy(F.col(INSTANCE).alias("cdc_table_name"), "from_lsn", "to_lsn")
         .agg(
-            F.sum("size").alias("change_count"),
-            F.sum(F.when(F.col("is_mark"), F.col("size"))).alias("boundary_count"),
+            F.count("start_lsn").alias("change_count"),
+            F.count_if(F.col("start_lsn") == F.col("to_lsn")).alias("boundary_count"),
         )
         .transform(show_positions, "from_lsn", "to_lsn")
     )
@@ -133,12 +131,14 @@ def cdc_window_audit(spark: SparkSession, folder: str) -> DataFrame:
 def plan_backfill(changes: DataFrame, windows: int = 16) -> DataFrame:
     """Up to ``windows`` position ranges of similar size per instance, with whole transactions."""
     size = F.col("size")
-    placed = Timeline(changes, [INSTANCE], ["start_lsn"]).annotate(
-        _transaction_sizes(changes), earlier=total_before(size), later=total_after(size)
+    transactions = (
+        Timeline.of(changes.select(*CHANGE_KEY), [INSTANCE], ["start_lsn"])
+        .aggregate(F.count_distinct("seqval", "operation").alias("size"))
+        .annotate(earlier=total_before(size), later=total_after(size))
     )
     window_no = F.expr(f"int({windows} * earlier DIV (earlier + size + later)) + 1")
     return (
-        placed.groupBy(INSTANCE, window_no.alias("window_no"))
+        transactions.rows.groupBy(INSTANCE, window_no.alias("window_no"))
         .agg(
             F.min("start_lsn").alias("from_lsn"),
             F.max("start_lsn").alias("to_lsn"),
@@ -207,20 +207,38 @@ def cdc_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
 def count_column_updates(columns: DataFrame, changes: DataFrame) -> DataFrame:
     """Per captured column, its instance's updates, those that touched it, and their records.
 
-    Only the update masks are read, not the captured values.
+    Only the update masks are read, not the captured values. Updates, and each record's masks taken
+    together, are tallied per bit pattern, and only those tallies are matched with the columns.
     """
-    updates = distinct_changes(changes.where(is_operation(UPDATE)), "record_id", "update_mask")
-    touches = mask_has_bit(F.col("update_mask"), F.col("column_id") - 1)
+    updates = changes.where(is_operation(UPDATE))
+    pattern = [INSTANCE, "word_no", "bits"]
+
+    def in_words(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("word_no", F.explode(mask_word_numbers(F.col("update_mask"))))
+        return numbered.withColumn("bits", mask_word(F.col("update_mask"), F.col("word_no")))
+
+    by_update = in_words(distinct_changes(updates, "update_mask")).select(
+        *pattern, F.lit(True).alias("is_update")
+    )
+    by_record = (
+        in_words(updates)
+        .groupBy(*RECORD_KEY, "word_no")
+        .agg(F.bit_or("bits").alias("bits"))
+        .select(*pattern, F.lit(False))
+    )
+    tallies = by_update.union(by_record).groupBy(*pattern, "is_update").count()
+
+    bit, is_update = F.col("column_id") - 1 - F.col("word_no") * MASK_WORD_BITS, F.col("is_update")
+    touches = F.when(bit.between(0, MASK_WORD_BITS - 1), F.getbit("bits", bit) == 1)
+    conditions = {
+        "update_count": is_update & (F.col("word_no") == 0),
+        "touched_count": is_update & touches,
+        "record_count": ~is_update & touches,
+    }
     counted = (
-        lookup_join(updates, columns.select(INSTANCE, "column_id"), [INSTANCE])
-        .groupBy(F.when(touches, F.col("record_id")).alias("touched"), INSTANCE, "column_id")
-        .count()
+        lookup_join(tallies, columns.select(INSTANCE, "column_id"), [INSTANCE])
         .groupBy(INSTANCE, "column_id")
-        .agg(
-            F.sum("count").alias("update_count"),
-            F.sum(F.when(F.isnotnull("touched"), F.col("count"))).alias("touched_count"),
-            F.count("touched").alias("record_count"),
-        )
+        .agg(*[F.sum(F.when(met, F.col("count"))).alias(name) for name, met in conditions.items()])
     )
     listed = columns.select(INSTANCE, "column_id", "column_name")
     return listed.join(counted, [INSTANCE, "column_id"], "left").fillna(0)

@@ -17,11 +17,9 @@ from spoolhouse.operators.changes import (
     INSTANCE,
     RECORD_KEY,
     UPDATE,
-    distinct_changes,
     is_operation,
     show_positions,
 )
-from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.ledger import period_postings, postings, running_total
 from spoolhouse.operators.timeline import Timeline, following, previous, total_before
 from spoolhouse.reports.inputs import load
@@ -33,18 +31,24 @@ def _cents() -> Column:
     return F.coalesce("amount_cents", F.lit(0)).alias("cents")
 
 
+def _with_prior(changes: DataFrame, state: Column, *columns: str | Column) -> DataFrame:
+    """Each change once, with ``columns`` and the ``prior`` change's ``state`` of its record."""
+    needed = changes.select(*RECORD_KEY, *CHANGE_ORDER, *columns)
+    timeline = Timeline.of(needed, RECORD_KEY, CHANGE_ORDER).keep_last()
+    return timeline.annotate(prior=previous(state)).rows
+
+
 def record_periods(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every committed state of every record, valid until the next transaction that changed it."""
     needed = changes.select(*RECORD_KEY, *CHANGE_ORDER, "commit_time", *columns)
-    committed = latest_per_key(needed, [*RECORD_KEY, "start_lsn"], ["seqval", "operation"])
+    committed = Timeline.of(needed, RECORD_KEY, ["start_lsn"]).keep_last("seqval", "operation")
     is_state = ~is_operation(DELETE)
-    periods = Timeline(changes, RECORD_KEY, ["start_lsn"]).annotate(
-        committed,
+    periods = committed.annotate(
         ended=following(F.struct("start_lsn", "commit_time")),
         earlier_states=total_before(is_state.cast("long")),
     )
     return (
-        periods.where(is_state)
+        periods.rows.where(is_state)
         .select(
             INSTANCE,
             "record_id",
@@ -68,9 +72,7 @@ def cdc_record_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_faults(changes: DataFrame) -> DataFrame:
     """The changes that can't follow their record's previous one, which means that rows were lost."""
-    ordered = Timeline(changes, RECORD_KEY, CHANGE_ORDER).annotate(
-        distinct_changes(changes, "record_id"), prior=previous(F.struct("start_lsn", "operation"))
-    )
+    ordered = _with_prior(changes, F.struct("start_lsn", "operation"))
     was_deleted = F.col("prior.operation") == DELETE
     fault = (
         F.when(is_operation(INSERT) & ~was_deleted, "double_insert")
@@ -98,10 +100,7 @@ def daily_job_costs(changes: DataFrame) -> DataFrame:
     """
     commit_date = F.col("commit_time").cast("date").alias("commit_date")
     state = F.struct("operation", "job_no", "cents")
-    ordered = Timeline(changes, RECORD_KEY, CHANGE_ORDER).annotate(
-        distinct_changes(changes, "record_id", commit_date, "job_no", _cents()),
-        prior=previous(state),
-    )
+    ordered = _with_prior(changes, state, commit_date, "job_no", _cents())
     return (
         postings(ordered, state, F.col("prior"), INSTANCE, "commit_date")
         .where(~is_operation(DELETE))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import snake_case
-from spoolhouse.operators.dedupe import earliest_per_key
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.ledger import running_total
 from spoolhouse.operators.normalize import trim_text
@@ -188,13 +187,15 @@ def version_periods(landing: DataFrame, tracked: Sequence[str]) -> DataFrame:
     A version counts as it first landed. Text is compared and shown without outer spaces.
     """
     landed = landing.where(F.isnotnull("id")).select("id", *VERSION_ORDER, "modified_dt", *tracked)
-    versions = trim_text(earliest_per_key(landed, ["id", "row_version"], [INGESTED_AT]))
-    timeline, state = Timeline(landed, ["id"], ["row_version"]), F.struct(*tracked)
-    starts = timeline.annotate(versions, before=previous(state), later=total_after(F.lit(1))).where(
-        ~state.eqNullSafe(F.col("before"))
+    state = F.struct(*tracked)
+    periods = (
+        Timeline.of(trim_text(landed), ["id"], ["row_version"])
+        .keep_first(INGESTED_AT)
+        .annotate(before=previous(state), later=total_after(F.lit(1)))
+        .where(~state.eqNullSafe(F.col("before")))
+        .annotate(next_start=following(F.struct("row_version", "later")))
     )
-    periods = timeline.annotate(starts, next_start=following(F.struct("row_version", "later")))
-    return periods.select(
+    return periods.rows.select(
         "id",
         F.col("row_version").alias("from_version"),
         F.col("next_start.row_version").alias("to_version"),

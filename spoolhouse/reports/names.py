@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.names import STOP_WORDS, cleaning_steps, name_key, name_words
 from spoolhouse.operators.graph import connected_components
-from spoolhouse.operators.joins import hot_keys, salted_join
+from spoolhouse.operators.joins import salted_join
 from spoolhouse.operators.similarity import similar_set_pairs, single_edit_links
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.scratch import Scratch
@@ -115,8 +115,7 @@ def typo_clusters(names: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> D
     clusters = members.groupBy("component").agg(
         F.min("name_key").alias("cluster_key"), F.count("*").alias("cluster_size")
     )
-    large = hot_keys(components, ["component"])
-    return salted_join(members, clusters, ["component"], hot=large).drop("component")
+    return salted_join(members, clusters, ["component"], like=components).drop("component")
 
 
 def name_typo_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spoolhouse.operators.dedupe import has_key, unseen_rows
+from spoolhouse.operators.dedupe import keyless_rows, unseen_rows
 from spoolhouse.operators.enrich import FactorLookups
 from spoolhouse.operators.merge import MergeRule, merge_into
 from spoolhouse.operators.normalize import normalize, snake_case_columns
@@ -34,12 +34,11 @@ def merge_arrivals(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the newest version of each id, cleaned. Rows without an id go to the quarantine."""
-    rule = MergeRule(["id"], VERSION_ORDER, only_newer=True)
+    rule = MergeRule(["id"], VERSION_ORDER, only_newer=True, skip_keyless=True)
 
     def handle(batch: Batch) -> None:
-        keyed = has_key(rule.keys)
-        batch.append_once(quarantine, snake_case_columns(batch.rows).where(~keyed))
-        merge_into(curated, normalize(batch.rows).where(keyed), rule)
+        batch.append_once(quarantine, keyless_rows(snake_case_columns(batch.rows), rule.keys))
+        merge_into(curated, normalize(batch.rows), rule)
 
     return start(stream, checkpoint, handle, interval)
 
