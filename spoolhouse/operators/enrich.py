@@ -17,11 +17,9 @@ logger = logging.getLogger(__name__)
 FDI = "factored_diameter_inch"
 FDI_INPUTS = ("outside_diameter", "part_material_thickness", "material_group")
 
-_LOGGED_OVERLAPS = 20
-
 
 def parse_sizes(nps_sizes: DataFrame) -> DataFrame:
-    """The size lookup as ``(od_in, nps_numeric)``, with a null size where the text is unreadable."""
+    """The size lookup as ``(od_in, nps_numeric)``, with a null size for unreadable text."""
     return nps_sizes.select("od_in", nominal_size(F.col("nps")).alias("nps_numeric"))
 
 
@@ -59,12 +57,13 @@ class FactorLookups:
 
     @cached_property
     def ambiguities(self) -> list[str]:
-        """Notices of the first few diameters with several sizes and of overlapping bands."""
-        diameters = self._size.overlaps().distinct().take(_LOGGED_OVERLAPS)
-        bands = self._wall.overlaps().take(_LOGGED_OVERLAPS)
+        """Notices of diameters with several sizes and of overlapping bands, for a run's log."""
+        diameters, bands = self._size.overlaps(), self._wall.overlaps()
+        if diameters is None or bands is None:
+            return ["the lookups are too large to check for overlaps here; see the lookup reports"]
         return [
-            *[f"diameter {row.low} has several nominal sizes" for row in diameters],
-            *[f"wall bands overlap from {row.low} to {row.high}" for row in bands],
+            *[f"diameter {low} has several nominal sizes" for low, _ in diameters],
+            *[f"wall bands overlap from {low} to {high}" for low, high in bands],
         ]
 
     @cached_property

@@ -3,8 +3,9 @@
 import hashlib
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, quoted
@@ -45,8 +46,8 @@ def range_join(
     is an equi-join on the cell, and its result doesn't depend on where the cuts fall.
     """
     intervals = intervals.where(column(low) <= column(high))
-    drawn = intervals.select(column(low), F.rand(0).alias("_turn")).orderBy("_turn").take(_GRID_CUTS)
-    edges = sorted({row[0] for row in drawn})
+    shuffled = intervals.select(column(low), F.rand(0).alias("_turn")).orderBy("_turn")
+    edges = sorted({row[0] for row in shuffled.take(_GRID_CUTS)})
     cuts = F.array(*map(literal, edges))
 
     spans = with_rank(intervals, "_first_cell", column(low), cuts, len(edges))
@@ -95,16 +96,14 @@ class IntervalLookup:
         )
         return lookup_join(rows.drop(self._result), least, [value], "left")
 
-    def overlaps(self) -> DataFrame:
-        """The stretches, ``low`` to ``high``, in which an interval overlaps an earlier one."""
-        earlier = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            self._intervals.coalesce(1)
-            .distinct()
-            .withColumn("covered_to", F.max("high").over(earlier))
-            .where(F.col("low") <= F.col("covered_to"))
-            .select("low", F.least("high", "covered_to").alias("high"))
-        )
+    def overlaps(self) -> list[tuple[float, float]] | None:
+        """Where an interval overlaps an earlier one; None if there are too many to inline."""
+        if self.inline_rows is None:
+            return None
+        spans = sorted(row[:2] for row in self.inline_rows)
+        covered_to = accumulate((high for _, high in spans), max)
+        shared = {(low, min(high, end)) for (low, high), end in zip(spans[1:], covered_to)}
+        return sorted((low, high) for low, high in shared if low <= high)
 
     def fingerprint(self) -> str:
         """A digest of the intervals that doesn't depend on their order or repeats."""

@@ -149,13 +149,13 @@ def merge_with_audit(
     The rows are written once, in a folder per action. The table lists all but that of the deleted.
     """
     merged = merge_rows(table.read() if table.exists() else None, source, rule)
-    folders = write_split(merged, ACTION, table.new_folder())
+    folders = write_split(merged, ACTION, [*_COUNTED, "kept"], table.new_folder())
     surviving = [files for action, files in folders.items() if action != "deleted"]
     table.replace_with(surviving, merged.drop(ACTION).schema)
 
     counts = RowCounts(**{name: folders[name].row_count for name in _COUNTED if name in folders})
     logger.info("merged into %s: %s", table.path, counts)
-    audit = [table.spark.read.schema(files.schema).parquet(files.path) for files in folders.values()]
+    audit = [folders[name].read(table.spark).withColumn(ACTION, F.lit(name)) for name in folders]
     return counts, union_as(table.spark, merged.schema, audit)
 
 

@@ -5,7 +5,7 @@ later change, so changes can be applied in any order and any number of times.
 """
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
@@ -35,7 +35,7 @@ from spoolhouse.plans.capture import (
 )
 from spoolhouse.plans.runs import Outcome, RunReport, attempt
 from spoolhouse.sources.catalog import LOAD_ID, Catalog
-from spoolhouse.sources.change_sources import ChangeSource, ReadWindow
+from spoolhouse.sources.change_sources import ChangeSource, ReadWindow, Snapshot
 from spoolhouse.sources.control import control_rows
 from spoolhouse.sources.lake import LakeTable, Notes
 from spoolhouse.sources.schemas import evolve_schema, union_as
@@ -47,14 +47,6 @@ _RULE = MergeRule(RECORD_KEY, CHANGE_ORDER, only_newer=True, skip_keyless=True)
 _LOG_ONLY = ("end_lsn", "update_mask", "commit_time", "source_table_name", INGESTED_AT, LOAD_ID)
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """All rows of a source table as they were when the transaction at ``position`` had committed."""
-
-    rows: DataFrame
-    position: bytes
-
-
 def apply_changes(replica: LakeTable, changes: DataFrame, notes: Notes | None = None) -> RowCounts:
     """Merge each record's last change into the replica, unless the replica holds a later one."""
     rows = snake_case_columns(changes.drop(*_LOG_ONLY))
@@ -70,7 +62,7 @@ def live_records(replica: LakeTable) -> DataFrame:
 
 
 def refresh_replica(catalog: Catalog, replica: LakeTable) -> list[Outcome]:
-    """Apply what capture has stored since the positions that the replica notes for each instance."""
+    """Apply what capture has stored since the position that the replica notes per instance."""
 
     def work() -> dict:
         applied = dict(replica.version().notes.get("applied", {}))
@@ -115,16 +107,22 @@ def resync(
         return asdict(counts)
 
     gaps = read_windows(source.instances, read_watermarks(catalog)).where("has_gap")
-    outcomes = [
-        attempt("resync", window[INSTANCE], "replica", partial(reload, window))
-        for window in control_rows(gaps)
-    ]
-    RunReport(outcomes).raise_if_failed()
-    outcomes += capture(source, catalog).outcomes
-    return RunReport(outcomes + refresh_replica(catalog, replica))
+    # A snapshot can only delete the records that the replica knows, so stored changes go in first.
+    outcomes = refresh_replica(catalog, replica)
+    if not RunReport(outcomes).failures:
+        outcomes += [
+            attempt("resync", window[INSTANCE], "replica", partial(reload, window))
+            for window in control_rows(gaps)
+        ]
+    if not RunReport(outcomes).failures:
+        outcomes += capture(source, catalog).outcomes
+        outcomes += refresh_replica(catalog, replica)
+    return RunReport(outcomes)
 
 
 def _captured_positions(catalog: Catalog) -> list[Row]:
+    if not catalog.exists(REGISTRY_TABLE):
+        return []
     marks = logged_positions(read_watermarks(catalog)).groupBy(INSTANCE).agg(F.max("mark"))
     registry = catalog.read(REGISTRY_TABLE).withColumnRenamed("cdc_table_name", INSTANCE)
     return control_rows(registry.select(INSTANCE, "destination_table").join(marks, INSTANCE))

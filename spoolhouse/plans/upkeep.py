@@ -1,10 +1,12 @@
 """Upkeep of stored tables. Each job publishes one new version, so readers never see half of it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoolhouse.functions.identifiers import column
 from spoolhouse.functions.times import literal
 from spoolhouse.operators.changes import CHANGE_ORDER, DELETE, INSTANCE, is_operation
 from spoolhouse.operators.dedupe import earliest_per_key, latest_per_key
@@ -61,6 +63,19 @@ def compact_change_log(log: LakeTable, keep_from: datetime, record: str = "Recor
     return log.read().withColumn("is_old", is_old)
 
 
+def cluster_by_key(table: LakeTable, keys: Sequence[str], files: int | None = None) -> None:
+    """Rewrite a keyed table so that each file holds one range of keys.
+
+    Edits gather in recent keys, so a later merge then finds its matches in a few files and leaves
+    the others alone. Unless ``files`` says how many to write, Spark sizes them.
+    """
+    rows, order = table.read(), [column(key) for key in keys]
+    # The hash lets rows without a key, which would all tie, be divided too.
+    ranges = [*order, F.xxhash64(*map(column, rows.columns))]
+    divided = rows.repartitionByRange(files, *ranges) if files else rows.repartitionByRange(*ranges)
+    table.overwrite(divided.sortWithinPartitions(*order))
+
+
 def undo_last_load(table: LakeTable, key: str = "id", version: str = "row_version") -> DataFrame:
     """Put the table's previous version back, along with the progress that it had noted.
 

@@ -71,7 +71,7 @@ def cdc_record_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_faults(changes: DataFrame) -> DataFrame:
-    """The changes that can't follow their record's previous one, which means that rows were lost."""
+    """The changes that can't follow their record's previous one, a sign that rows were lost."""
     ordered = _with_prior(changes, F.struct("start_lsn", "operation"))
     was_deleted = F.col("prior.operation") == DELETE
     fault = (

@@ -1,7 +1,7 @@
 """What the parts landing holds: its batches, its versions, and how it compares with the source.
 
 A batch is the rows of one load, which share an ``ingested_at``. The windows without a partition
-in this module run over one row per batch.
+in this module run over one row per batch or per day.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import snake_case
+from spoolhouse.functions.times import literal, seconds_between
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.ledger import running_total
 from spoolhouse.operators.normalize import trim_text
@@ -31,6 +32,8 @@ EDITABLE_COLUMNS = (
     "RequiredDT",
 )
 
+_SECONDS_PER_DAY = 86_400
+
 
 def summarize_versions(landing: DataFrame) -> DataFrame:
     """Each id's current row, with its number of landed rows and of distinct versions."""
@@ -148,6 +151,39 @@ def source_landing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(source, landing, "modified_dt")
 
 
+def lookback_yield(source: DataFrame, landing: DataFrame, mark_column: str) -> DataFrame:
+    """What a lookback of so many whole days would read again, and what it would recover.
+
+    There is a row for each number of days that takes in more source rows than one day less. A
+    recovered row is a version that isn't landed and that a strict mark will never fetch. Undated
+    rows and ties come with any lookback, so they count from 0 days on.
+    """
+    mark = literal(high_water_mark(landing, mark_column)).cast("timestamp_ntz")
+    behind = F.coalesce(seconds_between(F.col(mark_column), mark), F.when(mark.isNotNull(), 0))
+    passed_over = source.where(behind >= 0).select(
+        "id", "row_version", F.ceil(behind / _SECONDS_PER_DAY).alias("lookback_days")
+    )
+    landed = landing.select("id", "row_version", F.lit(True).alias("landed")).distinct()
+    per_day = (
+        passed_over.join(landed, ["id", "row_version"], "left")
+        .groupBy("lookback_days")
+        .agg(F.count("*").alias("rows"), F.count_if(F.isnull("landed")).alias("lost"))
+    )
+    recovered = running_total("lost", [], "lookback_days")
+    return per_day.select(
+        "lookback_days",
+        running_total("rows", [], "lookback_days").alias("reread_rows"),
+        recovered.alias("recovered_rows"),
+        (F.sum("lost").over(Window.partitionBy()) - recovered).alias("still_lost_rows"),
+    )
+
+
+def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost and gain of each lookback for parts, to choose the registry's ``lookback_days``."""
+    source, landing = load(spark, folder, "src_parts"), load(spark, folder, "raw_parts")
+    return lookback_yield(source, landing, "modified_dt")
+
+
 def column_changes(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per id of both states and column that was ``set``, ``cleared`` or ``changed``.
 

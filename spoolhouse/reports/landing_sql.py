@@ -116,3 +116,17 @@ FROM src_scans s ASOF LEFT JOIN (
         PARTITION BY Id, ModifiedDt ORDER BY RowVersion DESC, ingested_at DESC) = 1
 ) p ON p.Id = s.PartId AND p.ModifiedDt <= s.CommittedDt
 """
+
+LOOKBACK_COVERAGE = """
+WITH passed_over AS (
+    SELECT ceil(coalesce(epoch_us(mark) - epoch_us(ModifiedDt), 0) / 86400e6)::BIGINT AS days,
+           NOT EXISTS (FROM raw_parts r WHERE r.Id = p.Id AND r.RowVersion = p.RowVersion) AS lost
+    FROM src_parts p, (SELECT max(ModifiedDt) AS mark FROM raw_parts)
+    WHERE coalesce(ModifiedDt, mark) <= mark
+)
+SELECT lookback_days, count(*) FILTER (days <= lookback_days) AS reread_rows,
+       count(*) FILTER (lost AND days <= lookback_days) AS recovered_rows,
+       count(*) FILTER (lost AND days > lookback_days) AS still_lost_rows
+FROM (SELECT DISTINCT days AS lookback_days FROM passed_over), passed_over
+GROUP BY ALL
+"""

@@ -56,7 +56,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         [(number, name, name in texts) for number, name in enumerate(rows.columns)],
         "number int, column_name string, is_text boolean",
     )
-    counts, text_counts = ["row_count", "null_count", "distinct_count"], ["blank_count", "padded_count"]
+    counts = ["row_count", "null_count", "distinct_count"]
+    text_counts = ["blank_count", "padded_count"]
     return (
         listed.join(measured, "number", "left")
         .fillna(0, counts + text_counts)
@@ -109,10 +110,10 @@ def find_broken_links(
     ]
     targets = [(parts, "part", True), (assemblies, "assembly", True), (landed_parts, "part", False)]
     ids = [
-        rows.select("id", F.lit(kind).alias("kind"), F.lit(is_current).alias("is_current"))
+        rows.select("id", F.lit(kind).alias("kind"), F.lit(is_current).alias("live"))
         for rows, kind, is_current in targets
     ]
-    known = reduce(DataFrame.union, ids).groupBy("id", "kind").agg(F.max("is_current").alias("live"))
+    known = reduce(DataFrame.union, ids).groupBy("id", "kind").agg(F.max("live").alias("live"))
     return (
         salted_join(reduce(DataFrame.union, pointers), known, ["id", "kind"], "left")
         .where(~F.col("live").eqNullSafe(True))

@@ -112,7 +112,9 @@ def key_ranges(tables: Mapping[str, DataFrame], ranges: int = 16) -> DataFrame:
     return (
         with_rank(placed, "place", -F.col("distance"), F.col("starts"), ranges)
         .groupBy("table_name", "place")
-        .agg(F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count"))
+        .agg(
+            F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
+        )
         .withColumn("range_no", F.row_number().over(in_order))
         .select("table_name", "range_no", "low_id", "high_id", "row_count")
     )

@@ -138,14 +138,15 @@ class LakeTable:
     ) -> None:
         """Put ``rows`` in the place of some of the table's files and keep the others."""
         base = self.version()
-        others = set(map(plain_location, self.read().inputFiles())) - set(map(plain_location, files))
+        schema, replaced = evolve_schema(base.schema, rows.schema), set(map(plain_location, files))
+        others = set(map(plain_location, self.read().inputFiles())) - replaced
         kept = replace(
             base,
             paths=sorted(map(self._relative, others)),
             row_count=base.row_count - self.read_files(files).count(),
         )
-        batch = write_rows(conform(rows, evolve_schema(base.schema, rows.schema)), self.new_folder())
-        self._publish(kept, [batch], batch.schema, notes)
+        batch = write_rows(conform(rows, schema), self.new_folder())
+        self._publish(kept, [batch], schema, notes)
 
     def adopt(self, parquet_path: str) -> None:
         """Start the table as a copy of a plain Parquet table, sharing its files.
@@ -170,6 +171,18 @@ class LakeTable:
         restored = replace(self.version(number), number=current + 1)
         self._versions.publish(restored.number, asdict(restored))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the newest versions lists, for a retention job to remove.
+
+        They include those of stopped writes, so ask only while no job is writing to the table.
+        """
+        current = self.version().number
+        kept = range(max(current - max(keep_versions, 1), 0) + 1, current + 1)
+        paths = (path for number in kept for path in self.version(number).paths)
+        used = {path.split("/")[1] for path in paths if path.startswith(f"{_DATA}/")}
+        data = Folder(self.spark, self._folder.child(_DATA))
+        return [data.child(name) for name in data.names() if name not in used]
+
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)

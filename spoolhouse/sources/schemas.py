@@ -38,7 +38,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     for field in schema:
         if kinds.get(field.name) != field.dataType.simpleString():
             present = spellings.get(field.name.lower())
-            adjusted[field.name] = (column(present) if present else F.lit(None)).cast(field.dataType)
+            value = column(present) if present else F.lit(None)
+            adjusted[field.name] = value.cast(field.dataType)
     if adjusted:
         rows = rows.withColumns(adjusted)
     return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))

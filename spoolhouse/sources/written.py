@@ -1,10 +1,11 @@
 """Writing rows to a new folder, where no reader sees them until a table lists that folder."""
 
-from collections.abc import Collection
+import hashlib
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +24,11 @@ class Written:
     schema: StructType
     row_count: int
 
-    def without(self, names: Collection[str]) -> Self:
-        """The same files, for a table that doesn't show some of their columns."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
+
+    def without_nulls(self, names: Collection[str]) -> Self:
+        """The same files, not declaring some columns that are null in all of them."""
         shown = [field for field in self.schema if field.name not in names]
         return replace(self, schema=StructType(shown))
 
@@ -36,16 +40,22 @@ def write_rows(rows: DataFrame, folder: FreshFolder) -> Written:
     return Written(folder.path, rows.schema.toNullable(), observed.get["rows"])
 
 
-def write_split(rows: DataFrame, by: str, folder: FreshFolder) -> dict[str, Written]:
-    """Write the rows in one pass, with a subfolder for each value of the text column ``by``.
+def write_split(
+    rows: DataFrame, by: str, values: Iterable[str], folder: FreshFolder
+) -> dict[str, Written]:
+    """Write the rows in one pass, with a subfolder for each of the ``values`` that ``by`` takes.
 
-    The rows are not shuffled by that value, so a dominant one is still written by many tasks.
-    Subfolders are named by a digest, because the value may hold any character.
+    The text column ``by`` itself is not stored. The rows are not shuffled by it, so a dominant
+    value is still written by many tasks. Subfolders are named by a digest of the value, because it
+    may hold any character.
     """
-    labelled = rows.withColumn(_SUBFOLDER, F.md5(column(by)))
+    labelled = rows.withColumn(_SUBFOLDER, F.sha1(column(by))).drop(by)
     labelled.write.parquet(folder.path, partitionBy=_SUBFOLDER)
+
     stored = rows.sparkSession.read.schema(labelled.schema).parquet(folder.path)
+    named = {hashlib.sha1(value.encode()).hexdigest(): value for value in values}
+    schema = rows.drop(by).schema.toNullable()
     return {
-        value: Written(folder.child(f"{_SUBFOLDER}={digest}"), rows.schema.toNullable(), count)
-        for value, digest, count in control_rows(stored.groupBy(column(by), _SUBFOLDER).count())
+        named[digest]: Written(folder.child(f"{_SUBFOLDER}={digest}"), schema, count)
+        for digest, count in control_rows(stored.groupBy(_SUBFOLDER).count())
     }

@@ -61,16 +61,16 @@ def fan_out_changes(
     left out. That drops repeats across batches, and lets a batch that was stopped between two
     tables finish without doubling anything.
     """
-    destinations = all_destinations(instances)
     stored_key = stream.select(*CHANGE_ORDER, F.col(INSTANCE).alias("cdc_table_name")).schema
 
     def handle(batch: Batch) -> None:
+        destinations = all_destinations(instances)
         stored = stored_changes(catalog, stored_key, destinations).toDF(*CHANGE_KEY)
         routed = with_load_time(route_changes(_unseen_changes(batch, stored), instances))
         folder = catalog.new_folder("changes")
-        tables = write_split(routed, "destination_table", folder)
+        tables = write_split(routed, "destination_table", destinations, folder)
         for destination, files in tables.items():
-            catalog.attach(destination, files.without(["destination_table"]), folder.name)
+            catalog.attach(destination, files, folder.name)
         if not tables:
             folder.discard()
 

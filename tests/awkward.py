@@ -32,7 +32,8 @@ _PART = {
 
 SCHEMAS = {
     "table_registry": dict.fromkeys(
-        "source_table destination_table load_type incremental_column watermark_column".split(), _TEXT
+        "source_table destination_table load_type incremental_column watermark_column".split(),
+        _TEXT,
     ),
     "src_parts": {**_PART, "HeatNumber": _TEXT},
     "raw_parts": {**_PART, "BinCode": _TEXT, "ingested_at": _TIME},
@@ -180,7 +181,9 @@ def _shop_tables(draw: random.Random) -> dict[str, list[tuple]]:
         return key, *links, *texts, pick(_DIAMETERS), pick(_THICKNESSES), *times, version
 
     def assembly(number: int) -> tuple:
-        parent = _BIG + number - 1 if number < 12 else pick([some_id(45), _BIG + pick(range(9, 45))])
+        parent = _BIG + number - 1
+        if number >= 12:
+            parent = pick([some_id(45), _BIG + pick(range(9, 45))])
         texts = pick(_TEXTS), pick(_TEXTS), pick(_TIME_TEXTS)
         return _BIG + number, parent, pick([None, 1]), *texts, pick([None, _time(draw)])
 
@@ -208,7 +211,8 @@ def _shop_tables(draw: random.Random) -> dict[str, list[tuple]]:
 
 def _accounting_tables(draw: random.Random) -> dict[str, list[tuple]]:
     pick = draw.choice
-    active = [row[0] for row in _CONTROL_TABLES["cdc_instances"] if row[0] != "dbo_Quiet"] + ["gone"]
+    active = [row[0] for row in _CONTROL_TABLES["cdc_instances"] if row[0] != "dbo_Quiet"]
+    active.append("gone")
 
     def change(instance: str, start: bytes, sequence: bytes, operation: int) -> tuple:
         mask = pick([None, b"", draw.randbytes(1), draw.randbytes(2), draw.randbytes(9)])

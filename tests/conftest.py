@@ -1,11 +1,16 @@
 import os
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from spoolhouse.operators import joins
+from spoolhouse.operators.enrich import FactorLookups
+from spoolhouse.plans.refresh import Lakehouse
 from spoolhouse.session import build_session
 from spoolhouse.sources.catalog import Catalog
+from spoolhouse.sources.control import control_frame
 from spoolhouse.sources.lake import LakeTable
 from tests.awkward import write_awkward_tables, write_tables
 
@@ -13,12 +18,14 @@ from tests.awkward import write_awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    # The tables are tiny, so the JVM's quick compiler alone finishes soonest.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=UTC"
     session = build_session(
         "spoolhouse-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=UTC",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -36,14 +43,40 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from tuples and a DDL schema."""
+    return partial(control_frame, spark)
+
+
+@pytest.fixture(scope="session")
+def lookups(frame) -> FactorLookups:
+    sizes = frame([(2.375, '2"'), (4.5, "4"), (4.5, "5")], "od_in double, nps string")
+    bands = [(0.1, 0.2, 1.0), (0.2, 0.3, 1.5)]
+    return FactorLookups(
+        sizes, frame(bands, "wall_min_in double, wall_max_in double, wall_factor double")
+    )
+
+
+@pytest.fixture
+def tiny_hot_keys(monkeypatch):
+    """Lets a few dozen rows make a key hot, so that small tables take the paths meant for skew."""
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_PROBE", 3)
+
+
+@pytest.fixture
+def house(spark, tmp_path) -> Lakehouse:
+    return Lakehouse(spark, str(tmp_path / "house"), catalog_prefix=f"t{uuid.uuid4().hex}_")
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> LakeTable:
     return LakeTable(spark, str(tmp_path / "table"))
 
 
 @pytest.fixture
-def catalog(spark, tmp_path) -> Catalog:
-    return Catalog(spark, str(tmp_path / "catalog"), prefix=f"t{uuid.uuid4().hex}_")
+def catalog(house) -> Catalog:
+    return house.catalog
 
 
 @pytest.fixture(scope="session", params=["sf0.01", "awkward", "empty"])

@@ -1,12 +1,19 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+REGISTRY = """
+    source_table string, destination_table string, load_type string, incremental_column string
+"""
+
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -19,8 +26,24 @@ class Stop(BaseException):
     """Stands for the end of the process: nothing in the library catches it."""
 
 
-def stop(*_, **__):
-    raise Stop
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1, seen_as=Stop) -> Iterator[None]:
+    """Expect the block to be cut short just before its ``call``-th call of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) >= call:
+            raise Stop if seen_as is Stop else RuntimeError("stopped")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(seen_as):
+        patch.setattr(owner, name, stopping)
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def position(number: int) -> bytes:
