@@ -3,12 +3,12 @@
 from typing import Any
 
 from spoolhouse.cli.common import add_command, open_lakehouse
-from spoolhouse.plans import replicas
 from spoolhouse.plans.curate import curate as curate_tables
 from spoolhouse.plans.ingest import ingest as ingest_tables
 from spoolhouse.plans.refresh import Lakehouse
 from spoolhouse.plans.refresh import refresh as refresh_lakehouse
 from spoolhouse.plans.registry import validate_registry
+from spoolhouse.plans.resync import resync as resync_replicas
 from spoolhouse.plans.runs import RunReport
 from spoolhouse.settings import SettingsError
 from spoolhouse.sources.control import MAX_CONTROL_ROWS
@@ -80,7 +80,9 @@ def resync(settings_file: str) -> int:
     if settings.changes.source.folder:
         raise SettingsError("a resync needs a database to take snapshots from")
     source = settings.changes.open(house.spark).source
-    return _finish(house, replicas.resync(source, house.catalog, house.replica, source.snapshot))
+    replicas, workers = house.replicas(settings.changes.record_keys), settings.lakehouse.workers
+    report = resync_replicas(source, house.catalog, replicas, source.snapshot, workers)
+    return _finish(house, report)
 
 
 def clean_names(settings_file: str) -> int:

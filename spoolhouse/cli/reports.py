@@ -5,6 +5,7 @@ from typing import Any
 from spoolhouse.cli.common import add_command
 from spoolhouse.reports.index import REPORTS
 from spoolhouse.session import build_session
+from spoolhouse.sources.folders import TablePaths
 
 
 def add_commands(commands: Any) -> None:
@@ -12,6 +13,15 @@ def add_commands(commands: Any) -> None:
     command = add_command(commands, report)
     command.add_argument("name", choices=REPORTS, metavar="name", help="see list-reports")
     command.add_argument("folder", help="holds each input as <table>.parquet")
+    command.add_argument(
+        "--input",
+        dest="elsewhere",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "PATH"),
+        help="take one input from another Parquet or lake table, such as a landing",
+    )
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
 
@@ -21,9 +31,9 @@ def list_reports() -> None:
         print(f"{name:28}{run.__doc__.splitlines()[0]}")
 
 
-def report(name: str, folder: str, output: str | None) -> None:
+def report(name: str, folder: str, elsewhere: list[list[str]], output: str | None) -> None:
     """Write a report as Parquet, or show its first rows."""
-    rows = REPORTS[name](build_session(), folder)
+    rows = REPORTS[name](build_session(), TablePaths(folder, dict(elsewhere)))
     if output:
         rows.write.parquet(output)
     else:

@@ -15,6 +15,7 @@ from spoolhouse.models.features import (
     learn_vocabulary,
 )
 from spoolhouse.reports.inputs import load
+from spoolhouse.sources.folders import Tables
 
 OTHER = "other"
 
@@ -52,6 +53,6 @@ def predict_materials(parts: DataFrame, settled_before: datetime = SETTLED_BEFOR
     return scored.select("id", "label", predicted.alias("predicted"))
 
 
-def predict_material_factor(spark: SparkSession, folder: str) -> DataFrame:
+def predict_material_factor(spark: SparkSession, folder: Tables) -> DataFrame:
     """The likely material class of the parts that have no material group or were edited lately."""
     return predict_materials(load(spark, folder, "src_parts"))

@@ -14,6 +14,7 @@ from spoolhouse.models.features import (
     learn_vocabulary,
 )
 from spoolhouse.reports.inputs import load
+from spoolhouse.sources.folders import Tables
 
 # The standard wall of 2-inch pipe, proposed when there is nothing to learn from.
 DEFAULT_THICKNESS = 0.154
@@ -61,6 +62,6 @@ def predict_thicknesses(parts: DataFrame, settled_before: datetime = SETTLED_BEF
     return scored.select("id", _KNOWN, predicted.alias("predicted_thickness"))
 
 
-def impute_wall_thickness(spark: SparkSession, folder: str) -> DataFrame:
+def impute_wall_thickness(spark: SparkSession, folder: Tables) -> DataFrame:
     """The likely wall thickness of the parts that have none or were edited lately."""
     return predict_thicknesses(load(spark, folder, "src_parts"))

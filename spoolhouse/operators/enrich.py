@@ -10,7 +10,7 @@ from spoolhouse.functions.factors import factored_inches, material_factor, nomin
 from spoolhouse.operators.intervals import IntervalLookup, range_join
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.normalize import missing_columns
-from spoolhouse.sources.folders import read_tables
+from spoolhouse.sources.folders import Tables, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ class FactorLookups:
         self._wall = IntervalLookup(self.bands, "wall_min_in", "wall_max_in", "part_wall_factor")
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "FactorLookups":
+    def from_folder(cls, spark: SparkSession, folder: Tables) -> "FactorLookups":
         return cls(*read_tables(spark, folder, "nps_sizes", "wall_factors"))
 
     def enrich(self, parts: DataFrame) -> DataFrame:

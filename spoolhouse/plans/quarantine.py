@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spoolhouse.functions.identifiers import column
 from spoolhouse.functions.times import time_text_fault
 from spoolhouse.operators.normalize import time_text_columns
-from spoolhouse.sources.folders import SHOP_TABLES, read_table
+from spoolhouse.sources.folders import SHOP_TABLES, Tables, read_table
 from spoolhouse.sources.lake import LakeTable
 from spoolhouse.sources.scratch import Scratch
 
@@ -33,7 +33,7 @@ def bad_time_texts(tables: Mapping[str, DataFrame], key: str = "Id") -> DataFram
 
 
 def timestamp_text_quarantine(
-    spark: SparkSession, folder: str, quarantine_path: str | None = None
+    spark: SparkSession, folder: Tables, quarantine_path: str | None = None
 ) -> DataFrame:
     """Write the shop's bad time texts to a quarantine table and return it.
 

@@ -1,139 +1,108 @@
-"""The current state of the captured tables, kept in one table keyed by instance and record.
+"""The current state of captured tables, kept by merging in their changes.
 
 A deleted record stays as a tombstone with the position of its delete. A row gives way only to a
 later change, so changes can be applied in any order and any number of times.
 """
 
-from collections.abc import Callable
-from dataclasses import asdict
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.identifiers import column
-from spoolhouse.functions.positions import POSITION_BYTES
-from spoolhouse.operators.changes import (
-    CHANGE_ORDER,
-    DELETE,
-    INSERT,
-    INSTANCE,
-    RECORD_KEY,
-    is_operation,
-    logged_positions,
-    read_windows,
-)
+from spoolhouse.functions.identifiers import quoted, snake_case
+from spoolhouse.functions.positions import format_position
+from spoolhouse.operators.changes import CHANGE_ORDER, DELETE, RECORD_KEY
 from spoolhouse.operators.merge import MergeRule, RowCounts, merge_into
-from spoolhouse.operators.normalize import snake_case_columns
+from spoolhouse.operators.normalize import missing_columns, snake_case_columns
 from spoolhouse.operators.versions import INGESTED_AT
-from spoolhouse.plans.capture import (
-    REGISTRY_TABLE,
-    capture,
-    log_watermarks,
-    read_watermarks,
-    stored_window,
-)
-from spoolhouse.plans.runs import Outcome, RunReport, attempt
+from spoolhouse.plans.capture import registered_destinations, stored_loads
+from spoolhouse.plans.runs import DEFAULT_WORKERS, SKIPPED, Outcome, attempt, side_by_side
 from spoolhouse.sources.catalog import LOAD_ID, Catalog
-from spoolhouse.sources.change_sources import ChangeSource, ReadWindow, Snapshot
-from spoolhouse.sources.control import control_rows
+from spoolhouse.sources.files import Folder
 from spoolhouse.sources.lake import LakeTable, Notes
-from spoolhouse.sources.schemas import evolve_schema, union_as
 
-# A snapshot includes the whole transaction at its position, so its rows sort after all of it.
-SNAPSHOT_SEQVAL = b"\xff" * POSITION_BYTES
+DEFAULT_KEY = ("RecordId",)
+
+# What a change log holds about a change or its load, and a replica doesn't need.
+_LOG_ONLY = (
+    *("end_lsn", "update_mask", "commit_time"),
+    *("source_table_name", "cdc_table_name", INGESTED_AT, LOAD_ID),
+)
+
+# The note on a replica that names the position up to which it has the stored changes.
+_APPLIED = "applied"
+
+
+@dataclass(frozen=True)
+class Replicas:
+    """One replica per capture instance. ``keys`` lists primary keys other than ``DEFAULT_KEY``."""
+
+    spark: SparkSession
+    folder: str
+    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def table(self, instance: str) -> LakeTable:
+        name = quote(instance, safe="")
+        return LakeTable(self.spark, Folder(self.spark, self.folder).child(name))
 
-_RULE = MergeRule(RECORD_KEY, CHANGE_ORDER, only_newer=True, skip_keyless=True)
-_LOG_ONLY = ("end_lsn", "update_mask", "commit_time", "source_table_name", INGESTED_AT, LOAD_ID)
+    def key(self, instance: str) -> list[str]:
+        return [snake_case(name) for name in self.keys.get(instance, DEFAULT_KEY)]
 
 
-def apply_changes(replica: LakeTable, changes: DataFrame, notes: Notes | None = None) -> RowCounts:
-    """Merge each record's last change into the replica, unless the replica holds a later one."""
+def apply_changes(
+    replica: LakeTable,
+    changes: DataFrame,
+    key: Sequence[str] = RECORD_KEY,
+    notes: Notes | None = None,
+) -> RowCounts:
+    """Merge each record's last change into the replica, unless the replica holds a later one.
+
+    Columns get snake-case names. The default ``key`` suits a feed that mixes several instances.
+    """
     rows = snake_case_columns(changes.drop(*_LOG_ONLY))
-    values = [name for name in rows.columns if name not in (*RECORD_KEY, *CHANGE_ORDER)]
-    cleared = {name: F.when(~is_operation(DELETE), column(name)) for name in values}
-    states = rows.withColumns({**cleared, "is_deleted": is_operation(DELETE)})
-    return merge_into(replica, states, _RULE, notes)
+    is_delete = f"operation = {DELETE}"
+    state = [
+        quoted(name)
+        if name in (*key, *CHANGE_ORDER)
+        else f"IF({is_delete}, NULL, {quoted(name)}) AS {quoted(name)}"
+        for name in rows.columns
+    ]
+    rule = MergeRule(key, CHANGE_ORDER, only_newer=True, skip_keyless=True)
+    return merge_into(replica, rows.selectExpr(*state, f"{is_delete} AS is_deleted"), rule, notes)
 
 
 def live_records(replica: LakeTable) -> DataFrame:
-    """The replica without its tombstones: what the source tables hold."""
+    """The replica without its tombstones: what the source table holds."""
     return replica.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def refresh_replica(catalog: Catalog, replica: LakeTable) -> list[Outcome]:
-    """Apply what capture has stored since the position that the replica notes per instance."""
-
-    def work() -> dict:
-        applied = dict(replica.version().notes.get("applied", {}))
-        pending = []
-        for instance, destination, mark in _captured_positions(catalog):
-            window = ReadWindow(instance, bytes.fromhex(applied.get(instance, "")), False, mark)
-            if window.from_lsn < mark and catalog.exists(destination):
-                pending.append(stored_window(catalog, destination, window))
-                applied[instance] = mark.hex()
-        if not pending:
-            return asdict(RowCounts())
-        columns = reduce(evolve_schema, [rows.schema for rows in pending])
-        changes = union_as(catalog.spark, columns, pending).withColumnRenamed(
-            "cdc_table_name", INSTANCE
-        )
-        counts = apply_changes(replica, changes, {"applied": applied})
-        return asdict(counts) | {"table_rows": replica.version().row_count}
-
-    return [attempt("replicate", "change tables", "replica", work)]
-
-
-def resync(
-    source: ChangeSource,
-    catalog: Catalog,
-    replica: LakeTable,
-    take_snapshot: Callable[[str], Snapshot],
-) -> RunReport:
-    """Reload every instance whose unread changes were purged, then go on capturing from there.
+def refresh_replicas(
+    catalog: Catalog, replicas: Replicas, workers: int = DEFAULT_WORKERS
+) -> list[Outcome]:
+    """Bring the replica of every registered instance up to date. A failure stops no other."""
 
-    ``take_snapshot`` is given the instance's name. The watermark moves only after the replica has
-    the snapshot, so a stopped resync finds the same gap again. If a reload fails, capture is not
-    resumed, because it would move the watermark past the gap.
-    """
+    def step(instance: str, destination: str) -> list[Outcome]:
+        work = partial(refresh_replica, catalog, replicas, instance, destination)
+        return [attempt("replicate", instance, "replica", work)]
+
+    steps = [partial(step, *entry) for entry in registered_destinations(catalog).items()]
+    return side_by_side(catalog.spark, steps, workers)
+
+
+def refresh_replica(catalog: Catalog, replicas: Replicas, instance: str, destination: str) -> dict:
+    """Apply the instance's loads that its replica lacks, and return the fields of the outcome."""
+    replica, key = replicas.table(instance), replicas.key(instance)
+    applied = replica.version().notes.get(_APPLIED, "")
+    loads = stored_loads(catalog.load_ids(destination), instance)
+    pending = {bound: load for bound, load in loads.items() if format_position(bound) > applied}
+    if not pending:
+        return asdict(RowCounts())
 
-    def reload(window: Row) -> dict:
-        instance = window[INSTANCE]
-        snapshot = take_snapshot(instance)
-        if snapshot.position < window.start_lsn:
-            raise ValueError("the snapshot is older than the oldest change that the source keeps")
-        counts = apply_changes(replica, _as_changes(snapshot, instance, replica))
-        log_watermarks(catalog, {instance: snapshot.position})
-        return asdict(counts)
-
-    gaps = read_windows(source.instances, read_watermarks(catalog)).where("has_gap")
-    # A snapshot can only delete the records that the replica knows, so stored changes go in first.
-    outcomes = refresh_replica(catalog, replica)
-    if not RunReport(outcomes).failures:
-        outcomes += [
-            attempt("resync", window[INSTANCE], "replica", partial(reload, window))
-            for window in control_rows(gaps)
-        ]
-    if not RunReport(outcomes).failures:
-        outcomes += capture(source, catalog).outcomes
-        outcomes += refresh_replica(catalog, replica)
-    return RunReport(outcomes)
-
-
-def _captured_positions(catalog: Catalog) -> list[Row]:
-    if not catalog.exists(REGISTRY_TABLE):
-        return []
-    marks = logged_positions(read_watermarks(catalog)).groupBy(INSTANCE).agg(F.max("mark"))
-    registry = catalog.read(REGISTRY_TABLE).withColumnRenamed("cdc_table_name", INSTANCE)
-    return control_rows(registry.select(INSTANCE, "destination_table").join(marks, INSTANCE))
-
-
-def _as_changes(snapshot: Snapshot, instance: str, replica: LakeTable) -> DataFrame:
-    """A snapshot as one transaction that deletes every known record and inserts its own rows."""
-    changes = snake_case_columns(snapshot.rows).withColumn("operation", F.lit(INSERT))
-    if replica.exists():
-        known = replica.read().where(F.col(INSTANCE) == instance)
-        deletes = known.select("record_id", F.lit(DELETE).alias("operation"))
-        changes = changes.unionByName(deletes, allowMissingColumns=True)
-    header = {INSTANCE: instance, "start_lsn": snapshot.position, "seqval": SNAPSHOT_SEQVAL}
-    return changes.withColumns({name: F.lit(value) for name, value in header.items()})
+    changes = catalog.read(destination).where(F.col(LOAD_ID).isin(*pending.values()))
+    if missing := missing_columns(snake_case_columns(changes), key):
+        return {"status": SKIPPED, "detail": f"the key {', '.join(missing)} is not captured"}
+    counts = apply_changes(replica, changes, key, {_APPLIED: format_position(max(pending))})
+    return asdict(counts) | {"table_rows": replica.version().row_count}

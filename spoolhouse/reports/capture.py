@@ -28,6 +28,7 @@ from spoolhouse.operators.intervals import range_join
 from spoolhouse.operators.joins import held_if_small, lookup_join
 from spoolhouse.operators.timeline import Timeline, total_after, total_before
 from spoolhouse.reports.inputs import load
+from spoolhouse.sources.folders import Tables
 
 
 def backlog(instances: DataFrame, watermarks: DataFrame, changes: DataFrame) -> DataFrame:
@@ -36,6 +37,7 @@ def backlog(instances: DataFrame, watermarks: DataFrame, changes: DataFrame) ->
     ``gap`` means that the source purged changes before they were read, so the table needs a resync.
     """
     windows = read_windows(instances, watermarks)
+    windows = held_if_small(windows) or windows
     pending = (
         distinct_changes(pending_changes(changes, windows), "commit_time")
         .groupBy(INSTANCE)
@@ -62,7 +64,7 @@ def backlog(instances: DataFrame, watermarks: DataFrame, changes: DataFrame) ->
     )
 
 
-def cdc_lsn_windows(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_lsn_windows(spark: SparkSession, folder: Tables) -> DataFrame:
     """How far behind the capture of each accounting table is."""
     tables = ("cdc_instances", "cdc_watermarks", "cdc_changes")
     return backlog(*[load(spark, folder, name) for name in tables])
@@ -74,7 +76,7 @@ def net_changes(instances: DataFrame, watermarks: DataFrame, changes: DataFrame)
     A record that was inserted and deleted again in the window has no net change.
     """
     windows = read_windows(instances.where("supports_net_changes"), watermarks)
-    pending = pending_changes(changes, windows)
+    pending = pending_changes(changes, held_if_small(windows) or windows)
     records = latest_per_key(
         distinct_changes(pending, "record_id", "job_no", "amount_cents"),
         RECORD_KEY,
@@ -89,7 +91,7 @@ def net_changes(instances: DataFrame, watermarks: DataFrame, changes: DataFrame)
     )
 
 
-def cdc_net_changes(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_net_changes(spark: SparkSession, folder: Tables) -> DataFrame:
     """The least that has to be applied for the instances that support net changes."""
     tables = ("cdc_instances", "cdc_watermarks", "cdc_changes")
     return net_changes(*[load(spark, folder, name) for name in tables])
@@ -123,7 +125,7 @@ def audit_windows(watermarks: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def cdc_window_audit(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_window_audit(spark: SparkSession, folder: Tables) -> DataFrame:
     """Every past read window, with the changes that a window closed at both ends reads twice."""
     return audit_windows(load(spark, folder, "cdc_watermarks"), load(spark, folder, "cdc_changes"))
 
@@ -149,7 +151,7 @@ def plan_backfill(changes: DataFrame, windows: int = 16) -> DataFrame:
     )
 
 
-def cdc_backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_backfill_plan(spark: SparkSession, folder: Tables) -> DataFrame:
     """Read windows for loading each instance's whole history again."""
     return plan_backfill(load(spark, folder, "cdc_changes"))
 
@@ -171,7 +173,7 @@ def stitch_instances(instances: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select("destination_table", *changes.columns).distinct()
 
 
-def cdc_instance_cutover(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_instance_cutover(spark: SparkSession, folder: Tables) -> DataFrame:
     """The accounting tables' change logs, with each change once across a cutover."""
     shown = [INSTANCE, *CHANGE_ORDER, "record_id", "amount_cents", "memo"]
     changes = load(spark, folder, "cdc_changes").select(shown)
@@ -199,7 +201,7 @@ def summarize_transactions(changes: DataFrame) -> DataFrame:
     )
 
 
-def cdc_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_transaction_summary(spark: SparkSession, folder: Tables) -> DataFrame:
     """The accounting transactions, to audit bulk postings and those that span tables."""
     return summarize_transactions(load(spark, folder, "cdc_changes"))
 
@@ -244,7 +246,7 @@ def count_column_updates(columns: DataFrame, changes: DataFrame) -> DataFrame:
     return listed.join(counted, [INSTANCE, "column_id"], "left").fillna(0)
 
 
-def cdc_changed_columns(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_changed_columns(spark: SparkSession, folder: Tables) -> DataFrame:
     """How often each captured column changes."""
     columns, changes = load(spark, folder, "cdc_columns"), load(spark, folder, "cdc_changes")
     return count_column_updates(columns, changes)

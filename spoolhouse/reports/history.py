@@ -23,6 +23,7 @@ from spoolhouse.operators.changes import (
 from spoolhouse.operators.ledger import period_postings, postings, running_total
 from spoolhouse.operators.timeline import Timeline, following, previous, total_before
 from spoolhouse.reports.inputs import load
+from spoolhouse.sources.folders import Tables
 
 _JOB = ("job_no", INSTANCE)
 
@@ -64,7 +65,7 @@ def record_periods(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def cdc_record_history(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_record_history(spark: SparkSession, folder: Tables) -> DataFrame:
     """A history table of each accounting record's job, status and amount."""
     changes = load(spark, folder, "cdc_changes")
     return record_periods(changes, ["job_no", "doc_status", "amount_cents"])
@@ -87,7 +88,7 @@ def sequence_faults(changes: DataFrame) -> DataFrame:
     )
 
 
-def cdc_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_sequence_faults(spark: SparkSession, folder: Tables) -> DataFrame:
     """The places where the accounting change log has holes."""
     return sequence_faults(load(spark, folder, "cdc_changes"))
 
@@ -110,7 +111,7 @@ def daily_job_costs(changes: DataFrame) -> DataFrame:
     )
 
 
-def cdc_job_cost_totals(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_job_cost_totals(spark: SparkSession, folder: Tables) -> DataFrame:
     """What each job has cost, day by day."""
     return daily_job_costs(load(spark, folder, "cdc_changes"))
 
@@ -144,6 +145,6 @@ def month_end_balances(changes: DataFrame) -> DataFrame:
     )
 
 
-def cdc_month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_month_end_balances(spark: SparkSession, folder: Tables) -> DataFrame:
     """What each accounting table held per job at every month end."""
     return month_end_balances(load(spark, folder, "cdc_changes"))

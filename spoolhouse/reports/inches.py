@@ -14,6 +14,7 @@ from spoolhouse.operators.graph import roll_up_tree
 from spoolhouse.operators.ledger import period_postings, running_total
 from spoolhouse.operators.versions import INGESTED_AT, VERSION_ORDER, current_versions
 from spoolhouse.reports.inputs import load, load_enriched_parts
+from spoolhouse.sources.folders import Tables
 
 
 def _part_totals() -> list[Column]:
@@ -46,7 +47,7 @@ def project_totals(parts: DataFrame) -> DataFrame:
     return with_total.groupBy("grain", "project_id", "model_id").agg(*sums)
 
 
-def factored_diameter_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def factored_diameter_rollup(spark: SparkSession, folder: Tables) -> DataFrame:
     """The FDI of the current version of every landed part, by model, by project and overall."""
     landing = FactorLookups.from_folder(spark, folder).enrich(load(spark, folder, "raw_parts"))
     needed = landing.select("id", *VERSION_ORDER, "project_id", "model_id", FDI)
@@ -83,7 +84,7 @@ def model_totals_by_batch(landing: DataFrame) -> DataFrame:
     )
 
 
-def model_inches_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+def model_inches_by_batch(spark: SparkSession, folder: Tables) -> DataFrame:
     """How each model's FDI moved from load to load as parts were added and revised."""
     lookups = FactorLookups.from_folder(spark, folder)
     return model_totals_by_batch(lookups.enrich(load(spark, folder, "raw_parts")))
@@ -100,7 +101,7 @@ def weekly_output(scans: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_welded_inches(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_welded_inches(spark: SparkSession, folder: Tables) -> DataFrame:
     """The shop's weekly welding output."""
     return weekly_output(load(spark, folder, "src_scans"), load_enriched_parts(spark, folder))
 
@@ -143,7 +144,7 @@ def labour_rates(scans: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def weld_minutes_fit(spark: SparkSession, folder: str) -> DataFrame:
+def weld_minutes_fit(spark: SparkSession, folder: Tables) -> DataFrame:
     """Each station's set-up minutes and minutes per inch, for estimates."""
     return labour_rates(load(spark, folder, "src_scans"), load_enriched_parts(spark, folder))
 
@@ -159,7 +160,7 @@ def assembly_totals(assemblies: DataFrame, parts: DataFrame) -> DataFrame:
     return rolled.withColumnsRenamed({"node": "assembly_id", "root": "root_id"})
 
 
-def assembly_inches_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def assembly_inches_rollup(spark: SparkSession, folder: Tables) -> DataFrame:
     """FDI rolled up through spools, racks and skids of any depth."""
     assemblies = load(spark, folder, "src_assemblies")
     return assembly_totals(assemblies, load_enriched_parts(spark, folder))
@@ -175,6 +176,6 @@ def name_totals(names: DataFrame, parts: DataFrame) -> DataFrame:
     return parts.select("id", FDI).join(keys, "id", "left").groupBy("name_key").agg(*_part_totals())
 
 
-def inches_by_cleaned_name(spark: SparkSession, folder: str) -> DataFrame:
+def inches_by_cleaned_name(spark: SparkSession, folder: Tables) -> DataFrame:
     """FDI per model name, with the spellings of a name brought together."""
     return name_totals(load(spark, folder, "part_names"), load_enriched_parts(spark, folder))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.operators.enrich import FactorLookups
 from spoolhouse.operators.normalize import snake_case_columns
-from spoolhouse.sources.folders import read_table
+from spoolhouse.sources.folders import Tables, read_table
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def load(spark: SparkSession, folder: Tables, name: str) -> DataFrame:
     """A table under the snake-case column names of the curated layer, its values unchanged."""
     return snake_case_columns(read_table(spark, folder, name))
 
 
-def load_enriched_parts(spark: SparkSession, folder: str) -> DataFrame:
+def load_enriched_parts(spark: SparkSession, folder: Tables) -> DataFrame:
     """The source's parts with their factors and factored diameter inches."""
     return FactorLookups.from_folder(spark, folder).enrich(load(spark, folder, "src_parts"))

@@ -17,6 +17,7 @@ from spoolhouse.operators.normalize import trim_text
 from spoolhouse.operators.timeline import Timeline, as_of_join, following, previous, total_after
 from spoolhouse.operators.versions import INGESTED_AT, VERSION_ORDER, current_versions
 from spoolhouse.reports.inputs import load
+from spoolhouse.sources.folders import Tables
 from spoolhouse.sources.increments import Increment, high_water_mark
 
 # The columns of a part that an editor can change, as the source spells them.
@@ -43,7 +44,7 @@ def summarize_versions(landing: DataFrame) -> DataFrame:
     return current_versions(landing).join(counts, "id")
 
 
-def latest_part_versions(spark: SparkSession, folder: str) -> DataFrame:
+def latest_part_versions(spark: SparkSession, folder: Tables) -> DataFrame:
     """The landing reduced to one current row per part, as a merge needs it."""
     shown = ["id", "row_version", "model_id", "description", "modified_dt", INGESTED_AT]
     return summarize_versions(load(spark, folder, "raw_parts").select(shown))
@@ -86,7 +87,7 @@ def audit_batches(landing: DataFrame) -> DataFrame:
     )
 
 
-def landing_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+def landing_batch_audit(spark: SparkSession, folder: Tables) -> DataFrame:
     """Which loads of the parts landing doubled, replayed or were late with rows."""
     return audit_batches(load(spark, folder, "raw_parts"))
 
@@ -116,7 +117,7 @@ def merge_effects(landing: DataFrame) -> DataFrame:
     )
 
 
-def merge_metrics_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+def merge_metrics_by_batch(spark: SparkSession, folder: Tables) -> DataFrame:
     """The inserts, updates and regressions that each batch of parts brings."""
     return merge_effects(load(spark, folder, "raw_parts"))
 
@@ -145,7 +146,7 @@ def reconcile(source: DataFrame, landing: DataFrame, mark_column: str) -> DataFr
     )
 
 
-def source_landing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+def source_landing_reconcile(spark: SparkSession, folder: Tables) -> DataFrame:
     """The parts that are missing, stale or orphaned in the landing."""
     source, landing = load(spark, folder, "src_parts"), load(spark, folder, "raw_parts")
     return reconcile(source, landing, "modified_dt")
@@ -178,7 +179,7 @@ def lookback_yield(source: DataFrame, landing: DataFrame, mark_column: str) -> D
     )
 
 
-def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def lookback_coverage(spark: SparkSession, folder: Tables) -> DataFrame:
     """The cost and gain of each lookback for parts, to choose the registry's ``lookback_days``."""
     source, landing = load(spark, folder, "src_parts"), load(spark, folder, "raw_parts")
     return lookback_yield(source, landing, "modified_dt")
@@ -211,7 +212,7 @@ def column_changes(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Da
     )
 
 
-def snapshot_column_changes(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_column_changes(spark: SparkSession, folder: Tables) -> DataFrame:
     """What was edited at the source since it was landed, found without change capture."""
     landed = current_versions(load(spark, folder, "raw_parts").drop("bin_code", "modified_dt"))
     return column_changes(landed, load(spark, folder, "src_parts"), EDITABLE_COLUMNS)
@@ -241,7 +242,7 @@ def version_periods(landing: DataFrame, tracked: Sequence[str]) -> DataFrame:
     )
 
 
-def part_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def part_version_history(spark: SparkSession, folder: Tables) -> DataFrame:
     """The history of each part's size and material."""
     tracked = ["outside_diameter", "part_material_thickness", "material_group"]
     return version_periods(load(spark, folder, "raw_parts"), tracked)
@@ -257,7 +258,7 @@ def versions_at_scan(scans: DataFrame, landing: DataFrame, columns: Sequence[str
     return matched.select("scan_id", "part_id", "row_version", *columns)
 
 
-def scans_with_part_version(spark: SparkSession, folder: str) -> DataFrame:
+def scans_with_part_version(spark: SparkSession, folder: Tables) -> DataFrame:
     """The model, diameter and material that each scanned part had at the time."""
     scans, landing = load(spark, folder, "src_scans"), load(spark, folder, "raw_parts")
     return versions_at_scan(scans, landing, ["model_id", "outside_diameter", "material_group"])

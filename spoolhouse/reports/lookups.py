@@ -7,12 +7,13 @@ from spoolhouse.operators.enrich import FDI, FDI_INPUTS, FactorLookups, parse_si
 from spoolhouse.operators.intervals import range_join
 from spoolhouse.operators.joins import held_if_small, lookup_join
 from spoolhouse.reports.inputs import load, load_enriched_parts
+from spoolhouse.sources.folders import Tables
 
 # Inches by which rounding may have moved a diameter.
 DIAMETER_TOLERANCE = 0.005
 
 
-def enrich_factored_diameter(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_factored_diameter(spark: SparkSession, folder: Tables) -> DataFrame:
     """Each part's factored diameter inches, once for every size and wall band that it matches."""
     parts = load(spark, folder, "src_parts").select("id", *FDI_INPUTS)
     return FactorLookups.from_folder(spark, folder).every_match(parts).drop("material_group")
@@ -30,7 +31,7 @@ def enrichment_gaps(parts: DataFrame) -> DataFrame:
     )
 
 
-def enrichment_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+def enrichment_gap_report(spark: SparkSession, folder: Tables) -> DataFrame:
     """The models whose totals are too low because parts got no factored diameter inches."""
     return enrichment_gaps(load_enriched_parts(spark, folder))
 
@@ -49,7 +50,7 @@ def size_usage(sizes: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def parse_nominal_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def parse_nominal_sizes(spark: SparkSession, folder: Tables) -> DataFrame:
     """The size lookup as numbers, showing how many parts hang on unreadable or double entries."""
     sizes = parse_sizes(load(spark, folder, "nps_sizes"))
     return size_usage(sizes, load(spark, folder, "src_parts"))
@@ -81,7 +82,7 @@ def nearest_sizes(
     )
 
 
-def nearest_nominal_size(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_nominal_size(spark: SparkSession, folder: Tables) -> DataFrame:
     """Nominal sizes for the parts, including those that miss the lookup only through rounding."""
     parts = load(spark, folder, "src_parts").select("id", "outside_diameter")
     return nearest_sizes(parts, parse_sizes(load(spark, folder, "nps_sizes")))
@@ -128,6 +129,6 @@ def check_bands(wall_factors: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def wall_band_check(spark: SparkSession, folder: str) -> DataFrame:
+def wall_band_check(spark: SparkSession, folder: Tables) -> DataFrame:
     """The flaws in the wall-thickness bands, weighed by the parts that they affect."""
     return check_bands(load(spark, folder, "wall_factors"), load(spark, folder, "src_parts"))

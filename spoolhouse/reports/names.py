@@ -13,6 +13,7 @@ from spoolhouse.operators.graph import connected_components
 from spoolhouse.operators.joins import salted_join
 from spoolhouse.operators.similarity import similar_set_pairs, single_edit_links
 from spoolhouse.reports.inputs import load
+from spoolhouse.sources.folders import Tables
 from spoolhouse.sources.scratch import Scratch
 
 NAME = "part_model_name"
@@ -40,7 +41,7 @@ def rule_impact(names: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Dat
     return steps.join(measured, "step_no", "left").fillna(0)
 
 
-def name_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+def name_rule_impact(spark: SparkSession, folder: Tables) -> DataFrame:
     """A dry run of the clean-up, to look at before the table is rewritten."""
     return rule_impact(load(spark, folder, "part_names"))
 
@@ -70,7 +71,7 @@ def variant_groups(names: DataFrame, stop_words: Sequence[str] = STOP_WORDS) ->
     )
 
 
-def name_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+def name_variant_groups(spark: SparkSession, folder: Tables) -> DataFrame:
     """The spellings that the clean-up merges. More than one model means that it merges too much."""
     return variant_groups(load(spark, folder, "part_names"))
 
@@ -92,7 +93,7 @@ def widespread_words(
     )
 
 
-def stop_word_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def stop_word_candidates(spark: SparkSession, folder: Tables) -> DataFrame:
     """Words so widespread that they may belong on the stop list."""
     return widespread_words(load(spark, folder, "part_names"))
 
@@ -118,7 +119,7 @@ def typo_clusters(names: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> D
     return salted_join(members, clusters, ["component"], like=components).drop("component")
 
 
-def name_typo_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def name_typo_clusters(spark: SparkSession, folder: Tables) -> DataFrame:
     """Cleaned model names that differ only by chains of typing slips."""
     return typo_clusters(load(spark, folder, "part_names"))
 
@@ -136,7 +137,7 @@ def similar_names(
     )
 
 
-def similar_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def similar_name_pairs(spark: SparkSession, folder: Tables) -> DataFrame:
     """Model names made of nearly the same words in any order, as candidates for merging."""
     return similar_names(load(spark, folder, "part_names"))
 

@@ -12,7 +12,7 @@ from spoolhouse.operators.joins import salted_join
 from spoolhouse.operators.normalize import text_columns
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.control import control_frame
-from spoolhouse.sources.folders import read_table
+from spoolhouse.sources.folders import Tables, read_table
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def column_profile(spark: SparkSession, folder: Tables) -> DataFrame:
     """The parts landing's columns, to choose keys and marks and to see what trimming changes."""
     return profile_columns(read_table(spark, folder, "raw_parts"))
 
@@ -82,7 +82,7 @@ def map_column_names(columns: DataFrame) -> DataFrame:
     )
 
 
-def snake_case_column_map(spark: SparkSession, folder: str) -> DataFrame:
+def snake_case_column_map(spark: SparkSession, folder: Tables) -> DataFrame:
     """The names that curation would give to captured columns, with the collisions flagged."""
     return map_column_names(load(spark, folder, "cdc_columns"))
 
@@ -126,7 +126,7 @@ def find_broken_links(
     )
 
 
-def broken_references(spark: SparkSession, folder: str) -> DataFrame:
+def broken_references(spark: SparkSession, folder: Tables) -> DataFrame:
     """The links that broke because the shop's tables load separately and lose deleted rows."""
     tables = ("src_parts", "src_assemblies", "src_scans", "raw_parts")
     return find_broken_links(*[load(spark, folder, name) for name in tables])

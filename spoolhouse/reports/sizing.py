@@ -11,7 +11,7 @@ from spoolhouse.operators.changes import INSTANCE
 from spoolhouse.operators.intervals import with_rank
 from spoolhouse.operators.versions import INGESTED_AT
 from spoolhouse.reports.inputs import load
-from spoolhouse.sources.folders import SHOP_TABLES
+from spoolhouse.sources.folders import SHOP_TABLES, Tables
 
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 2_000
@@ -34,7 +34,7 @@ def changed_record_counts(changes: DataFrame, relative_error: float = 0.02) -> D
     )
 
 
-def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, folder: Tables) -> DataFrame:
     """How many records a weekly or a full merge of each accounting table has to handle."""
     return changed_record_counts(load(spark, folder, "cdc_changes"))
 
@@ -56,7 +56,7 @@ def ingest_lags(landing: DataFrame) -> DataFrame:
     )
 
 
-def approx_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+def approx_ingest_lag(spark: SparkSession, folder: Tables) -> DataFrame:
     """How long edits of parts take to land, for freshness targets and the lookback window."""
     return ingest_lags(load(spark, folder, "raw_parts"))
 
@@ -80,7 +80,7 @@ def dominant_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFra
     )
 
 
-def cdc_hot_records(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_hot_records(spark: SparkSession, folder: Tables) -> DataFrame:
     """The records with half a percent or more of the change feed, which would skew a plain join."""
     hot = dominant_keys(load(spark, folder, "cdc_changes"), [INSTANCE, "record_id"], share=0.005)
     return hot.withColumnRenamed("key_rows", "approx_rows")
@@ -120,6 +120,6 @@ def key_ranges(tables: Mapping[str, DataFrame], ranges: int = 16) -> DataFrame:
     )
 
 
-def extract_split_points(spark: SparkSession, folder: str) -> DataFrame:
+def extract_split_points(spark: SparkSession, folder: Tables) -> DataFrame:
     """Key ranges for reading each of the shop's tables over 16 connections."""
     return key_ranges({name: load(spark, folder, name) for name in SHOP_TABLES.values()})

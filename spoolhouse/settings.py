@@ -18,7 +18,7 @@ from spoolhouse.plans.curate import DEFAULT_SOURCE_NAME
 from spoolhouse.plans.refresh import ChangeLoads, Lakehouse, NameCleanup, TableLoads
 from spoolhouse.plans.runs import DEFAULT_WORKERS
 from spoolhouse.sources.change_sources import ChangeFeed, SqlServerChanges
-from spoolhouse.sources.folders import SHOP_TABLES, FolderSource
+from spoolhouse.sources.folders import SHOP_TABLES, FolderSource, read_path
 from spoolhouse.sources.jdbc import DEFAULT_CONNECTIONS, DEFAULT_FETCH_SIZE, Connection, JdbcSource
 
 Input = str | Mapping[str, Any]
@@ -29,9 +29,9 @@ class SettingsError(ValueError):
 
 
 def read_input(spark: SparkSession, where: Input) -> DataFrame:
-    """A Parquet path, a catalog ``table``, or a ``path`` with its ``format`` and reader options."""
+    """A table's path, a catalog ``table``, or a ``path`` with a ``format`` and reader options."""
     if isinstance(where, str):
-        return spark.read.parquet(where)
+        return read_path(spark, where)
     return spark.table(where["table"]) if "table" in where else spark.read.load(**where)
 
 
@@ -106,11 +106,14 @@ class TableSettings:
 class ChangeSettings:
     source: SourceSettings
     replicate: bool = False
+    record_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def open(self, spark: SparkSession) -> ChangeLoads:
         if self.source.folder:
-            return ChangeLoads(ChangeFeed.from_folder(spark, self.source.folder), self.replicate)
-        return ChangeLoads(SqlServerChanges(spark, self.source.connection()), self.replicate)
+            source = ChangeFeed.from_folder(spark, self.source.folder)
+        else:
+            source = SqlServerChanges(spark, self.source.connection())
+        return ChangeLoads(source, self.replicate, self.record_keys)
 
 
 @dataclass(frozen=True)

@@ -1,21 +1,44 @@
 """Tables kept as ``<folder>/<name>.parquet``, each a Parquet file or a folder of them."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.sources.files import Folder
 from spoolhouse.sources.increments import Increment
+from spoolhouse.sources.lake import LakeTable
 
 # The shop database's tables, and the names under which they are exported.
 SHOP_TABLES = {"Parts": "src_parts", "Assemblies": "src_assemblies", "Scans": "src_scans"}
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+@dataclass(frozen=True)
+class TablePaths:
+    """A folder of tables, some of which are really kept ``elsewhere``, such as in the lakehouse."""
 
+    folder: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    def locate(self, name: str) -> str:
+        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
+
+
+Tables = str | TablePaths
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the lake table at the path, or else the Parquet files there."""
+    table = LakeTable(spark, path)
+    return table.read() if table.has_versions() else spark.read.parquet(path)
+
+
+def read_table(spark: SparkSession, folder: Tables, name: str) -> DataFrame:
+    paths = folder if isinstance(folder, TablePaths) else TablePaths(folder)
+    return read_path(spark, paths.locate(name))
+
+
+def read_tables(spark: SparkSession, folder: Tables, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 

@@ -74,6 +74,10 @@ class LakeTable:
         except (TypeError, ValueError) as error:
             raise UnreadableTable(f"version {number} of {self.path} is damaged") from error
 
+    def has_versions(self) -> bool:
+        """Whether the path is laid out as a lake table, without complaining if it isn't."""
+        return self._folder.has(_VERSIONS)
+
     def exists(self) -> bool:
         """False only if nothing was ever published here. An unreadable table raises."""
         return self.version().number > 0

@@ -6,17 +6,18 @@ nothing. What has been seen is looked up in the stored tables, not in a state st
 limit applies, so such a state would grow without end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from spoolhouse.functions.times import literal
 from spoolhouse.sources.files import Folder
-from spoolhouse.sources.increments import exact_values
 from spoolhouse.sources.lake import LakeTable
 
 
@@ -34,13 +35,27 @@ class Batch:
         if table.version().notes.get(progress, -1) < self.number:
             table.append(rows, {progress: self.number})
 
-    def within_range(self, name: str) -> Column:
-        """Where a column lies between its least and greatest value in this batch.
+    def on_same_days(self, time: str) -> Column:
+        """Where the timestamp column ``time`` is null or falls on a day that this batch has.
 
-        As a filter on a stored table, it lets the scan skip the files that can't hold a copy.
+        As a filter on a stored table, it lets the scan skip the files that can't hold a copy of a
+        row. A very late row adds only its own day, not all the days since.
         """
-        low, high = exact_values(self.rows, F.min(name), F.max(name))
-        return F.col(name).between(literal(low), literal(high))
+        days = self.rows.select(F.col(time).cast("date")).distinct().dropna()
+        spans = [
+            f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"
+            for first, last in day_spans([row[0] for row in days.collect()])
+        ]
+        return F.expr(" OR ".join([f"{time} IS NULL", *spans]))
+
+
+def day_spans(days: Sequence[date], most: int = 32) -> list[tuple[date, date]]:
+    """At most so many spans that together cover the days, leaving out the widest gaps."""
+    days = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [*days[:1], *chain.from_iterable(widest), *days[-1:]]
+    return list(batched(ends, 2))
 
 
 def read_arrivals(

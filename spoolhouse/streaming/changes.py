@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from spoolhouse.functions.times import hour_start
 from spoolhouse.operators.changes import (
     CHANGE_KEY,
-    CHANGE_ORDER,
     INSTANCE,
     OPERATION_COUNTS,
     destination_table,
@@ -30,6 +29,9 @@ from spoolhouse.streaming.batches import Batch, start
 # The table for changes of instances that the source's catalog doesn't list.
 UNROUTED = "unrouted"
 
+# What it takes to find a change again: its key, and its time to narrow the search.
+_SEEN = (*CHANGE_KEY, "commit_time")
+
 
 def route_changes(changes: DataFrame, instances: DataFrame) -> DataFrame:
     """The changes with their ``destination_table``. Changes of system objects are dropped."""
@@ -61,11 +63,11 @@ def fan_out_changes(
     left out. That drops repeats across batches, and lets a batch that was stopped between two
     tables finish without doubling anything.
     """
-    stored_key = stream.select(*CHANGE_ORDER, F.col(INSTANCE).alias("cdc_table_name")).schema
+    needed = stream.select(*_SEEN).withColumnRenamed(INSTANCE, "cdc_table_name").schema
 
     def handle(batch: Batch) -> None:
         destinations = all_destinations(instances)
-        stored = stored_changes(catalog, stored_key, destinations).toDF(*CHANGE_KEY)
+        stored = stored_changes(catalog, needed, destinations).toDF(*_SEEN)
         routed = with_load_time(route_changes(_unseen_changes(batch, stored), instances))
         folder = catalog.new_folder("changes")
         tables = write_split(routed, "destination_table", destinations, folder)
@@ -104,8 +106,7 @@ def count_changes(
     ``seen`` collects each change's key once. ``volume`` notes how much of it has been counted, so
     a stop between the two writes counts nothing twice.
     """
-    keys = stream.select(*CHANGE_KEY, "commit_time")
-    return start(keys, checkpoint, partial(_count_batch, seen, volume), interval)
+    return start(stream.select(*_SEEN), checkpoint, partial(_count_batch, seen, volume), interval)
 
 
 def _unseen_changes(batch: Batch, stored: DataFrame | None) -> DataFrame:
@@ -113,7 +114,7 @@ def _unseen_changes(batch: Batch, stored: DataFrame | None) -> DataFrame:
     changes = batch.rows.dropDuplicates(list(CHANGE_KEY))
     if stored is None:
         return changes
-    return unseen_rows(changes, stored.where(batch.within_range("start_lsn")).select(*CHANGE_KEY))
+    return unseen_rows(changes, stored.where(batch.on_same_days("commit_time")).select(*CHANGE_KEY))
 
 
 def _count_batch(seen: LakeTable, volume: LakeTable, batch: Batch) -> None:

@@ -55,7 +55,7 @@ def enrich_arrivals(
     def handle(batch: Batch) -> None:
         rows = snake_case_columns(batch.rows).dropDuplicates(list(VERSION_ORDER))
         if enriched.exists():
-            nearby = enriched.read().where(batch.within_range(INGESTED_AT))
+            nearby = enriched.read().where(batch.on_same_days(INGESTED_AT))
             rows = unseen_rows(rows, nearby.select(*VERSION_ORDER))
         enriched.append(lookups.enrich(rows))
 

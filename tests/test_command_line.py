@@ -71,8 +71,9 @@ def test_an_input_may_be_in_any_format(spark, tmp_path):
 def test_refresh_runs_every_load(house, settings_file, frame):
     house.catalog.replace("dbo.names", frame([("7-Pump_Hall",)], "part_model_name string"))
     assert main(["refresh", settings_file]) == 0
-    assert house.curated("fab_parts").read().where("factored_diameter_inch > 0").count()
-    assert house.replica.version().row_count
+    house.create_views()
+    assert house.spark.sql("SELECT * FROM fab_parts WHERE factored_diameter_inch > 0").count()
+    assert house.replicas().table("dbo_JobCost").version().row_count
     assert rows_of(house.catalog.read("dbo.names")) == [("7-Pump_Hall", "Pump")]
 
 
@@ -113,3 +114,11 @@ def test_reports_are_listed_and_written(spark, data_dir, tmp_path, capsys):
     output = str(tmp_path / "result")
     main(["report", "name_rule_impact", str(data_dir / "sf0.001"), "--output", output])
     assert spark.read.parquet(output).count() == 6
+
+
+def test_a_report_can_read_a_lake_table(spark, table, tmp_path):
+    table.overwrite(spark.range(9))
+    table.overwrite(spark.range(4))
+    output = str(tmp_path / "result")
+    main(["report", "column_profile", ".", "--input", "raw_parts", table.path, "--output", output])
+    assert rows_of(spark.read.parquet(output), "column_name", "row_count") == [("id", 4)]

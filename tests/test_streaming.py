@@ -1,7 +1,7 @@
 """Streaming jobs, each stopped in the middle of a batch and resumed from its saved progress."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ from spoolhouse.plans.capture import stored_changes
 from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.lake import LakeTable
 from spoolhouse.streaming import changes, tables
-from spoolhouse.streaming.batches import Batch, read_arrivals
+from spoolhouse.streaming.batches import Batch, day_spans, read_arrivals
 from tests.feeds import CHANGE_COLUMNS, COSTS, DELETE, PAY, UPDATE, change, feed_of
 from tests.support import position, rows_of, stopped_at
 
@@ -69,6 +69,16 @@ def test_a_replayed_batch_is_not_appended_again(spark, table):
     assert table.read().count() == 3
 
 
+def test_day_spans_leave_out_the_widest_gaps():
+    def spans(days, most):
+        found = day_spans([date(2025, 1, day) for day in days], most)
+        return [(first.day, last.day) for first, last in found]
+
+    assert spans([], 2) == []
+    assert spans([9, 1, 2, 4, 30], 9) == [(1, 2), (4, 4), (9, 9), (30, 30)]
+    assert spans([9, 1, 2, 4, 30], 2) == [(1, 9), (30, 30)]
+
+
 def test_late_versions_never_win_and_keyless_rows_are_set_aside(job_on_inbox, house, table):
     quarantine = house.curated("quarantine")
     run = job_on_inbox(PART_COLUMNS, tables.merge_arrivals, table, quarantine)
