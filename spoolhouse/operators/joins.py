@@ -22,12 +22,10 @@ _PROBES_PER_PARTITION = 16
 _MAX_PROBES = MAX_BROADCAST_ROWS // 2
 
 
-def held_if_small(rows: DataFrame) -> DataFrame | None:
-    """The rows, computed once and held in the plan, if they are few enough to broadcast."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+def hold_if_small(rows: DataFrame) -> DataFrame:
+    """The same rows. If they are few enough to broadcast, they are computed once for all uses."""
+    small = _small_copy(rows)
+    return rows if small is None else small
 
 
 def probe(rows: DataFrame, row_count: int | None = None) -> list[Row]:
@@ -60,7 +58,7 @@ def salted_join(
     Hot keys are looked for in ``like``, a table with about the same spread of keys that is cheap to
     scan; by default in the left side itself. Passing its ``row_count`` saves counting it.
     """
-    key_rows = (like or left).select(*map(column, keys))
+    key_rows = (left if like is None else like).select(*map(column, keys))
     counts = Counter(probe(key_rows, row_count))
     hot = [(*key, count) for key, count in counts.items() if count >= MIN_PROBES_OF_HOT_KEY]
     if not hot:
@@ -106,7 +104,7 @@ def lookup_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """Join with a table that is expected to be small: by broadcast if it is, else salted."""
-    small = held_if_small(right)
+    small = _small_copy(right)
     if small is None:
         return salted_join(left, right, keys, how, condition)
     return equi_join(left, F.broadcast(small), keys, how, condition)
@@ -127,3 +125,11 @@ def equi_join(
     if condition is not None:
         matches.append(condition)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _small_copy(rows: DataFrame) -> DataFrame | None:
+    """The rows as a local relation, or None if they exceed either broadcast bound."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema)

@@ -1,87 +1,45 @@
-"""Exact similarity searches that find matches through shared signatures, never by trying pairs."""
+"""An exact search for similar sets that finds them through shared signatures, not by trying pairs.
+
+Every set is filed under signatures, each with a *reach*: the greatest overlap that a match on it
+can stand for. Short sets use their large subsets, so a match is already a result, however common
+the items are. Long sets have too many subsets and use combinations of their rarest items. That is
+the extended prefix filter of Wang et al., "Can We Beat the Prefix Filtering?", with the position
+filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection".
+"""
 
 import math
 from fractions import Fraction
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolhouse.operators.joins import SHARES, join_in_shares, salted_join
 from spoolhouse.sources.scratch import Scratch
 
-_BLOCK_LENGTH = 128
-_SETS_PER_SHARE = 256
-
-
-def single_edit_links(texts: DataFrame) -> DataFrame:
-    """For distinct ``(node, text)`` rows, links ``(a, b)`` that connect texts one edit apart.
+# A long set combines as many items as it can while its signatures stay linear in its size.
+_MOST_COMBINED = 4
+_SIGNATURES_PER_ITEM = 8
 
-    A text is filed under every pattern made by putting a wildcard in the place of a character or
-    between two. Two texts share a pattern exactly if one insertion, deletion or replacement makes
-    them equal. A pattern's texts are each linked to the least of them instead of to each other,
-    which connects the same texts with a number of links that is linear. They differ only at the
-    wildcard, so no pattern holds more texts than the alphabet has characters, plus one.
-    """
-    # A text becomes two rows per character, so the texts are spread out before they multiply.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filed = _wildcard_patterns(texts.repartition(partitions, "node"))
-    least = F.min("node").over(Window.partitionBy("pattern", "check"))
-    return filed.select(least.alias("a"), F.col("node").alias("b")).where("a != b")
-
-
-def _wildcard_patterns(texts: DataFrame) -> DataFrame:
-    """Patterns as two 64-bit hashes. What lies outside the wildcard's block is hashed only once."""
-    length, width, start = F.length("text"), F.col("width"), F.col("start")
-    span = F.least(width - start, F.lit(_BLOCK_LENGTH))
-    outside = [width, F.left("text", start), F.right("text", width - start - span)]
-    blocks = (
-        texts.withColumn("width", F.explode(F.array(length, length + 1)))
-        .where(width > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), width - 1, F.lit(_BLOCK_LENGTH))))
-        .select(
-            "node",
-            F.xxhash64(*outside).alias("outside"),
-            F.xxhash64(start, *outside).alias("outside_check"),
-            F.substring("text", start + 1, span - (width - length)).alias("block"),
-            span.alias("span"),
-        )
-    )
-    place = F.col("place")
-    inside = [place, F.left("block", place), F.right("block", F.col("span") - 1 - place)]
-    return blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
-        "node",
-        F.xxhash64("outside", *inside).alias("pattern"),
-        F.xxhash64("outside_check", *inside).alias("check"),
-    )
+_SETS_PER_SHARE = 256
 
 
 def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """For distinct non-empty arrays ``items``, all pairs with a Jaccard similarity of ``threshold``
-    or more, each once, as ``(items_a, items_b, similarity)``.
+    """All pairs of the distinct, non-empty arrays ``items`` that reach a Jaccard ``threshold``.
 
-    Every set is filed under signatures, each with a *reach*: the overlap that a match on it can
-    stand for. Short sets use their large subsets, so a match is already a result, however common
-    the items are. Long sets have too many subsets and use their rarest items (the prefix and
-    position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection").
+    Each pair comes once, as ``(items_a, items_b, similarity)``.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    share = Fraction(str(threshold))
-    longest_short = math.ceil(3 / (1 - share)) - 1
+    share, spark = Fraction(str(threshold)), sets.sparkSession
 
-    scratch = Scratch(sets.sparkSession, "similar-sets")
-    numbered = scratch.store(
-        sets.select(
-            F.monotonically_increasing_id().alias("node"), "items", F.size("items").alias("size")
-        )
-    )
-    short = numbered.where(F.col("size") <= longest_short)
-    long = numbered.where(F.col("size") >= math.ceil(share * (longest_short + 1)))
-    filed = _subset_signatures(short).unionByName(_rare_item_signatures(long))
-    with Scratch(sets.sparkSession, "signatures") as signatures:
-        useful = signatures.store(filed.where(_reaches(F.col("reach"), F.col("size"), share)))
-        crowded = signatures.store(_crowded_signatures(useful))
-        candidates = scratch.store(_candidate_pairs(useful, crowded, share))
+    scratch = Scratch(spark, "similar-sets")
+    node, size = F.monotonically_increasing_id().alias("node"), F.size("items").alias("size")
+    numbered = scratch.store(sets.select(node, "items", size))
+    with Scratch(spark, "signatures") as signatures:
+        filed = signatures.store(_signatures(numbered, share))
+        crowded = signatures.store(_crowded_signatures(filed))
+        candidates = scratch.store(_candidate_pairs(filed, crowded, share))
 
     pairs = candidates
     for side in ("a", "b"):
@@ -98,6 +56,16 @@ def _reaches(shared: Column, either: Column, share: Fraction) -> Column:
     return shared.cast("long") * share.denominator >= either.cast("long") * share.numerator
 
 
+def _signatures(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Rows ``(node, size, key, reach)``. A pair meets under the kind that suits its larger set."""
+    # From this size on, a set can have three items that a similar one lacks.
+    first_long, size = math.ceil(3 / (1 - share)), F.col("size")
+    short = _subset_signatures(sets.where(size < first_long))
+    long_or_partner = sets.where(size >= math.ceil(share * first_long))
+    long = _rare_item_signatures(long_or_partner, _depths(size, share, first_long), share)
+    return short.where(_reaches(F.col("reach"), size, share)).unionByName(long)
+
+
 def _subset_signatures(sets: DataFrame) -> DataFrame:
     """The XOR of the item hashes of the set itself and of each subset lacking one or two items."""
     hashed = sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
@@ -120,18 +88,49 @@ def _subset_signatures(sets: DataFrame) -> DataFrame:
     )
 
 
-def _rare_item_signatures(sets: DataFrame) -> DataFrame:
-    """Each item, rarest first. If it is the first one shared, only it and the rest can overlap."""
+def _depths(size: Column, share: Fraction, first_long: int) -> Column:
+    """How many items a set combines: for its own size, and for the sizes of its larger partners."""
+
+    def is_too_many(items: int, depth: int) -> bool:
+        spare = items - math.ceil(share * items)
+        return math.comb(spare + depth, depth) > _SIGNATURES_PER_ITEM * items
+
+    depths, start = [], first_long
+    for depth in range(min(_MOST_COMBINED, math.ceil(share * first_long)), 1, -1):
+        end = next(items for items in count(start) if is_too_many(items, depth))
+        if end > start:
+            depths.append(F.when(size.between(math.ceil(share * start), end - 1), depth))
+        start = end
+    return F.array_compact(F.array(*depths, F.when(size >= math.ceil(share * start), 1)))
+
+
+def _rare_item_signatures(sets: DataFrame, depths: Column, share: Fraction) -> DataFrame:
+    """Each choice of the ``depth`` rarest items that a similar set could share with this one.
+
+    The rarer items that a choice skips are then not shared, which lowers its reach.
+    """
+    size, depth, skipped = F.col("size"), F.col("depth"), F.col("skipped")
+    unshared = F.expr(f"int(bigint(size) * {(1 - share).numerator} DIV {share.denominator})")
+    filed = (
+        _rarest_first(sets)
+        .withColumn("depth", F.explode(depths))
+        .withColumns({"key": F.xxhash64(depth), "skipped": F.lit(0)})
+    )
+    for chosen in range(_MOST_COMBINED):
+        most_skipped = F.when(chosen < depth, F.least(unshared, size - depth)).otherwise(skipped)
+        item = F.when(chosen < depth, F.get("ranked", chosen + skipped))
+        filed = filed.withColumn("skipped", F.explode(F.sequence(skipped, most_skipped)))
+        filed = filed.withColumn("key", F.xxhash64("key", item))
+    return filed.select("node", "size", "key", (size - skipped).alias("reach"))
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's items as ``ranked``, in one order that all sets share."""
     items = sets.select("node", "size", F.explode("items").alias("item"))
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
-    ordered = (
-        salted_join(items, frequencies, ["item"])
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "item"))).alias("ranked"))
-    )
-    return ordered.select("node", "size", F.posexplode("ranked.item")).select(
-        "node", "size", F.xxhash64("col").alias("key"), F.expr("size - pos").alias("reach")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("frequency", "item")))
+    counted = salted_join(items, frequencies, ["item"])
+    return counted.groupBy("node", "size").agg(in_order["item"].alias("ranked"))
 
 
 def _crowded_signatures(filed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ A landing's high-water mark is always worked out from its own rows, so the two c
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 from typing import Any
 
@@ -147,14 +147,14 @@ def land(
     mark = last_load = increment = None
     if stored.number:
         # A batch fetched above the mark holds the new maximum, so earlier ones needn't be opened.
-        recent = landing.read_appended(stored.notes.get(peak)) or landing.read()
+        recent = landing.read_appended(stored.notes.get(peak))
+        recent = landing.read() if recent is None else recent
         mark, last_load = _greatest(recent, (mark_column, entry.mark_type), (INGESTED_AT, None))
     if mark is not None and not reload:
         increment = Increment(mark_column, mark, entry.lookback, entry.mark_type)
     rows = source.read(entry.source_table, increment)
 
-    # Load times tell batches apart and order them, so they rise even if the clock is set back.
-    load_time = max(utc_now(), last_load + timedelta(microseconds=1)) if last_load else utc_now()
+    load_time = _next_load_time(last_load)
     notes = {_RUN: run_id, _LOADED_AT: load_time.isoformat()}
     if reload:
         notes[RELOADED_AT] = load_time.isoformat()
@@ -191,7 +191,16 @@ def trace_loads(source_rows: DataFrame, loads: Sequence[Load], key: str) -> Data
 
 
 def _noted_time(landing: LakeTable, note: str, version: int | None = None) -> Column:
-    return F.lit(landing.version(version).notes.get(note)).cast("timestamp_ntz")
+    text = landing.version(version).notes.get(note)
+    return literal(text and datetime.fromisoformat(text))
+
+
+def _next_load_time(last_load: datetime | None) -> datetime:
+    """Now, in the landing's kind of timestamp. It rises even if the clock was set back."""
+    if last_load is None:
+        return utc_now()
+    now = datetime.now(UTC) if last_load.tzinfo else utc_now()
+    return max(now, last_load + timedelta(microseconds=1))
 
 
 def _greatest(rows: DataFrame, *typed_names: tuple[str | None, str | None]) -> list[Any]:

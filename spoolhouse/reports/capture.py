@@ -25,7 +25,7 @@ from spoolhouse.operators.changes import (
 )
 from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.intervals import range_join
-from spoolhouse.operators.joins import held_if_small, lookup_join
+from spoolhouse.operators.joins import hold_if_small, lookup_join
 from spoolhouse.operators.timeline import Timeline, total_after, total_before
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
@@ -36,8 +36,7 @@ def backlog(instances: DataFrame, watermarks: DataFrame, changes: DataFrame) ->
 
     ``gap`` means that the source purged changes before they were read, so the table needs a resync.
     """
-    windows = read_windows(instances, watermarks)
-    windows = held_if_small(windows) or windows
+    windows = hold_if_small(read_windows(instances, watermarks))
     pending = (
         distinct_changes(pending_changes(changes, windows), "commit_time")
         .groupBy(INSTANCE)
@@ -76,7 +75,7 @@ def net_changes(instances: DataFrame, watermarks: DataFrame, changes: DataFrame)
     A record that was inserted and deleted again in the window has no net change.
     """
     windows = read_windows(instances.where("supports_net_changes"), watermarks)
-    pending = pending_changes(changes, held_if_small(windows) or windows)
+    pending = pending_changes(changes, hold_if_small(windows))
     records = latest_per_key(
         distinct_changes(pending, "record_id", "job_no", "amount_cents"),
         RECORD_KEY,
@@ -103,13 +102,12 @@ def audit_windows(watermarks: DataFrame, changes: DataFrame) -> DataFrame:
     The watermark log has one position per instance and run, however many changes there are.
     """
     before = F.lag("mark").over(Window.partitionBy(INSTANCE).orderBy("mark"))
-    windows = (
+    windows = hold_if_small(
         logged_positions(watermarks)
         .select(INSTANCE, before.alias("from_lsn"), F.col("mark").alias("to_lsn"))
         .withColumn("low", F.coalesce("from_lsn", F.lit(b"")))
         .where("low < to_lsn")
     )
-    windows = held_if_small(windows) or windows
     read = range_join(
         distinct_changes(changes), "start_lsn", windows, "low", "to_lsn", keys=[INSTANCE]
     )

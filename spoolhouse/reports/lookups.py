@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.operators.enrich import FDI, FDI_INPUTS, FactorLookups, parse_sizes
 from spoolhouse.operators.intervals import range_join
-from spoolhouse.operators.joins import held_if_small, lookup_join
+from spoolhouse.operators.joins import hold_if_small, lookup_join
 from spoolhouse.reports.inputs import load, load_enriched_parts
 from spoolhouse.sources.folders import Tables
 
@@ -113,8 +113,7 @@ def band_findings(wall_factors: DataFrame) -> DataFrame:
 
 def check_bands(wall_factors: DataFrame, parts: DataFrame) -> DataFrame:
     """The :func:`band_findings`, each with the number of parts that it doubles or leaves out."""
-    findings = band_findings(wall_factors)
-    findings = held_if_small(findings) or findings
+    findings = hold_if_small(band_findings(wall_factors))
     thicknesses = parts.groupBy(F.col("part_material_thickness").alias("thickness")).count()
     affected = (
         range_join(thicknesses, "thickness", findings, "from_in", "to_in")

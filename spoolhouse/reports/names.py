@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spoolhouse.functions.names import STOP_WORDS, cleaning_steps, name_key, name_words
 from spoolhouse.operators.graph import connected_components
 from spoolhouse.operators.joins import salted_join
-from spoolhouse.operators.similarity import similar_set_pairs, single_edit_links
+from spoolhouse.operators.similarity import similar_set_pairs
+from spoolhouse.operators.typos import single_edit_links
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
 from spoolhouse.sources.scratch import Scratch

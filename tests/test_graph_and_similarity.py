@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from spoolhouse.operators.graph import connected_components, roll_up_tree
-from spoolhouse.operators.similarity import similar_set_pairs, single_edit_links
+from spoolhouse.operators.similarity import similar_set_pairs
+from spoolhouse.operators.typos import single_edit_links
 from tests.support import in_order, rows_of
 
 
@@ -83,13 +84,14 @@ def test_texts_that_all_resemble_each_other_get_one_link_each(frame):
     assert single_edit_links(frame(texts, "node long, text string")).count() == 1999
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 0.95])
 def test_similar_sets_equal_comparing_all_pairs(frame, tiny_hot_keys, threshold):
-    draw, words = random.Random(7), [f"w{number}" for number in range(45)]
+    draw, words = random.Random(7), [f"w{number}" for number in range(600)]
     sets = set()
-    for size in [*range(1, 22), 30, 40]:
-        base = set(draw.sample(words, size))
-        sets |= {frozenset(base ^ set(draw.sample(words, draw.randrange(4)))) for _ in range(8)}
+    for size in [*range(1, 22), 26, 30, 35, 40, 60, 66, 75, 380, 420]:
+        pool = words[: max(45, size * 5 // 4)]
+        base, slips = set(draw.sample(pool, size)), range(max(4, size // 4))
+        sets |= {frozenset(base ^ set(draw.sample(pool, draw.choice(slips)))) for _ in range(8)}
     sets.discard(frozenset())
 
     expected = {

@@ -47,6 +47,13 @@ def test_a_lookback_recovers_what_the_mark_loses_and_lands_no_version_twice(tabl
     assert land(entry, later, table).row_count == 0
 
 
+def test_load_times_rise_in_a_landing_whose_times_have_a_zone_and_lie_ahead(spark, table, source):
+    table.overwrite(spark.sql("SELECT 1 AS Id, TIMESTAMP '2999-01-01 00:00:00' AS ingested_at"))
+    land(Entry("Parts", "parts", mark_column="Id"), source([(2,)], "Id int"), table)
+    assert table.read().orderBy("ingested_at", ascending=False).first().Id == 2
+    assert rows_of(table.read().where(is_from_last_load(table)), "Id") == [(2,)]
+
+
 def test_a_text_mark_is_compared_in_its_declared_type(table, source):
     entry = Entry("Parts", "parts", mark_column="Serial", mark_type="bigint")
     land(entry, source([("9",), ("10",)], "Serial string"), table)
