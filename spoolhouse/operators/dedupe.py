@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, listed, quoted
+from spoolhouse.sources.schemas import conform
+
+_COPIES_PER_TASK = 100_000
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -42,6 +45,33 @@ def unseen_rows(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return unseen.selectExpr(*map(quoted, rows.columns))
 
 
+def surplus_rows(rows: DataFrame, stored: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
+    """The rows that ``stored`` lacks, told by their content. Repeats count one by one.
+
+    The columns in ``ignoring`` aren't compared, and show the greatest value among equal rows.
+    Unlike in ``exceptAll``, the copies of one row are given out again by many tasks.
+    """
+    content = [column(name) for name in rows.columns if name not in ignoring]
+    owned = F.col("_copies") > 0
+    counted = (
+        rows.withColumn("_copies", F.lit(1))
+        .unionByName(conform(stored, rows.schema).withColumn("_copies", F.lit(-1)))
+        .groupBy(*content)
+        .agg(
+            F.sum("_copies").alias("_copies"),
+            *[F.max(F.when(owned, column(name))).alias(name) for name in ignoring],
+        )
+    )
+    return (
+        counted.where(owned)
+        .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {_COPIES_PER_TASK}))"))
+        .repartition("_first", *content)
+        .withColumn("_last", F.least("_copies", F.col("_first") + (_COPIES_PER_TASK - 1)))
+        .withColumn("_copy", F.explode(F.sequence("_first", "_last")))
+        .selectExpr(*map(quoted, rows.columns))
+    )
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

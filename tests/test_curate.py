@@ -7,7 +7,7 @@ import pytest
 from spoolhouse.operators.enrich import FDI, FactorLookups
 from spoolhouse.operators.merge import RowCounts
 from spoolhouse.plans.curate import curate, curate_parts, curate_table
-from spoolhouse.plans.ingest import land
+from spoolhouse.plans.ingest import is_from_last_load, land
 from spoolhouse.plans.registry import APPEND, MERGE, OVERWRITE, Entry
 from spoolhouse.plans.upkeep import compact_landing, last_sync_effects, undo_last_load
 from spoolhouse.sources.files import Folder
@@ -88,6 +88,18 @@ def test_append_loads_each_landed_row_once_even_after_a_stop_or_rewrite(deliver,
     assert rows_of(table.read(), "id", "load_run") == [(1, 2), (5, 1), (5, 1)]
 
 
+@pytest.mark.parametrize("load_type", [APPEND, MERGE])
+def test_a_full_reload_doubles_no_row(landing, table, frame, load_type):
+    entry = Entry("Scans", "scans", load_type, ("Id",), mark_column="Id")
+    rows = [part(None, 1), part(1, 2)]
+    for added in ([], [part(None, 1), part(2, 3)]):
+        source = FrameSource({"Scans": frame(rows + added, SOURCE_COLUMNS)})
+        land(entry, source, landing, reload=True)
+        curate_table(entry, landing, table)
+    assert rows_of(table.read(), "id") == [(None,), (None,), (1,), (2,)]
+    assert table.read().where(is_from_last_load(landing)).where("id IS NULL OR id = 2").count() == 2
+
+
 def test_overwrite_shows_only_the_newest_snapshot(landing, table, frame):
     entry = Entry("Assemblies", "assemblies", OVERWRITE)
     for names in ([(" old ",), ("gone",)], [(" new ",)]):

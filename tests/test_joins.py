@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spoolhouse.operators import joins
+from spoolhouse.operators.dedupe import surplus_rows
 from spoolhouse.operators.intervals import IntervalLookup, range_join
 from tests.support import in_order, plan_of, position, rows_of
 
@@ -67,3 +68,9 @@ def test_a_lookup_too_large_to_inline_gives_the_same_results(spark, frame, width
     inline, joined = (IntervalLookup(table, "a", "b", "factor", limit) for limit in (128, 2))
     assert inline.inline_rows and joined.inline_rows is None
     assert rows_of(inline.add_result(rows, "value")) == rows_of(joined.add_result(rows, "value"))
+
+
+def test_surplus_rows_are_counted_copy_by_copy(spark, frame):
+    rows = spark.range(250_000).select(F.when(F.col("id") < 3, F.col("id")).alias("id"))
+    surplus = surplus_rows(rows, frame([(None,), (None,), (1,), (2,), (2,), (9,)], "id long"))
+    assert rows_of(surplus.groupBy("id").count()) == [(None, 249_995), (0, 1)]
