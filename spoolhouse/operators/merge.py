@@ -118,20 +118,22 @@ def merge_into(
 ) -> RowCounts:
     """Merge into a stored table, creating it if need be, and publish the result as one version.
 
-    Of a large table, only the files that hold a matched key are rewritten. Finding them reads the
-    source's keys once more, so the source must not change during the call.
+    Of a large table, only the files that hold a matched key are rewritten, and in key order, so
+    that the next merge finds its matches in few files again. Finding the files reads the source's
+    keys once more, so the source must not change during the call.
     """
     stored = table.version()
     target = table.read() if stored.number else None
     files = None
     if stored.row_count > small_table_rows and not rule.full_snapshot:
         files = _files_with_keys(target, source, rule.keys)
-        target = table.read_files(files)
+        merged = in_key_order(merge_rows(table.read_files(files), source, rule), rule.keys)
+    else:
+        merged = merge_rows(target, source, rule)
 
     observed = Observation()
     counters = [F.expr(f"count_if({ACTION} = '{name}') AS {name}") for name in _COUNTED]
-    merged = merge_rows(target, source, rule).observe(observed, *counters)
-    surviving = merged.where(F.col(ACTION) != "deleted").drop(ACTION)
+    surviving = merged.observe(observed, *counters).where(F.col(ACTION) != "deleted").drop(ACTION)
     if files is None:
         table.overwrite(surviving, notes)
     else:
@@ -159,6 +161,18 @@ def merge_with_audit(
     return counts, union_as(table.spark, merged.schema, audit)
 
 
+def in_key_order(rows: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
+    """The rows arranged so that each written file holds one range of keys.
+
+    Unless ``files`` says how many to write, Spark sizes them.
+    """
+    order = [column(key) for key in keys]
+    # Rows without a key would all tie, so a hash of their content divides them.
+    spread = F.when(~has_key(keys), F.expr(f"xxhash64({listed(rows.columns)})"))
+    how_many = [files] if files else []
+    return rows.repartitionByRange(*how_many, *order, spread).sortWithinPartitions(*order)
+
+
 def _one_offer_per_key(source: DataFrame, rule: MergeRule) -> DataFrame:
     if rule.order_by:
         return latest_per_key(source, rule.keys, rule.order_by)

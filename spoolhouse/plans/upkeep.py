@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.identifiers import column
 from spoolhouse.functions.times import literal
 from spoolhouse.operators.changes import CHANGE_ORDER, DELETE, INSTANCE, is_operation
 from spoolhouse.operators.dedupe import earliest_per_key, latest_per_key
-from spoolhouse.operators.merge import MergeRule, merge_rows
+from spoolhouse.operators.merge import MergeRule, in_key_order, merge_rows
 from spoolhouse.operators.versions import INGESTED_AT
 from spoolhouse.plans.ingest import is_since_reload
 from spoolhouse.sources.increments import high_water_mark
@@ -67,13 +66,9 @@ def cluster_by_key(table: LakeTable, keys: Sequence[str], files: int | None = No
     """Rewrite a keyed table so that each file holds one range of keys.
 
     Edits gather in recent keys, so a later merge then finds its matches in a few files and leaves
-    the others alone. Unless ``files`` says how many to write, Spark sizes them.
+    the others alone. It also packs the small files that many small merges leave behind.
     """
-    rows, order = table.read(), [column(key) for key in keys]
-    # The hash lets rows without a key, which would all tie, be divided too.
-    ranges = [*order, F.xxhash64(*map(column, rows.columns))]
-    divided = rows.repartitionByRange(files, *ranges) if files else rows.repartitionByRange(*ranges)
-    table.overwrite(divided.sortWithinPartitions(*order))
+    table.overwrite(in_key_order(table.read(), keys, files))
 
 
 def undo_last_load(table: LakeTable, key: str = "id", version: str = "row_version") -> DataFrame:
