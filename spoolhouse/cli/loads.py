@@ -3,6 +3,7 @@
 from typing import Any
 
 from spoolhouse.cli.common import add_command, open_lakehouse
+from spoolhouse.plans.capture import capture_status
 from spoolhouse.plans.curate import curate as curate_tables
 from spoolhouse.plans.ingest import ingest as ingest_tables
 from spoolhouse.plans.refresh import Lakehouse
@@ -15,7 +16,7 @@ from spoolhouse.sources.control import MAX_CONTROL_ROWS
 
 
 def add_commands(commands: Any) -> None:
-    for run in (refresh, validate, ingest, curate, capture, resync, clean_names):
+    for run in (refresh, validate, ingest, curate, capture, status, resync, clean_names):
         command = add_command(commands, run)
         command.add_argument("settings_file")
         if run in (refresh, ingest):
@@ -74,6 +75,14 @@ def capture(settings_file: str) -> int:
     return _finish(house, RunReport(changes.run(house, settings.lakehouse.workers)))
 
 
+def status(settings_file: str) -> None:
+    """Show each captured table's watermark and number of stored changes."""
+    settings, house = open_lakehouse(settings_file, "changes")
+    rows = capture_status(house.catalog, settings.changes.open(house.spark).source.instances)
+    shown = rows.drop("earlier_rows", "later_rows").orderBy("cdc_table_name")
+    shown.show(MAX_CONTROL_ROWS, truncate=False)
+
+
 def resync(settings_file: str) -> int:
     """Reload the replica of each table whose unread changes were purged, then go on capturing."""
     settings, house = open_lakehouse(settings_file, "changes")

@@ -41,3 +41,9 @@ def mask_word(mask: Column, number: Column) -> Column:
     end = F.length(mask) - number * _WORD_BYTES
     size = F.least(end, F.lit(_WORD_BYTES))
     return F.conv(F.hex(F.substring(mask, end - size + 1, size)), 16, 10).cast("long")
+
+
+def mask_has_bit(mask: Column, bit: Column) -> Column:
+    """Whether a mask has ``bit`` set, 0 being the lowest. False for a bit outside it."""
+    word = mask_word(mask, F.floor(bit / MASK_WORD_BITS).cast("int"))
+    return F.when(bit >= 0, F.getbit(word, bit % MASK_WORD_BITS)).eqNullSafe(1)

@@ -154,20 +154,25 @@ def cdc_backfill_plan(spark: SparkSession, folder: Tables) -> DataFrame:
     return plan_backfill(load(spark, folder, "cdc_changes"))
 
 
+def _successions(instances: DataFrame) -> DataFrame:
+    """Each instance with the positions that it owns, up to where its ``successor`` starts."""
+    in_turn = Window.partitionBy("destination_table").orderBy("owns_from", INSTANCE)
+    return (
+        user_instances(instances)
+        .select(INSTANCE, destination_table(), F.col("start_lsn").alias("owns_from"))
+        .where(F.isnotnull("owns_from"))
+        .withColumn("owns_to", F.lead("owns_from").over(in_turn))
+        .withColumn("successor", F.lead(INSTANCE).over(in_turn))
+    )
+
+
 def stitch_instances(instances: DataFrame, changes: DataFrame) -> DataFrame:
     """One log per source table, in which each instance gives way where its successor starts.
 
     While a table has an old and a new capture instance, both record the same changes.
     """
-    succession = Window.partitionBy("destination_table").orderBy("owns_from", INSTANCE)
-    owners = (
-        user_instances(instances)
-        .select(INSTANCE, destination_table(), F.col("start_lsn").alias("owns_from"))
-        .where(F.isnotnull("owns_from"))
-        .withColumn("owns_to", F.lead("owns_from").over(succession))
-    )
     owned = F.expr("start_lsn >= owns_from AND (owns_to IS NULL OR start_lsn < owns_to)")
-    joined = lookup_join(changes, owners, [INSTANCE], condition=owned)
+    joined = lookup_join(changes, _successions(instances), [INSTANCE], condition=owned)
     return joined.select("destination_table", *changes.columns).distinct()
 
 
@@ -182,6 +187,40 @@ def cdc_instance_cutover(spark: SparkSession, folder: Tables) -> DataFrame:
     )
 
 
+def compare_successors(instances: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each old instance and its successor, the changes since the cutover that each recorded.
+
+    The old instance can be dropped without loss if ``old_only_count`` is 0.
+    """
+    pairs = hold_if_small(_successions(instances).where(F.isnotnull("successor")))
+    pair = ["destination_table", "old_instance", "new_instance"]
+    named = pairs.withColumnsRenamed({INSTANCE: "old_instance", "successor": "new_instance"})
+    sides = named.withColumn(INSTANCE, F.explode(F.array("old_instance", "new_instance")))
+
+    is_old = F.col(INSTANCE) == F.col("old_instance")
+    recorded = (
+        lookup_join(changes, sides, [INSTANCE], condition=F.col("start_lsn") >= F.col("owns_to"))
+        .groupBy(*CHANGE_ORDER, "record_id", *pair)
+        .agg(F.bool_or(is_old).alias("in_old"), F.bool_or(~is_old).alias("in_new"))
+    )
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    return (
+        recorded.unionByName(named.select(pair), allowMissingColumns=True)
+        .groupBy(pair)
+        .agg(
+            F.count_if(in_old & in_new).alias("shared_count"),
+            F.count_if(~in_new).alias("old_only_count"),
+            F.count_if(~in_old).alias("new_only_count"),
+        )
+    )
+
+
+def cdc_cutover_check(spark: SparkSession, folder: Tables) -> DataFrame:
+    """Whether a table's new capture instance has every change that the old one still records."""
+    instances, changes = load(spark, folder, "cdc_instances"), load(spark, folder, "cdc_changes")
+    return compare_successors(instances, changes)
+
+
 def summarize_transactions(changes: DataFrame) -> DataFrame:
     """Each source transaction with the instances and records that it touched and its operations."""
     latest = F.max("commit_time").alias("commit_time")

@@ -95,3 +95,23 @@ FROM (
 )
 GROUP BY ALL
 """
+
+CDC_CUTOVER_CHECK = f"""
+WITH pairs AS (
+    SELECT {DESTINATION} AS destination_table, capture_instance AS old_instance,
+           lead(capture_instance) OVER turns AS new_instance, lead(start_lsn) OVER turns AS cutover
+    FROM cdc_instances WHERE NOT is_ms_shipped AND start_lsn IS NOT NULL
+    WINDOW turns AS (PARTITION BY {DESTINATION} ORDER BY start_lsn, capture_instance)
+    QUALIFY new_instance IS NOT NULL
+), recorded AS (
+    SELECT old_instance, list(DISTINCT capture_instance) AS recorders
+    FROM cdc_changes JOIN pairs
+        ON capture_instance IN (old_instance, new_instance) AND start_lsn >= cutover
+    GROUP BY old_instance, start_lsn, seqval, operation, RecordId
+)
+SELECT destination_table, old_instance, new_instance,
+       count(*) FILTER (len(recorders) = 2) AS shared_count,
+       count(*) FILTER (recorders = [old_instance]) AS old_only_count,
+       count(*) FILTER (recorders = [new_instance]) AS new_only_count
+FROM pairs LEFT JOIN recorded USING (old_instance) GROUP BY ALL
+"""

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spoolhouse.functions.identifiers import snake_case
+from spoolhouse.functions.positions import mask_has_bit
 from spoolhouse.functions.times import month_start
 from spoolhouse.operators.changes import (
     CHANGE_ORDER,
@@ -20,11 +22,15 @@ from spoolhouse.operators.changes import (
     is_operation,
     show_positions,
 )
+from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.ledger import period_postings, postings, running_total
 from spoolhouse.operators.timeline import Timeline, following, previous, total_before
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
 
+# The values that an update of an accounting record can change, as the source spells them.
+ACCOUNTING_VALUES = ("JobNo", "CostCode", "DocStatus", "AmountCents", "Units", "PostedDt", "Memo")
+
 _JOB = ("job_no", INSTANCE)
 
 
@@ -93,6 +99,42 @@ def cdc_sequence_faults(spark: SparkSession, folder: Tables) -> DataFrame:
     return sequence_faults(load(spark, folder, "cdc_changes"))
 
 
+def audit_masks(columns: DataFrame, changes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Per instance and captured column among ``values``, how often update masks tell the truth.
+
+    An update is compared with its record's previous state, if there is one. A column that is
+    ``flagged_unchanged`` only causes needless work. One that is ``unflagged_changed`` would be
+    missed by a consumer that trusts the mask, and may mean that a change in between was lost.
+    """
+    names = [snake_case(name) for name in values]
+    ordered = _with_prior(changes, F.struct("operation", *names), "update_mask", *names)
+    differing = [
+        F.when(~F.col(name).eqNullSafe(F.col("prior")[name]), spelled)
+        for name, spelled in zip(names, values)
+    ]
+    tallies = (
+        ordered.where(is_operation(UPDATE) & (F.col("prior.operation") != DELETE))
+        .groupBy(INSTANCE, "update_mask", F.array(*differing).alias("differing"))
+        .count()
+    )
+    flagged = mask_has_bit(F.col("update_mask"), F.col("column_id") - 1)
+    changed = F.array_contains("differing", F.col("column_name")).eqNullSafe(True)
+    conditions = {
+        "compared_updates": F.lit(True),
+        "flagged_unchanged": flagged & ~changed,
+        "unflagged_changed": changed & ~flagged,
+    }
+    counts = [F.sum(met.cast("int") * F.col("count")).alias(n) for n, met in conditions.items()]
+    compared = lookup_join(tallies, columns.where(F.col("column_name").isin(*values)), [INSTANCE])
+    return compared.groupBy(INSTANCE, "column_id", "column_name").agg(*counts)
+
+
+def cdc_mask_audit(spark: SparkSession, folder: Tables) -> DataFrame:
+    """Whether the update masks agree with the values that really changed."""
+    columns, changes = load(spark, folder, "cdc_columns"), load(spark, folder, "cdc_changes")
+    return audit_masks(columns, changes, ACCOUNTING_VALUES)
+
+
 def daily_job_costs(changes: DataFrame) -> DataFrame:
     """Each job's movement and running total per day with a posting.
 

@@ -1,6 +1,7 @@
 """The histories of captured records in plain SQL."""
 
 from spoolhouse.reports.common_sql import CHANGES, RECORD_ORDER, shown
+from spoolhouse.reports.history import ACCOUNTING_VALUES
 
 CDC_RECORD_HISTORY = f"""
 WITH committed AS (
@@ -59,3 +60,22 @@ SELECT month_start, capture_instance, JobNo AS job_no, count(*) AS record_count,
        sum(coalesce(AmountCents, 0))::BIGINT AS amount_cents
 FROM states WHERE operation != 1 GROUP BY ALL
 """
+
+_DIFFERENCES = " UNION ALL ".join(
+    f"""SELECT capture_instance, update_mask, '{name}' AS column_name,
+               {name} IS DISTINCT FROM lag({name}) OVER ({RECORD_ORDER}) AS changed
+        FROM {CHANGES} QUALIFY operation = 4 AND lag(operation) OVER ({RECORD_ORDER}) != 1"""
+    for name in ACCOUNTING_VALUES
+)
+
+CDC_MASK_AUDIT = f"""
+SELECT capture_instance, column_id, column_name, count(*) AS compared_updates,
+       count(*) FILTER (flagged AND NOT changed) AS flagged_unchanged,
+       count(*) FILTER (changed AND NOT flagged) AS unflagged_changed
+FROM (
+    SELECT *, coalesce(reverse((unhex('00') || update_mask)::BIT::VARCHAR)[column_id] = '1', false)
+                  AS flagged
+    FROM ({_DIFFERENCES}) JOIN cdc_columns USING (capture_instance, column_name)
+)
+GROUP BY ALL
+"""

@@ -37,12 +37,14 @@ REPORTS = {
         names.stop_word_candidates,
         capture.cdc_backfill_plan,
         capture.cdc_changed_columns,
+        capture.cdc_cutover_check,
         capture.cdc_instance_cutover,
         capture.cdc_lsn_windows,
         capture.cdc_net_changes,
         capture.cdc_transaction_summary,
         capture.cdc_window_audit,
         history.cdc_job_cost_totals,
+        history.cdc_mask_audit,
         history.cdc_month_end_balances,
         history.cdc_record_history,
         history.cdc_sequence_faults,

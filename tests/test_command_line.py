@@ -68,7 +68,7 @@ def test_an_input_may_be_in_any_format(spark, tmp_path):
     assert rows_of(read_input(spark, where), "load_type") == [("merge",)]
 
 
-def test_refresh_runs_every_load(house, settings_file, frame):
+def test_refresh_runs_every_load(house, settings_file, frame, capsys):
     house.catalog.replace("dbo.names", frame([("7-Pump_Hall",)], "part_model_name string"))
     assert main(["refresh", settings_file]) == 0
     house.create_views()
@@ -76,6 +76,10 @@ def test_refresh_runs_every_load(house, settings_file, frame):
     assert house.replicas().table("dbo_JobCost").version().row_count
     assert rows_of(house.catalog.read("dbo.names")) == [("7-Pump_Hall", "Pump")]
 
+    capsys.readouterr()
+    assert main(["status", settings_file]) == 0
+    assert "dbo_JobCost" in capsys.readouterr().out
+
 
 def test_stages_run_one_by_one_and_tell_failure_by_their_exit_code(house, settings_file):
     assert main(["validate", settings_file]) == 1
