@@ -5,7 +5,7 @@ makes up the table. A stop before that file appears leaves the table as it was,
 half a load, and earlier versions stay readable. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -16,7 +16,7 @@ from spoolhouse.sources.files import Folder, FreshFolder, NumberedFiles, plain_l
 from spoolhouse.sources.schemas import conform, empty_frame, evolve_schema
 from spoolhouse.sources.written import Written, write_rows
 
-_DATA, _VERSIONS = "data", "_versions"
+_DATA, _VERSIONS, _BATCH = "data", "_versions", "batch"
 
 Notes = Mapping[str, Any]
 Bookmark = list
@@ -107,12 +107,17 @@ class LakeTable:
         """The rows in some of the table's files, named as in ``_metadata.file_path``."""
         return self._scan(self.version().schema, sorted(map(plain_location, files)))
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
+    def read_labelled(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows under the wanted paths. A path holds the ``label`` given to :meth:`append`."""
+        version = self.version()
+        return self._scan(version.schema, list(filter(is_wanted, version.paths)))
+
+    def append(self, rows: DataFrame, notes: Notes | None = None, label: str = _BATCH) -> int:
         """Add rows by column name, creating the table or new columns; return how many.
 
         An empty batch adds no file, and no version either unless it brings new columns.
         """
-        base, folder = self.version(), self.new_folder()
+        base, folder = self.version(), self.new_folder(label)
         batch = write_rows(conform(rows, evolve_schema(base.schema, rows.schema)), folder)
         if batch.row_count or not base.number:
             self._publish(base, [batch], batch.schema, notes)
@@ -129,9 +134,9 @@ class LakeTable:
         self._publish(replace(base, paths=[], row_count=0), [batch], batch.schema, notes)
         return batch.row_count
 
-    def new_folder(self) -> FreshFolder:
+    def new_folder(self, label: str = _BATCH) -> FreshFolder:
         """A place inside the table for files that :meth:`replace_with` will publish."""
-        return FreshFolder(self.spark, f"{self._folder.location}/{_DATA}", "batch")
+        return FreshFolder(self.spark, f"{self._folder.location}/{_DATA}", label)
 
     def replace_with(self, batches: Sequence[Written], schema: StructType) -> None:
         """Replace rows and schema by files that are already written."""

@@ -1,5 +1,6 @@
 """Routing, applying and counting change rows that arrive late, out of order and more than once."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,14 @@ from spoolhouse.operators.changes import (
 from spoolhouse.operators.dedupe import unseen_rows
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.versions import with_load_time
-from spoolhouse.plans.capture import stored_changes
 from spoolhouse.plans.replicas import apply_changes
-from spoolhouse.sources.catalog import Catalog
+from spoolhouse.sources.catalog import LOAD_ID, Catalog
 from spoolhouse.sources.control import control_rows
 from spoolhouse.sources.lake import LakeTable
+from spoolhouse.sources.schemas import union_as
 from spoolhouse.sources.written import write_split
 from spoolhouse.streaming.batches import Batch, start
+from spoolhouse.streaming.days import Days
 
 # The table for changes of instances that the source's catalog doesn't list.
 UNROUTED = "unrouted"
@@ -47,7 +49,8 @@ def route_changes(changes: DataFrame, instances: DataFrame) -> DataFrame:
 
 def all_destinations(instances: DataFrame) -> list[str]:
     """The tables that :func:`fan_out_changes` may write to."""
-    return [UNROUTED, *[row[0] for row in control_rows(instances.select(destination_table()))]]
+    named = control_rows(instances.select(destination_table()))
+    return sorted({UNROUTED, *[row.destination_table for row in named]})
 
 
 def fan_out_changes(
@@ -63,13 +66,19 @@ def fan_out_changes(
     left out. That drops repeats across batches, and lets a batch that was stopped between two
     tables finish without doubling anything.
     """
-    needed = stream.select(*_SEEN).withColumnRenamed(INSTANCE, "cdc_table_name").schema
+
+    def stored_on(days: Days, destination: str) -> DataFrame | None:
+        loads = list(filter(days.may_be_in, catalog.load_ids(destination)))
+        if not loads:
+            return None
+        rows = catalog.read(destination).where(F.col(LOAD_ID).isin(loads))
+        return rows.withColumnRenamed("cdc_table_name", INSTANCE)
 
     def handle(batch: Batch) -> None:
-        destinations = all_destinations(instances)
-        stored = stored_changes(catalog, needed, destinations).toDF(*_SEEN)
-        routed = with_load_time(route_changes(_unseen_changes(batch, stored), instances))
-        folder = catalog.new_folder("changes")
+        days, destinations = Days.of(batch.rows, "commit_time"), all_destinations(instances)
+        stored = [rows for name in destinations if (rows := stored_on(days, name)) is not None]
+        routed = with_load_time(route_changes(_unseen_changes(batch, days, stored), instances))
+        folder = catalog.new_folder(days.label)
         tables = write_split(routed, "destination_table", destinations, folder)
         for destination, files in tables.items():
             catalog.attach(destination, files, folder.name)
@@ -109,16 +118,17 @@ def count_changes(
     return start(stream.select(*_SEEN), checkpoint, partial(_count_batch, seen, volume), interval)
 
 
-def _unseen_changes(batch: Batch, stored: DataFrame | None) -> DataFrame:
+def _unseen_changes(batch: Batch, days: Days, stored: Sequence[DataFrame]) -> DataFrame:
     """Each change of the batch that isn't stored, once. Both steps share one shuffle on the key."""
-    changes = batch.rows.dropDuplicates(list(CHANGE_KEY))
-    if stored is None:
-        return changes
-    return unseen_rows(changes, stored.where(batch.on_same_days("commit_time")).select(*CHANGE_KEY))
+    seen = union_as(batch.rows.sparkSession, batch.rows.select(*_SEEN).schema, stored)
+    nearby = seen.where(days.condition()).select(*CHANGE_KEY)
+    return unseen_rows(batch.rows.dropDuplicates(list(CHANGE_KEY)), nearby)
 
 
 def _count_batch(seen: LakeTable, volume: LakeTable, batch: Batch) -> None:
-    seen.append(_unseen_changes(batch, seen.read() if seen.exists() else None))
+    days = Days.of(batch.rows, "commit_time")
+    stored = [seen.read_labelled(days.may_be_in)] if seen.exists() else []
+    seen.append(_unseen_changes(batch, days, stored), label=days.label)
     uncounted = seen.read_appended(volume.version().notes.get("counted"))
     if uncounted is None:
         hours = hourly_volume(seen.read())

@@ -10,6 +10,7 @@ from spoolhouse.operators.normalize import normalize, snake_case_columns
 from spoolhouse.operators.versions import INGESTED_AT, VERSION_ORDER, with_load_time
 from spoolhouse.sources.lake import LakeTable
 from spoolhouse.streaming.batches import Batch, start
+from spoolhouse.streaming.days import Days
 
 
 def land_arrivals(
@@ -54,9 +55,10 @@ def enrich_arrivals(
 
     def handle(batch: Batch) -> None:
         rows = snake_case_columns(batch.rows).dropDuplicates(list(VERSION_ORDER))
+        days = Days.of(batch.rows, INGESTED_AT)
         if enriched.exists():
-            nearby = enriched.read().where(batch.on_same_days(INGESTED_AT))
+            nearby = enriched.read_labelled(days.may_be_in).where(days.condition())
             rows = unseen_rows(rows, nearby.select(*VERSION_ORDER))
-        enriched.append(lookups.enrich(rows))
+        enriched.append(lookups.enrich(rows), label=days.label)
 
     return start(stream, checkpoint, handle, interval)

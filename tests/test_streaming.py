@@ -13,7 +13,8 @@ from spoolhouse.plans.capture import stored_changes
 from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.lake import LakeTable
 from spoolhouse.streaming import changes, tables
-from spoolhouse.streaming.batches import Batch, day_spans, read_arrivals
+from spoolhouse.streaming.batches import Batch, read_arrivals
+from spoolhouse.streaming.days import Days, day_spans
 from tests.feeds import CHANGE_COLUMNS, COSTS, DELETE, PAY, UPDATE, change, feed_of
 from tests.support import position, rows_of, stopped_at
 
@@ -79,6 +80,21 @@ def test_day_spans_leave_out_the_widest_gaps():
     assert spans([9, 1, 2, 4, 30], 2) == [(1, 9), (30, 30)]
 
 
+def test_a_batch_opens_only_the_loads_that_share_a_day_with_it(table, frame):
+    def on_days(*days: int | None):
+        times = [day and datetime(2025, 1, day, 23, 59, 59) for day in days]
+        return frame(zip(times), "at timestamp_ntz")
+
+    for rows in (on_days(1, 3), on_days(10), on_days(20, 21), on_days(None)):
+        table.append(rows, label=Days.of(rows, "at").label)
+    table.append(on_days(30))
+
+    days = Days.of(on_days(None, 3, 20), "at")
+    opened = table.read_labelled(days.may_be_in)
+    assert rows_of(opened) == rows_of(on_days(None, 1, 3, 20, 21, 30))
+    assert rows_of(opened.where(days.condition())) == rows_of(on_days(None, 3, 20))
+
+
 def test_late_versions_never_win_and_keyless_rows_are_set_aside(job_on_inbox, house, table):
     quarantine = house.curated("quarantine")
     run = job_on_inbox(PART_COLUMNS, tables.merge_arrivals, table, quarantine)
