@@ -3,7 +3,7 @@
 from typing import Any
 
 from spoolhouse.cli.common import add_command, open_lakehouse
-from spoolhouse.plans.capture import capture_status
+from spoolhouse.plans.capture_tables import capture_status
 from spoolhouse.plans.curate import curate as curate_tables
 from spoolhouse.plans.ingest import ingest as ingest_tables
 from spoolhouse.plans.refresh import Lakehouse

@@ -18,7 +18,7 @@ from spoolhouse.operators.changes import CHANGE_ORDER, DELETE, RECORD_KEY
 from spoolhouse.operators.merge import MergeRule, RowCounts, merge_into
 from spoolhouse.operators.normalize import missing_columns, snake_case_columns
 from spoolhouse.operators.versions import INGESTED_AT
-from spoolhouse.plans.capture import registered_destinations, stored_loads
+from spoolhouse.plans.capture_tables import registered_destinations, stored_loads
 from spoolhouse.plans.runs import DEFAULT_WORKERS, SKIPPED, Outcome, attempt, side_by_side
 from spoolhouse.sources.catalog import LOAD_ID, Catalog
 from spoolhouse.sources.files import Folder

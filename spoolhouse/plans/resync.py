@@ -11,7 +11,8 @@ from spoolhouse.functions.identifiers import column
 from spoolhouse.functions.positions import POSITION_BYTES, format_position
 from spoolhouse.operators.changes import DELETE, INSERT, INSTANCE, destination_table, read_windows
 from spoolhouse.operators.normalize import snake_case_columns
-from spoolhouse.plans.capture import capture, log_watermarks, read_gaps, read_watermarks
+from spoolhouse.plans.capture import capture
+from spoolhouse.plans.capture_tables import log_watermarks, read_gaps, read_watermarks
 from spoolhouse.plans.replicas import Replicas, apply_changes, refresh_replica, refresh_replicas
 from spoolhouse.plans.runs import DEFAULT_WORKERS, RunReport, attempt
 from spoolhouse.sources.catalog import Catalog

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from spoolhouse.operators import joins
 from spoolhouse.operators.enrich import FactorLookups
 from spoolhouse.plans.refresh import Lakehouse
 from spoolhouse.session import build_session
@@ -13,6 +12,7 @@ from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.control import control_frame
 from spoolhouse.sources.lake import LakeTable
 from tests.awkward import write_awkward_tables, write_tables
+from tests.support import make_tiny_keys_hot
 
 
 @pytest.fixture(scope="session")
@@ -60,8 +60,7 @@ def lookups(frame) -> FactorLookups:
 
 @pytest.fixture
 def tiny_hot_keys(monkeypatch):
-    """Lets a few dozen rows make a key hot, so that small tables take the paths meant for skew."""
-    monkeypatch.setattr(joins, "MIN_ROWS_PER_PROBE", 3)
+    make_tiny_keys_hot(monkeypatch)
 
 
 @pytest.fixture

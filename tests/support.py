@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from spoolhouse.operators import joins
+
 REGISTRY = """
     source_table string, destination_table string, load_type string, incremental_column string
 """
@@ -41,6 +43,11 @@ def stopped_at(owner: object, name: str, call: int = 1, seen_as=Stop) -> Iterato
         yield
 
 
+def make_tiny_keys_hot(patch: pytest.MonkeyPatch) -> None:
+    """Let a few dozen rows make a key hot, so that small tables take the paths meant for skew."""
+    patch.setattr(joins, "MIN_ROWS_PER_PROBE", 3)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

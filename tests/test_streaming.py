@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spoolhouse.operators.enrich import FDI
-from spoolhouse.plans.capture import stored_changes
+from spoolhouse.plans.capture_tables import stored_changes
 from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.lake import LakeTable
 from spoolhouse.streaming import changes, tables
