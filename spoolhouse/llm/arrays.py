@@ -1,6 +1,6 @@
 """Array helpers for code that runs inside tasks. Ragged data is flat values plus offsets."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,19 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 * 2**20
 
 
+class Memo(dict):
+    """Remembers a function's results, and starts afresh once it holds ``limit`` of them."""
+
+    def __init__(self, function: Callable, limit: int):
+        self._function, self._limit = function, limit
+
+    def __missing__(self, key):
+        if len(self) >= self._limit:
+            self.clear()
+        self[key] = value = self._function(key)
+        return value
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -25,10 +38,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def run_offsets(values: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal neighbours."""
-    edges = np.ones(len(values) + 1, bool)
-    np.not_equal(values[1:], values[:-1], out=edges[1:-1])
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of neighbours that are equal in all columns."""
+    edges = np.zeros(len(columns[0]) + 1, bool)
+    edges[0] = edges[-1] = True
+    for values in columns:
+        edges[1:-1] |= values[1:] != values[:-1]
     return np.flatnonzero(edges)
 
 
@@ -58,6 +73,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def cut_at(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut strings before the marked bytes. Returns all parts, and each string's offsets in them."""
+    edges = np.append(cuts, True)
+    edges[offsets] = True
+    starts = np.flatnonzero(edges)
+    return binary_array(data, starts), np.searchsorted(starts, offsets)
+
+
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 

@@ -28,6 +28,10 @@ class Stored(NamedTuple):
     def is_small(self) -> bool:
         return self.row_count <= MAX_BROADCAST_ROWS
 
+    def as_build_side(self) -> DataFrame:
+        """The rows, for a join in which the other side's long texts should not be sorted."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("shuffle_hash")
+
 
 def store(rows: DataFrame, scratch: Scratch | None = None) -> Stored:
     """Compute and count the rows once, and free the shuffle files that it took to make them."""
@@ -90,9 +94,8 @@ def look_up(
 def filter_by_keys(rows: DataFrame, key: Column, keys: Stored, keep: bool) -> DataFrame:
     """Keep, or else drop, the rows whose ``key`` is in a one-column table. Null is in none."""
     name = spare_name(rows, "_listed")
-    listed = keys.rows.toDF(name)
-    side = F.broadcast(listed) if keys.is_small else listed.hint("shuffle_hash")
-    return rows.join(side, key == F.col(name), "left_semi" if keep else "left_anti")
+    listed = keys.as_build_side().toDF(name)
+    return rows.join(listed, key == F.col(name), "left_semi" if keep else "left_anti")
 
 
 def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
