@@ -4,14 +4,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, find_column
+from spoolhouse.sources.control import rows_if_few
 from spoolhouse.sources.scratch import Scratch
 
 # Only tables of a few numbers or digests per row are broadcast, so this also bounds their bytes.
 MAX_BROADCAST_ROWS = 250_000
+MAX_LABELS = 1000
 
 _SALTS = 16
 _NUMBERING_BUCKETS = 1024
@@ -113,14 +115,23 @@ def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) ->
     return numbered.drop(bucket, shift)
 
 
-def sample_per_label(examples: DataFrame, counts: dict, limit: int) -> DataFrame:
-    """At most ``limit`` rows ``(label, text)`` with distinct texts for each label in ``counts``.
+def count_labels(examples: DataFrame) -> list[Row]:
+    """For rows ``(label, text)``, each ``label`` with its ``rows`` and about how many ``texts``."""
+    counts = F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
+    labels = rows_if_few(examples.groupBy("label").agg(*counts), MAX_LABELS)
+    if labels is None:
+        raise ValueError(f"there are more than {MAX_LABELS} different labels")
+    return labels
 
-    ``counts`` gives each label's number of rows. A hash of the text, returned as ``draw``, decides
-    what is taken, so the sample does not depend on ids, order or partitioning. The scan lets about
-    twice the limit through, so only those texts are shuffled.
+
+def sample_per_label(examples: DataFrame, labels: list[Row], limit: int) -> DataFrame:
+    """At most ``limit`` rows ``(label, text)`` with distinct texts for each of the counted labels.
+
+    A hash of the text, returned as ``draw``, decides what is taken, so the sample does not depend
+    on ids, order or partitioning. The scan lets about twice the limit through, so only those texts
+    are shuffled.
     """
-    shares = [F.lit(v) for label, count in counts.items() for v in (label, 2 * limit / count)]
+    shares = [F.lit(value) for row in labels for value in (row.label, 2 * limit / row.texts)]
     fraction = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(2**53)
     drawn = examples.withColumn("draw", fraction)
     likely = drawn.where(F.col("draw") < F.create_map(*shares)[F.col("label")]).distinct()

@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column
 from spoolhouse.llm import arrays
-from spoolhouse.llm.frames import sample_per_label, spare_name, store, whole_text, with_fields
+from spoolhouse.llm.frames import (
+    count_labels,
+    sample_per_label,
+    spare_name,
+    store,
+    whole_text,
+    with_fields,
+)
 from spoolhouse.llm.learning import log_softmax
-from spoolhouse.sources.control import rows_if_few
 from spoolhouse.sources.scratch import Scratch
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 MIN_SCORE = 0.4
 
 _GRAM_BYTES = 4
@@ -79,15 +84,13 @@ def fit_language_model(
     label = column(label_column).cast("string").alias("label")
     examples = labelled.select(label, whole_text(text_column).alias("text")).dropna(subset="label")
     examples = examples.where(F.col("text").rlike(r"\p{L}"))
-    counts = rows_if_few(examples.groupBy("label").count(), MAX_LANGUAGES)
-    if counts is None:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
+    counts = count_labels(examples)
     untrained = LanguageModel([UNDETERMINED], np.zeros(0, np.uint32), np.zeros((0, 1)))
     if not counts:
         return untrained
 
     with Scratch(labelled.sparkSession, "languages") as scratch:
-        sample = store(sample_per_label(examples, dict(counts), rows_per_language), scratch).rows
+        sample = store(sample_per_label(examples, counts, rows_per_language), scratch).rows
         passages = _landmark_passages(sample, max(1, landmarks // len(counts)))
         if not len(passages):
             return untrained

@@ -18,9 +18,11 @@ from math import inf
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from spoolhouse.llm.arrays import Memo
+from spoolhouse.llm.arrays import Memo, flat_bytes
 
 SPACE = "▁"
 
@@ -90,15 +92,16 @@ class Normaliser:
     _FIRST, _LEADING, _AFTER_WORD, _AFTER_SPACE = range(4)
 
     def __init__(self, model: PieceModel):
-        lead = int(model.adds_space)
+        lead, self._trims = int(model.adds_space), model.squeezes_spaces
         # Per state, the spaces written on reading a word's byte and on reading a space.
         if model.squeezes_spaces:
             self._spaces = np.array([[lead, 0], [lead, 0], [0, 0], [1, 0]], np.int8)
         else:
             self._spaces = np.array([[lead, lead + 1], [0, 1], [0, 1], [0, 1]], np.int8)
 
-    def apply(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Run all texts through at once. A state follows from the bytes alone, with no loop."""
+        data, offsets = flat_bytes(pc.utf8_rtrim(texts, f" {SPACE}") if self._trims else texts)
         in_word, lengths = data != ord(" "), np.diff(offsets)
         before = np.concatenate([[0], np.cumsum(in_word)])
         states = np.where(np.roll(in_word, 1), np.int8(self._AFTER_WORD), np.int8(self._AFTER_SPACE))

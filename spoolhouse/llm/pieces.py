@@ -85,7 +85,7 @@ class Encoder:
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The normalised words, each with the spaces before it, and each text's offsets."""
-        data, offsets = self._normaliser.apply(*arrays.flat_bytes(texts))
+        data, offsets = self._normaliser.apply(texts)
         before = np.roll(data, 1)
         cuts = (data == ord(" ")) & (before != ord(" ")) & (before != SPACE.encode()[-1])
         words, firsts = arrays.cut_at(data, offsets, cuts)

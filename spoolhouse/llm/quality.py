@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column
 from spoolhouse.llm import arrays, byte_network
-from spoolhouse.llm.frames import sample_per_label, whole_text
+from spoolhouse.llm.frames import count_labels, sample_per_label, whole_text
 from spoolhouse.llm.learning import Weights, sigmoid
 
 MIN_SCORE = 0.7
@@ -48,7 +48,8 @@ def fit_quality_model(
     """
     label = column(label_column).try_cast("double").alias("label")
     examples = labelled.select(label, whole_text(text_column).alias("text")).where("label IN (0, 1)")
-    counts = dict(examples.groupBy("label").count().collect())
+    counted = count_labels(examples)
+    counts = {row.label: row.rows for row in counted}
     prior_logit = math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
     untrained = QualityModel(byte_network.initial_weights(seed), prior_logit, sum(counts.values()))
     if len(counts) < 2:
@@ -59,7 +60,7 @@ def fit_quality_model(
         for texts in arrays.text_slices(batches):
             yield _spaced_chunks(texts, chunks_per_row)
 
-    drawn = sample_per_label(examples, counts, rows_per_label)
+    drawn = sample_per_label(examples, counted, rows_per_label)
     sample = drawn.select("label", "draw", spaced_chunks("text").alias("chunks")).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     labels = sample["label"].to_numpy()
