@@ -5,20 +5,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.times import literal
+from spoolhouse.operators.joins import lookup_join
 
 # Parts edited before this day are taken as settled, and the models learn from them.
 SETTLED_BEFORE = datetime(2025, 6, 1)
 
 WEIGHT = "weight"
 
-# Within the limit up to which Spark solves a regression exactly, in one pass.
-_VOCABULARY_SIZE = 2_000
-
 _BANDS_PER_E_FOLD = 20
 
 
@@ -54,15 +51,15 @@ def is_example(target: str, settled_before: datetime) -> Column:
     return F.isnotnull(target) & settled
 
 
-def learn_vocabulary(examples: DataFrame) -> CountVectorizerModel:
-    """Turns ``terms`` into ``features`` for the commonest terms of some weighted examples.
+def sum_over_terms(parts: DataFrame, effects: DataFrame) -> DataFrame:
+    """Replace each part's ``terms`` by the sums of the other columns of ``effects`` over them.
 
-    Ties are broken by the term, so the vocabulary doesn't depend on how the rows are partitioned.
+    ``effects`` has one row per ``term``, and may be of any size. A term that it lacks adds nothing.
     """
-    used = examples.select(F.explode("terms").alias("term"), WEIGHT)
-    counted = used.groupBy("term").agg(F.sum(WEIGHT).alias("uses"))
-    terms = [row.term for row in counted.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)]
-    return CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+    kept = [name for name in parts.columns if name != "terms"]
+    used = parts.select(*kept, F.explode_outer("terms").alias("term"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in effects.columns if name != "term"]
+    return lookup_join(used, effects, ["term"], "left").groupBy(*kept).agg(*sums)
 
 
 def _word_terms(name: str) -> Column:

@@ -1,8 +1,8 @@
 """Proposing a material class, and so a material factor, from what else is known of a part."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +12,17 @@ from spoolhouse.models.features import (
     WEIGHT,
     Features,
     is_example,
-    learn_vocabulary,
+    sum_over_terms,
 )
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
+from spoolhouse.sources.scratch import Scratch
 
 OTHER = "other"
 
+# Logarithms are added up as whole numbers of these steps, so their order makes no difference.
+_STEPS_PER_E_FOLD = 2**20
+
 _FEATURES = Features(
     texts=("description", "cad_part_type"), measures=("outside_diameter", "part_material_thickness")
 )
@@ -32,25 +36,36 @@ def material_label(group: Column) -> Column:
 def predict_materials(parts: DataFrame, settled_before: datetime = SETTLED_BEFORE) -> DataFrame:
     """``(id, label, predicted)`` for every part that wasn't learnt from.
 
-    Naive Bayes only counts terms, so it trains in one pass and always gives the same model.
+    The model is naive Bayes. It is a table of counts per term, so every term has its say.
     """
     labelled = parts.withColumn("label", material_label(F.col("material_group")))
     learnt_from = is_example("label", settled_before)
     others = labelled.where(~learnt_from)
 
     with _FEATURES.weighted_examples(labelled.where(learnt_from), "label") as examples:
-        classes = sorted(row.label for row in examples.select("label").distinct().collect())
-        if len(classes) < 2:
-            only_class = min(classes, default=OTHER)
+        sizes = dict(examples.groupBy("label").agg(F.sum(WEIGHT)).collect())
+        if len(sizes) < 2:
+            only_class = min(sizes, default=OTHER)
             return others.select("id", "label", F.lit(only_class).alias("predicted"))
-        vocabulary = learn_vocabulary(examples)
-        number = F.array_position(F.lit(classes), F.col("label")) - 1
-        numbered = vocabulary.transform(examples.withColumn("class", number))
-        model = NaiveBayes(labelCol="class", weightCol=WEIGHT).fit(numbered)
-
-    scored = model.transform(vocabulary.transform(_FEATURES.describe(others)))
-    predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return scored.select("id", "label", predicted.alias("predicted"))
+        used = examples.select(F.explode("terms").alias("term"), "label", WEIGHT)
+        smoothed = [
+            (F.sum(F.when(F.col("label") == name, F.col(WEIGHT)).otherwise(0)) + 1).alias(name)
+            for name in sizes
+        ]
+        counts = Scratch(parts.sparkSession, "terms").store(used.groupBy("term").agg(*smoothed))
+
+    totals = dict(zip(sizes, counts.agg(*map(F.sum, sizes)).first()))
+    logs = [
+        F.rint(F.log(F.col(name) / total) * _STEPS_PER_E_FOLD).alias(name)
+        for name, total in totals.items()
+    ]
+    described = _FEATURES.describe(others).select("id", "label", "terms")
+    scores = [
+        F.struct(F.col(name) + math.log(size) * _STEPS_PER_E_FOLD, F.lit(name).alias("name"))
+        for name, size in sizes.items()
+    ]
+    scored = sum_over_terms(described, counts.select("term", *logs))
+    return scored.select("id", "label", F.greatest(*scores)["name"].alias("predicted"))
 
 
 def predict_material_factor(spark: SparkSession, folder: Tables) -> DataFrame:

@@ -1,7 +1,9 @@
 """Proposing a wall thickness, and so a wall factor, from what else is known of a part."""
 
+from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from spoolhouse.models.features import (
     WEIGHT,
     Features,
     is_example,
-    learn_vocabulary,
+    sum_over_terms,
 )
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
+from spoolhouse.sources.scratch import Scratch
 
 # The standard wall of 2-inch pipe, proposed when there is nothing to learn from.
 DEFAULT_THICKNESS = 0.154
@@ -23,6 +26,12 @@ DEFAULT_THICKNESS = 0.154
 # the model doesn't depend on the order in which tasks finish.
 _STEPS_PER_E_FOLD = 256
 
+# Within the limit up to which Spark solves a regression exactly, in one pass.
+_JOINTLY_FITTED_TERMS = 2_000
+
+# How many examples without any effect a rare term is thought to have had besides its own.
+_SHRINKAGE = 0.25
+
 _FEATURES = Features(
     texts=("description", "material_group", "cad_part_type"), measures=("outside_diameter",)
 )
@@ -34,7 +43,8 @@ def predict_thicknesses(parts: DataFrame, settled_before: datetime = SETTLED_BEF
     """``(id, known_thickness, predicted_thickness)`` for every part that wasn't learnt from.
 
     Size, schedule and material each scale the wall by a factor, so a ridge regression is fitted to
-    its logarithm. Predictions stay within the range of the examples.
+    its logarithm. The commonest terms are fitted jointly. Every other term then gets its share of
+    what they leave unexplained in its examples. Predictions stay within the range of the examples.
     """
     thickness = F.col("part_material_thickness")
     measured = parts.withColumn(_KNOWN, F.when(thickness > 0, thickness))
@@ -46,18 +56,13 @@ def predict_thicknesses(parts: DataFrame, settled_before: datetime = SETTLED_BEF
         if thinnest == thickest:
             only_value = F.lit(thinnest or DEFAULT_THICKNESS)
             return others.select("id", _KNOWN, only_value.alias("predicted_thickness"))
-        vocabulary = learn_vocabulary(examples)
         stepped = examples.withColumn("steps", F.rint(F.log(_KNOWN) * _STEPS_PER_E_FOLD))
-        model = LinearRegression(
-            labelCol="steps",
-            weightCol=WEIGHT,
-            solver="normal",
-            standardization=False,
-            regParam=_STEPS_PER_E_FOLD / size,
-        ).fit(vocabulary.transform(stepped))
-
-    scored = model.transform(vocabulary.transform(_FEATURES.describe(others)))
-    fitted = F.exp(F.col("prediction") / _STEPS_PER_E_FOLD)
+        explain = _fit_common_terms(stepped, size)
+        effects = Scratch(parts.sparkSession, "terms").store(_rare_effects(explain(stepped)))
+
+    explained = explain(_FEATURES.describe(others)).select("id", _KNOWN, "prediction", "terms")
+    scored = sum_over_terms(explained, effects)
+    fitted = F.exp((F.col("prediction") + F.col("effect")) / _STEPS_PER_E_FOLD)
     predicted = F.least(F.greatest(fitted, F.lit(thinnest)), F.lit(thickest))
     return scored.select("id", _KNOWN, predicted.alias("predicted_thickness"))
 
@@ -65,3 +70,32 @@ def predict_thicknesses(parts: DataFrame, settled_before: datetime = SETTLED_BEF
 def impute_wall_thickness(spark: SparkSession, folder: Tables) -> DataFrame:
     """The likely wall thickness of the parts that have none or were edited lately."""
     return predict_thicknesses(load(spark, folder, "src_parts"))
+
+
+def _fit_common_terms(examples: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the common terms' ``prediction`` and leaves only the other ``terms``.
+
+    Ties are broken by the term, so the choice doesn't depend on how the rows are partitioned.
+    """
+    used = examples.select(F.explode("terms").alias("term"), WEIGHT)
+    ranked = used.groupBy("term").agg(F.sum(WEIGHT).alias("uses")).orderBy(F.desc("uses"), "term")
+    common = [row.term for row in ranked.take(_JOINTLY_FITTED_TERMS)]
+    vocabulary = CountVectorizerModel.from_vocabulary(common, "terms", "features")
+    model = LinearRegression(
+        labelCol="steps",
+        weightCol=WEIGHT,
+        solver="normal",
+        standardization=False,
+        regParam=_STEPS_PER_E_FOLD / size,
+    ).fit(vocabulary.transform(examples))
+    rare = F.filter("terms", lambda term: ~term.isin(common))
+    return lambda parts: model.transform(vocabulary.transform(parts)).withColumn("terms", rare)
+
+
+def _rare_effects(explained: DataFrame) -> DataFrame:
+    """Rows ``(term, effect)``: the mean of the term's equal share in its examples' residuals."""
+    share = F.rint(F.try_divide(F.col("steps") - F.col("prediction"), F.size("terms")))
+    shared = explained.withColumn("share", share)
+    used = shared.select(F.explode("terms").alias("term"), "share", WEIGHT)
+    effect = F.sum(F.col("share") * F.col(WEIGHT)) / (F.sum(WEIGHT) + _SHRINKAGE)
+    return used.groupBy("term").agg(F.rint(effect).alias("effect"))

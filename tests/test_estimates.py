@@ -110,6 +110,25 @@ def test_thicknesses_are_predicted_better_than_by_the_median(parts):
     assert blind == [(key, predicted) for key, _, predicted in predictions]
 
 
+def test_each_of_thousands_of_stock_codes_counts(spark):
+    coded = spark.range(30_000).selectExpr(
+        "id",
+        "concat('pipe sku', id % 5000) AS description",
+        "'Pipe' AS cad_part_type",
+        "2.375D AS outside_diameter",
+        "IF(id < 25000, TIMESTAMP_NTZ '2025-01-01', NULL) AS modified_dt",
+        "hash(id % 5000) > 0 AS is_heavy",
+    )
+    material = "IF(is_heavy, 'Carbon Steel', 'Stainless Steel') AS material_group"
+    same_wall = "0.2D AS part_material_thickness"
+    materials = predict_materials(coded.selectExpr("*", material, same_wall))
+    assert materials.where("label = predicted").count() == 5000
+
+    thickness = "IF(is_heavy, 0.4D, 0.1D) AS part_material_thickness"
+    walls = predict_thicknesses(coded.selectExpr("*", thickness, "'Steel' AS material_group"))
+    assert walls.where("predicted_thickness / known_thickness BETWEEN 0.8 AND 1.25").count() == 5000
+
+
 def test_every_part_gets_a_prediction_however_little_there_is_to_learn(spark, folder):
     everything = load(spark, folder, "src_parts")
     for rows in (everything, everything.where(f"NOT {SETTLED}")):
