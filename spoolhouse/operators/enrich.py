@@ -58,12 +58,15 @@ class FactorLookups:
     @cached_property
     def ambiguities(self) -> list[str]:
         """Notices of diameters with several sizes and of overlapping bands, for a run's log."""
-        diameters, bands = self._size.overlaps(), self._wall.overlaps()
-        if diameters is None or bands is None:
-            return ["the lookups are too large to check for overlaps here; see the lookup reports"]
+        by_diameter = self.sizes.dropna().groupBy("od_in")
+        several = by_diameter.agg((F.min("nps_numeric") < F.max("nps_numeric")).alias("differ"))
+        diameters = several.where("differ").select("od_in", F.lit(None))
+        found = set(self._wall.overlaps().union(diameters).collect())
         return [
-            *[f"diameter {low} has several nominal sizes" for low, _ in diameters],
-            *[f"wall bands overlap from {low} to {high}" for low, high in bands],
+            f"diameter {low} has several nominal sizes"
+            if high is None
+            else f"wall bands overlap from {low} to {high}"
+            for low, high in sorted(found, key=lambda row: (row.high is not None, *row))
         ]
 
     @cached_property

@@ -3,9 +3,8 @@
 import hashlib
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, quoted
@@ -72,11 +71,12 @@ class IntervalLookup:
     def __init__(self, table: DataFrame, low: str, high: str, result: str, inline_limit: int = 128):
         self._result = result
         self._inline_limit = inline_limit
-        self._intervals = table.select(
+        self._listed = table.select(
             column(low).cast("double").alias("low"),
             column(high).cast("double").alias("high"),
             column(result),
-        ).where((F.col("low") <= F.col("high")) & column(result).isNotNull())
+        ).where(F.col("low") <= F.col("high"))
+        self._intervals = self._listed.where(column(result).isNotNull())
 
     @cached_property
     def inline_rows(self) -> list[Row] | None:
@@ -96,14 +96,11 @@ class IntervalLookup:
         )
         return lookup_join(rows.drop(self._result), least, [value], "left")
 
-    def overlaps(self) -> list[tuple[float, float]] | None:
-        """Where an interval overlaps an earlier one; None if there are too many to inline."""
-        if self.inline_rows is None:
-            return None
-        spans = sorted(row[:2] for row in self.inline_rows)
-        covered_to = accumulate((high for _, high in spans), max)
-        shared = {(low, min(high, end)) for (low, high), end in zip(spans[1:], covered_to)}
-        return sorted((low, high) for low, high in shared if low <= high)
+    def overlaps(self) -> DataFrame:
+        """Rows ``(low, high)`` where an interval, with a result or not, overlaps an earlier one."""
+        in_order = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+        swept = self._listed.distinct().withColumn("covered_to", F.max("high").over(in_order))
+        return swept.where("low <= covered_to").selectExpr("low", "least(high, covered_to) AS high")
 
     def fingerprint(self) -> str:
         """A digest of the intervals that doesn't depend on their order or repeats."""

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from spoolhouse.operators.enrich import FDI
+from spoolhouse.operators.enrich import FDI, FactorLookups
 from spoolhouse.operators.normalize import normalize
 from spoolhouse.sources.schemas import SchemaConflict
 from tests.support import plan_of, rows_of
@@ -54,3 +54,17 @@ def test_ambiguous_lookups_are_reported(lookups):
         "diameter 4.5 has several nominal sizes",
         "wall bands overlap from 0.2 to 0.2",
     ]
+
+
+def test_ambiguities_are_found_in_large_lookups_and_in_bands_without_a_factor(frame):
+    sizes = [(float(number), str(number)) for number in range(500)] * 2 + [(7.0, "8")]
+    bands = [(number, number + 0.5, 1.0) for number in range(1, 500)] * 2
+    bands += [(0.1, 0.3, 1.0), (0.2, 0.4, None)]
+    lookups = FactorLookups(
+        frame(sizes, "od_in double, nps string"),
+        frame(bands, "wall_min_in double, wall_max_in double, wall_factor double"),
+    )
+    assert lookups.ambiguities == [
+        "diameter 7.0 has several nominal sizes",
+        "wall bands overlap from 0.2 to 0.3",
+    ]
