@@ -83,7 +83,8 @@ def join_in_shares(
     where it went before. Exact copies of a row therefore stay together: count them before the join,
     or leave them to adaptive execution's skew handling.
     """
-    own_share = f"IF({SHARES} > 1, int(pmod(xxhash64({listed(left.columns)}), {SHARES})), 0)"
+    hashable = listed(name for name, kind in left.dtypes if "map<" not in kind)
+    own_share = f"IF({SHARES} > 1, int(pmod(xxhash64({hashable}), {SHARES})), 0)"
     all_shares = f"explode(sequence(0, coalesce({SHARES}, 1) - 1))"
     spread = equi_join(left, shares, keys, "left", nulls_match=True)
     copied = equi_join(right, shares, keys, "left")

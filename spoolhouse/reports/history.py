@@ -24,6 +24,7 @@ from spoolhouse.operators.changes import (
 )
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.ledger import period_postings, postings, running_total
+from spoolhouse.operators.normalize import text_columns
 from spoolhouse.operators.timeline import Timeline, following, previous, total_before
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
@@ -107,7 +108,9 @@ def audit_masks(columns: DataFrame, changes: DataFrame, values: Sequence[str]) -
     missed by a consumer that trusts the mask, and may mean that a change in between was lost.
     """
     names = [snake_case(name) for name in values]
-    ordered = _with_prior(changes, F.struct("operation", *names), "update_mask", *names)
+    # Texts are compared by their digests, so that states stay small however long a memo is.
+    narrow = changes.withColumns({n: F.sha2(n, 256) for n in text_columns(changes.select(names))})
+    ordered = _with_prior(narrow, F.struct("operation", *names), "update_mask", *names)
     differing = [
         F.when(~F.col(name).eqNullSafe(F.col("prior")[name]), spelled)
         for name, spelled in zip(names, values)
@@ -178,11 +181,11 @@ def month_end_balances(changes: DataFrame) -> DataFrame:
             }
         )
     )
+    until_next_move = "filter(months, m -> m >= month AND (next_move IS NULL OR m < next_move))"
     return (
         balances.where(F.col("record_count") > 0)
         .withColumn("months", dated.select("month").distinct().agg(F.collect_set("month")).scalar())
-        .withColumn("month_start", F.explode("months"))
-        .where("month_start >= month AND (next_move IS NULL OR month_start < next_move)")
+        .withColumn("month_start", F.explode(F.expr(until_next_move)))
         .select("month_start", INSTANCE, "job_no", "record_count", "amount_cents")
     )
 

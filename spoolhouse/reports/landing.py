@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import snake_case
 from spoolhouse.functions.times import literal, seconds_between
+from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.ledger import running_total
 from spoolhouse.operators.normalize import trim_text
@@ -38,10 +39,10 @@ _SECONDS_PER_DAY = 86_400
 
 def summarize_versions(landing: DataFrame) -> DataFrame:
     """Each id's current row, with its number of landed rows and of distinct versions."""
-    counts = landing.groupBy("id").agg(
-        F.count("*").alias("landed_rows"), F.count_distinct("row_version").alias("version_count")
-    )
-    return current_versions(landing).join(counts, "id")
+    keyed = landing.where(F.isnotnull("id"))
+    versions = latest_per_key(keyed, ["id", "row_version"], [INGESTED_AT], copies=F.count("*"))
+    totals = {"landed_rows": F.sum("copies"), "version_count": F.count("*")}
+    return latest_per_key(versions, ["id"], ["row_version"], **totals).drop("copies")
 
 
 def latest_part_versions(spark: SparkSession, folder: Tables) -> DataFrame:
