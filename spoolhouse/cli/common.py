@@ -5,7 +5,8 @@ from argparse import ArgumentParser
 from collections.abc import Callable
 from typing import Any
 
-from spoolhouse.plans.refresh import Lakehouse
+from spoolhouse.plans.lakehouse import Lakehouse
+from spoolhouse.plans.runs import RunReport
 from spoolhouse.session import build_session
 from spoolhouse.settings import Settings
 
@@ -26,6 +27,12 @@ def open_lakehouse(settings_file: str, *needed_sections: str) -> tuple[Settings,
     for section in needed_sections:
         settings.require(section)
     spark = build_session(settings=settings.spark)
-    if settings.changes and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("without a metastore, the next session won't find the change tables")
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("without a metastore, the next session won't find the catalog's tables")
     return settings, settings.lakehouse.open(spark)
+
+
+def finish(house: Lakehouse, report: RunReport) -> int:
+    """Show a run's outcomes and return the command's exit code."""
+    report.to_frame(house.spark).show(len(report.outcomes), truncate=False)
+    return 1 if report.failures else 0

@@ -2,11 +2,10 @@
 
 from typing import Any
 
-from spoolhouse.cli.common import add_command, open_lakehouse
+from spoolhouse.cli.common import add_command, finish, open_lakehouse
 from spoolhouse.plans.capture_tables import capture_status
 from spoolhouse.plans.curate import curate as curate_tables
 from spoolhouse.plans.ingest import ingest as ingest_tables
-from spoolhouse.plans.refresh import Lakehouse
 from spoolhouse.plans.refresh import refresh as refresh_lakehouse
 from spoolhouse.plans.registry import validate_registry
 from spoolhouse.plans.resync import resync as resync_replicas
@@ -32,7 +31,7 @@ def refresh(settings_file: str, reload: bool) -> int:
     changes = settings.changes and settings.changes.open(house.spark)
     names = [job.open() for job in settings.names]
     report = refresh_lakehouse(house, tables, changes, names, settings.lakehouse.workers)
-    return _finish(house, report)
+    return finish(house, report)
 
 
 def validate(settings_file: str) -> int:
@@ -48,31 +47,24 @@ def ingest(settings_file: str, reload: bool) -> int:
     """Land the new rows of every registered table."""
     settings, house = open_lakehouse(settings_file, "tables")
     tables, workers = settings.tables.open(house.spark), settings.lakehouse.workers
-    report = ingest_tables(tables.registry, tables.source, house.landing_folder, reload, workers)
-    return _finish(house, report)
+    report = ingest_tables(house, tables.registry, tables.source, reload, workers)
+    return finish(house, report)
 
 
 def curate(settings_file: str, rebuild: bool) -> int:
     """Bring every curated table up to date with its landing."""
     settings, house = open_lakehouse(settings_file, "tables")
-    tables = settings.tables
-    report = curate_tables(
-        tables.read_registry(house.spark),
-        house.landing_folder,
-        house.curated_folder,
-        tables.lookups(house.spark),
-        tables.source_name,
-        rebuild,
-        settings.lakehouse.workers,
-    )
-    return _finish(house, report)
+    tables, workers = settings.tables, settings.lakehouse.workers
+    registry, lookups = tables.read_registry(house.spark), tables.lookups(house.spark)
+    report = curate_tables(house, registry, lookups, tables.source_name, rebuild, workers)
+    return finish(house, report)
 
 
 def capture(settings_file: str) -> int:
     """Append the new changes of every captured table to its change table."""
     settings, house = open_lakehouse(settings_file, "changes")
     changes = settings.changes.open(house.spark)
-    return _finish(house, RunReport(changes.run(house, settings.lakehouse.workers)))
+    return finish(house, RunReport(changes.run(house, settings.lakehouse.workers)))
 
 
 def status(settings_file: str) -> None:
@@ -91,16 +83,11 @@ def resync(settings_file: str) -> int:
     source = settings.changes.open(house.spark).source
     replicas, workers = house.replicas(settings.changes.record_keys), settings.lakehouse.workers
     report = resync_replicas(source, house.catalog, replicas, source.snapshot, workers)
-    return _finish(house, report)
+    return finish(house, report)
 
 
 def clean_names(settings_file: str) -> int:
     """Add or recompute the cleaned name column of each listed table."""
     settings, house = open_lakehouse(settings_file, "names")
     outcomes = [outcome for job in settings.names for outcome in job.open().run(house)]
-    return _finish(house, RunReport(outcomes))
-
-
-def _finish(house: Lakehouse, report: RunReport) -> int:
-    report.to_frame(house.spark).show(len(report.outcomes), truncate=False)
-    return 1 if report.failures else 0
+    return finish(house, RunReport(outcomes))

@@ -2,7 +2,8 @@
 
 from typing import Any
 
-from spoolhouse.cli.common import add_command
+from spoolhouse.cli.common import add_command, open_lakehouse
+from spoolhouse.plans.capture_tables import read_change_log
 from spoolhouse.reports.index import REPORTS
 from spoolhouse.session import build_session
 from spoolhouse.sources.folders import TablePaths
@@ -22,6 +23,11 @@ def add_commands(commands: Any) -> None:
         metavar=("TABLE", "PATH"),
         help="take one input from another Parquet or lake table, such as a landing",
     )
+    command.add_argument(
+        "--stored-changes",
+        metavar="SETTINGS_FILE",
+        help="take cdc_changes from the change tables of this lakehouse",
+    )
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
 
@@ -31,9 +37,19 @@ def list_reports() -> None:
         print(f"{name:28}{run.__doc__.splitlines()[0]}")
 
 
-def report(name: str, folder: str, elsewhere: list[list[str]], output: str | None) -> None:
+def report(
+    name: str,
+    folder: str,
+    elsewhere: list[list[str]],
+    stored_changes: str | None,
+    output: str | None,
+) -> None:
     """Write a report as Parquet, or show its first rows."""
-    rows = REPORTS[name](build_session(), TablePaths(folder, dict(elsewhere)))
+    inputs = dict(elsewhere)
+    if stored_changes:
+        _, house = open_lakehouse(stored_changes)
+        inputs["cdc_changes"] = read_change_log(house.catalog)
+    rows = REPORTS[name](build_session(), TablePaths(folder, inputs))
     if output:
         rows.write.parquet(output)
     else:

@@ -1,65 +1,45 @@
-"""Commands that look after one lake table, given by its path."""
+"""Commands that look after the tables of the lakehouse described in a settings file."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
-from spoolhouse.cli.common import add_command
+from spoolhouse.cli.common import add_command, finish, open_lakehouse
 from spoolhouse.plans import upkeep
-from spoolhouse.session import build_session
-from spoolhouse.sources.lake import LakeTable
+from spoolhouse.plans.compaction import compact_changes
 
 
 def add_commands(commands: Any) -> None:
-    jobs = (adopt, history, restore, compact_landing, compact_log, cluster, unused)
+    jobs = (adopt, undo, compact_landing, compact_log)
     parsers = {run: add_command(commands, run) for run in jobs}
-    for command in parsers.values():
-        command.add_argument("table", help="the path of a lake table")
+    for run, command in parsers.items():
+        command.add_argument("settings_file")
+        if run is not compact_log:
+            command.add_argument("destination", help="the table's name in the registry")
     parsers[adopt].add_argument("parquet_path")
-    parsers[restore].add_argument("version", type=int)
     parsers[compact_landing].add_argument("--version-column", default="RowVersion")
     parsers[compact_log].add_argument("keep_from", type=datetime.fromisoformat)
-    parsers[cluster].add_argument("keys", nargs="+")
-    parsers[unused].add_argument("--keep-versions", type=int, default=7)
 
 
-def adopt(table: str, parquet_path: str) -> None:
-    """Start a table from existing Parquet files without copying them."""
-    _open(table).adopt(parquet_path)
+def adopt(settings_file: str, destination: str, parquet_path: str) -> None:
+    """Start a landing from existing Parquet files without copying them."""
+    _, house = open_lakehouse(settings_file)
+    house.landing(destination).adopt(parquet_path)
 
 
-def history(table: str) -> None:
-    """List a table's versions with their sizes."""
-    stored = _open(table)
-    for number in range(1, stored.version().number + 1):
-        print(f"version {number}: {stored.version(number).row_count} rows")
+def undo(settings_file: str, destination: str) -> None:
+    """Put a curated table back as it was before its last load."""
+    _, house = open_lakehouse(settings_file)
+    upkeep.restore_previous_load(house.curated(destination))
 
 
-def restore(table: str, version: int) -> None:
-    """Put an earlier version of a table back."""
-    _open(table).restore(version)
-
-
-def compact_landing(table: str, version_column: str) -> None:
+def compact_landing(settings_file: str, destination: str, version_column: str) -> None:
     """Rewrite a landing without its replayed and doubled rows."""
-    upkeep.compact_landing(_open(table), version_column)
-
-
-def compact_log(table: str, keep_from: datetime) -> None:
-    """Fold a change log's changes before a time into one row per live record."""
-    upkeep.compact_change_log(_open(table), keep_from)
-
-
-def cluster(table: str, keys: Sequence[str]) -> None:
-    """Rewrite a table in key order, so that later merges touch fewer files."""
-    upkeep.cluster_by_key(_open(table), keys)
-
-
-def unused(table: str, keep_versions: int) -> None:
-    """List the data folders that the newest versions don't need. Nothing is removed."""
-    for folder in _open(table).unused_folders(keep_versions):
-        print(folder)
+    _, house = open_lakehouse(settings_file)
+    upkeep.compact_landing(house.landing(destination), version_column)
 
 
-def _open(path: str) -> LakeTable:
-    return LakeTable(build_session(), path)
+def compact_log(settings_file: str, keep_from: datetime) -> int:
+    """Fold the stored changes from before a time into one row per live record."""
+    settings, house = open_lakehouse(settings_file, "changes")
+    replicas, workers = house.replicas(settings.changes.record_keys), settings.lakehouse.workers
+    return finish(house, compact_changes(house.catalog, replicas, keep_from, workers))

@@ -6,7 +6,7 @@ so a key that holds a third of the table sends one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, listed, quoted
@@ -45,10 +45,13 @@ def unseen_rows(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return unseen.selectExpr(*map(quoted, rows.columns))
 
 
-def surplus_rows(rows: DataFrame, stored: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
+def surplus_rows(
+    rows: DataFrame, stored: DataFrame, ignoring: Sequence[str] = (), loosely: Sequence[str] = ()
+) -> DataFrame:
     """The rows that ``stored`` lacks, told by their content. Repeats count one by one.
 
-    The columns in ``ignoring`` aren't compared, and show the greatest value among equal rows.
+    The columns in ``ignoring`` aren't compared, and show the greatest value among equal rows. A
+    stored row without an exact match stands for a row that differs only in the ``loosely`` columns.
     Unlike in ``exceptAll``, the copies of one row are given out again by many tasks.
     """
     content = [column(name) for name in rows.columns if name not in ignoring]
@@ -62,6 +65,13 @@ def surplus_rows(rows: DataFrame, stored: DataFrame, ignoring: Sequence[str] = (
             *[F.max(F.when(owned, column(name))).alias(name) for name in ignoring],
         )
     )
+    if loosely:
+        compared = [name for name in rows.columns if name not in (*ignoring, *loosely)]
+        alike = Window.partitionBy(*map(column, compared))
+        unmatched = F.sum(F.least("_copies", F.lit(0))).over(alike)
+        so_far = F.sum(F.greatest("_copies", F.lit(0))).over(alike.orderBy(*map(column, loosely)))
+        left = F.least("_copies", so_far + unmatched)
+        counted = counted.where("_copies != 0").withColumn("_copies", left)
     return (
         counted.where(owned)
         .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {_COPIES_PER_TASK}))"))

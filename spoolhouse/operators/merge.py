@@ -2,25 +2,29 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from spoolhouse.functions.identifiers import column, find_column, listed, quoted, snake_case
-from spoolhouse.operators.dedupe import has_key, keyless_rows, latest_per_key
-from spoolhouse.sources.lake import LakeTable, Notes
-from spoolhouse.sources.schemas import conform, evolve_schema, union_as
-from spoolhouse.sources.written import write_split
+from spoolhouse.operators.dedupe import has_key, latest_per_key
+from spoolhouse.operators.key_ranges import RANGE, KeyRange, KeyRanges
+from spoolhouse.sources.lake import LakeTable, Notes, Version
+from spoolhouse.sources.schemas import conform, evolve_schema
 
 logger = logging.getLogger(__name__)
 
 ACTION = "merge_action"
 
-# Up to this many rows, rewriting a whole table is cheaper than finding the files that change.
-SMALL_TABLE_ROWS = 20_000_000
+_WAS_LIVE = "_was_live"
 
-_COUNTED = ("inserted", "updated", "deleted")
+# The folders of a merge that are no key range. The table doesn't list that of the deleted rows.
+_KEYLESS, _DELETED = -1, -2
+
+# The note in which a merge leaves the table's key ranges for the next one.
+_LAYOUT = "merge"
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,8 @@ class MergeRule:
     can come in any order. ``full_snapshot`` declares that the source is the whole table, which is
     the only case in which stored rows absent from it are deleted. ``skip_keyless`` leaves out the
     source rows without a key instead of inserting them. ``finish`` adds columns to the source rows
-    that remain after ``order_by``, so they aren't computed for superseded ones.
+    that remain after ``order_by``, so they aren't computed for superseded ones. ``tombstone`` names
+    a flag for rows that stay in the table but are counted as deleted.
     """
 
     keys: Sequence[str]
@@ -41,6 +46,7 @@ class MergeRule:
     full_snapshot: bool = False
     skip_keyless: bool = False
     finish: Callable[[DataFrame], DataFrame] | None = None
+    tombstone: str | None = None
 
     def __post_init__(self):
         if not self.keys:
@@ -66,24 +72,119 @@ def resolve_key(columns: Sequence[str], name: str) -> str:
     raise ValueError(f"neither {name} nor id is among the columns {list(columns)}")
 
 
-def merge_rows(target: DataFrame | None, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """All merged and all deleted rows, each with its ``merge_action``.
+def merge_into(
+    table: LakeTable, source: DataFrame, rule: MergeRule, notes: Notes | None = None
+) -> RowCounts:
+    """Merge into a stored table, creating it if need be, and publish the result as one version.
+
+    An update takes every source value, nulls included, and keeps the columns that only the target
+    has. The table is partitioned by key range, and only the ranges in which the source has keys
+    are read and rewritten. The source is read more than once, so it must not change meanwhile.
+    """
+    stored = table.version()
+    ranges, replaced = _plan(table, stored, source, rule)
+    target = table.read_paths(stored.schema, sorted(replaced)) if stored.number else None
+    merged = _merge_rows(target, source, rule)
+
+    folder, observed = table.new_folder(), Observation()
+    arranged = _by_folder(merged, ranges).observe(observed, *_counters(rule))
+    arranged.drop(_WAS_LIVE).write.parquet(folder.path, partitionBy=RANGE)
+    counted = observed.get
+    growth, counts = counted.pop("growth"), RowCounts(**counted)
+
+    written = {
+        int(name.removeprefix(f"{RANGE}=")): [table.relative(folder.child(name))]
+        for name in folder.names()
+        if name.startswith(RANGE)
+    }
+    deleted = written.pop(_DELETED, [])
+    paths = [path for path in stored.paths if path not in replaced]
+    paths += [path for [path] in written.values()]
+    layout = {
+        "version": stored.number + 1,
+        "keys": list(rule.keys),
+        "ranges": [
+            item._replace(paths=written.get(number, sorted(set(item.paths) - replaced)))
+            for number, item in enumerate(ranges.ranges)
+        ],
+        "folder": folder.name,
+        "deleted": deleted,
+        "live_rows": live_row_count(stored) + counts.inserted - counts.deleted,
+    }
+    kept = replace(stored, paths=paths, row_count=stored.row_count + growth)
+    schema = merged.drop(ACTION, _WAS_LIVE).schema
+    table.publish(kept, [], schema, {**(notes or {}), _LAYOUT: layout})
+    logger.info("merged into %s: %s", table.path, counts)
+    return counts
+
+
+def last_merge_effects(table: LakeTable) -> DataFrame:
+    """The table's rows and those that its last write, a merge, deleted, with a ``merge_action``.
+
+    That is ``inserted``, ``updated``, ``kept`` or ``deleted``. The merge left it in its files.
+    """
+    version = table.version()
+    if (layout := _layout_of(version)) is None:
+        raise ValueError(f"the last write to {table.path} was not a merge")
+    written = [path for path in version.paths if layout["folder"] in path] + layout["deleted"]
+    untouched = table.read_paths(version.schema, sorted(set(version.paths) - set(written)))
+    rewritten = table.read_paths(version.schema.add(ACTION, StringType()), written)
+    return rewritten.union(untouched.withColumn(ACTION, F.lit("kept")))
+
+
+def live_row_count(version: Version) -> int:
+    """A merged table's rows without its tombstones."""
+    return layout["live_rows"] if (layout := _layout_of(version)) else version.row_count
+
+
+def _layout_of(version: Version) -> dict | None:
+    """What the last merge noted, unless something else has written to the table since."""
+    layout = version.notes.get(_LAYOUT, {})
+    return layout if layout.get("version") == (version.restored_from or version.number) else None
+
+
+def _plan(
+    table: LakeTable, stored: Version, source: DataFrame, rule: MergeRule
+) -> tuple[KeyRanges, set[str]]:
+    """The table's ranges after the merge, and the paths that the merge replaces.
+
+    A table that isn't partitioned by this key yet is a single range, and so is rewritten once.
+    """
+    schema, layout = evolve_schema(stored.schema, source.schema), _layout_of(stored)
+    key = StructType([schema[find_column(schema.names, name) or name] for name in rule.keys])
+    if layout and layout["keys"] == list(rule.keys) and not rule.full_snapshot:
+        ranges = KeyRanges(key, [KeyRange(*item) for item in layout["ranges"]])
+    else:
+        ranges = KeyRanges(key, [KeyRange([], stored.row_count, stored.paths)])
+
+    offered = ranges.count_keys(source)
+    ranges, total = ranges.grown(offered), max(stored.row_count, sum(offered.values()))
+    touched = [0] if rule.full_snapshot else offered
+    replaced = {path for number in touched for path in ranges.ranges[number].paths}
+    if overfull := [number for number in ranges.overfull(total) if number in touched]:
+        paths = [path for number in overfull for path in ranges.ranges[number].paths]
+        staying = table.read_paths(key, [] if rule.full_snapshot else paths)
+        ranges = ranges.cut(overfull, [staying, source], total)
+    return ranges, replaced
+
+
+def _merge_rows(target: DataFrame | None, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """All merged and all deleted rows, each with its action. A missing target counts as empty.
 
-    The action is ``inserted``, ``updated``, ``kept`` or ``deleted``. An update takes every source
-    value, nulls included, and keeps the columns that only the target has. Rows without a key
-    bypass the join, where they would all meet in one task. A missing target counts as empty.
+    Rows without a key bypass the join, where they would all meet in one task.
     """
     keyed = has_key(rule.keys)
     offers = _one_offer_per_key(source.where(keyed), rule)
-    strays = source.limit(0) if rule.skip_keyless else keyless_rows(source, rule.keys)
+    strays = source.limit(0) if rule.skip_keyless else source.where(~keyed)
     if rule.finish:
         offers, strays = rule.finish(offers), rule.finish(strays)
+    as_inserted = "*", f"'inserted' AS {ACTION}", f"false AS {_WAS_LIVE}"
     if target is None:
-        return offers.union(strays).withColumn(ACTION, F.lit("inserted"))
+        return offers.union(strays).selectExpr(*as_inserted)
 
     schema = evolve_schema(target.schema, offers.schema)
     target = conform(target, schema)
-    old = target.where(keyed).selectExpr("*", "true AS _stored").alias("old")
+    old = target.where(keyed).selectExpr("*", f"{_is_live(rule)} AS _stored").alias("old")
     new = conform(offers, schema).selectExpr("*", "true AS _offered").alias("new")
 
     unmatched = "deleted" if rule.full_snapshot else "kept"
@@ -103,74 +204,35 @@ def merge_rows(target: DataFrame | None, source: DataFrame, rule: MergeRule) ->
         old.join(new, [F.expr(f"old.{key} = new.{key}") for key in map(quoted, rule.keys)], "full")
         .withColumn(ACTION, F.expr(action))
         .withColumn("_takes_source", F.col(ACTION).isin("inserted", "updated"))
-        .selectExpr(*values, ACTION)
-        .union(keyless_rows(target, rule.keys).withColumn(ACTION, F.lit(unmatched)))
-        .union(conform(strays, schema).withColumn(ACTION, F.lit("inserted")))
+        .selectExpr(*values, ACTION, f"coalesce(_stored, false) AS {_WAS_LIVE}")
+        .union(target.where(~keyed).selectExpr("*", f"'{unmatched}'", _is_live(rule)))
+        .union(conform(strays, schema).selectExpr(*as_inserted))
     )
 
 
-def merge_into(
-    table: LakeTable,
-    source: DataFrame,
-    rule: MergeRule,
-    notes: Notes | None = None,
-    small_table_rows: int = SMALL_TABLE_ROWS,
-) -> RowCounts:
-    """Merge into a stored table, creating it if need be, and publish the result as one version.
-
-    Of a large table, only the files that hold a matched key are rewritten, and in key order, so
-    that the next merge finds its matches in few files again. Finding the files reads the source's
-    keys once more, so the source must not change during the call.
-    """
-    stored = table.version()
-    target = table.read() if stored.number else None
-    files = None
-    if stored.row_count > small_table_rows and not rule.full_snapshot:
-        files = _files_with_keys(target, source, rule.keys)
-        merged = in_key_order(merge_rows(table.read_files(files), source, rule), rule.keys)
-    else:
-        merged = merge_rows(target, source, rule)
-
-    observed = Observation()
-    counters = [F.expr(f"count_if({ACTION} = '{name}') AS {name}") for name in _COUNTED]
-    surviving = merged.observe(observed, *counters).where(F.col(ACTION) != "deleted").drop(ACTION)
-    if files is None:
-        table.overwrite(surviving, notes)
-    else:
-        table.replace_files(files, surviving, notes)
-    counts = RowCounts(**observed.get)
-    logger.info("merged into %s: %s", table.path, counts)
-    return counts
-
-
-def merge_with_audit(
-    table: LakeTable, source: DataFrame, rule: MergeRule
-) -> tuple[RowCounts, DataFrame]:
-    """Like :func:`merge_into`, but also return every row with its action, deleted rows included.
+def _by_folder(merged: DataFrame, ranges: KeyRanges) -> DataFrame:
+    """The rows gathered by folder, in key order. Spark divides a large folder between tasks."""
+    folder = (
+        F.when(F.col(ACTION) == "deleted", _DELETED)
+        .when(~has_key(ranges.key.names), _KEYLESS)
+        .otherwise(F.col(RANGE))
+    )
+    gathered = ranges.number(merged).withColumn(RANGE, folder).hint("rebalance", F.col(RANGE))
+    return gathered.sortWithinPartitions(RANGE, *map(column, ranges.key.names))
 
-    The rows are written once, in a folder per action. The table lists all but that of the deleted.
-    """
-    merged = merge_rows(table.read() if table.exists() else None, source, rule)
-    folders = write_split(merged, ACTION, [*_COUNTED, "kept"], table.new_folder())
-    surviving = [files for action, files in folders.items() if action != "deleted"]
-    table.replace_with(surviving, merged.drop(ACTION).schema)
-
-    counts = RowCounts(**{name: folders[name].row_count for name in _COUNTED if name in folders})
-    logger.info("merged into %s: %s", table.path, counts)
-    audit = [folders[name].read(table.spark).withColumn(ACTION, F.lit(name)) for name in folders]
-    return counts, union_as(table.spark, merged.schema, audit)
 
+def _counters(rule: MergeRule) -> list[Column]:
+    is_live = f"({ACTION} != 'deleted' AND {_is_live(rule)})"
+    return [
+        F.expr(f"count_if({is_live} AND NOT {_WAS_LIVE}) AS inserted"),
+        F.expr(f"count_if({is_live} AND {_WAS_LIVE} AND {ACTION} = 'updated') AS updated"),
+        F.expr(f"count_if({_WAS_LIVE} AND NOT {is_live}) AS deleted"),
+        F.expr(f"count_if({ACTION} = 'inserted') - count_if({ACTION} = 'deleted') AS growth"),
+    ]
 
-def in_key_order(rows: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
-    """The rows arranged so that each written file holds one range of keys.
 
-    Unless ``files`` says how many to write, Spark sizes them.
-    """
-    order = [column(key) for key in keys]
-    # Rows without a key would all tie, so a hash of their content divides them.
-    spread = F.when(~has_key(keys), F.expr(f"xxhash64({listed(rows.columns)})"))
-    how_many = [files] if files else []
-    return rows.repartitionByRange(*how_many, *order, spread).sortWithinPartitions(*order)
+def _is_live(rule: MergeRule) -> str:
+    return f"({quoted(rule.tombstone)} IS NOT TRUE)" if rule.tombstone else "true"
 
 
 def _one_offer_per_key(source: DataFrame, rule: MergeRule) -> DataFrame:
@@ -179,10 +241,3 @@ def _one_offer_per_key(source: DataFrame, rule: MergeRule) -> DataFrame:
     counted = latest_per_key(source, rule.keys, [], _offers=F.count("*"))
     complaint = f"the source repeats a value of {list(rule.keys)}; order_by must say which row wins"
     return counted.where(F.assert_true(F.col("_offers") == 1, complaint).isNull()).drop("_offers")
-
-
-def _files_with_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> list[str]:
-    located = target.select(*map(column, keys), F.col("_metadata.file_path").alias("_file"))
-    wanted = source.select(*map(column, keys)).distinct()
-    files = located.join(wanted, list(keys), "left_semi").select("_file").distinct()
-    return [row[0] for row in files.collect()]

@@ -4,19 +4,22 @@ A landing's high-water mark is always worked out from its own rows, so the two c
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.identifiers import find_column, snake_case
+from spoolhouse.functions.identifiers import column, find_column, snake_case
 from spoolhouse.functions.times import literal, utc_now
 from spoolhouse.operators.dedupe import unseen_rows
 from spoolhouse.operators.merge import resolve_key
+from spoolhouse.operators.spans import is_within, spans_of
 from spoolhouse.operators.versions import INGESTED_AT, with_load_time
+from spoolhouse.plans.lakehouse import LANDING_PREFIX, Lakehouse
 from spoolhouse.plans.registry import SHARED_DESTINATION, Entry, read_entries
 from spoolhouse.plans.runs import (
     DEFAULT_WORKERS,
@@ -28,18 +31,16 @@ from spoolhouse.plans.runs import (
     attempt,
     side_by_side,
 )
-from spoolhouse.sources.files import Folder
 from spoolhouse.sources.increments import Increment, TableSource, exact_values, mark_value
-from spoolhouse.sources.lake import Bookmark, LakeTable
+from spoolhouse.sources.lake import Bookmark, LakeTable, Version
 from spoolhouse.sources.schemas import conform
+from spoolhouse.sources.scratch import Scratch
 
-LANDING_PREFIX = "raw__"
-
-# The notes on a landing: the run that wrote last, the load times of the last load and of the last
-# full reload, and per mark column the version after which its greatest value was landed.
-_RUN = "run"
-_LOADED_AT = "loaded_at"
-RELOADED_AT = "reloaded_at"
+# The notes on a landing. Of the last load: its run, its time, the source's columns and the version
+# before it. Of the last full reload: its time and the version before it. Per mark column: the
+# version after which its greatest value was landed.
+_RUN, _LOADED_AT, SOURCE_COLUMNS, _BEFORE_LOAD = "run", "loaded_at", "columns", "before_load"
+RELOADED_AT, _BEFORE_RELOAD = "reloaded_at", "before_reload"
 _PEAK = "peak"
 
 
@@ -47,6 +48,10 @@ class MissingTable(LookupError):
     """The source has no table of that name."""
 
 
+class UnusableEntry(ValueError):
+    """The registry entry doesn't suit its source table."""
+
+
 @dataclass(frozen=True)
 class Load:
     """What one call of :func:`land` did. ``increment`` is None if it fetched the whole table."""
@@ -76,46 +81,35 @@ class Load:
         return self.rows().withColumn("reason", reason)
 
 
-def landing_table(spark: SparkSession, landing_folder: str, destination: str) -> LakeTable:
-    return LakeTable(spark, Folder(spark, landing_folder).child(LANDING_PREFIX + destination))
-
-
 def ingest(
+    lakehouse: Lakehouse,
     registry: DataFrame,
     source: TableSource,
-    landing_folder: str,
     reload: bool = False,
     workers: int = DEFAULT_WORKERS,
 ) -> RunReport:
     """Land every registered table. A failure stops no other; a restart lands nothing twice."""
-    spark = registry.sparkSession
     entries = read_entries(registry)
-    run = Run(spark, landing_folder)
-    steps = [
-        partial(ingest_entry, spark, entry, source, landing_folder, run.id, reload)
-        for entry in entries
-    ]
-    return run.close(side_by_side(spark, steps, workers))
+    run = Run(lakehouse.spark, lakehouse.landing_folder, reload=reload)
+    steps = [partial(ingest_entry, lakehouse, entry, source, run.id, reload) for entry in entries]
+    return run.close(side_by_side(lakehouse.spark, steps, workers))
 
 
 def ingest_entry(
-    spark: SparkSession,
-    entry: Entry,
-    source: TableSource,
-    landing_folder: str,
-    run_id: str,
-    reload: bool = False,
+    lakehouse: Lakehouse, entry: Entry, source: TableSource, run_id: str, reload: bool = False
 ) -> list[Outcome]:
     """:func:`land` as a step of a run. Only the faults that concern landing keep an entry out."""
 
     def work() -> dict:
         if SHARED_DESTINATION in entry.faults:
             return {"status": REJECTED, "detail": SHARED_DESTINATION}
-        landing = landing_table(spark, landing_folder, entry.destination_table)
+        landing = lakehouse.landing(entry.destination_table)
         try:
             load = land(entry, source, landing, run_id, reload)
         except MissingTable as missing:
             return {"status": SKIPPED, "detail": str(missing)}
+        except UnusableEntry as fault:
+            return {"status": REJECTED, "detail": str(fault)}
         return {"inserted": load.row_count, "table_rows": landing.version(load.through).row_count}
 
     return [attempt("ingest", entry.source_table, LANDING_PREFIX + entry.destination_table, work)]
@@ -131,39 +125,40 @@ def land(
     """Append the source rows above the landing's mark, reading them once.
 
     Without a mark, all rows are appended. That counts as a full reload, which supersedes all that
-    was landed before it, if ``reload`` is set or the table has no mark column. A landing takes one
-    load per ``run_id``, so a restarted run doesn't repeat a reload.
+    was landed before it, if ``reload`` is set or the table has no mark column. A reload counts even
+    if it is empty. A landing takes one load per ``run_id``, so a restart doesn't repeat a reload.
     """
     stored = landing.version()
     if run_id is not None and stored.notes.get(_RUN) == run_id:
+        landing.announce()
         return Load(landing, stored.bookmark, stored.number, 0, None, None)
-    columns = source.columns(entry.source_table)
-    if columns is None:
+    schema = source.schema(entry.source_table)
+    if schema is None:
         raise MissingTable(f"the source has no table {entry.source_table}")
+    if entry.has_unusable_lookback(schema):
+        raise UnusableEntry(f"the lookback doesn't suit the type of {entry.mark_column}")
 
-    mark_column = find_column(columns, entry.mark_column)
-    reload = reload or mark_column is None
-    peak = f"{_PEAK} {mark_column} {entry.mark_type}"
-    mark = last_load = increment = None
-    if stored.number:
-        # A batch fetched above the mark holds the new maximum, so earlier ones needn't be opened.
-        recent = landing.read_appended(stored.notes.get(peak))
-        recent = landing.read() if recent is None else recent
-        mark, last_load = _greatest(recent, (mark_column, entry.mark_type), (INGESTED_AT, None))
-    if mark is not None and not reload:
-        increment = Increment(mark_column, mark, entry.lookback, entry.mark_type)
-    rows = source.read(entry.source_table, increment)
-
-    load_time = _next_load_time(last_load)
-    notes = {_RUN: run_id, _LOADED_AT: load_time.isoformat()}
+    mark_column = find_column(schema.names, entry.mark_column)
+    reload, peak_note = reload or mark_column is None, f"{_PEAK} {mark_column} {entry.mark_type}"
+    mark, peak, last_load = _reached(landing, stored, peak_note, None if reload else entry)
+    increment = mark_column and Increment(mark_column, mark, entry.lookback, entry.mark_type)
+    rows, load_time = source.read(entry.source_table, increment), _next_load_time(last_load)
+
+    notes = {_RUN: run_id, _LOADED_AT: load_time.isoformat(), SOURCE_COLUMNS: schema.names}
+    notes |= {_BEFORE_LOAD: stored.bookmark, peak_note: stored.bookmark}
     if reload:
-        notes[RELOADED_AT] = load_time.isoformat()
-    elif entry.lookback is None:
-        notes[peak] = stored.bookmark
-    elif stored.number:
-        rows = _unlanded_versions(rows, landing.read(), entry, mark_column)
-    count = landing.append(with_load_time(rows, load_time), notes)
-    return Load(landing, stored.bookmark, landing.version().number, count, mark_column, increment)
+        notes |= {RELOADED_AT: load_time.isoformat(), _BEFORE_RELOAD: stored.bookmark}
+    with ExitStack() as cleanup:
+        if entry.lookback is not None and stored.number and not reload:
+            # Unlike one that is fetched above the mark, this batch need not hold a new maximum.
+            notes[peak_note] = peak
+            fetched = cleanup.enter_context(Scratch(landing.spark, "lookback")).store(rows)
+            rows = _unlanded_versions(fetched, landing.read(), entry, mark_column)
+        count = landing.append(with_load_time(rows, load_time), notes, even_if_empty=reload)
+    if (through := landing.version().number) == stored.number:
+        landing.announce()
+    used = None if mark is None else increment
+    return Load(landing, stored.bookmark, through, count, mark_column, used)
 
 
 def is_from_last_load(landing: LakeTable) -> Column:
@@ -178,6 +173,14 @@ def is_since_reload(landing: LakeTable, version: int | None = None) -> Column:
     return F.col(INGESTED_AT) >= _noted_time(landing, RELOADED_AT, version)
 
 
+def rows_since_reload(landing: LakeTable, version: Version) -> DataFrame:
+    """The landed rows that still count. Older files stay closed unless they were rewritten."""
+    recent = landing.read_appended(version.notes.get(_BEFORE_RELOAD), version.number)
+    if recent is not None:
+        return recent
+    return landing.read(version.number).where(is_since_reload(landing, version.number))
+
+
 def trace_loads(source_rows: DataFrame, loads: Sequence[Load], key: str) -> DataFrame:
     """The rows of an insert-only table with ``landed_run``: which of the loads, from 1, took them.
 
@@ -203,20 +206,46 @@ def _next_load_time(last_load: datetime | None) -> datetime:
     return max(now, last_load + timedelta(microseconds=1))
 
 
-def _greatest(rows: DataFrame, *typed_names: tuple[str | None, str | None]) -> list[Any]:
-    """The maximum of each column, compared as its mark type; None for one that the rows lack."""
-    values = [
-        mark_value(name, kind) if find_column(rows.columns, name) else F.lit(None).cast("int")
-        for name, kind in typed_names
-    ]
-    return exact_values(rows, *map(F.max, values))
+def _reached(
+    landing: LakeTable, stored: Version, peak_note: str, entry: Entry | None
+) -> tuple[Any, Bookmark | None, datetime | None]:
+    """The entry's mark, the version after which that was landed, and the time of the last load.
+
+    Only the files from the noted peak on are read, and none if the notes tell all that is wanted.
+    """
+    noted = stored.notes.get(_LOADED_AT)
+    last_load = noted and datetime.fromisoformat(noted)
+    if not stored.number or (entry is None and last_load):
+        return None, None, last_load
+
+    def value(name: str | None, kind: str | None = None) -> Column:
+        is_landed = find_column(stored.schema.names, name)
+        return mark_value(name, kind) if is_landed else F.lit(None).cast("int")
+
+    peak, before_load = stored.notes.get(peak_note), stored.notes.get(_BEFORE_LOAD)
+    recent = landing.read_appended(peak)
+    marks = F.max(value(entry.mark_column, entry.mark_type) if entry else value(None))
+    mark, newest = exact_values(
+        landing.read() if recent is None else recent, marks, F.max(value(INGESTED_AT))
+    )
+    if entry and entry.lookback is not None and before_load != peak:
+        last_rows = landing.read_appended(before_load)
+        if last_rows is not None and exact_values(last_rows, marks) == [mark]:
+            peak = before_load
+    return mark, peak, newest or last_load
 
 
 def _unlanded_versions(
     rows: DataFrame, landed: DataFrame, entry: Entry, mark_column: str
 ) -> DataFrame:
-    """Versions are told apart by the merge key with the row version, or else with the mark."""
+    """Versions are told apart by the merge key with the row version, or else with the mark.
+
+    Only the stretches of the landing that hold the rows' versions are read, and what matches no
+    row is dropped before any repeats are.
+    """
     spelled = {snake_case(name): name for name in rows.columns}
     keys = [spelled[resolve_key(list(spelled), key)] for key in entry.merge_keys or ["id"]]
-    version_key = rows.select(*dict.fromkeys([*keys, spelled.get("row_version", mark_column)]))
-    return unseen_rows(rows, conform(landed, version_key.schema).distinct())
+    version = spelled.get("row_version", mark_column)
+    wanted = rows.select(*map(column, dict.fromkeys([*keys, version])))
+    nearby = conform(landed, wanted.schema).where(is_within(version, spans_of(rows, version)))
+    return unseen_rows(rows, nearby.join(wanted, wanted.columns, "left_semi").distinct())

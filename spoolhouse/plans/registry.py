@@ -38,6 +38,14 @@ class Entry:
     lookback: timedelta | int | None = None
     faults: tuple[str, ...] = ()
 
+    def has_unusable_lookback(self, source: StructType) -> bool:
+        """Whether a lookback in days is set for a mark that is no time, or the other way round."""
+        name = find_column(source.names, self.mark_column)
+        if name is None or self.lookback is None:
+            return False
+        kind = self.mark_type or source[name].dataType.simpleString()
+        return kind.startswith(("date", "timestamp")) != isinstance(self.lookback, timedelta)
+
 
 def check_registry(registry: DataFrame) -> DataFrame:
     """The entries with their defaults filled in, and a flag for each fault they show by themselves.
@@ -83,13 +91,14 @@ def read_entries(registry: DataFrame) -> list[Entry]:
 def validate_registry(registry: DataFrame, source: TableSource) -> DataFrame:
     """Every entry with its faults, including those that only the source's schemas reveal.
 
-    ``mark_column`` is the wanted mark column as the source spells it.
+    ``mark_column`` is the wanted mark column as the source spells it. A column that doesn't suit
+    the entry's lookback counts as unknown.
     """
-    found = [
-        (entry.source_table, find_column(columns, entry.mark_column), True)
-        for entry in read_entries(registry)
-        if (columns := source.columns(entry.source_table)) is not None
-    ]
+    found = []
+    for entry in read_entries(registry):
+        if (schema := source.schema(entry.source_table)) is not None:
+            usable = [] if entry.has_unusable_lookback(schema) else schema.names
+            found.append((entry.source_table, find_column(usable, entry.mark_column), True))
     sources = control_frame(
         registry.sparkSession, found, "source_table string, mark_column string, found boolean"
     )

@@ -9,16 +9,16 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import quoted, snake_case
 from spoolhouse.functions.positions import format_position
 from spoolhouse.operators.changes import CHANGE_ORDER, DELETE, RECORD_KEY
-from spoolhouse.operators.merge import MergeRule, RowCounts, merge_into
+from spoolhouse.operators.merge import MergeRule, RowCounts, live_row_count, merge_into
 from spoolhouse.operators.normalize import missing_columns, snake_case_columns
 from spoolhouse.operators.versions import INGESTED_AT
-from spoolhouse.plans.capture_tables import registered_destinations, stored_loads
+from spoolhouse.plans.capture_tables import registered_entries, stored_loads, streamed_loads
 from spoolhouse.plans.runs import DEFAULT_WORKERS, SKIPPED, Outcome, attempt, side_by_side
 from spoolhouse.sources.catalog import LOAD_ID, Catalog
 from spoolhouse.sources.files import Folder
@@ -32,8 +32,9 @@ _LOG_ONLY = (
     *("source_table_name", "cdc_table_name", INGESTED_AT, LOAD_ID),
 )
 
-# The note on a replica that names the position up to which it has the stored changes.
-_APPLIED = "applied"
+# The notes on a replica: the position up to which it has the captured loads, and the number of the
+# last streamed load that it has.
+_APPLIED, _STREAMED = "applied", "streamed"
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def apply_changes(
         else f"IF({is_delete}, NULL, {quoted(name)}) AS {quoted(name)}"
         for name in rows.columns
     ]
-    rule = MergeRule(key, CHANGE_ORDER, only_newer=True, skip_keyless=True)
+    rule = MergeRule(key, CHANGE_ORDER, only_newer=True, skip_keyless=True, tombstone="is_deleted")
     return merge_into(replica, rows.selectExpr(*state, f"{is_delete} AS is_deleted"), rule, notes)
 
 
@@ -84,25 +85,45 @@ def refresh_replicas(
 ) -> list[Outcome]:
     """Bring the replica of every registered instance up to date. A failure stops no other."""
 
-    def step(instance: str, destination: str) -> list[Outcome]:
-        work = partial(refresh_replica, catalog, replicas, instance, destination)
-        return [attempt("replicate", instance, "replica", work)]
+    def step(entry: Row) -> list[Outcome]:
+        work = partial(refresh_replica, catalog, replicas, entry)
+        return [attempt("replicate", entry.cdc_table_name, "replica", work)]
 
-    steps = [partial(step, *entry) for entry in registered_destinations(catalog).items()]
+    steps = [partial(step, entry) for entry in registered_entries(catalog)]
     return side_by_side(catalog.spark, steps, workers)
 
 
-def refresh_replica(catalog: Catalog, replicas: Replicas, instance: str, destination: str) -> dict:
-    """Apply the instance's loads that its replica lacks, and return the fields of the outcome."""
+def refresh_replica(catalog: Catalog, replicas: Replicas, entry: Row) -> dict:
+    """Apply the loads that a registry entry's replica lacks; return the fields of the outcome."""
+    instance, load_ids = entry.cdc_table_name, catalog.load_ids(entry.destination_table)
     replica, key = replicas.table(instance), replicas.key(instance)
-    applied = replica.version().notes.get(_APPLIED, "")
-    loads = stored_loads(catalog.load_ids(destination), instance)
-    pending = {bound: load for bound, load in loads.items() if format_position(bound) > applied}
+    pending = pending_loads(replica, load_ids, instance)
     if not pending:
         return asdict(RowCounts())
 
-    changes = catalog.read(destination).where(F.col(LOAD_ID).isin(*pending.values()))
+    wanted = F.col(LOAD_ID).isin(pending) & (F.col("cdc_table_name") == instance)
+    changes = only_captured(catalog.read(entry.destination_table).where(wanted), entry)
     if missing := missing_columns(snake_case_columns(changes), key):
         return {"status": SKIPPED, "detail": f"the key {', '.join(missing)} is not captured"}
-    counts = apply_changes(replica, changes, key, {_APPLIED: format_position(max(pending))})
-    return asdict(counts) | {"table_rows": replica.version().row_count}
+    progress = {
+        _APPLIED: max(map(format_position, stored_loads(load_ids, instance)), default=""),
+        _STREAMED: max(streamed_loads(load_ids).values(), default=-1),
+    }
+    counts = apply_changes(replica, changes, key, progress)
+    return asdict(counts) | {"table_rows": live_row_count(replica.version())}
+
+
+def pending_loads(replica: LakeTable, load_ids: Sequence[str], instance: str) -> list[str]:
+    """Those of a change table's loads that may hold changes which the replica lacks."""
+    notes = replica.version().notes
+    captured, streamed = stored_loads(load_ids, instance), streamed_loads(load_ids)
+    return [
+        *[load for end, load in captured.items() if format_position(end) > notes.get(_APPLIED, "")],
+        *[load for load, number in streamed.items() if number > notes.get(_STREAMED, -1)],
+    ]
+
+
+def only_captured(rows: DataFrame, entry: Row) -> DataFrame:
+    """Drop the values that the entry's instance doesn't capture: no change would renew them."""
+    kept = {*(entry.source_column_names or rows.columns), *CHANGE_ORDER}
+    return rows.selectExpr(*[quoted(name) for name in rows.columns if name in kept])

@@ -1,7 +1,7 @@
 """Repairing replicas after the source has purged changes that were never read."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column
 from spoolhouse.functions.positions import POSITION_BYTES, format_position
-from spoolhouse.operators.changes import DELETE, INSERT, INSTANCE, destination_table, read_windows
+from spoolhouse.operators.changes import DELETE, INSERT, INSTANCE, read_windows
 from spoolhouse.operators.normalize import snake_case_columns
 from spoolhouse.plans.capture import capture
-from spoolhouse.plans.capture_tables import log_watermarks, read_gaps, read_watermarks
-from spoolhouse.plans.replicas import Replicas, apply_changes, refresh_replica, refresh_replicas
+from spoolhouse.plans.capture_tables import (
+    capture_registry,
+    log_watermarks,
+    read_gaps,
+    read_watermarks,
+)
+from spoolhouse.plans.replicas import (
+    Replicas,
+    apply_changes,
+    only_captured,
+    refresh_replica,
+    refresh_replicas,
+)
 from spoolhouse.plans.runs import DEFAULT_WORKERS, RunReport, attempt
 from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.change_sources import ChangeSource, Snapshot
@@ -45,10 +56,11 @@ def resync(
         instance = gap[INSTANCE]
         replica, key = replicas.table(instance), replicas.key(instance)
         snapshot = take_snapshot(instance)
+        snapshot = replace(snapshot, rows=only_captured(snapshot.rows, gap))
         if snapshot.position < gap.resumes_at:
             raise ValueError("the snapshot is older than the end of the gap")
         # A snapshot deletes only the records that the replica knows, so stored changes go in first.
-        refresh_replica(catalog, replicas, instance, gap.destination_table)
+        refresh_replica(catalog, replicas, gap)
         notes = {_SNAPSHOT: format_position(snapshot.position)}
         counts = apply_changes(replica, _as_changes(snapshot, replica, key), key, notes)
         if gap.has_gap:
@@ -74,12 +86,14 @@ def with_origin(records: DataFrame) -> DataFrame:
 def _open_gaps(source: ChangeSource, catalog: Catalog, replicas: Replicas) -> list[Row]:
     """The instances whose mark lies before a gap, or whose replica predates one that was passed."""
     passed = read_gaps(catalog).groupBy(F.col("cdc_table_name").alias(INSTANCE))
+    registry = capture_registry(source.instances, source.columns)
     gaps = (
         read_windows(source.instances, read_watermarks(catalog))
         .join(passed.agg(F.max("resumes_at").alias("passed_at")), INSTANCE, "left")
         .withColumn("resumes_at", F.expr("IF(has_gap, start_lsn, passed_at)"))
         .where(F.isnotnull("resumes_at"))
-        .select(INSTANCE, destination_table(), "has_gap", "resumes_at")
+        .select(INSTANCE, "has_gap", "resumes_at")
+        .join(registry, F.col(INSTANCE) == F.col("cdc_table_name"))
     )
 
     def is_repaired(gap: Row) -> bool:

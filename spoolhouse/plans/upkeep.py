@@ -1,84 +1,52 @@
 """Upkeep of stored tables. Each job publishes one new version, so readers never see half of it."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.times import literal
-from spoolhouse.operators.changes import CHANGE_ORDER, DELETE, INSTANCE, is_operation
-from spoolhouse.operators.dedupe import earliest_per_key, latest_per_key
-from spoolhouse.operators.merge import MergeRule, in_key_order, merge_rows
+from spoolhouse.operators.dedupe import earliest_per_key
 from spoolhouse.operators.versions import INGESTED_AT
 from spoolhouse.plans.ingest import is_since_reload
-from spoolhouse.sources.increments import high_water_mark
 from spoolhouse.sources.lake import LakeTable
+from spoolhouse.sources.written import write_rows
 
 
 def compact_landing(landing: LakeTable, version_column: str = "RowVersion") -> DataFrame:
     """Rewrite a landing with only the first landed row of each version.
 
-    Returns the rewritten rows, each with ``copies_removed`` for its version. A full reload stands
+    Returns the rewritten rows, each with the ``copies_removed`` in its favour. A full reload stands
     for the whole source, so it keeps its own row of a version that had been landed before it. Rows
     without a version can't be told to be copies and all stay.
     """
     before = landing.read()
-    versioned = before.where(F.isnotnull(version_column))
     firsts = earliest_per_key(
-        versioned.withColumn("_reloaded", is_since_reload(landing)),
+        before.where(F.isnotnull(version_column)).withColumn("_reloaded", is_since_reload(landing)),
         [version_column, "_reloaded"],
         [INGESTED_AT],
+        copies_removed=F.count("*") - 1,
     )
-    landing.overwrite(firsts.drop("_reloaded").union(before.where(F.isnull(version_column))))
-
-    after = landing.read()
-    removed = (
-        before.select(version_column, F.lit(1).alias("rows"))
-        .union(after.select(version_column, F.lit(-1)))
-        .groupBy(version_column)
-        .agg(F.sum("rows").alias("copies_removed"))
-        .where(F.col("copies_removed") > 0)
-    )
-    return after.join(removed, version_column, "left").fillna({"copies_removed": 0})
+    unversioned = before.where(F.isnull(version_column)).withColumn("copies_removed", F.lit(0))
+    files = write_rows(firsts.drop("_reloaded").union(unversioned), landing.new_folder())
+    landing.replace_with(files.hiding(["copies_removed"]))
+    return files.read(landing.spark)
 
 
-def position_before(changes: DataFrame, time: datetime) -> bytes | None:
-    """The greatest position committed before ``time``, None if there is none."""
-    return high_water_mark(changes.where(F.col("commit_time") < literal(time)), "start_lsn")
+def restore_previous_load(table: LakeTable) -> None:
+    """Put back the load before the one shown, with the progress that it had noted.
 
-
-def compact_change_log(log: LakeTable, keep_from: datetime, record: str = "RecordId") -> DataFrame:
-    """Fold the changes up to the last commit before ``keep_from`` into one row per live record.
-
-    Applying the rewritten log gives the same live records as applying the full one. Returns its
-    rows, each with ``is_old``.
+    Doing so again goes one load further back.
     """
-    changes = log.read()
-    horizon = position_before(changes, keep_from)
-    is_old = F.lit(False) if horizon is None else F.col("start_lsn") <= F.lit(horizon)
-    folded = latest_per_key(changes.where(is_old), [record, INSTANCE], CHANGE_ORDER)
-    log.overwrite(folded.where(~is_operation(DELETE)).union(changes.where(~is_old).distinct()))
-    return log.read().withColumn("is_old", is_old)
-
-
-def cluster_by_key(table: LakeTable, keys: Sequence[str], files: int | None = None) -> None:
-    """Rewrite a keyed table so that each file holds one range of keys.
-
-    Edits gather in recent keys, so a later merge then finds its matches in a few files and leaves
-    the others alone. It also packs the small files that many small merges leave behind.
-    """
-    table.overwrite(in_key_order(table.read(), keys, files))
+    shown = table.version()
+    table.restore((shown.restored_from or shown.number) - 1)
 
 
 def undo_last_load(table: LakeTable, key: str = "id", version: str = "row_version") -> DataFrame:
-    """Put the table's previous version back, along with the progress that it had noted.
+    """:func:`restore_previous_load`, with an account of what that did.
 
     Returns each key of the undone load with its ``undone_version``, the row that readers see now,
     and the ``effect``: ``removed``, ``reverted`` or ``same``.
     """
     undone = table.read().select(key, F.col(version).alias("undone_version"))
-    table.restore(table.version().number - 1)
+    restore_previous_load(table)
     effect = (
         F.when(F.isnull("_restored"), "removed")
         .when(F.col(version).eqNullSafe(F.col("undone_version")), "same")
@@ -90,9 +58,3 @@ def undo_last_load(table: LakeTable, key: str = "id", version: str = "row_versio
         .withColumn("effect", effect)
         .drop("_restored")
     )
-
-
-def last_sync_effects(table: LakeTable, keys: list[str]) -> DataFrame:
-    """The table's rows and those that its last write deleted, each with its ``merge_action``."""
-    before = table.read(table.version().number - 1)
-    return merge_rows(before, table.read(), MergeRule(keys, full_snapshot=True))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.functions.names import STOP_WORDS
 from spoolhouse.operators.enrich import FactorLookups
-from spoolhouse.plans.curate import DEFAULT_SOURCE_NAME
-from spoolhouse.plans.refresh import ChangeLoads, Lakehouse, NameCleanup, TableLoads
+from spoolhouse.plans.lakehouse import Lakehouse
+from spoolhouse.plans.refresh import ChangeLoads, NameCleanup, TableLoads
+from spoolhouse.plans.refresh_log import DEFAULT_SOURCE_NAME
 from spoolhouse.plans.runs import DEFAULT_WORKERS
 from spoolhouse.sources.change_sources import ChangeFeed, SqlServerChanges
 from spoolhouse.sources.folders import SHOP_TABLES, FolderSource, read_path

@@ -3,9 +3,10 @@
 import re
 import threading
 import uuid
+from collections.abc import Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spoolhouse.functions.identifiers import quoted
@@ -17,6 +18,9 @@ from spoolhouse.sources.written import Written, write_rows
 # The partition column of a table that grows by :meth:`Catalog.attach`.
 LOAD_ID = "load_id"
 
+# Ends the name of a table that is being prepared to take another's place.
+_SUCCESSOR = "__next"
+
 
 class Catalog:
     """Reads and writes tables named ``schema.table``, keeping their files under ``folder``.
@@ -28,7 +32,8 @@ class Catalog:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._prefix = prefix
-        self._defining = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
+        self._known_schemas: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Catalog":
@@ -40,7 +45,13 @@ class Catalog:
         return ".".join(map(quoted, self._parts(name)))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name(name))
+        """This also finishes a :meth:`replace_loads` that was stopped just before its last step."""
+        if self.spark.catalog.tableExists(self.sql_name(name)):
+            return True
+        if not self.spark.catalog.tableExists(self.sql_name(name + _SUCCESSOR)):
+            return False
+        self._alter(name + _SUCCESSOR, f"RENAME TO {self.sql_name(name)}")
+        return True
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, even if another session wrote it last."""
@@ -55,22 +66,48 @@ class Catalog:
         """
         if not self.exists(name):
             files = write_rows(rows, self.new_folder(name))
-            self._create(name, files.schema, files.path)
+            self.create(name, files.schema, files.path)
             return files.row_count
-        self._require_plain_parquet(name)
-        stored = self.read(name).schema
-        files = write_rows(conform(rows, evolve_schema(stored, rows.schema)), self.new_folder(name))
-        self._add_columns(name, stored, files.schema)
+        if self._partition_columns(name):
+            raise SchemaConflict(f"{name} is partitioned and can't be replaced in one step")
+        return self._move(name, self.read(name).schema, rows)
+
+    def set_column(self, name: str, column_name: str, value: Column) -> int:
+        """Add or recompute a column in place, keeping any partitioning; return the table's size.
+
+        The whole table is written beside the old one, and each partition is then pointed at its new
+        folder. No row changes its partition, so a stop in between loses and doubles nothing.
+        """
+        stored, by = self.read(name), self._partition_columns(name)
+        rows = stored.withColumn(column_name, value)
+        if not by:
+            return self._move(name, stored.schema, rows)
+        if column_name.lower() in map(str.lower, by):
+            raise SchemaConflict(f"{name} is partitioned by {column_name}")
+
+        folder = self.new_folder(name)
+        files = write_rows(conform(rows, evolve_schema(stored.schema, rows.schema)), folder, by)
+        written = _subfolders(folder, depth=len(by))
+        if unknown := set(written) - set(self._partitions(name)):
+            raise SchemaConflict(f"{name} spells its partitions otherwise than {min(unknown)}")
+        self._add_columns(name, stored.schema, files.schema)
+        spec = ", ".join(f"{quoted(key)} = :value_{number}" for number, key in enumerate(by))
+        for partition in written:
+            values = (unquote(part.partition("=")[2]) for part in partition.split("/"))
+            named = {f"value_{number}": value for number, value in enumerate(values)}
+            place = f"{files.path}/{partition}"
+            self._alter(name, f"PARTITION ({spec}) SET LOCATION :path", path=place, **named)
         self._alter(name, "SET LOCATION :path", path=files.path)
         return files.row_count
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add a few rows to a log by column name. They go into one file, so all or none appear."""
-        if self.exists(name):
-            schema = self._add_columns(name, self.read(name).schema, rows.schema)
-            conform(rows.coalesce(1), schema).write.insertInto(self.sql_name(name))
-        else:
-            self.replace(name, rows.coalesce(1))
+        with self._lock(name):
+            if self.exists(name):
+                schema = self._add_columns(name, self.read(name).schema, rows.schema)
+                conform(rows.coalesce(1), schema).write.insertInto(self.sql_name(name))
+            else:
+                self.replace(name, rows.coalesce(1))
 
     def new_folder(self, label: str) -> FreshFolder:
         """A place for the files of one write."""
@@ -81,39 +118,90 @@ class Catalog:
 
         This only changes the catalog, so a load of any size appears at once and is never copied.
         """
-        with self._defining:
+        with self._lock(name):
             if self.exists(name):
                 self._add_columns(name, self.read(name).schema, files.schema)
+                self.add_loads(name, {load_id: files.path})
             else:
-                columns = StructType([*files.schema, StructField(LOAD_ID, StringType())])
-                home = "/".join([self._folder.location, *self._parts(name)])
-                self._create(name, columns, home, f"PARTITIONED BY ({LOAD_ID})")
-        partition = f"ADD PARTITION ({LOAD_ID} = :load_id) LOCATION :path"
-        self._alter(name, partition, load_id=load_id, path=files.path)
+                self.create_with_loads(name, files.schema, {load_id: files.path})
+
+    def replace_loads(self, name: str, loads: Mapping[str, str]) -> None:
+        """Give a table other loads, with the same columns. Its old files stay where they are.
+
+        A successor is defined in full and then takes the name, so no reader sees a mixture.
+        """
+        self.forget(name + _SUCCESSOR)
+        self.create_with_loads(name + _SUCCESSOR, self.read(name).drop(LOAD_ID).schema, loads)
+        self.forget(name)
+        self.exists(name)
+
+    def create_with_loads(self, name: str, columns: StructType, loads: Mapping[str, str]) -> None:
+        """Define a table whose partitions are the given folders, by their load ids."""
+        partitioned = StructType([*columns, StructField(LOAD_ID, StringType())])
+        home = "/".join([self._folder.location, *self._parts(name)])
+        self.create(name, partitioned, home, f"PARTITIONED BY ({LOAD_ID})")
+        self.add_loads(name, loads)
+
+    def add_loads(self, name: str, loads: Mapping[str, str]) -> None:
+        clauses, values = [], {}
+        for number, (load_id, path) in enumerate(loads.items()):
+            clauses.append(f"PARTITION ({LOAD_ID} = :load_{number}) LOCATION :path_{number}")
+            values |= {f"load_{number}": load_id, f"path_{number}": path}
+        if clauses:
+            self._alter(name, f"ADD {' '.join(clauses)}", **values)
 
     def load_ids(self, name: str) -> list[str]:
         """The loads attached to the table, found without opening a file; none if it is missing."""
-        if not self.exists(name):
-            return []
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(name)}").collect()
-        return [unquote(row.partition.removeprefix(f"{LOAD_ID}=")) for row in partitions]
-
-    def _parts(self, name: str) -> tuple[str, str]:
-        schema, table = name.split(".", 1) if "." in name else ("default", name)
-        return _catalog_safe(self._prefix + schema), _catalog_safe(table)
+        partitions = self._partitions(name) if self.exists(name) else []
+        return [unquote(partition.removeprefix(f"{LOAD_ID}=")) for partition in partitions]
 
-    def _create(self, name: str, columns: StructType, path: str, layout: str = "") -> None:
-        schema, _ = self._parts(name)
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :path",
-            {"path": f"{self._folder.location}/{schema}"},
-        )
+    def create(self, name: str, columns: StructType, path: str, layout: str = "") -> None:
+        """Define an external table over Parquet files."""
+        self._create_schema(name)
         self.spark.sql(
             f"CREATE TABLE {self.sql_name(name)} ({columns.toDDL()}) "
             f"USING parquet {layout} LOCATION :path",
             {"path": path},
         )
 
+    def forget(self, name: str) -> None:
+        """Drop an external table's definition, if there is one. Its files stay."""
+        if self.spark.catalog.tableExists(self.sql_name(name)):
+            if self.spark.catalog.getTable(self.sql_name(name)).tableType != "EXTERNAL":
+                raise SchemaConflict(f"{name} is not an external table, so it isn't dropped")
+            self.spark.sql(f"DROP TABLE {self.sql_name(name)}")
+
+    def table_names(self, schema: str, pattern: str) -> list[str]:
+        where = quoted(_catalog_safe(self._prefix + schema))
+        found = self.spark.sql(f"SHOW TABLES IN {where} LIKE :pattern", {"pattern": pattern})
+        return [row.tableName for row in found.collect()]
+
+    def define_view(self, name: str, query: str) -> None:
+        """Create a view, or give it another query in one step."""
+        self._create_schema(name)
+        verb = "ALTER" if self.spark.catalog.tableExists(self.sql_name(name)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.sql_name(name)} AS {query}")
+
+    def view_text(self, name: str) -> str | None:
+        exists = self.spark.catalog.tableExists(self.sql_name(name))
+        return dict(self._describe(name)).get("View Text") if exists else None
+
+    def _parts(self, name: str) -> tuple[str, str]:
+        schema, table = name.split(".", 1) if "." in name else ("default", name)
+        return _catalog_safe(self._prefix + schema), _catalog_safe(table)
+
+    def _lock(self, name: str) -> threading.Lock:
+        return self._locks.setdefault(self.sql_name(name), threading.Lock())
+
+    def _create_schema(self, name: str) -> None:
+        schema, _ = self._parts(name)
+        if schema not in self._known_schemas:
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :path",
+                {"path": f"{self._folder.location}/{schema}"},
+            )
+            self._known_schemas.add(schema)
+
     def _alter(self, name: str, change: str, **values: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name(name)} {change}", values)
 
@@ -123,13 +211,38 @@ class Catalog:
             self._alter(name, f"ADD COLUMNS ({added.toDDL()})")
         return evolved
 
-    def _require_plain_parquet(self, name: str) -> None:
-        """Partitions, buckets and other formats would not follow a change of location."""
+    def _move(self, name: str, stored: StructType, rows: DataFrame) -> int:
+        files = write_rows(conform(rows, evolve_schema(stored, rows.schema)), self.new_folder(name))
+        self._add_columns(name, stored, files.schema)
+        self._alter(name, "SET LOCATION :path", path=files.path)
+        return files.row_count
+
+    def _describe(self, name: str) -> list[tuple[str, str]]:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)}").collect()
-        details = {row.col_name: row.data_type for row in described}
-        is_parquet = details.get("Provider", "").lower() == "parquet"
-        if not is_parquet or {"# Partition Information", "Num Buckets"} & details.keys():
-            raise SchemaConflict(f"{name} is not a plain Parquet table and can't be replaced")
+        return [(row.col_name, row.data_type) for row in described]
+
+    def _partitions(self, name: str) -> list[str]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(name)}").collect()
+        return [row.partition for row in partitions]
+
+    def _partition_columns(self, name: str) -> list[str]:
+        """Those of a table that can be moved. Buckets and other formats would not follow a move."""
+        described = self._describe(name)
+        headings = [heading for heading, _ in described]
+        if dict(described).get("Provider", "").lower() != "parquet" or "Num Buckets" in headings:
+            raise SchemaConflict(f"{name} is not a plain Parquet table and can't be rewritten")
+        if "# Partition Information" not in headings:
+            return []
+        return headings[headings.index("# Partition Information") + 2 : headings.index("")]
+
+
+def _subfolders(folder: Folder, depth: int) -> list[str]:
+    """The partition folders, such as ``year=2025/month=1``, that lie so deep below a folder."""
+    names = [name for name in folder.names() if "=" in name]
+    if depth == 1:
+        return names
+    inner = {name: Folder(folder.spark, folder.child(name)) for name in names}
+    return [f"{name}/{rest}" for name in names for rest in _subfolders(inner[name], depth - 1)]
 
 
 def _catalog_safe(name: str) -> str:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spoolhouse.sources.files import Folder
 from spoolhouse.sources.increments import Increment
@@ -18,9 +19,9 @@ class TablePaths:
     """A folder of tables, some of which are really kept ``elsewhere``, such as in the lakehouse."""
 
     folder: str
-    elsewhere: Mapping[str, str] = field(default_factory=dict)
+    elsewhere: Mapping[str, str | DataFrame] = field(default_factory=dict)
 
-    def locate(self, name: str) -> str:
+    def locate(self, name: str) -> str | DataFrame:
         return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
 
@@ -35,7 +36,8 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: Tables, name: str) -> DataFrame:
     paths = folder if isinstance(folder, TablePaths) else TablePaths(folder)
-    return read_path(spark, paths.locate(name))
+    found = paths.locate(name)
+    return found if isinstance(found, DataFrame) else read_path(spark, found)
 
 
 def read_tables(spark: SparkSession, folder: Tables, *names: str) -> list[DataFrame]:
@@ -49,10 +51,10 @@ class FolderSource:
         self._folder = Folder(spark, folder)
         self._tables = tables
 
-    def columns(self, table: str) -> list[str] | None:
+    def schema(self, table: str) -> StructType | None:
         if table not in self._tables or not self._folder.has(f"{self._tables[table]}.parquet"):
             return None
-        return self.read(table).columns
+        return self.read(table).schema
 
     def read(self, table: str, increment: Increment | None = None) -> DataFrame:
         rows = read_table(self._folder.spark, self._folder.path, self._tables[table])

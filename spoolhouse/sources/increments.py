@@ -6,6 +6,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spoolhouse.functions.identifiers import column
 from spoolhouse.functions.times import literal
@@ -21,7 +22,7 @@ def mark_value(name: str, mark_type: str | None = None) -> Column:
 
 @dataclass(frozen=True)
 class Increment:
-    """The rows whose ``column`` lies strictly above the high-water ``mark``.
+    """The rows whose ``column`` lies strictly above the high-water ``mark``; all, if that is None.
 
     A strict mark loses rows that tie with it, commit late or have no value. With a ``lookback``
     (a timedelta for times, a number for counters) the increment starts that far below the mark,
@@ -37,6 +38,8 @@ class Increment:
         return mark_value(self.column, self.mark_type)
 
     def condition(self) -> Column:
+        if self.mark is None:
+            return F.lit(True)
         if self.lookback is None:
             return self.value() > literal(self.mark)
         return (self.value() >= literal(self.mark - self.lookback)) | self.value().isNull()
@@ -45,8 +48,8 @@ class Increment:
 class TableSource(Protocol):
     """A database or folder whose tables can be landed."""
 
-    def columns(self, table: str) -> list[str] | None:
-        """The table's column names, or None if there is no such table."""
+    def schema(self, table: str) -> StructType | None:
+        """The table's columns, or None if there is no such table."""
 
     def read(self, table: str, increment: Increment | None = None) -> DataFrame:
         """The whole table, or only the rows of the increment."""
@@ -58,8 +61,8 @@ class FrameSource:
 
     tables: Mapping[str, DataFrame]
 
-    def columns(self, table: str) -> list[str] | None:
-        return self.tables[table].columns if table in self.tables else None
+    def schema(self, table: str) -> StructType | None:
+        return self.tables[table].schema if table in self.tables else None
 
     def read(self, table: str, increment: Increment | None = None) -> DataFrame:
         rows = self.tables[table]

@@ -5,9 +5,9 @@ makes up the table. A stop before that file appears leaves the table as it was,
 half a load, and earlier versions stay readable. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +32,7 @@ class Version:
 
     ``paths`` are relative to the table, except those of adopted files. Jobs keep their progress in
     ``notes``, so it is published together with the rows. Notes carry over to the next version.
+    ``restored_from`` is the number under which these rows were first published, if they were.
     """
 
     number: int = 0
@@ -39,6 +40,7 @@ class Version:
     paths: list[str] = field(default_factory=list)
     fields: list[dict] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    restored_from: int | None = None
 
     @property
     def schema(self) -> StructType:
@@ -51,10 +53,13 @@ class Version:
 
 
 class LakeTable:
-    """A table addressed by its path."""
+    """A table addressed by its path. ``announce`` is called with it after every new version."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, announce: Callable[[Self], None] | None = None
+    ):
         self.spark = spark
+        self._announce = announce
         self._folder = Folder(spark, path)
         self._versions = NumberedFiles(Folder(spark, self._folder.child(_VERSIONS)))
 
@@ -87,7 +92,7 @@ class LakeTable:
         version = self.version(number)
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan(version.schema, version.paths)
+        return self.read_paths(version.schema, version.paths)
 
     def read_appended(self, after: Bookmark | None, through: int | None = None) -> DataFrame | None:
         """The rows appended after a bookmarked version, without opening older files.
@@ -101,67 +106,61 @@ class LakeTable:
         earlier = self.version(after[0])
         if earlier.bookmark != after or not set(earlier.paths) <= set(later.paths):
             return None
-        return self._scan(later.schema, sorted(set(later.paths) - set(earlier.paths)))
+        return self.read_paths(later.schema, sorted(set(later.paths) - set(earlier.paths)))
 
-    def read_files(self, files: Collection[str]) -> DataFrame:
-        """The rows in some of the table's files, named as in ``_metadata.file_path``."""
-        return self._scan(self.version().schema, sorted(map(plain_location, files)))
+    def read_paths(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        """The rows under some of a version's paths."""
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self.locate, paths))
 
     def read_labelled(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         """The rows under the wanted paths. A path holds the ``label`` given to :meth:`append`."""
         version = self.version()
-        return self._scan(version.schema, list(filter(is_wanted, version.paths)))
-
-    def append(self, rows: DataFrame, notes: Notes | None = None, label: str = _BATCH) -> int:
+        return self.read_paths(version.schema, list(filter(is_wanted, version.paths)))
+
+    def append(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        label: str = _BATCH,
+        even_if_empty: bool = False,
+    ) -> int:
         """Add rows by column name, creating the table or new columns; return how many.
 
-        An empty batch adds no file, and no version either unless it brings new columns.
+        An empty batch adds no file. Its notes count only with ``even_if_empty``, and without that
+        it makes a version only if it brings new columns.
         """
         base, folder = self.version(), self.new_folder(label)
         batch = write_rows(conform(rows, evolve_schema(base.schema, rows.schema)), folder)
         if batch.row_count or not base.number:
-            self._publish(base, [batch], batch.schema, notes)
+            self.publish(base, [batch], batch.schema, notes)
             return batch.row_count
         folder.discard()
-        if batch.schema.names != base.schema.names:
-            self._publish(base, [], batch.schema, None)
+        if even_if_empty or batch.schema.names != base.schema.names:
+            self.publish(base, [], batch.schema, notes if even_if_empty else None)
         return 0
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Replace rows and schema; return the new size. ``rows`` may be read from this table."""
         base = self.version()
         batch = write_rows(rows, self.new_folder())
-        self._publish(replace(base, paths=[], row_count=0), [batch], batch.schema, notes)
+        self.publish(replace(base, paths=[], row_count=0), [batch], batch.schema, notes)
         return batch.row_count
 
     def new_folder(self, label: str = _BATCH) -> FreshFolder:
-        """A place inside the table for files that :meth:`replace_with` will publish."""
+        """A place inside the table for files that will then be published."""
         return FreshFolder(self.spark, f"{self._folder.location}/{_DATA}", label)
 
-    def replace_with(self, batches: Sequence[Written], schema: StructType) -> None:
+    def replace_with(self, batch: Written) -> None:
         """Replace rows and schema by files that are already written."""
-        self._publish(replace(self.version(), paths=[], row_count=0), batches, schema, None)
-
-    def replace_files(
-        self, files: Collection[str], rows: DataFrame, notes: Notes | None = None
-    ) -> None:
-        """Put ``rows`` in the place of some of the table's files and keep the others."""
-        base = self.version()
-        schema, replaced = evolve_schema(base.schema, rows.schema), set(map(plain_location, files))
-        others = set(map(plain_location, self.read().inputFiles())) - replaced
-        kept = replace(
-            base,
-            paths=sorted(map(self._relative, others)),
-            row_count=base.row_count - self.read_files(files).count(),
-        )
-        batch = write_rows(conform(rows, schema), self.new_folder())
-        self._publish(kept, [batch], schema, notes)
+        self.publish(replace(self.version(), paths=[], row_count=0), [batch], batch.schema, None)
 
     def adopt(self, parquet_path: str) -> None:
         """Start the table as a copy of a plain Parquet table, sharing its files.
 
         No write ever changes or removes a published file, so the original is safe. It must stay
-        where it is for as long as a version that lists it is read.
+        as it is for as long as a version that lists it is read.
         """
         if self.exists():
             raise FileExistsError(f"there already is a table at {self.path}")
@@ -170,45 +169,42 @@ class LakeTable:
         location = Folder(self.spark, parquet_path).location
         if any(location not in (file, file.rpartition("/")[0]) for file in files):
             raise ValueError(f"{parquet_path} keeps columns in folder names; copy its rows instead")
-        self._publish(Version(row_count=rows.count(), paths=files), [], rows.schema, None)
+        self.publish(Version(row_count=rows.count(), paths=files), [], rows.schema, None)
 
     def restore(self, number: int) -> None:
         """Publish an earlier version again, with the notes it had. No row is read or written."""
         current = self.version().number
         if not 1 <= number <= current:
             raise ValueError(f"{self.path} has no version {number}")
-        restored = replace(self.version(number), number=current + 1)
-        self._versions.publish(restored.number, asdict(restored))
+        earlier = self.version(number)
+        origin = earlier.restored_from or number
+        self._commit(replace(earlier, number=current + 1, restored_from=origin))
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that none of the newest versions lists, for a retention job to remove.
+    def publish(
+        self, kept: Version, added: Sequence[Written], schema: StructType, notes: Notes | None
+    ) -> None:
+        """Make the next version from what is ``kept`` of the current one, and further files."""
+        self._commit(
+            Version(
+                number=kept.number + 1,
+                row_count=kept.row_count + sum(batch.row_count for batch in added),
+                paths=[*kept.paths, *[self.relative(batch.path) for batch in added]],
+                fields=schema.toNullable().jsonValue()["fields"],
+                notes={**kept.notes, **(notes or {})},
+            )
+        )
 
-        They include those of stopped writes, so ask only while no job is writing to the table.
-        """
-        current = self.version().number
-        kept = range(max(current - max(keep_versions, 1), 0) + 1, current + 1)
-        paths = (path for number in kept for path in self.version(number).paths)
-        used = {path.split("/")[1] for path in paths if path.startswith(f"{_DATA}/")}
-        data = Folder(self.spark, self._folder.child(_DATA))
-        return [data.child(name) for name in data.names() if name not in used]
+    def announce(self) -> None:
+        """Pass the current version on. A job repeats this, since a stop may have prevented it."""
+        if self._announce:
+            self._announce(self)
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
-        located = [path if "://" in path else f"{self.path}/{path}" for path in paths]
-        return self.spark.read.schema(schema).parquet(*located)
+    def locate(self, path: str) -> str:
+        return path if "://" in path else f"{self._folder.location}/{path}"
 
-    def _relative(self, location: str) -> str:
+    def relative(self, location: str) -> str:
         return location.removeprefix(f"{self._folder.location}/")
 
-    def _publish(
-        self, kept: Version, added: Sequence[Written], schema: StructType, notes: Notes | None
-    ) -> None:
-        version = Version(
-            number=kept.number + 1,
-            row_count=kept.row_count + sum(batch.row_count for batch in added),
-            paths=[*kept.paths, *[self._relative(batch.path) for batch in added]],
-            fields=schema.toNullable().jsonValue()["fields"],
-            notes={**kept.notes, **(notes or {})},
-        )
+    def _commit(self, version: Version) -> None:
         self._versions.publish(version.number, asdict(version))
+        self.announce()

@@ -1,7 +1,7 @@
 """Writing rows to a new folder, where no reader sees them until a table lists that folder."""
 
 import hashlib
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spoolhouse.functions.identifiers import column
-from spoolhouse.sources.control import control_rows
 from spoolhouse.sources.files import FreshFolder
 
 _SUBFOLDER = "split_digest"
@@ -27,35 +26,39 @@ class Written:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
-    def without_nulls(self, names: Collection[str]) -> Self:
-        """The same files, not declaring some columns that are null in all of them."""
+    def hiding(self, names: Collection[str]) -> Self:
+        """The same files, not declaring some of their columns."""
         shown = [field for field in self.schema if field.name not in names]
         return replace(self, schema=StructType(shown))
 
 
-def write_rows(rows: DataFrame, folder: FreshFolder) -> Written:
+def write_rows(rows: DataFrame, folder: FreshFolder, partition_by: Sequence[str] = ()) -> Written:
     """Write the rows and count them on the way, so that their source is read only once."""
     observed = Observation()
-    rows.observe(observed, F.expr("count(*) AS rows")).write.parquet(folder.path)
+    counted = rows.observe(observed, F.expr("count(*) AS rows"))
+    counted.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     return Written(folder.path, rows.schema.toNullable(), observed.get["rows"])
 
 
 def write_split(
-    rows: DataFrame, by: str, values: Iterable[str], folder: FreshFolder
+    rows: DataFrame, by: str, values: Iterable[str], folder: FreshFolder, order: Sequence[str] = ()
 ) -> dict[str, Written]:
-    """Write the rows in one pass, with a subfolder for each of the ``values`` that ``by`` takes.
+    """Write and count rows in one pass, with a subfolder for each of the ``values`` of ``by``.
 
     The text column ``by`` itself is not stored. The rows are not shuffled by it, so a dominant
     value is still written by many tasks. Subfolders are named by a digest of the value, because it
-    may hold any character.
+    may hold any character. Each file is sorted by ``order``.
     """
-    labelled = rows.withColumn(_SUBFOLDER, F.sha1(column(by))).drop(by)
-    labelled.write.parquet(folder.path, partitionBy=_SUBFOLDER)
-
-    stored = rows.sparkSession.read.schema(labelled.schema).parquet(folder.path)
     named = {hashlib.sha1(value.encode()).hexdigest(): value for value in values}
+    counters = ", ".join(f"string(count_if({_SUBFOLDER} = '{digest}'))" for digest in named)
+    observed, labelled = Observation(), rows.withColumn(_SUBFOLDER, F.sha1(column(by))).drop(by)
+    counted = labelled.observe(observed, F.expr(f"concat_ws(' ', array({counters})) AS counts"))
+    arranged = counted.sortWithinPartitions(_SUBFOLDER, *order)
+    arranged.write.parquet(folder.path, partitionBy=_SUBFOLDER)
+
     schema = rows.drop(by).schema.toNullable()
     return {
         named[digest]: Written(folder.child(f"{_SUBFOLDER}={digest}"), schema, count)
-        for digest, count in control_rows(stored.groupBy(_SUBFOLDER).count())
+        for digest, count in zip(named, map(int, observed.get["counts"].split()))
+        if count
     }

@@ -19,6 +19,7 @@ from spoolhouse.operators.changes import (
 from spoolhouse.operators.dedupe import unseen_rows
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.versions import with_load_time
+from spoolhouse.plans.capture_tables import name_streamed_load, read_horizons
 from spoolhouse.plans.replicas import apply_changes
 from spoolhouse.sources.catalog import LOAD_ID, Catalog
 from spoolhouse.sources.control import control_rows
@@ -64,7 +65,8 @@ def fan_out_changes(
 
     A batch is written once, however many tables it feeds. Changes that a table already holds are
     left out. That drops repeats across batches, and lets a batch that was stopped between two
-    tables finish without doubling anything.
+    tables finish without doubling anything. It also lets capture write to the same tables. Changes
+    from a stretch that has been compacted are left out too.
     """
 
     def stored_on(days: Days, destination: str) -> DataFrame | None:
@@ -75,13 +77,18 @@ def fan_out_changes(
         return rows.withColumnRenamed("cdc_table_name", INSTANCE)
 
     def handle(batch: Batch) -> None:
-        days, destinations = Days.of(batch.rows, "commit_time"), all_destinations(instances)
+        days, destinations = _days_of(batch), all_destinations(instances)
         stored = [rows for name in destinations if (rows := stored_on(days, name)) is not None]
-        routed = with_load_time(route_changes(_unseen_changes(batch, days, stored), instances))
+        unseen = _unseen_changes(batch, days, stored)
+        if (horizons := read_horizons(catalog)) is not None:
+            is_folded = F.col("start_lsn") <= F.col("horizon")
+            unseen = lookup_join(unseen, horizons, [INSTANCE], "left_anti", is_folded)
+        routed = with_load_time(route_changes(unseen, instances))
         folder = catalog.new_folder(days.label)
-        tables = write_split(routed, "destination_table", destinations, folder)
+        tables = write_split(routed, "destination_table", destinations, folder, ["start_lsn"])
         for destination, files in tables.items():
-            catalog.attach(destination, files, folder.name)
+            load_id = name_streamed_load(catalog.load_ids(destination), days.label)
+            catalog.attach(destination, files, load_id)
         if not tables:
             folder.discard()
 
@@ -118,6 +125,10 @@ def count_changes(
     return start(stream.select(*_SEEN), checkpoint, partial(_count_batch, seen, volume), interval)
 
 
+def _days_of(batch: Batch) -> Days:
+    return Days.of(batch.rows, "commit_time", "start_lsn")
+
+
 def _unseen_changes(batch: Batch, days: Days, stored: Sequence[DataFrame]) -> DataFrame:
     """Each change of the batch that isn't stored, once. Both steps share one shuffle on the key."""
     seen = union_as(batch.rows.sparkSession, batch.rows.select(*_SEEN).schema, stored)
@@ -126,9 +137,10 @@ def _unseen_changes(batch: Batch, days: Days, stored: Sequence[DataFrame]) -> Da
 
 
 def _count_batch(seen: LakeTable, volume: LakeTable, batch: Batch) -> None:
-    days = Days.of(batch.rows, "commit_time")
+    days = _days_of(batch)
     stored = [seen.read_labelled(days.may_be_in)] if seen.exists() else []
-    seen.append(_unseen_changes(batch, days, stored), label=days.label)
+    unseen = _unseen_changes(batch, days, stored)
+    seen.append(unseen.sortWithinPartitions(days.counter), label=days.label)
     uncounted = seen.read_appended(volume.version().notes.get("counted"))
     if uncounted is None:
         hours = hourly_volume(seen.read())

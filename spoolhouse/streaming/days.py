@@ -1,45 +1,46 @@
-"""Narrowing the search for earlier copies of a batch's rows to the days on which they fall.
+"""Narrowing the search for earlier copies of a batch's rows.
 
-Every stored load is named after its first and last day. A batch opens only the loads that share a
-day with it, so its cost doesn't grow with the table's history. A very late row adds only its own
-day, not all the days since.
+Every stored load is named after its first and last day, and a batch opens only those that share a
+day with it. Inside a load, files are sorted by a counter such as the log position, and the scan
+skips all but the stretches in which the batch has values. A very late row adds only its own day
+and stretch, so a batch's cost doesn't grow with the table's history.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from heapq import nlargest
-from itertools import batched, chain, pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.functions.identifiers import column, quoted
-
-_MOST_SPANS = 32
+from spoolhouse.functions.identifiers import column
+from spoolhouse.operators.spans import Span, fewest_spans, is_within
 
 _LABEL = re.compile(r"days_(\d{8})_(\d{8})")
 
 
 @dataclass(frozen=True)
 class Days:
-    """Spans of days that cover a timestamp column of some rows. A null counts as ``date.min``."""
+    """The sorted ``days`` of some rows, with null as ``date.min``, and spans of their counter."""
 
-    time: str
-    spans: Sequence[tuple[date, date]]
+    days: Sequence[date]
+    counter: str
+    spans: Sequence[Span]
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str) -> Self:
-        days = rows.select(column(time).cast("date")).distinct().collect()
-        return cls(time, day_spans([row[0] or date.min for row in days]))
+    def of(cls, rows: DataFrame, time: str, counter: str) -> Self:
+        by_day = rows.groupBy(column(time).cast("date"))
+        found = by_day.agg(F.min(column(counter)), F.max(column(counter))).collect()
+        spans = fewest_spans((low, high) for _, low, high in found if low is not None)
+        return cls(sorted(day or date.min for day, _, _ in found), counter, spans)
 
     @property
     def label(self) -> str:
         """The name for a load of such rows."""
-        days = [day.isoformat().replace("-", "") for day in chain.from_iterable(self.spans)]
-        return "_".join(["days", *days[:1], *days[-1:]])
+        ends = [*self.days[:1], *self.days[-1:]]
+        return "_".join(["days", *[day.isoformat().replace("-", "") for day in ends]])
 
     def may_be_in(self, load: str) -> bool:
         """Whether a load of this name can share a day. One without a label always can."""
@@ -47,21 +48,8 @@ class Days:
         if label is None:
             return True
         start, end = map(date.fromisoformat, label.groups())
-        return any(first <= end and start <= last for first, last in self.spans)
+        return any(start <= day <= end for day in self.days)
 
     def condition(self) -> Column:
-        """A filter that keeps all rows of these days, in a form that reaches the Parquet scan."""
-        time = quoted(self.time)
-        inside = [
-            f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"
-            for first, last in self.spans
-        ]
-        return F.expr(" OR ".join([f"{time} IS NULL", *inside]))
-
-
-def day_spans(days: Sequence[date], most: int = _MOST_SPANS) -> list[tuple[date, date]]:
-    """At most so many spans that together cover the days, leaving out the widest gaps."""
-    days = sorted(days)
-    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
-    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    return list(batched([*days[:1], *chain.from_iterable(widest), *days[-1:]], 2))
+        """A filter that keeps all copies of these rows, in a form that reaches the Parquet scan."""
+        return is_within(self.counter, self.spans)

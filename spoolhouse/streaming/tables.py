@@ -55,10 +55,10 @@ def enrich_arrivals(
 
     def handle(batch: Batch) -> None:
         rows = snake_case_columns(batch.rows).dropDuplicates(list(VERSION_ORDER))
-        days = Days.of(batch.rows, INGESTED_AT)
+        days = Days.of(snake_case_columns(batch.rows), INGESTED_AT, "row_version")
         if enriched.exists():
             nearby = enriched.read_labelled(days.may_be_in).where(days.condition())
             rows = unseen_rows(rows, nearby.select(*VERSION_ORDER))
-        enriched.append(lookups.enrich(rows), label=days.label)
+        enriched.append(lookups.enrich(rows).sortWithinPartitions(days.counter), label=days.label)
 
     return start(stream, checkpoint, handle, interval)

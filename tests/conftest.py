@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from spoolhouse.operators.enrich import FactorLookups
-from spoolhouse.plans.refresh import Lakehouse
+from spoolhouse.plans.lakehouse import Lakehouse
 from spoolhouse.session import build_session
 from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.control import control_frame

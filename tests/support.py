@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -8,9 +9,10 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.operators import joins
+from spoolhouse.sources.lake import LakeTable
 
 REGISTRY = """
     source_table string, destination_table string, load_type string, incremental_column string
@@ -53,6 +55,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards the list holds, for each stage of the block, the rows that it read from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
+def unlisted_folders(table: LakeTable) -> list[Path]:
+    """The table's data folders of which its current version reads nothing."""
+    listed = {path.split("/")[1] for path in table.version().paths}
+    return [path for path in Path(table.path, "data").iterdir() if path.name not in listed]
+
+
 def position(number: int) -> bytes:
     return number.to_bytes(10, "big")
 

@@ -71,8 +71,8 @@ def test_an_input_may_be_in_any_format(spark, tmp_path):
 def test_refresh_runs_every_load(house, settings_file, frame, capsys):
     house.catalog.replace("dbo.names", frame([("7-Pump_Hall",)], "part_model_name string"))
     assert main(["refresh", settings_file]) == 0
-    house.create_views()
-    assert house.spark.sql("SELECT * FROM fab_parts WHERE factored_diameter_inch > 0").count()
+    parts = house.spark.newSession().table(house.catalog.sql_name("dbo.fab_parts"))
+    assert parts.where("factored_diameter_inch > 0").count()
     assert house.replicas().table("dbo_JobCost").version().row_count
     assert rows_of(house.catalog.read("dbo.names")) == [("7-Pump_Hall", "Pump")]
 
@@ -80,6 +80,10 @@ def test_refresh_runs_every_load(house, settings_file, frame, capsys):
     assert main(["status", settings_file]) == 0
     assert "dbo_JobCost" in capsys.readouterr().out
 
+    assert main(["compact-log", settings_file, "2025-06-01"]) == 0
+    main(["report", "cdc_record_history", ".", "--stored-changes", settings_file])
+    assert "valid_from" in capsys.readouterr().out
+
 
 def test_stages_run_one_by_one_and_tell_failure_by_their_exit_code(house, settings_file):
     assert main(["validate", settings_file]) == 1
@@ -98,18 +102,16 @@ def test_a_stream_goes_on_where_it_stopped(spark, house, settings_file, tmp_path
     assert house.landing("ids").read().count() == 6
 
 
-def test_upkeep_commands(table, data_dir, capsys):
-    main(["adopt", table.path, str(data_dir / "sf0.001" / "raw_parts.parquet")])
-    main(["compact-landing", table.path])
-    main(["cluster", table.path, "Id"])
-    main(["restore", table.path, "1"])
-    sizes = [table.version(number).row_count for number in range(1, 5)]
-    assert sizes[0] == sizes[3] > sizes[1] == sizes[2]
+def test_upkeep_commands(spark, house, settings_file, data_dir):
+    main(["adopt", settings_file, "parts", str(data_dir / "sf0.001" / "raw_parts.parquet")])
+    adopted = house.catalog.read("dbo.raw__parts").count()
+    main(["compact-landing", settings_file, "parts"])
+    assert adopted > house.catalog.read("dbo.raw__parts").count() > 0
 
-    main(["history", table.path])
-    main(["unused", table.path, "--keep-versions", "1"])
-    printed = capsys.readouterr().out
-    assert f"version 4: {sizes[3]} rows" in printed and printed.count("/data/batch-") == 2
+    for size in (1, 2):
+        house.curated("parts").overwrite(spark.range(size))
+    main(["undo", settings_file, "parts"])
+    assert house.catalog.read("dbo.parts").count() == 1
 
 
 def test_reports_are_listed_and_written(spark, data_dir, tmp_path, capsys):

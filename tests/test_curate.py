@@ -5,14 +5,15 @@ from datetime import datetime
 import pytest
 
 from spoolhouse.operators.enrich import FDI, FactorLookups
-from spoolhouse.operators.merge import RowCounts
-from spoolhouse.plans.curate import curate, curate_parts, curate_table
+from spoolhouse.operators.merge import RowCounts, last_merge_effects
+from spoolhouse.plans.curate import curate, curate_table
 from spoolhouse.plans.ingest import is_from_last_load, land
+from spoolhouse.plans.refresh_log import REFRESH_LOG
 from spoolhouse.plans.registry import APPEND, MERGE, OVERWRITE, Entry
-from spoolhouse.plans.upkeep import compact_landing, last_sync_effects, undo_last_load
+from spoolhouse.plans.upkeep import compact_landing, undo_last_load
 from spoolhouse.sources.files import Folder
 from spoolhouse.sources.increments import FrameSource
-from tests.support import REGISTRY, rows_of, stopped_at
+from tests.support import REGISTRY, rows_of, scanned_rows, stopped_at
 
 SOURCE_COLUMNS = """
     Id int, RowVersion int, OutsideDiameter double, PartMaterialThickness double,
@@ -100,6 +101,39 @@ def test_a_full_reload_doubles_no_row(landing, table, frame, load_type):
     assert table.read().where(is_from_last_load(landing)).where("id IS NULL OR id = 2").count() == 2
 
 
+@pytest.mark.parametrize("load_type", [APPEND, MERGE])
+def test_a_source_that_gains_or_loses_a_column_doubles_no_row(landing, table, frame, load_type):
+    entry = Entry("Scans", "scans", load_type, ("Id",))
+    nights = [
+        ([(None, "cut")] * 2, "Id int, Status string"),
+        ([(None, "cut", minutes) for minutes in (5, 6, 7)], "Id int, Status string, Minutes int"),
+        ([(None, "cut", minutes) for minutes in range(5, 9)], "Id int, Status string, Minutes int"),
+        ([(None, minutes) for minutes in (5, 6, 7, 8)], "Id int, Minutes int"),
+    ]
+    for rows, columns in nights:
+        land(entry, FrameSource({"Scans": frame(rows, columns)}), landing)
+        curate_table(entry, landing, table)
+        assert table.version().row_count == len(rows)
+    assert rows_of(table.read(), "minutes") == [(None,), (None,), (7,), (8,)]
+
+
+@pytest.mark.parametrize("entry", [PARTS, Entry("Parts", "parts", OVERWRITE)])
+def test_an_emptied_source_empties_its_table(landing, table, frame, entry):
+    for rows in ([part(1, 1), part(None, 2)], []):
+        land(entry, FrameSource({"Parts": frame(rows, SOURCE_COLUMNS)}), landing, reload=True)
+        counts = curate_table(entry, landing, table)
+    assert counts == RowCounts(deleted=2) and table.read().isEmpty()
+
+
+def test_a_nightly_snapshot_reads_none_of_the_earlier_ones(spark, landing, table):
+    entry, source = Entry("Racks", "racks", OVERWRITE), FrameSource({"Racks": spark.range(1000)})
+    for _ in range(3):
+        with scanned_rows(spark) as scans:
+            land(entry, source, landing)
+            curate_table(entry, landing, table)
+    assert landing.version().row_count == 3000 and sum(scans) == 2000
+
+
 def test_overwrite_shows_only_the_newest_snapshot(landing, table, frame):
     entry = Entry("Assemblies", "assemblies", OVERWRITE)
     for names in ([(" old ",), ("gone",)], [(" new ",)]):
@@ -118,7 +152,7 @@ def test_a_run_reports_every_entry_and_logs_one_refresh(house, deliver, frame, l
         ("Unlanded", "unlanded", "append", None),
         ("Tools", "tools", "upsert", "Id"),
     ]
-    report = curate(frame(entries, REGISTRY), house.landing_folder, house.curated_folder, lookups)
+    report = curate(house, frame(entries, REGISTRY), lookups)
     shown = ["source", "status", "merge_key", "source_rows", "table_rows"]
     assert rows_of(report.to_frame(house.spark), *shown) == [
         ("Keyless", "failed", None, None, None),
@@ -126,24 +160,26 @@ def test_a_run_reports_every_entry_and_logs_one_refresh(house, deliver, frame, l
         ("Tools", "rejected", None, None, None),
         ("Unlanded", "skipped", None, None, None),
     ]
-    assert rows_of(house.refresh_log.read(), "source_name") == [("shop",)]
+    assert rows_of(house.catalog.read(REFRESH_LOG), "source_name") == [("shop",)]
     assert "wall bands overlap" in caplog.text
 
 
 def test_a_run_that_loads_nothing_logs_no_refresh(house, frame):
     registry = frame([("Unlanded", "unlanded", "append", None)], REGISTRY)
-    curate(registry, house.landing_folder, house.curated_folder)
-    assert not house.refresh_log.exists()
+    curate(house, registry)
+    assert not house.catalog.exists(REFRESH_LOG)
 
 
-def test_curating_given_parts_deletes_those_that_are_absent(deliver, landing, table, lookups):
+def test_parts_that_a_rewritten_landing_lacks_are_deleted(deliver, landing, table, lookups):
     deliver(1, part(1, 1), part(2, 2))
-    curate_parts(landing.read(), table, lookups)
-    assert curate_parts(landing.read().where("Id = 1"), table, lookups) == RowCounts(0, 1, 1)
-    effects = last_sync_effects(table, ["id"])
+    curate_table(PARTS, landing, table, lookups)
+    landing.overwrite(landing.read().where("Id = 1"))
+    assert curate_table(PARTS, landing, table, lookups) == RowCounts(0, 1, 1)
+    effects = last_merge_effects(table)
     assert rows_of(effects, "id", "merge_action") == [(1, "updated"), (2, "deleted")]
+    landing.overwrite(landing.read().drop("MaterialGroup"))
     with pytest.raises(ValueError, match="material_group"):
-        curate_parts(landing.read().drop("MaterialGroup"), table, lookups)
+        curate_table(PARTS, landing, table, lookups)
 
 
 def test_an_undone_load_is_picked_up_again_by_the_next_run(deliver, landing, table):
@@ -159,6 +195,20 @@ def test_an_undone_load_is_picked_up_again_by_the_next_run(deliver, landing, tab
     assert curate_table(PARTS, landing, table) == RowCounts(inserted=1, updated=1)
 
 
+def test_each_undo_goes_one_load_further_back(spark, table):
+    def undo() -> int:
+        undo_last_load(table, version="id")
+        return table.version().row_count
+
+    for size in (1, 2, 3):
+        table.overwrite(spark.range(size))
+    assert undo() == 2
+    table.overwrite(spark.range(4))
+    assert [undo(), undo()] == [2, 1]
+    with pytest.raises(ValueError):
+        undo()
+
+
 def test_compaction_keeps_each_version_as_it_first_landed(deliver, landing):
     deliver(1, part(1, 1), part(1, 1), part(None, 2))
     deliver(2, part(1, 1), part(1, 3))
@@ -174,7 +224,7 @@ def test_compaction_keeps_each_version_as_it_first_landed(deliver, landing):
 
 def test_compaction_keeps_a_full_reload_whole(landing, table, frame):
     for rows in ([part(1, 1), part(2, 2)], [part(1, 1)]):
-        land(PARTS, FrameSource({"Parts": frame(rows, SOURCE_COLUMNS)}), landing, reload=True)
-    compact_landing(landing)
+        land(PARTS, FrameSource({"Parts": frame(rows * 2, SOURCE_COLUMNS)}), landing, reload=True)
+    assert rows_of(compact_landing(landing), "Id", "copies_removed") == [(1, 1), (1, 1), (2, 1)]
     curate_table(PARTS, landing, table)
     assert rows_of(table.read(), "id") == [(1,)]

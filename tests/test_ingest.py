@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from spoolhouse.plans.ingest import ingest, is_from_last_load, land, trace_loads
-from spoolhouse.plans.registry import Entry, read_entries
+from spoolhouse.plans.registry import Entry, read_entries, validate_registry
 from spoolhouse.plans.runs import Run, RunFailed
 from spoolhouse.sources.files import Folder
 from spoolhouse.sources.folders import FolderSource
 from spoolhouse.sources.increments import FrameSource, Increment
-from tests.support import plan_of, rows_of, stopped_at
+from tests.support import plan_of, rows_of, scanned_rows, stopped_at
 
 REGISTRY = "source_table string, destination_table string, incremental_column string"
 PARTS = "Id int, RowVersion int, ModifiedDt timestamp_ntz"
@@ -47,6 +47,24 @@ def test_a_lookback_recovers_what_the_mark_loses_and_lands_no_version_twice(tabl
     assert land(entry, later, table).row_count == 0
 
 
+def test_a_lookback_reads_only_the_recent_loads_of_the_landing(spark, table):
+    entry = Entry("Parts", "parts", mark_column="ModifiedDt", lookback=timedelta(minutes=5))
+    edited = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, int(id)) AS ModifiedDt"
+    for night in range(1, 6):
+        rows = spark.range(night * 1000).selectExpr("id AS Id", "id AS RowVersion", edited)
+        source = FrameSource({"Parts": spark.createDataFrame(rows.toArrow(), rows.schema)})
+        with scanned_rows(spark) as scans:
+            assert land(entry, source, table).row_count == 1000
+    assert max(scans) == 2000
+
+
+def test_a_lookback_in_days_on_a_number_is_rejected_before_the_first_load(house, frame, source):
+    registry = frame([("Parts", "parts", "RowVersion", 7)], f"{REGISTRY}, lookback_days int")
+    assert not validate_registry(registry, source([])).first().is_valid
+    [outcome] = ingest(house, registry, source([(1, 1, MARK)])).outcomes
+    assert outcome.status == "rejected" and not house.landing("parts").exists()
+
+
 def test_load_times_rise_in_a_landing_whose_times_have_a_zone_and_lie_ahead(spark, table, source):
     table.overwrite(spark.sql("SELECT 1 AS Id, TIMESTAMP '2999-01-01 00:00:00' AS ingested_at"))
     land(Entry("Parts", "parts", mark_column="Id"), source([(2,)], "Id int"), table)
@@ -80,7 +98,7 @@ def test_every_entry_is_reported_and_an_unreadable_landing_fails_alone(house, fr
     foreign.parent.mkdir(parents=True)
     foreign.touch()
 
-    report = ingest(registry, FrameSource(tables), house.landing_folder)
+    report = ingest(house, registry, FrameSource(tables))
     assert {outcome.source: (outcome.status, outcome.inserted) for outcome in report.outcomes} == {
         "Good": ("loaded", 1),
         "Broken": ("failed", None),
@@ -96,11 +114,11 @@ def test_every_entry_is_reported_and_an_unreadable_landing_fails_alone(house, fr
 def test_a_restarted_run_does_not_reload_a_table_without_a_mark_again(house, frame, source):
     registry, parts = frame([("Parts", "parts", None)], REGISTRY), source([(1, 1, MARK)])
     with stopped_at(Run, "close"):
-        ingest(registry, parts, house.landing_folder)
-    ingest(registry, parts, house.landing_folder)
+        ingest(house, registry, parts)
+    ingest(house, registry, parts)
     assert house.landing("parts").read().count() == 1
 
-    ingest(registry, parts, house.landing_folder)
+    ingest(house, registry, parts)
     assert house.landing("parts").read().select("ingested_at").distinct().count() == 2
 
 

@@ -5,14 +5,13 @@ import pytest
 from spoolhouse.operators.merge import (
     MergeRule,
     RowCounts,
+    last_merge_effects,
     merge_into,
-    merge_with_audit,
     resolve_key,
 )
-from spoolhouse.plans.upkeep import cluster_by_key
 from spoolhouse.sources.files import Folder
 from spoolhouse.sources.lake import LakeTable
-from tests.support import rows_of, stopped_at
+from tests.support import rows_of, scanned_rows, stopped_at
 
 COLUMNS = "id int, version int, text string"
 STORED = [(None, 1, "stray"), (1, 5, "one"), (2, 5, "two")]
@@ -43,10 +42,10 @@ def test_only_newer_ignores_old_and_equal_versions(target, frame):
 def test_a_full_snapshot_deletes_orphans_and_brings_its_columns(target, frame):
     rule = MergeRule(["id"], full_snapshot=True)
     source = frame([("H1", 1), ("H3", 3)], "heat string, ID int")
-    counts, audit = merge_with_audit(target, source, rule)
+    counts = merge_into(target, source, rule)
     assert counts == RowCounts(inserted=1, updated=1, deleted=2)
     actions = [(None, "deleted"), (1, "updated"), (2, "deleted"), (3, "inserted")]
-    assert rows_of(audit, "id", "merge_action") == actions
+    assert rows_of(last_merge_effects(target), "id", "merge_action") == actions
 
     expected = [(1, 5, "one", "H1"), (3, None, None, "H3")]
     assert rows_of(target.read()) == expected and target.version().row_count == 2
@@ -77,21 +76,50 @@ def test_a_key_may_be_all_columns_with_any_names(table, frame):
     assert merge_into(table, frame([(1, 2), (1, None)], columns), rule) == RowCounts(1, 1, 0)
 
 
-def test_a_large_table_keeps_the_files_without_a_match(spark, tmp_path, frame):
-    table = LakeTable(spark, str(tmp_path / "a table"))
-    table.overwrite(frame([(key, 1, "old") for key in [None, *range(400)]], COLUMNS))
-    cluster_by_key(table, ["id"], files=4)
-    before = set(table.read().inputFiles())
-
-    source = frame([(399, 2, "new", 1), (400, 2, "new", 1)], f"{COLUMNS}, extra int")
-    assert merge_into(table, source, MergeRule(["id"]), small_table_rows=10) == RowCounts(1, 1, 0)
-    assert len(before & set(table.read().inputFiles())) == 3
-    assert table.version().row_count == table.read().count() == 402
-    assert rows_of(table.read().where("extra = 1"), "id") == [(399,), (400,)]
-
-    only_new = frame([(500, 1, "new")], COLUMNS)
-    assert merge_into(table, only_new, MergeRule(["id"]), small_table_rows=10) == RowCounts(1)
-    assert table.version().row_count == table.read().count() == 403
+@pytest.mark.parametrize("after_snapshot", [False, True])
+def test_a_narrow_update_neither_reads_nor_rewrites_other_ranges(spark, tmp_path, after_snapshot):
+    table, rule = LakeTable(spark, str(tmp_path / "a table")), MergeRule(["id"])
+    everything = spark.range(-1, 100_000).selectExpr("nullif(id, -1) AS id", "'old' AS text")
+    merge_into(table, everything, rule)
+    if after_snapshot:
+        merge_into(table, everything, MergeRule(["id"], full_snapshot=True))
+    before = set(table.version().paths)
+
+    source = spark.range(99_951, 100_001).selectExpr("id", "'new' AS text", "1 AS extra")
+    with scanned_rows(spark) as scans:
+        assert merge_into(table, source, rule) == RowCounts(1, 49, 0)
+    assert 50 < max(scans) < 25_000
+    assert len(before) > 6 and len(before - set(table.version().paths)) == 1
+    assert table.version().row_count == table.read().count() == 100_002
+    assert rows_of(table.read().where("extra = 1"), "id") == rows_of(source, "id")
+    actions = rows_of(last_merge_effects(table).groupBy("merge_action").count())
+    assert actions == [("inserted", 1), ("kept", 99_952), ("updated", 49)]
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        ["id - 5000"],
+        ["concat('pièce \"', id)"],
+        ["id % 2 = 0", "id / 8"],
+        ["timestamp_seconds(id * 900)", "binary(string(id))"],
+    ],
+)
+def test_ranges_are_cut_as_a_table_grows_and_no_key_is_doubled(spark, table, key):
+    names, expected = [f"key{number}" for number in range(len(key))], {}
+    for batch, ids in enumerate([range(3000), range(2500, 12_000), range(0, 13_000, 7)]):
+        rows = spark.range(ids.start, ids.stop, ids.step).selectExpr(*key, "id", str(batch))
+        merge_into(table, rows.toDF(*names, "id", "batch"), MergeRule(names))
+        expected |= dict.fromkeys(ids, batch)
+    assert rows_of(table.read(), "id", "batch") == sorted(expected.items())
+    assert len(table.version().paths) > 6
+
+
+def test_rows_that_something_else_appended_are_matched_too(spark, table):
+    merge_into(table, spark.range(5000), MergeRule(["id"]))
+    table.append(spark.range(-3, 0))
+    assert merge_into(table, spark.range(-4, 0), MergeRule(["id"])) == RowCounts(1, 3, 0)
+    assert table.version().row_count == table.read().count() == 5004
 
 
 def test_the_key_is_the_given_name_then_its_snake_case_then_id():

@@ -1,7 +1,7 @@
 """Streaming jobs, each stopped in the middle of a batch and resumed from its saved progress."""
 
 import os
-from datetime import date, datetime
+from datetime import datetime
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,14 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spoolhouse.operators.enrich import FDI
+from spoolhouse.operators.spans import fewest_spans
 from spoolhouse.plans.capture_tables import stored_changes
+from spoolhouse.plans.compaction import compact_changes
+from spoolhouse.plans.refresh import ChangeLoads, refresh
+from spoolhouse.plans.replicas import live_records
 from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.lake import LakeTable
 from spoolhouse.streaming import changes, tables
 from spoolhouse.streaming.batches import Batch, read_arrivals
-from spoolhouse.streaming.days import Days, day_spans
+from spoolhouse.streaming.days import Days
 from tests.feeds import CHANGE_COLUMNS, COSTS, DELETE, PAY, UPDATE, change, feed_of
-from tests.support import position, rows_of, stopped_at
+from tests.support import position, rows_of, scanned_rows, stopped_at
 
 PART_COLUMNS = """
     Id int, RowVersion int, ingested_at timestamp_ntz, OutsideDiameter double,
@@ -70,31 +74,40 @@ def test_a_replayed_batch_is_not_appended_again(spark, table):
     assert table.read().count() == 3
 
 
-def test_day_spans_leave_out_the_widest_gaps():
-    def spans(days, most):
-        found = day_spans([date(2025, 1, day) for day in days], most)
-        return [(first.day, last.day) for first, last in found]
-
-    assert spans([], 2) == []
-    assert spans([9, 1, 2, 4, 30], 9) == [(1, 2), (4, 4), (9, 9), (30, 30)]
-    assert spans([9, 1, 2, 4, 30], 2) == [(1, 9), (30, 30)]
+def test_spans_leave_out_the_widest_gaps():
+    spans = [(9, 9), (1, 2), (2, 2), (4, 4), (30, 30)]
+    assert fewest_spans([], 2) == []
+    assert fewest_spans(spans, 9) == [(1, 2), (4, 4), (9, 9), (30, 30)]
+    assert fewest_spans(spans, 2) == [(1, 9), (30, 30)]
+    assert fewest_spans([*spans, (0, 20)], 9) == [(0, 20), (30, 30)]
 
 
 def test_a_batch_opens_only_the_loads_that_share_a_day_with_it(table, frame):
     def on_days(*days: int | None):
-        times = [day and datetime(2025, 1, day, 23, 59, 59) for day in days]
-        return frame(zip(times), "at timestamp_ntz")
+        rows = [(day and datetime(2025, 1, day, 23, 59, 59), day or 0) for day in days]
+        return frame(rows, "at timestamp_ntz, counter int")
 
     for rows in (on_days(1, 3), on_days(10), on_days(20, 21), on_days(None)):
-        table.append(rows, label=Days.of(rows, "at").label)
+        table.append(rows, label=Days.of(rows, "at", "counter").label)
     table.append(on_days(30))
 
-    days = Days.of(on_days(None, 3, 20), "at")
+    days = Days.of(on_days(None, 3, 20), "at", "counter")
     opened = table.read_labelled(days.may_be_in)
     assert rows_of(opened) == rows_of(on_days(None, 1, 3, 20, 21, 30))
     assert rows_of(opened.where(days.condition())) == rows_of(on_days(None, 3, 20))
 
 
+@pytest.mark.parametrize("counter", ["id", "unhex(lpad(hex(id), 20, '0'))"])
+def test_a_late_row_makes_a_batch_read_only_its_own_stretch_of_a_load(spark, table, counter):
+    at = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, int(id)) AS at"
+    history = spark.range(400_000, numPartitions=1).selectExpr("id", at, f"{counter} AS counter")
+    table.append(history)
+    days = Days.of(history.where("id = 7 OR id >= 399990"), "at", "counter")
+    with scanned_rows(spark) as scans:
+        assert len(table.read().where(days.condition()).collect()) == 11
+    assert sum(scans) <= 50_000
+
+
 def test_late_versions_never_win_and_keyless_rows_are_set_aside(job_on_inbox, house, table):
     quarantine = house.curated("quarantine")
     run = job_on_inbox(PART_COLUMNS, tables.merge_arrivals, table, quarantine)
@@ -130,6 +143,25 @@ def test_a_stop_between_two_destinations_loses_and_doubles_nothing(job_on_inbox,
     ]
 
 
+def test_a_stream_and_capture_share_a_table_without_doubling_a_change(job_on_inbox, house):
+    log = [change("costs", day, UPDATE, record=day // 2, cents=day) for day in range(10, 15)]
+    instances = feed_of(house.spark, []).instances
+    stream = job_on_inbox(CHANGE_COLUMNS, changes.fan_out_changes, instances, house.catalog)
+
+    def capture_and_list(count: int) -> list[int]:
+        loads = ChangeLoads(feed_of(house.spark, log[:count]), replicate=True)
+        refresh(house, changes=loads).raise_if_failed()
+        return [cents for (cents,) in rows_of(house.catalog.read(COSTS), "AmountCents")]
+
+    stream(log[:2])
+    assert capture_and_list(3) == [10, 11, 12]
+    compact_changes(house.catalog, house.replicas()).raise_if_failed()
+    stream(log)
+    assert capture_and_list(4) == [11, 12, 13, 14]
+    replica = live_records(house.replicas().table("costs"))
+    assert rows_of(replica, "record_id", "amount_cents") == [(5, 11), (6, 13), (7, 14)]
+
+
 def test_a_late_change_does_not_revive_a_deleted_record(job_on_inbox, table):
     run = job_on_inbox(CHANGE_COLUMNS, changes.replicate_changes, table)
     run([change("costs", 5, DELETE)])

@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from spoolhouse.operators.merge import MergeRule, merge_into
+from spoolhouse.plans.cleanup import clean_name_table
+from spoolhouse.sources.catalog import Catalog
 from spoolhouse.sources.files import Folder
 from spoolhouse.sources.lake import LakeTable, UnreadableTable
 from spoolhouse.sources.schemas import SchemaConflict
 from spoolhouse.sources.scratch import Scratch, shared_folder
 from spoolhouse.sources.written import write_rows, write_split
-from tests.support import rows_of, stopped_at
+from tests.support import rows_of, stopped_at, unlisted_folders
 
 
 def test_append_matches_columns_by_name_and_adds_new_ones(table, frame):
@@ -26,7 +29,7 @@ def test_an_incompatible_column_is_refused_before_anything_is_written(table, fra
     table.append(frame([(1,)], "id int"))
     with pytest.raises(SchemaConflict, match="id is stored as int"):
         table.append(frame([("1",)], "id string"))
-    assert table.version().number == 1 and not table.unused_folders(1)
+    assert table.version().number == 1 and not unlisted_folders(table)
 
 
 def test_an_empty_batch_adds_nothing_but_new_columns(table, frame):
@@ -34,7 +37,7 @@ def test_an_empty_batch_adds_nothing_but_new_columns(table, frame):
     assert table.append(frame([], "id int")) == 0
     assert table.version().number == 1
     table.append(frame([], "id int, extra string"))
-    assert rows_of(table.read()) == [(1, None)] and not table.unused_folders(1)
+    assert rows_of(table.read()) == [(1, None)] and not unlisted_folders(table)
 
 
 def test_a_stopped_or_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -56,7 +59,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_itself(spar
     table.overwrite(earlier_reader.select((F.col("id") + 10).alias("moved")))
     assert rows_of(earlier_reader) == [(0,), (1,)]
     assert rows_of(table.read()) == [(10,), (11,)]
-    assert len(table.unused_folders(1)) == 1 and not table.unused_folders(2)
+    assert len(unlisted_folders(table)) == 1
 
 
 def test_a_version_is_never_published_twice(spark, tmp_path):
@@ -124,7 +127,7 @@ def test_split_rows_join_catalog_tables_as_loads(spark, catalog, frame):
     assert {owner: found.row_count for owner, found in files.items()} == {"a/b=é": 2, "plain": 1}
     assert spark.read.parquet(files["plain"].path).columns == ["odd name", "memo"]
 
-    catalog.attach("dbo.Time Card", files["a/b=é"].without_nulls(["memo"]), "it's 1/2")
+    catalog.attach("dbo.Time Card", files["a/b=é"].hiding(["memo"]), "it's 1/2")
     assert catalog.read("dbo.Time Card").columns == ["odd name", "load_id"]
     catalog.attach("dbo.Time Card", files["plain"], "second")
     assert catalog.load_ids("dbo.Time Card") == ["it's 1/2", "second"]
@@ -144,6 +147,51 @@ def test_a_partitioned_catalog_table_is_not_replaced(spark, catalog):
         catalog.replace("dbo.loads", spark.range(2))
 
 
+def test_a_partitioned_table_is_cleaned_in_place_even_after_a_stop(spark, catalog, frame):
+    rows = [("7-Pump", 1, "a/b=c"), ("7-Pump", 1, "a/b=c"), ("XX Rack", None, "x"), (None, 2, None)]
+    catalog.replace("dbo.other", spark.range(1))
+    names = frame(rows, "part_model_name string, year int, `site name` string")
+    names.write.saveAsTable(catalog.sql_name("dbo.names"), partitionBy=["year", "site name"])
+    partitions = rows_of(spark.sql(f"SHOW PARTITIONS {catalog.sql_name('dbo.names')}"))
+
+    with stopped_at(Catalog, "_alter", call=3):
+        clean_name_table(catalog, "dbo.names")
+    assert rows_of(catalog.read("dbo.names"), *names.columns) == rows_of(names)
+    for _ in range(2):
+        assert clean_name_table(catalog, "dbo.names") == 4
+        cleaned = rows_of(catalog.read("dbo.names"), "part_model_name_cleaned", *names.columns)
+        assert cleaned == [(None, *rows[3]), *[("Pump", *rows[0])] * 2, ("Rack", *rows[2])]
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {catalog.sql_name('dbo.names')}")) == partitions
+
+
+def test_a_catalog_name_follows_every_kind_of_write(spark, house, frame, tmp_path):
+    table, reader = house.curated("fab parts"), spark.newSession()
+    spark.range(3).write.parquet(str(tmp_path / "plain"))
+    writes = [
+        lambda: table.adopt(str(tmp_path / "plain")),
+        lambda: table.append(spark.range(3, 5)),
+        lambda: table.append(frame([(9, "H7")], "id long, `heat no.` string")),
+        lambda: merge_into(table, spark.range(4, 7), MergeRule(["id"])),
+        lambda: table.overwrite(frame([], "other string")),
+        lambda: table.restore(2),
+    ]
+    for write in writes:
+        write()
+        seen = reader.sql(f"SELECT * FROM {house.catalog.sql_name('dbo.fab parts')}")
+        assert (seen.dtypes, rows_of(seen)) == (table.read().dtypes, rows_of(table.read()))
+    assert len(house.catalog.table_names("dbo_files", "*")) == 3
+
+
+def test_a_stop_leaves_the_name_on_the_old_version_until_it_is_announced(spark, house):
+    table = house.curated("parts")
+    table.overwrite(spark.range(2))
+    with stopped_at(Catalog, "define_view"):
+        table.overwrite(spark.range(5))
+    assert house.catalog.read("dbo.parts").count() == 2
+    table.announce()
+    assert house.catalog.read("dbo.parts").count() == 5
+
+
 def test_scratch_is_inside_the_shared_folder_and_removes_only_itself(spark):
     with Scratch(spark, "test") as scratch:
         assert scratch.store(spark.range(3)).count() == 3
