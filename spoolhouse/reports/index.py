@@ -2,7 +2,17 @@
 
 from spoolhouse.models import material, thickness
 from spoolhouse.plans import quarantine
-from spoolhouse.reports import capture, history, inches, landing, lookups, names, quality, sizing
+from spoolhouse.reports import (
+    capture,
+    history,
+    inches,
+    landing,
+    lookups,
+    names,
+    quality,
+    sizing,
+    snapshots,
+)
 
 REPORTS = {
     report.__name__: report
@@ -48,6 +58,7 @@ REPORTS = {
         history.cdc_month_end_balances,
         history.cdc_record_history,
         history.cdc_sequence_faults,
+        snapshots.cdc_snapshot_reconcile,
         sizing.approx_distinct_keys,
         sizing.approx_ingest_lag,
         sizing.cdc_hot_records,

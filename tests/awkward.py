@@ -30,6 +30,17 @@ _PART = {
     "RowVersion": _LONG,
 }
 
+_RECORD = {
+    "RecordId": _LONG,
+    "JobNo": _TEXT,
+    "CostCode": _TEXT,
+    "DocStatus": _TEXT,
+    "AmountCents": _LONG,
+    "Units": _REAL,
+    "PostedDt": _TIME,
+    "Memo": _TEXT,
+}
+
 SCHEMAS = {
     "table_registry": dict.fromkeys(
         "source_table destination_table load_type incremental_column watermark_column".split(),
@@ -76,15 +87,9 @@ SCHEMAS = {
         "operation": pa.int32(),
         "update_mask": pa.binary(),
         "commit_time": _TIME,
-        "RecordId": _LONG,
-        "JobNo": _TEXT,
-        "CostCode": _TEXT,
-        "DocStatus": _TEXT,
-        "AmountCents": _LONG,
-        "Units": _REAL,
-        "PostedDt": _TIME,
-        "Memo": _TEXT,
+        **_RECORD,
     },
+    "cdc_snapshots": {"capture_instance": _TEXT, "snapshot_lsn": pa.binary(), **_RECORD},
 }
 
 # Ids beyond what a double holds exactly, and positions on both sides of a byte's sign bit.
@@ -234,7 +239,18 @@ def _accounting_tables(draw: random.Random) -> dict[str, list[tuple]]:
     ]
     malformed = [None, "", "0xff", "0x" + "f" * 20 + "\n", "0x" + "g" * 20]
     marks += [(name, text, None) for name in ("dbo_Cost", "dbo_Cost_v2") for text in malformed]
-    return {
-        "cdc_changes": _with_copies(draw, [change(*key) for key in keys]),
-        "cdc_watermarks": marks,
-    }
+    changes = _with_copies(draw, [change(*key) for key in keys])
+    snapshots = _snapshots(draw, changes)
+    return {"cdc_changes": changes, "cdc_watermarks": marks, "cdc_snapshots": snapshots}
+
+
+def _snapshots(draw: random.Random, changes: list[tuple]) -> list[tuple]:
+    """The states that the log leads to, had each snapshot missed a tenth of the changes."""
+    taken = {"dbo_Cost": [3, 15, 16, 38], "dbo_Cost_v3": [9, 30], "Pay_Card": [0, 22], "gone": [7]}
+    in_order, rows = sorted(set(changes), key=lambda row: (row[1], row[3], row[4], row[0])), []
+    for instance, numbers in taken.items():
+        for at in (_POSITIONS[number] for number in numbers):
+            seen = (row for row in in_order if row[0] == instance and row[1] <= at)
+            last = {row[7]: row for row in seen if draw.random() < 0.9}
+            rows += [(instance, at, *row[7:]) for row in last.values() if row[4] != 1]
+    return rows
