@@ -59,8 +59,8 @@ _BATCH_ROWS = 5000
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every ``.wacz`` file in a folder and below it."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.wacz", recursiveFileLookup=True)
-    return files.load(folder).select("path")
+    files = spark.read.options(pathGlobFilter="*.wacz", recursiveFileLookup=True)
+    return files.load(folder, "binaryFile").select("path")
 
 
 def read_index(packages: DataFrame) -> DataFrame:
@@ -102,13 +102,14 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     That is the record itself, or the one that a revisit refers to; null if that one is absent. The
     rows are stored on the way, so select only what you need first.
     """
-    stored, count = store(records.drop("original"))
+    stored, count, _ = store(records.drop("original"))
     is_revisit, values = F.col("record_type") == "revisit", F.struct(*columns)
     holders = stored.where(~is_revisit | F.isnull("record_type")).withColumn("original", values)
     by_id = holders.groupBy(F.col("record_id").alias("refers_to"))
     originals = by_id.agg(F.first("original").alias("original"))
-    revisits = salted_join(stored.where(is_revisit), originals, ["refers_to"], "left", row_count=count)
-    return holders.unionByName(revisits)
+    revisits = stored.where(is_revisit)
+    resolved = salted_join(revisits, originals, ["refers_to"], "left", row_count=count)
+    return holders.unionByName(resolved)
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:

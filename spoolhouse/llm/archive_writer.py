@@ -26,8 +26,11 @@ from spoolhouse.sources.scratch import Scratch
 PAGE_ID_HEADER = "Page-ID"
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_ARCHIVE, _INDEX, _PAGE_LIST = "archive/data.warc.gz", "indexes/index.cdxj", "pages/pages.jsonl"
+_PAGE_LIST_HEAD = {"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}
 # A package's index is sorted in memory.
 _RECORDS_PER_PACKAGE = 200_000
 _NOT_IN_URL = re.compile(r"[\x00-\x20\x7f]|^!")
@@ -85,32 +88,38 @@ def write_packages(
         repeated = store(counted.where("copies > 1").drop("copies"), scratch)
         marked = look_up(rows, repeated, ["digest"], spread_by=F.col("id"), how="left")
         marked = marked.withColumn("response_id", F.coalesce("response_id", "id"))
-        return store(marked.select(*_Page._fields).mapInArrow(write, "path string, records long")).rows
+        packages = marked.select(*_Page._fields).mapInArrow(write, "path string, records long")
+        return store(packages).rows
 
 
 def _write_package(pages: Iterator[_Page], location: str, date: str, package_bytes: int) -> int:
     """Write pages until they end or the package is full, and return how many it took."""
     system, path = locate(location)
     system.create_dir(posixpath.dirname(path))
-    lines, size, checksum = [], 0, hashlib.sha256()
+    lines, listed, size, checksum = [], [_PAGE_LIST_HEAD], 0, hashlib.sha256()
     with system.open_output_stream(path) as stream, zipfile.ZipFile(stream, "w") as package:
         with package.open(_ARCHIVE, "w", force_zip64=True) as archive:
             for page in pages:
-                record, line = _record_and_index_line(page, date, offset=size)
+                url = _NOT_IN_URL.sub(lambda found: quote(found[0]), page.url) or "about:blank"
+                record, line = _record_and_index_line(page, url, date, offset=size)
                 size += archive.write(record)
                 checksum.update(record)
                 lines.append(line)
+                listed.append({"url": url, "ts": date})
                 if size >= package_bytes or len(lines) == _RECORDS_PER_PACKAGE:
                     break
-        index = "".join(sorted(lines)).encode()
-        package.writestr(_INDEX, index, zipfile.ZIP_DEFLATED, compresslevel=1)
-        members = [(_ARCHIVE, size, checksum), (_INDEX, len(index), hashlib.sha256(index))]
+
+        members = [(_ARCHIVE, size, checksum)]
+        texts = {_INDEX: sorted(lines), _PAGE_LIST: (f"{json.dumps(page)}\n" for page in listed)}
+        for name, text in texts.items():
+            content = "".join(text).encode()
+            package.writestr(name, content, zipfile.ZIP_DEFLATED, compresslevel=1)
+            members.append((name, len(content), hashlib.sha256(content)))
         package.writestr("datapackage.json", _description(members, date))
     return len(lines)
 
 
-def _record_and_index_line(page: _Page, date: str, offset: int) -> tuple[bytes, str]:
-    url = _NOT_IN_URL.sub(lambda found: quote(found[0]), page.url) or "about:blank"
+def _record_and_index_line(page: _Page, url: str, date: str, offset: int) -> tuple[bytes, str]:
     digest, revisits = f"sha1:{warc.payload_digest(page.payload)}", page.id != page.response_id
 
     def record_id(page_id: int | None) -> str:

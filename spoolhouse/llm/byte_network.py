@@ -63,7 +63,9 @@ def logits_of(weights: Weights, chunks: np.ndarray, firsts: np.ndarray) -> np.nd
     return _combine(weights, pooled + weights["filter_bias"], firsts)[-1]
 
 
-def train(chunks: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> Weights:
+def train(
+    chunks: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: int, seed: int
+) -> Weights:
     """Minimise the cross-entropy over batches in which both labels are equally common."""
     weights, random = initial_weights(seed), np.random.default_rng(seed)
     optimiser = Adam(weights, rate=0.01, steps=steps, decay=0.02)
@@ -99,7 +101,8 @@ def gradients_of(
     peak_bytes = chunks[rows[:, :, None], _STRIDE * peaks[:, :, None] + np.arange(_WIDTH)]
     taps = np.arange(_FILTERS * _WIDTH).reshape(_FILTERS, _WIDTH)
     shares = np.repeat(by_pooled.ravel(), _WIDTH)
-    by_tap = np.bincount((256 * taps + peak_bytes).ravel(), shares, 256 * taps.size).reshape(-1, 256)
+    cells = (256 * taps + peak_bytes).ravel()
+    by_tap = np.bincount(cells, shares, 256 * taps.size).reshape(-1, 256)
     return {
         "embeddings": by_tap.T @ weights["filters"].T.reshape(-1, _EMBEDDING),
         "filters": (by_tap @ weights["embeddings"]).reshape(_FILTERS, -1).T,

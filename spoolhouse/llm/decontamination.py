@@ -26,8 +26,6 @@ from spoolhouse.llm.frames import Stored, filter_by_keys, look_up, store, whole_
 from spoolhouse.llm.shingles import SHINGLE_WORDS, let, plain_words, shingle_hashes, shingle_texts
 from spoolhouse.sources.scratch import Scratch
 
-MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
-
 # A size partition's upper bound, relative to that of the partition below it.
 _PARTITION_GROWTH = 1.25
 # Signature hashes beyond those that a document may lack. Chance phrases rarely hit that many.
@@ -69,18 +67,18 @@ class ContainmentSearch:
         return F.struct(column(self.id_column).alias("id"), checksum.alias("checksum"))
 
     def _search(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        texts = documents.select(self._key().alias("key"), whole_text(self.text_column).alias("text"))
-        items = store(self._describe_items(benchmark)).rows
+        text = whole_text(self.text_column).alias("text")
+        texts = documents.select(self._key().alias("key"), text)
+        items, item_count, _ = store(self._describe_items(benchmark))
         totals = items.agg(F.max(F.array_max("signature")), F.sum(F.octet_length("item_text")))
         reach, item_bytes = (total or 0 for total in totals.first())
 
         candidates = self._candidates(texts, items, reach).rows
-        wordings = items.select("item", "item_id", "item_text")
-        if item_bytes <= MAX_BROADCAST_TEXT_BYTES:
-            wordings = F.broadcast(wordings)
+        wordings = Stored(items.select("item", "item_id", "item_text"), item_count, item_bytes)
         suspects = store(candidates.select("key").distinct())
         suspect_texts = filter_by_keys(texts, F.col("key"), suspects, keep=True).distinct()
-        return self._verify(suspect_texts.join(candidates, "key").join(wordings, "item"))
+        pairs = suspect_texts.join(candidates, "key")
+        return self._verify(look_up(pairs, wordings, ["item"], spread_by=F.col("key")))
 
     def _describe_items(self, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select("item_id", whole_text("text").alias("item_text")).distinct()
@@ -97,7 +95,7 @@ class ContainmentSearch:
 
     def _candidates(self, texts: DataFrame, items: DataFrame, reach: int) -> Stored:
         """Rows ``(key, item)`` for the pairs whose signatures share enough hashes."""
-        signature = let(self._sorted_hashes(F.col("text")), lambda hashes: _signature(hashes, reach))
+        signature = let(self._sorted_hashes(F.col("text")), lambda own: _signature(own, reach))
         probes = texts.select("key", F.explode(signature).alias("hash"))
         entries = items.select("item", "hits_needed", F.explode("signature").alias("hash"))
         with Scratch(texts.sparkSession, "benchmark") as scratch:

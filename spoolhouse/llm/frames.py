@@ -11,8 +11,8 @@ from spoolhouse.functions.identifiers import column, find_column
 from spoolhouse.sources.control import rows_if_few
 from spoolhouse.sources.scratch import Scratch
 
-# Only tables of a few numbers or digests per row are broadcast, so this also bounds their bytes.
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 MAX_LABELS = 1000
 
 _SALTS = 16
@@ -21,14 +21,18 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Stored(NamedTuple):
-    """A working table in the shared checkpoint folder."""
+    """A working table in the shared checkpoint folder.
+
+    One that is used in a join has a few numbers or digests per row, or else states ``text_bytes``.
+    """
 
     rows: DataFrame
     row_count: int
+    text_bytes: int = 0
 
     @property
     def is_small(self) -> bool:
-        return self.row_count <= MAX_BROADCAST_ROWS
+        return self.row_count <= MAX_BROADCAST_ROWS and self.text_bytes <= MAX_BROADCAST_TEXT_BYTES
 
     def as_build_side(self) -> DataFrame:
         """The rows, for a join in which the other side's long texts should not be sorted."""
@@ -80,7 +84,7 @@ def with_fields(rows: DataFrame, record: Column, fields: Sequence[str]) -> DataF
 def look_up(
     rows: DataFrame, table: Stored, keys: Sequence[str], spread_by: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join with a narrow table: by broadcast if it is small, else with every key salted.
+    """Join with a stored table: by broadcast if it is small, else with every key salted.
 
     ``spread_by`` is any value that differs between the rows of one key. What is still too large
     after salting is split further by adaptive execution.

@@ -31,7 +31,7 @@ _SET_WEIGHT = 256
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Links documents whose sets of shingles have at least ``min_percent`` of their union in common.
+    """Links documents whose sets of shingles share at least ``min_percent`` of their union.
 
     Words lie between ASCII white space and have A-Z in lower case. A text of fewer than
     ``shingle_words`` words is one shingle. One that is null or has no word links with nothing. Ids
@@ -97,7 +97,8 @@ class JaccardJoin:
         quarter = F.floor(F.size("shingles") / 4).cast("int")
         middle = F.slice("shingles", quarter + 1, F.size("shingles") - 2 * quarter)
         home = F.array_min(F.transform(middle, lambda shingle: F.xxhash64(shingle)))
-        return sets.withColumns({"home": home, "weight": F.size("shingles").cast("long") + _SET_WEIGHT})
+        weight = F.size("shingles").cast("long") + _SET_WEIGHT
+        return sets.withColumns({"home": home, "weight": weight})
 
     def _place(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Add each set's ``block``. The parts of a crowded home get the highest numbers."""
@@ -123,7 +124,9 @@ class JaccardJoin:
             F.max("weight").alias("weight"),
             F.collect_list("set").alias("sets"),
         )
-        hosts = lists.selectExpr("shingle", "block AS host", "size AS host_size", "reach AS host_reach")
+        hosts = lists.selectExpr(
+            "shingle", "block AS host", "size AS host_size", "reach AS host_reach"
+        )
         return (
             lists.join(hosts, "shingle")
             .where("block < host AND size <= host_reach AND host_size <= reach")
@@ -142,8 +145,8 @@ class JaccardJoin:
         residents = with_shifts(placed.withColumn("host", F.col("block")))
         residents = residents.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
         visitors = with_shifts(visits.drop("weight"))
-        visitors = visitors.withColumn("shift", F.expr("pmod(hash(set), shifts)")).join(placed, "set")
-        return residents.unionByName(visitors).drop("shifts", "weight")
+        visitors = visitors.withColumn("shift", F.expr("pmod(hash(set), shifts)"))
+        return residents.unionByName(visitors.join(placed, "set")).drop("shifts", "weight")
 
     def _overweight(self, rows: DataFrame, key: str, name: str, scratch: Scratch) -> Stored:
         """The keys whose rows weigh more than one block, and how many blocks' weight they have."""
@@ -158,8 +161,8 @@ def _join_blocks(tasks: DataFrame, percent: int) -> DataFrame:
         visiting = rows["block"].to_numpy() != rows["host"].to_numpy()
         rows = rows.take(np.lexsort((rows["set"].to_numpy(), rows["home"].to_numpy(), visiting)))
         names, sizes, copies = (rows[name].to_numpy() for name in ("set", "size", "copies"))
-        shingles = rows["shingles"]
-        sets = set_relations.Sets(sizes, arrays.flat_values(shingles), arrays.list_offsets(shingles))
+        listed = rows["shingles"]
+        sets = set_relations.Sets(sizes, arrays.flat_values(listed), arrays.list_offsets(listed))
 
         residents = len(rows) - np.count_nonzero(visiting)
         probes = range(residents if rows["shift"][0].as_py() else 0, len(rows))

@@ -142,7 +142,8 @@ def distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
     # Each text stands between spaces, and zeros keep n-grams from running into the next text.
     margin = np.frombuffer(b" " + bytes(_GRAM_BYTES - 1) + b" ", np.uint8)
-    spaced = np.insert(_FOLDED[data], np.repeat(offsets, len(margin)), np.tile(margin, len(offsets)))
+    places, margins = np.repeat(offsets, len(margin)), np.tile(margin, len(offsets))
+    spaced = np.insert(_FOLDED[data], places, margins)
     spaced = np.append(spaced[_GRAM_BYTES:-1], np.zeros(_GRAM_BYTES - 1, np.uint8))
     longest = np.ndarray(len(spaced) - _GRAM_BYTES + 1, ">u4", spaced, strides=(1,))
     keys = np.repeat(np.arange(len(texts)) << 32, np.diff(offsets) + len(margin)) | longest

@@ -103,7 +103,7 @@ def fit_corpus_model(
     """
     texts = documents.select(whole_text(text_column).alias("text"))
     partial = texts.mapInArrow(_count_words, "word string, count long")
-    words, word_count = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    words, word_count, _ = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
     commonest = words.where(F.octet_length("word") <= _LISTED_WORD_BYTES)
     own = dict(commonest.orderBy(F.desc("count"), "word").take(own_words))
@@ -200,7 +200,9 @@ def _scorer(model: CorpusModel, listed_words: int):
     """The task that sums all of a text's terms, except for the counts of its unlisted words."""
     short = model.word_counts.where(F.octet_length("word") <= _LISTED_WORD_BYTES)
     listed = short.orderBy(F.desc("count"), "word").limit(listed_words).toArrow().combine_chunks()
-    classes, weights, masses, text_count = model.classes, model.weights, model.masses, model.text_count
+    # The model itself holds a DataFrame, and so can't travel with the task.
+    classes, weights = model.classes, model.weights
+    masses, text_count = model.masses, model.text_count
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A context's distribution is computed when the task first meets it.

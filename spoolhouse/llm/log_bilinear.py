@@ -49,7 +49,11 @@ def train(counts: np.ndarray, dimensions: int, noise_ratio: int, steps: int, see
 
 
 def gradients_of(
-    weights: Weights, contexts: np.ndarray, real: np.ndarray, fake: np.ndarray, log_noise: np.ndarray
+    weights: Weights,
+    contexts: np.ndarray,
+    real: np.ndarray,
+    fake: np.ndarray,
+    log_noise: np.ndarray,
 ) -> Weights:
     """The gradient of the logistic loss of calling the ``real`` counts data, the ``fake`` noise."""
     symbols, features, predicted = _predict(weights, contexts)

@@ -104,7 +104,7 @@ class Normaliser:
         data, offsets = flat_bytes(pc.utf8_rtrim(texts, f" {SPACE}") if self._trims else texts)
         in_word, lengths = data != ord(" "), np.diff(offsets)
         before = np.concatenate([[0], np.cumsum(in_word)])
-        states = np.where(np.roll(in_word, 1), np.int8(self._AFTER_WORD), np.int8(self._AFTER_SPACE))
+        states = np.where(np.roll(in_word, 1), *np.int8([self._AFTER_WORD, self._AFTER_SPACE]))
         states[before[:-1] == np.repeat(before[offsets[:-1]], lengths)] = self._LEADING
         states[offsets[:-1][lengths > 0]] = self._FIRST
 

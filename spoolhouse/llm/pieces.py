@@ -32,7 +32,9 @@ def encode_pieces(documents: DataFrame, model: PieceModel, text_column: str = "t
     return documents.withColumn("piece_ids", encode(whole_text(text_column)))
 
 
-def decode_pieces(encoded: DataFrame, model: PieceModel, ids_column: str = "piece_ids") -> DataFrame:
+def decode_pieces(
+    encoded: DataFrame, model: PieceModel, ids_column: str = "piece_ids"
+) -> DataFrame:
     """Add ``decoded_text``.
 
     A null list, a null id and control ids give no text. Each byte that is not part of valid UTF-8
@@ -73,7 +75,8 @@ class Encoder:
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         for texts in arrays.text_slices(batches, _SEARCH_BYTES):
             portions = [self._words(portion) for portion in arrays.text_slices([texts])]
-            coded = pa.concat_arrays([words.dictionary for words, _ in portions]).dictionary_encode()
+            vocabularies = [words.dictionary for words, _ in portions]
+            coded = pa.concat_arrays(vocabularies).dictionary_encode()
             order = pc.sort_indices(coded.dictionary).to_numpy()
             ids, offsets = self._transducer.shortest_paths(_escaped(coded.dictionary.take(order)))
             paths = np.argsort(order)[coded.indices.to_numpy()]

@@ -47,7 +47,8 @@ def fit_quality_model(
     which is 0.5 without any rows.
     """
     label = column(label_column).try_cast("double").alias("label")
-    examples = labelled.select(label, whole_text(text_column).alias("text")).where("label IN (0, 1)")
+    text = whole_text(text_column).alias("text")
+    examples = labelled.select(label, text).where("label IN (0, 1)")
     counted = count_labels(examples)
     counts = {row.label: row.rows for row in counted}
     prior_logit = math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
@@ -77,7 +78,7 @@ def score_quality(
     text_column: str = "text",
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``min_score`` up, else 0.
+    """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``min_score`` up, or 0.
 
     Every byte of a text is read, however long it is. A null text is scored as the empty one, and
     repeated rows each get their score. The new columns replace any of the same names. There is no

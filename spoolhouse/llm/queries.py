@@ -101,7 +101,8 @@ def archived_pages(spark: SparkSession, folder: Tables) -> DataFrame:
         F.length("payload").cast("long").alias("payload_bytes"),
         *["payload_digest", "record_id", "record_type", "refers_to", "url", "error"],
     )
-    resolved = archive_reader.resolve_revisits(records, ["page_id", "payload_bytes", "payload_digest"])
+    of_response = ["page_id", "payload_bytes", "payload_digest"]
+    resolved = archive_reader.resolve_revisits(records, of_response)
     return resolved.select(
         "page_id",
         "original.payload_bytes",

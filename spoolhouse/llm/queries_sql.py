@@ -12,7 +12,8 @@ def _shingles(table: str, key: str, words: str) -> str:
 
 _PLAIN_WORDS = r"regexp_extract_all(lower(text), '[\pL\pM\pN]+')"
 _SPACED_WORDS = r"""regexp_extract_all(
-    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x20\x09-\x0D]+')
 """
 
 BENCHMARK_LEAKS = f"""

@@ -82,7 +82,8 @@ class Overlaps:
     def __init__(self, sets: Sets):
         count, order = len(sets.sizes), np.argsort(sets.shingles)
         owners, runs = owners_of(sets.offsets)[order], run_offsets(sets.shingles[order])
-        self._shingles, self._starts, self._lengths = sets.shingles[order[runs[:-1]]], runs[:-1], np.diff(runs)
+        self._starts, self._lengths = runs[:-1], np.diff(runs)
+        self._shingles = sets.shingles[order[self._starts]]
         self._inverted = 2 * self._lengths > count
 
         starts, lengths = self._starts[self._inverted], self._lengths[self._inverted]

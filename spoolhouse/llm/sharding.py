@@ -44,7 +44,7 @@ def assign_shards(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
     with Scratch(rows.sparkSession, "sharding") as scratch:
-        members, row_count = store(described, scratch)
+        members, row_count, _ = store(described, scratch)
         shards = _place_groups(members, shard_count, scratch)
         placed = salted_join(members, shards, ["group"], row_count=row_count)
         placed = store(placed.select("row", "id", "group", "shard")).rows
@@ -83,7 +83,8 @@ def schedule(sizes: Iterable[tuple[int, int]], shard_count: int) -> Iterator[lis
 
 def _place_groups(members: DataFrame, shard_count: int, scratch: Scratch) -> DataFrame:
     """Rows ``(group, shard)``."""
-    groups, group_count = store(members.groupBy("group").agg(F.sum("size").alias("size")), scratch)
+    summed = members.groupBy("group").agg(F.sum("size").alias("size"))
+    groups, group_count, _ = store(summed, scratch)
     histogram = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     sizes, counts = histogram["size"], histogram["count"]
     taken = schedule(zip(sizes.to_pylist(), counts.to_pylist()), shard_count)

@@ -75,7 +75,8 @@ def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
 
     counts = np.minimum(word_counts, np.maximum(word_counts - width + 1, 1))
     starts = word_offsets[:-1] + width * np.arange(len(texts))
-    shingles, offsets = mixed[arrays.ranges(starts, counts)].view(np.int64), arrays.offsets_of(counts)
+    shingles = mixed[arrays.ranges(starts, counts)].view(np.int64)
+    offsets = arrays.offsets_of(counts)
     for start, stop in zip(offsets, offsets[1:]):
         shingles[start:stop].sort()
     kept = arrays.run_offsets(shingles, arrays.owners_of(offsets))[:-1]
@@ -91,7 +92,8 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
             digests = [xxhash.xxh3_128_digest(part) for part in np.split(shingles, offsets[1:-1])]
             values, counts = np.unique(shingles, return_counts=True)
             often = counts >= _MIN_HOLDERS_IN_SLICE
-            recurring = pa.StructArray.from_arrays([values[often], counts[often]], ["shingle", "count"])
+            fields = [values[often], counts[often]]
+            recurring = pa.StructArray.from_arrays(fields, ["shingle", "count"])
             yield pa.record_batch(
                 {
                     "id": rows["id"],
@@ -103,13 +105,15 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
             )
 
     recurring = "recurring array<struct<shingle: long, count: long>>"
-    return texts.mapInArrow(describe, f"id long, checksum long, size long, digest binary, {recurring}")
+    schema = f"id long, checksum long, size long, digest binary, {recurring}"
+    return texts.mapInArrow(describe, schema)
 
 
 def _hot_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that are too common to be counted in one place, and how often they recurred."""
-    counts = described.select(F.inline("recurring")).groupBy("shingle").agg(F.sum("count").alias("count"))
-    hot = counts.orderBy(F.desc("count"), "shingle").limit(MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
+    by_shingle = described.select(F.inline("recurring")).groupBy("shingle")
+    ranked = by_shingle.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle")
+    hot = ranked.limit(MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
     return hot["shingle"].to_numpy(), hot["count"].to_numpy()
 
 

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from spoolhouse.llm import warc, zip_directory
 from spoolhouse.llm.archive_reader import list_packages, read_index, read_records, resolve_revisits
@@ -53,7 +52,7 @@ def test_the_directory_is_that_of_the_standard_library(monkeypatch, zip64_from):
     with zipfile.ZipFile(stream := io.BytesIO(), "w") as package:
         for number, (name, content) in enumerate(contents.items()):
             package.writestr(name, content, [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED][number % 2])
-        package.comment = b"a comment that holds PK\x05\x06 like an end record, and goes on after it"
+        package.comment = b"a comment with PK\x05\x06 like an end record, and more after it"
     assert (b"PK\x06\x06" in stream.getvalue()) == (zip64_from < 2**31)
 
     file = pa.BufferReader(stream.getvalue())
@@ -100,14 +99,15 @@ def test_odd_pages_make_the_round_trip(frame, tmp_path, either_join):
 
 
 def test_only_large_enough_payloads_are_revisited(frame, tmp_path, tiny_hot_keys):
-    pages = [(number, "about:blank", "long enough" if number % 2 else "tiny") for number in range(90)]
+    pages = [(number, None, "long enough" if number % 2 else "tiny") for number in range(90)]
     packages = write_packages(frame(pages, PAGES), str(tmp_path), min_revisit_bytes=5)
     holders = rows_of(read_back(packages), "page_id", "holder")
     assert holders == [(number, 89 if number % 2 else number) for number in range(90)]
 
 
 def test_foreign_records_are_read_and_damaged_ones_reported(spark, tmp_path):
-    chunked = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n2;x\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
+    head = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked = head + b"2;x\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
     response = record("response", chunked, "Content-Type:\r\n application/http")
     # These three are corrupted on purpose.
     damaged = [
@@ -115,7 +115,8 @@ def test_foreign_records_are_read_and_damaged_ones_reported(spark, tmp_path):
         record("resource", b"cut short")[:-9],
         gzip.compress(response)[:-5],
     ]
-    archives = {"a.warc.gz": [gzip.compress(response)], "b.warc": [record("resource", b"\xff"), *damaged]}
+    plain = [record("resource", b"\xff"), *damaged]
+    archives = {"a.warc.gz": [gzip.compress(response)], "b.warc": plain}
     write_foreign_package(tmp_path / "foreign one.wacz", archives)
 
     index = read_index(list_packages(spark, str(tmp_path)))

@@ -21,7 +21,7 @@ from tests.support import plan_of, rows_of
 def estimates(frame, sketches: BottomK, pairs: list[tuple]) -> list[tuple]:
     texts = frame(pairs, "first string, second string")
     first, second = F.col("first"), F.col("second")
-    sketched = texts.withColumns({"first": sketches.sketch(first), "second": sketches.sketch(second)})
+    sketched = texts.withColumns({name: sketches.sketch(F.col(name)) for name in texts.columns})
     return sketched.select(
         sketches.resemblance(first, second),
         sketches.containment(first, second),
@@ -73,7 +73,8 @@ def test_odd_rows_have_the_same_sketch_in_parts_and_as_text(frame):
 def test_merging_by_key_gives_the_sketch_of_all_the_shingles(frame):
     draw, sketches = random.Random(2), BottomK(k=16, shingle_words=1)
     texts = {"a": [prose(draw, 40) for _ in range(9)], None: ["x y", "y z"], "blank": [None]}
-    parts = frame([(key, text) for key in texts for text in texts[key]], "_hash string, text string")
+    rows = [(key, text) for key in texts for text in texts[key]]
+    parts = frame(rows, "_hash string, text string")
     wholes = frame([(key, " ".join(filter(None, texts[key]))) for key in texts], parts.schema)
     merged = sketches.merge_by(sketches.fingerprint(parts), ["_hash"])
     assert rows_of(merged) == rows_of(sketches.fingerprint(wholes), "_hash", "sketch")

@@ -66,7 +66,8 @@ def test_skipping_loses_no_answer(members, percent, data):
     indexed = data.draw(st.integers(1, len(members)))
     found = dict(set_relations.answers(as_sets(members), indexed, range(len(members)), percent))
     for number, member in enumerate(members):
-        expected = [n for n in range(indexed) if n != number and linked(member, members[n], percent)]
+        others = [other for other in range(indexed) if other != number]
+        expected = [other for other in others if linked(member, members[other], percent)]
         assert list(found.get(number, [])) == expected
 
 

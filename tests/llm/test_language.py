@@ -73,10 +73,13 @@ def test_filtering_drops_unknown_scripts_and_unwanted_languages(frame, model):
     documents = with_clashing_columns(frame, list(enumerate(texts)))
     kept = language.keep_identified(documents, model)
     assert kept.columns == documents.columns and rows_of(kept, "doc_id") == [(0,), (1,)]
-    assert rows_of(language.keep_identified(documents, model, languages=["east"]), "doc_id") == [(1,)]
+    eastern = language.keep_identified(documents, model, languages=["east"])
+    assert rows_of(eastern, "doc_id") == [(1,)]
 
 
-@pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0)), ([("same", "only")] * 5000, ("only", 1))])
+@pytest.mark.parametrize(
+    ("rows", "answer"), [([], ("und", 0)), ([("same", "only")] * 5000, ("only", 1))]
+)
 def test_models_of_no_and_of_one_language(frame, rows, answer):
     model = language.fit_language_model(frame(rows, LABELLED))
     identified = language.identify_language(frame([(1, "text")], DOCUMENTS), model)

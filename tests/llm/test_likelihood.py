@@ -40,7 +40,7 @@ def class_of(model, token: str) -> int:
 
 def token_by_token(model, key: int | None, text: str | None) -> tuple:
     size, tokens = model.classes.count, [*words_of(text), END]
-    logs = log_bilinear.log_probabilities(model.weights, np.arange(size**2)).reshape(size, size, size)
+    logs = log_bilinear.log_probabilities(model.weights, np.arange(size**2)).reshape([size] * 3)
     classes = [class_of(model, token) for token in [END, END, *tokens]]
     score = sum(
         logs[run] / math.log(10) + math.log10((COUNTS[token] + 1) / model.masses[run[2]])
@@ -92,7 +92,8 @@ def test_gradients_match_finite_differences():
         margin = predicted @ targets.T + bias - log_noise
         return (real * np.logaddexp(0, -margin) + fake * np.logaddexp(0, margin)).sum()
 
-    for name, gradient in log_bilinear.gradients_of(weights, contexts, real, fake, log_noise).items():
+    gradients = log_bilinear.gradients_of(weights, contexts, real, fake, log_noise)
+    for name, gradient in gradients.items():
         step = draw.normal(0, 1e-6, gradient.shape)
         change = (loss({name: weights[name] + step}) - loss({name: weights[name] - step})) / 2
         assert (gradient * step).sum() == pytest.approx(change, rel=1e-5)

@@ -17,7 +17,7 @@ JUNK, FOREIGN, COPIES, LEAKS = range(100, 130), [200], [300, 301], [400]
 def planted(frame, tmp_path_factory) -> str:
     draw, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
     names, item = draw.choices(list(SYLLABLES), k=100), prose(draw, 30)
-    rows = [(key, prose(draw, draw.randint(100, 300), name), name) for key, name in enumerate(names)]
+    rows = [(n, prose(draw, draw.randint(100, 300), name), name) for n, name in enumerate(names)]
     rows += [(key, junk(draw, 150), "north") for key in JUNK]
     rows += [
         (200, " ".join(chr(draw.randrange(0x4E00, 0x9000)) * 3 for _ in range(900)), None),

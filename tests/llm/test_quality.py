@@ -48,7 +48,8 @@ def test_gradients_match_finite_differences():
         logits = byte_network.logits_of(weights | changed, chunks, firsts)
         return np.mean(np.logaddexp(0, logits) - logits * labels)
 
-    for name, gradient in byte_network.gradients_of(weights, chunks, firsts, np.array(labels)).items():
+    gradients = byte_network.gradients_of(weights, chunks, firsts, np.array(labels))
+    for name, gradient in gradients.items():
         step = random_numbers.normal(0, 1e-7, gradient.shape)
         change = (loss({name: weights[name] + step}) - loss({name: weights[name] - step})) / 2
         assert (gradient * step).sum() == pytest.approx(change, rel=1e-4)
@@ -87,7 +88,9 @@ def test_odd_rows_get_a_score_and_filtering_agrees_with_it(frame, model):
     assert score_quality(frame([], DOCUMENTS), model).collect() == []
 
 
-@pytest.mark.parametrize(("rows", "share"), [([], 0.5), ([("fine", 1), (None, 1), ("fine", 1)], 0.8)])
+@pytest.mark.parametrize(
+    ("rows", "share"), [([], 0.5), ([("fine", 1), (None, 1), ("fine", 1)], 0.8)]
+)
 def test_without_both_labels_every_text_gets_the_smoothed_share(frame, rows, share):
     model = fit_quality_model(frame(rows, LABELLED))
     assert model.probabilities(pa.array(["", "anything"])) == pytest.approx([share, share])

@@ -69,7 +69,8 @@ def test_document_languages(run, tables):
 
 def test_document_quality(run, tables):
     labels = dict(run_sql(tables, "SELECT doc_id, quality FROM labels")[1])
-    unseen = [row for row in held_out(run(queries.document_quality), 2, of=4) if row.doc_id in labels]
+    rows = held_out(run(queries.document_quality), 2, of=4)
+    unseen = [row for row in rows if row.doc_id in labels]
     assert sum(row.predicted == labels[row.doc_id] for row in unseen) >= 0.96 * len(unseen)
 
 
