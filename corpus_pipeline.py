@@ -2,16 +2,19 @@
 
 Each stage takes what the one before it kept, and a folder with the tables ``labels`` and
 ``benchmark``. All but the last return their input's rows unchanged, with all their columns. In
-every stage a null text counts as empty, texts of any length are read whole, the copies of a repeated
-row stay or go together, and an empty table stays empty.
+every stage a null text counts as empty, texts of any length are read whole, the copies of a
+repeated row stay or go together, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.llm import language, quality
 from spoolhouse.llm.decontamination import ContainmentSearch
 from spoolhouse.llm.jaccard import JaccardJoin
 from spoolhouse.llm.queries import fit_to_labels, pieces_with_round_trip
+from spoolhouse.session import build_session
 from spoolhouse.sources.folders import read_table
 from spoolhouse.sources.scratch import Scratch
 
@@ -72,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
