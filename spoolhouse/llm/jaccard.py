@@ -115,9 +115,11 @@ class JaccardJoin:
         size and position filters, so the join pairs blocks rather than sets.
         """
         percent = self.min_percent
-        prefix = f"slice(shingles, 1, greatest(0, size(shingles) - ({percent} * size - 1) div 100))"
-        reach = f"bigint(size(shingles) - place) * {100 + percent} div {percent} - size"
-        entries = placed.select("*", F.posexplode(F.expr(prefix)).alias("place", "shingle"))
+        prefix = f"slice(shingles, 1, greatest(0, listed - ({percent} * size - 1) div 100))"
+        reach = f"bigint(listed - place) * {100 + percent} div {percent} - size"
+        entries = placed.withColumn("listed", F.size("shingles")).selectExpr(
+            "set", "block", "size", "listed", "weight", f"posexplode({prefix}) AS (place, shingle)"
+        )
         lists = entries.groupBy("shingle", "block").agg(
             F.min("size").alias("size"),
             F.max(F.expr(reach)).alias("reach"),
