@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -129,8 +130,13 @@ def equi_join(
 
 
 def _small_copy(rows: DataFrame) -> DataFrame | None:
-    """The rows as a local relation, or None if they exceed either broadcast bound."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    """The rows as a local relation, or None if they are too many or one of them is too wide.
+
+    Only a null is fetched for a wide row, so looking costs no more bytes than a broadcast may.
+    """
+    row, width = f"struct({listed(rows.columns)})", MAX_BROADCAST_BYTES // (MAX_BROADCAST_ROWS + 1)
+    narrow = rows.selectExpr(f"IF(octet_length(string({row})) <= {width}, {row}, NULL)")
+    head = narrow.limit(MAX_BROADCAST_ROWS + 1).toArrow()[0]
+    if len(head) > MAX_BROADCAST_ROWS or head.null_count:
         return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    return rows.sparkSession.createDataFrame(pa.table(head.flatten(), rows.columns), rows.schema)

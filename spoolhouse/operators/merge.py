@@ -104,7 +104,7 @@ def merge_into(
         "version": stored.number + 1,
         "keys": list(rule.keys),
         "ranges": [
-            item._replace(paths=written.get(number, sorted(set(item.paths) - replaced)))
+            item._replace(paths=sorted(set(item.paths) - replaced) + written.get(number, []))
             for number, item in enumerate(ranges.ranges)
         ],
         "folder": folder.name,

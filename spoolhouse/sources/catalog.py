@@ -19,7 +19,7 @@ from spoolhouse.sources.written import Written, write_rows
 LOAD_ID = "load_id"
 
 # Ends the name of a table that is being prepared to take another's place.
-_SUCCESSOR = "__next"
+_SUCCESSOR = "__with_replaced_loads"
 
 
 class Catalog:
