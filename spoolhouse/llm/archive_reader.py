@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spoolhouse.llm import warc, zip_directory
-from spoolhouse.llm.frames import store
+from spoolhouse.llm.frames import shuffle_partitions, store
 from spoolhouse.operators.joins import salted_join
 
 INDEX = pa.schema(
@@ -75,7 +75,7 @@ def read_index(packages: DataFrame) -> DataFrame:
         return _in_batches((entry for path in paths for entry in _index_entries(path)), INDEX)
 
     paths = packages.select("path").dropna().distinct()
-    tasks = packages.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(packages.sparkSession)
     return paths.repartition(tasks, "path").mapInArrow(entries, from_arrow_schema(INDEX))
 
 
@@ -91,9 +91,11 @@ def read_records(index: DataFrame) -> DataFrame:
         wanted = (place for rows in batches for place in zip(*rows.to_pydict().values()))
         return _in_batches(_read_ranges(wanted), RECORDS)
 
-    stretch = F.expr(f"offset div {_STRETCH_BYTES}")
-    ranges = index.select("path", "offset", "length").dropna().repartition("path", stretch)
-    return ranges.sortWithinPartitions("path", "offset").mapInArrow(records, from_arrow_schema(RECORDS))
+    # The number of tasks is given, because Spark would size them by the few bytes of the index.
+    tasks, stretch = shuffle_partitions(index.sparkSession), F.expr(f"offset div {_STRETCH_BYTES}")
+    ranges = index.select("path", "offset", "length").dropna().repartition(tasks, "path", stretch)
+    in_order = ranges.sortWithinPartitions("path", "offset")
+    return in_order.mapInArrow(records, from_arrow_schema(RECORDS))
 
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
