@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from spoolhouse.llm.arrays import Memo, cut_at, flat_bytes, offsets_of, text_slices
 from spoolhouse.llm.frames import whole_text
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 
 # The first UTF-8 bytes of all white-space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -65,18 +65,21 @@ def count_tokens(documents: DataFrame, rules: MergeRules, text_column: str = "te
     token, such as ``<|endoftext|>``, counts as one where a text spells it out. Of equally ranked
     pairs the leftmost merges first. There is no shuffle.
     """
+    # A worker keeps its copy of a broadcast between tasks, and with it the words it has seen.
+    in_worker = documents.sparkSession.sparkContext.broadcast([])
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(rules)
+        if not in_worker.value:
+            in_worker.value.append(TokenCounter(rules))
         for texts in text_slices(batches):
-            yield pa.array(counter.count(texts))
+            yield pa.array(in_worker.value[0].count(texts))
 
     return documents.withColumn("n_tokens", token_count(whole_text(text_column)))
 
 
 class TokenCounter:
-    """Counts within one task, and merges each distinct word only once."""
+    """Remembers the counts of a bounded number of words, so that it rarely merges one twice."""
 
     def __init__(self, rules: MergeRules):
         ranks = {pair: rank for rank, pair in enumerate(rules.merges)}
