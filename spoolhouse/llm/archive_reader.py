@@ -10,6 +10,7 @@ Tasks open packages through Arrow's file systems: local or mounted folders, HDFS
 
 import gzip
 import posixpath
+import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -116,7 +117,8 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path for a location as Hadoop spells it, without escapes."""
-    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, ":/@"))
+    uri = location if location.startswith("/") else quote(location, ":/@")
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def _open(location: str) -> pa.NativeFile:

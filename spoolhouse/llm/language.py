@@ -29,15 +29,16 @@ from spoolhouse.llm.learning import log_softmax
 from spoolhouse.sources.scratch import Scratch
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.4
+MIN_SCORE = 0.5
 
 _GRAM_BYTES = 4
 _LANDMARK_CHARACTERS = 600
 _PHRASE_CHARACTERS = 40
 _FITTING_BLOCKS = 16
 _MATRIX_CELLS = 2**20
-# Regression outputs aim at 0 and 1. This factor turns them into logits.
-_SHARPNESS = 8.0
+# Regression outputs aim at 0 and 1, and this factor turns them into logits. "None of the learned
+# languages" competes with a fixed output, so a text that resembles no landmark scores low.
+_SHARPNESS, _OUTPUT_FOR_NONE = 8.0, 0.25
 # ASCII other than letters only separates words.
 _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
 
@@ -59,7 +60,8 @@ class LanguageModel:
         return len(self.grams) > 0
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        logs = log_softmax(_SHARPNESS * presence_times(texts, self.grams, self.weights))
+        outputs = presence_times(texts, self.grams, self.weights)
+        logs = log_softmax(_SHARPNESS * np.insert(outputs, 0, _OUTPUT_FOR_NONE, axis=1))[:, 1:]
         known = pc.match_substring_regex(texts, r"\pL")
         best = pa.array(self.languages, pa.string()).take(logs.argmax(axis=1))
         scores = np.exp(logs.max(axis=1)) * self.is_trained
@@ -197,12 +199,12 @@ def _kernel_products(
     scales, present = basis.max(axis=0), np.packbits(basis > 0, axis=0)
 
     def of_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
-        unpacked = np.unpackbits(present, axis=0, count=len(grams)) * scales
-        kernel = presence_times(rows["text"].combine_chunks(), grams, unpacked).astype(float)
-        targets = rows["label"].to_numpy()[:, None] == np.array(languages, object)
-        products = (kernel.T @ np.hstack([kernel, targets])).tobytes()
-        return pa.table({"block": rows["block"][:1], "products": [products]})
+        unpacked, products = np.unpackbits(present, axis=0, count=len(grams)) * scales, 0
+        for some in rows.sort_by([("text", "ascending"), ("label", "ascending")]).to_batches(1000):
+            kernel = presence_times(some["text"], grams, unpacked).astype(float)
+            targets = np.array(some["label"])[:, None] == np.array(languages, object)
+            products += kernel.T @ np.hstack([kernel, targets])
+        return pa.table({"block": rows["block"][:1], "products": [products.tobytes()]})
 
     phrases = sample.select("label", _excerpt(_PHRASE_CHARACTERS))
     examples = sample.select("label", "text").unionByName(phrases)

@@ -77,10 +77,13 @@ def test_filtering_drops_unknown_scripts_and_unwanted_languages(frame, model):
     assert rows_of(eastern, "doc_id") == [(1,)]
 
 
-@pytest.mark.parametrize(
-    ("rows", "answer"), [([], ("und", 0)), ([("same", "only")] * 5000, ("only", 1))]
-)
-def test_models_of_no_and_of_one_language(frame, rows, answer):
-    model = language.fit_language_model(frame(rows, LABELLED))
-    identified = language.identify_language(frame([(1, "text")], DOCUMENTS), model)
-    assert rows_of(identified, "lang_pred", "score") == [answer]
+def test_a_model_without_examples_determines_nothing(frame):
+    model = language.fit_language_model(frame([], LABELLED))
+    assert model.predict(pa.array(["text"])).to_pylist() == [{"lang_pred": "und", "score": 0}]
+
+
+def test_a_model_of_one_much_copied_text_still_doubts_other_scripts(frame):
+    model = language.fit_language_model(frame([("same", "only")] * 5000, LABELLED))
+    known, foreign = model.predict(pa.array(["same", "иной"])).to_pylist()
+    assert known["lang_pred"] == foreign["lang_pred"] == "only"
+    assert known["score"] > 0.99 and foreign["score"] < language.MIN_SCORE
