@@ -80,12 +80,12 @@ def join_in_shares(
     """Join with each key that is listed in ``shares`` divided into its number of ``SHARES``.
 
     Each left row of such a key goes to one share, and the key's right rows go to all of them. The
-    share is a hash of the row, so a task that is run again after an executor's loss sends each row
-    where it went before. Exact copies of a row therefore stay together: count them before the join,
-    or leave them to adaptive execution's skew handling.
+    share is a hash of the row and its partition. So the copies of one row are divided too, and a
+    task that is run again after an executor's loss sends each row where it went before.
     """
     hashable = listed(name for name, kind in left.dtypes if "map<" not in kind)
-    own_share = f"IF({SHARES} > 1, int(pmod(xxhash64({hashable}), {SHARES})), 0)"
+    row_hash = f"xxhash64({hashable}, spark_partition_id())"
+    own_share = f"IF({SHARES} > 1, int(pmod({row_hash}, {SHARES})), 0)"
     all_shares = f"explode(sequence(0, coalesce({SHARES}, 1) - 1))"
     spread = equi_join(left, shares, keys, "left", nulls_match=True)
     copied = equi_join(right, shares, keys, "left")

@@ -12,7 +12,7 @@ from spoolhouse.functions.identifiers import column, find_column, listed, quoted
 from spoolhouse.operators.dedupe import has_key, latest_per_key
 from spoolhouse.operators.key_ranges import RANGE, KeyRange, KeyRanges
 from spoolhouse.sources.lake import LakeTable, Notes, Version
-from spoolhouse.sources.schemas import conform, evolve_schema
+from spoolhouse.sources.schemas import SchemaConflict, conform, evolve_schema
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +81,9 @@ def merge_into(
     has. The table is partitioned by key range, and only the ranges in which the source has keys
     are read and rewritten. The source is read more than once, so it must not change meanwhile.
     """
+    for reserved in (ACTION, RANGE):
+        if find_column(source.columns, reserved):
+            raise SchemaConflict(f"a merged table's files use the name {reserved} themselves")
     stored = table.version()
     ranges, replaced = _plan(table, stored, source, rule)
     target = table.read_paths(stored.schema, sorted(replaced)) if stored.number else None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column, find_column, snake_case
 from spoolhouse.functions.times import literal, utc_now
-from spoolhouse.operators.dedupe import unseen_rows
+from spoolhouse.operators.joins import equi_join
 from spoolhouse.operators.merge import resolve_key
 from spoolhouse.operators.spans import is_within, spans_of
 from spoolhouse.operators.versions import INGESTED_AT, with_load_time
@@ -247,5 +247,7 @@ def _unlanded_versions(
     keys = [spelled[resolve_key(list(spelled), key)] for key in entry.merge_keys or ["id"]]
     version = spelled.get("row_version", mark_column)
     wanted = rows.select(*map(column, dict.fromkeys([*keys, version])))
-    nearby = conform(landed, wanted.schema).where(is_within(version, spans_of(rows, version)))
-    return unseen_rows(rows, nearby.join(wanted, wanted.columns, "left_semi").distinct())
+    is_near = is_within(version, spans_of(rows, version)) | column(version).isNull()
+    nearby = conform(landed, wanted.schema).where(is_near)
+    known = equi_join(nearby, wanted, wanted.columns, "left_semi", nulls_match=True).distinct()
+    return equi_join(rows, known, wanted.columns, "left_anti", nulls_match=True)

@@ -192,7 +192,7 @@ def column_changes(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Da
     ``columns`` are reported as they are spelled. Outer spaces are no difference.
     """
 
-    def verdict(name: str):
+    def comparison(name: str):
         before, after = F.col("old")[snake_case(name)], F.col("new")[snake_case(name)]
         kind = (
             F.when(before.eqNullSafe(after), None)
@@ -208,7 +208,7 @@ def column_changes(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Da
         .select("id", values.alias("old"))
         .join(trim_text(new).select("id", values.alias("new")), "id")
         .where(F.col("old") != F.col("new"))
-        .select("id", F.inline(F.array(*map(verdict, columns))))
+        .select("id", F.inline(F.array(*map(comparison, columns))))
         .where(F.isnotnull("change_kind"))
     )
 

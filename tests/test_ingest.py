@@ -47,6 +47,12 @@ def test_a_lookback_recovers_what_the_mark_loses_and_lands_no_version_twice(tabl
     assert land(entry, later, table).row_count == 0
 
 
+def test_without_row_versions_a_lookback_lands_an_undated_row_once(table, source):
+    entry = Entry("Parts", "parts", mark_column="ModifiedDt", lookback=WEEK)
+    parts = source([(1, MARK), (2, None)], "Id int, ModifiedDt timestamp_ntz")
+    assert [land(entry, parts, table).row_count for _ in range(2)] == [2, 0]
+
+
 def test_a_lookback_reads_only_the_recent_loads_of_the_landing(spark, table):
     entry = Entry("Parts", "parts", mark_column="ModifiedDt", lookback=timedelta(minutes=5))
     edited = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, int(id)) AS ModifiedDt"

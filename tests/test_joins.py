@@ -27,6 +27,15 @@ def test_salted_join_equals_a_plain_join(sides, tiny_hot_keys, how):
     assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
+def test_the_copies_of_one_row_are_divided_between_tasks(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = unmerged.range(40_000, numPartitions=16).selectExpr("id div 40000 AS id")
+    joined = joins.salted_join(copies, unmerged.range(3).hint("merge"), ["id"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 20_000
+
+
 def test_without_a_hot_key_nothing_is_salted(spark):
     assert "_salt" not in plan_of(joins.salted_join(spark.range(50_000), spark.range(9), ["id"]))
 

@@ -64,6 +64,11 @@ def test_a_repeated_source_key_needs_an_order(target, frame):
     assert rows_of(target.read()) == STORED
 
 
+def test_a_column_named_like_the_partition_folders_is_refused(table, frame):
+    with pytest.raises(ValueError, match="key_range"):
+        merge_into(table, frame([(1, "A-F")], "id int, Key_Range string"), MergeRule(["id"]))
+
+
 def test_a_stop_leaves_the_old_table_whole(target, frame):
     with stopped_at(Folder, "publish_json"):
         merge_into(target, frame([(1, 6, "new")], COLUMNS), MergeRule(["id"]))
