@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.factors import factored_inches, material_factor, nominal_size
-from spoolhouse.operators.intervals import IntervalLookup, range_join
+from spoolhouse.operators.intervals import IntervalLookup, overlaps, range_join
 from spoolhouse.operators.joins import lookup_join
 from spoolhouse.operators.normalize import missing_columns
 from spoolhouse.sources.folders import Tables, read_tables
@@ -58,15 +58,14 @@ class FactorLookups:
     @cached_property
     def ambiguities(self) -> list[str]:
         """Notices of diameters with several sizes and of overlapping bands, for a run's log."""
-        by_diameter = self.sizes.dropna().groupBy("od_in")
-        several = by_diameter.agg((F.min("nps_numeric") < F.max("nps_numeric")).alias("differ"))
-        diameters = several.where("differ").select("od_in", F.lit(None))
-        found = set(self._wall.overlaps().union(diameters).collect())
+        sizes = self.sizes.dropna().selectExpr("'size'", "od_in", "od_in", "nps_numeric")
+        entries = sizes.union(self.bands.selectExpr("'wall'", "*"))
+        found = overlaps(entries.toDF("lookup", "low", "high", "result"), within="lookup")
         return [
             f"diameter {low} has several nominal sizes"
-            if high is None
+            if lookup == "size"
             else f"wall bands overlap from {low} to {high}"
-            for low, high in sorted(found, key=lambda row: (row.high is not None, *row))
+            for lookup, low, high in sorted(found.collect())
         ]
 
     @cached_property

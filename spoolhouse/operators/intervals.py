@@ -61,6 +61,18 @@ def range_join(
     ).drop("_cell")
 
 
+def overlaps(intervals: DataFrame, within: str) -> DataFrame:
+    """The stretches ``(within, low, high)`` in which an interval overlaps an earlier one.
+
+    The rows have the bounds ``low`` and ``high``. Repeats of a whole row don't count as overlaps.
+    """
+    valid = intervals.where("low <= high").repartition(within).distinct()
+    in_order = Window.partitionBy(within).orderBy("low", "high")
+    covered_to = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    shared = valid.withColumn("covered_to", covered_to).where("low <= covered_to")
+    return shared.selectExpr(within, "low", "least(high, covered_to) AS high").distinct()
+
+
 class IntervalLookup:
     """Gives a number the least ``result`` of the intervals that contain it, so rows never multiply.
 
@@ -71,12 +83,11 @@ class IntervalLookup:
     def __init__(self, table: DataFrame, low: str, high: str, result: str, inline_limit: int = 128):
         self._result = result
         self._inline_limit = inline_limit
-        self._listed = table.select(
+        self._intervals = table.select(
             column(low).cast("double").alias("low"),
             column(high).cast("double").alias("high"),
             column(result),
-        ).where(F.col("low") <= F.col("high"))
-        self._intervals = self._listed.where(column(result).isNotNull())
+        ).where((F.col("low") <= F.col("high")) & column(result).isNotNull())
 
     @cached_property
     def inline_rows(self) -> list[Row] | None:
@@ -96,12 +107,6 @@ class IntervalLookup:
         )
         return lookup_join(rows.drop(self._result), least, [value], "left")
 
-    def overlaps(self) -> DataFrame:
-        """Rows ``(low, high)`` where an interval, with a result or not, overlaps an earlier one."""
-        in_order = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
-        swept = self._listed.distinct().withColumn("covered_to", F.max("high").over(in_order))
-        return swept.where("low <= covered_to").selectExpr("low", "least(high, covered_to) AS high")
-
     def fingerprint(self) -> str:
         """A digest of the intervals that doesn't depend on their order or repeats."""
         if self.inline_rows is not None:

@@ -22,8 +22,8 @@ from spoolhouse.sources.schemas import conform
 
 RANGE = "key_range"
 
-# A range aims at this share of the table, but within these numbers of keys.
-_SHARE, _FEWEST_KEYS, _MOST_KEYS = 1 / 8, 1_000, 4_000_000
+# A range aims at this share of the table, but at files of about 1 to 250 MB.
+_SHARE, FEWEST_KEYS, MOST_KEYS = 1 / 8, 16_000, 4_000_000
 _PROBES_PER_RANGE = 16
 
 
@@ -55,7 +55,7 @@ class KeyRanges:
     def count_keys(self, rows: DataFrame) -> dict[int, int]:
         """The numbers of the ranges in which the rows have keys, and roughly how many."""
         by_range = self.number(self._keys_of(rows)).groupBy(RANGE)
-        return dict(by_range.agg(F.approx_count_distinct(self._hash, rsd=0.2)).collect())
+        return dict(by_range.agg(F.approx_count_distinct(self._hash, rsd=0.1)).collect())
 
     def grown(self, added: Mapping[int, int]) -> Self:
         sizes = [item.size + added.get(number, 0) for number, item in enumerate(self.ranges)]
@@ -103,7 +103,7 @@ class KeyRanges:
 
 
 def _aimed_size(total: int) -> int:
-    return min(max(int(total * _SHARE), _FEWEST_KEYS), _MOST_KEYS)
+    return min(max(int(total * _SHARE), FEWEST_KEYS), MOST_KEYS)
 
 
 def _is_number(field: StructField) -> bool:

@@ -158,7 +158,8 @@ def _plan(
     if layout and layout["keys"] == list(rule.keys) and not rule.full_snapshot:
         ranges = KeyRanges(key, [KeyRange(*item) for item in layout["ranges"]])
     else:
-        ranges = KeyRanges(key, [KeyRange([], stored.row_count, stored.paths)])
+        staying_rows = 0 if rule.full_snapshot else stored.row_count
+        ranges = KeyRanges(key, [KeyRange([], staying_rows, stored.paths)])
 
     offered = ranges.count_keys(source)
     ranges, total = ranges.grown(offered), max(stored.row_count, sum(offered.values()))
@@ -220,8 +221,10 @@ def _by_folder(merged: DataFrame, ranges: KeyRanges) -> DataFrame:
         .when(~has_key(ranges.key.names), _KEYLESS)
         .otherwise(F.col(RANGE))
     )
-    gathered = ranges.number(merged).withColumn(RANGE, folder).hint("rebalance", F.col(RANGE))
-    return gathered.sortWithinPartitions(RANGE, *map(column, ranges.key.names))
+    placed = ranges.number(merged).withColumn(RANGE, folder)
+    if len(ranges.ranges) > 1:
+        placed = placed.hint("rebalance", F.col(RANGE))
+    return placed.sortWithinPartitions(RANGE, *map(column, ranges.key.names))
 
 
 def _counters(rule: MergeRule) -> list[Column]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from spoolhouse.operators import key_ranges
 from spoolhouse.operators.merge import (
     MergeRule,
     RowCounts,
@@ -110,7 +111,8 @@ def test_a_narrow_update_neither_reads_nor_rewrites_other_ranges(spark, tmp_path
         ["timestamp_seconds(id * 900)", "binary(string(id))"],
     ],
 )
-def test_ranges_are_cut_as_a_table_grows_and_no_key_is_doubled(spark, table, key):
+def test_ranges_are_cut_as_a_table_grows_and_no_key_is_doubled(spark, table, monkeypatch, key):
+    monkeypatch.setattr(key_ranges, "FEWEST_KEYS", 1000)
     names, expected = [f"key{number}" for number in range(len(key))], {}
     for batch, ids in enumerate([range(3000), range(2500, 12_000), range(0, 13_000, 7)]):
         rows = spark.range(ids.start, ids.stop, ids.step).selectExpr(*key, "id", str(batch))
