@@ -22,6 +22,12 @@ class Memo(dict):
         return value
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators would keep a worker at its highest use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

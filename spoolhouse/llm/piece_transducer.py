@@ -122,12 +122,16 @@ class PairGrammar:
         self._ranks = {piece: -model.scores[number] for piece, number in model.ids.items()}
         self._histories: dict[int, list[tuple[float, str, str]]] = {}
 
-    def weight(self, pair: tuple[int, int]) -> float:
-        """Replay both pieces' merges in order, and see whether one across them comes first."""
-        right = self._history(pair[1])
-        if pair[0] == _NO_PIECE or not right:
+    def weight(self, arc: int) -> float:
+        """Replay both pieces' merges in order, and see whether one across them comes first.
+
+        An ``arc`` has the earlier piece in its upper bits, and the later one in its lower 32.
+        """
+        earlier, later = divmod(arc, 2**32)
+        right = self._history(later)
+        if earlier == _NO_PIECE or not right:
             return 0.0 if right else inf
-        left, done_left, done_right = self._history(pair[0]), 0, 0
+        left, done_left, done_right = self._history(earlier), 0, 0
         while True:
             (next_left, _, last), (next_right, first, _) = left[done_left], right[done_right]
             across = self._ranks.get(last + first, inf)
@@ -222,7 +226,7 @@ class PieceTransducer:
                 for length, piece, weight, written in arcs:
                     source = best[-length]
                     if grammar is not None and piece != _NO_PIECE:
-                        weight += grammar[source[1], piece]
+                        weight += grammar[source[1] << 32 | piece]
                     if source[0] + weight < least:
                         least = source[0] + weight
                         winner = (least, piece, length, written, state)

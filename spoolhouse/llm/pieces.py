@@ -18,8 +18,8 @@ from spoolhouse.llm import arrays
 from spoolhouse.llm.frames import whole_text, with_fields
 from spoolhouse.llm.piece_transducer import SPACE, Normaliser, PieceModel, PieceTransducer
 
-# The distinct words of this much text are searched together.
-_SEARCH_BYTES = 32 * 2**20
+# The distinct words of this much text are searched together. All else is done in small portions.
+_SEARCH_BYTES, _PORTION_BYTES = 32 * 2**20, 2**20
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
@@ -74,25 +74,35 @@ class Encoder:
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         for texts in arrays.text_slices(batches, _SEARCH_BYTES):
-            portions = [self._words(portion) for portion in arrays.text_slices([texts])]
-            vocabularies = [words.dictionary for words, _ in portions]
-            coded = pa.concat_arrays(vocabularies).dictionary_encode()
-            order = pc.sort_indices(coded.dictionary).to_numpy()
-            ids, offsets = self._transducer.shortest_paths(_escaped(coded.dictionary.take(order)))
-            paths = np.argsort(order)[coded.indices.to_numpy()]
+            arrays.release_memory()
+            distinct, portions = self._number_words(texts)
+            arrays.release_memory()
+            ids, offsets = self._transducer.shortest_paths(_escaped(distinct))
             for words, firsts in portions:
-                taken, paths = paths[words.indices.to_numpy()], paths[len(words.dictionary) :]
-                lengths = offsets[taken + 1] - offsets[taken]
-                joined = ids[arrays.ranges(offsets[taken], lengths)]
+                lengths = offsets[words + 1] - offsets[words]
+                joined = ids[arrays.ranges(offsets[words], lengths)]
                 yield arrays.list_array(joined, arrays.offsets_of(lengths)[firsts])
 
+    def _number_words(self, texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, ...]]]:
+        """The sorted distinct words, and per portion of texts their numbers and their offsets."""
+        portions = [self._words(some) for some in arrays.text_slices([texts], _PORTION_BYTES)]
+        listed = pa.concat_arrays([words.dictionary for words, _ in portions])
+        numbers = pc.rank(listed, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+        examples = np.empty(numbers.max(initial=-1) + 1, np.int32)
+        examples[numbers] = np.arange(len(numbers), dtype=np.int32)
+        starts = arrays.offsets_of([len(words.dictionary) for words, _ in portions])
+        return listed.take(examples), [
+            (numbers[start:][words.indices.to_numpy()], firsts)
+            for start, (words, firsts) in zip(starts, portions)
+        ]
+
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The normalised words, each with the spaces before it, and each text's offsets."""
         data, offsets = self._normaliser.apply(texts)
         before = np.roll(data, 1)
         cuts = (data == ord(" ")) & (before != ord(" ")) & (before != SPACE.encode()[-1])
         words, firsts = arrays.cut_at(data, offsets, cuts)
-        return words.dictionary_encode(), firsts
+        return words.cast(pa.binary()).dictionary_encode(), firsts
 
 
 def _escaped(words: pa.Array) -> Iterator[str]:
