@@ -135,17 +135,19 @@ class Catalog:
         self.forget(name)
         self.exists(name)
 
-    def create_with_loads(self, name: str, columns: StructType, loads: Mapping[str, str]) -> None:
-        """Define a table whose partitions are the given folders, by their load ids."""
-        partitioned = StructType([*columns, StructField(LOAD_ID, StringType())])
+    def create_with_loads(
+        self, name: str, columns: StructType, loads: Mapping[str, str], by: str = LOAD_ID
+    ) -> None:
+        """Define a table whose partitions are the given folders. Column ``by`` holds their ids."""
+        partitioned = StructType([*columns, StructField(by, StringType())])
         home = "/".join([self._folder.location, *self._parts(name)])
-        self.create(name, partitioned, home, f"PARTITIONED BY ({LOAD_ID})")
-        self.add_loads(name, loads)
+        self.create(name, partitioned, home, f"PARTITIONED BY ({by})")
+        self.add_loads(name, loads, by)
 
-    def add_loads(self, name: str, loads: Mapping[str, str]) -> None:
+    def add_loads(self, name: str, loads: Mapping[str, str], by: str = LOAD_ID) -> None:
         clauses, values = [], {}
         for number, (load_id, path) in enumerate(loads.items()):
-            clauses.append(f"PARTITION ({LOAD_ID} = :load_{number}) LOCATION :path_{number}")
+            clauses.append(f"PARTITION ({by} = :load_{number}) LOCATION :path_{number}")
             values |= {f"load_{number}": load_id, f"path_{number}": path}
         if clauses:
             self._alter(name, f"ADD {' '.join(clauses)}", **values)
@@ -153,7 +155,7 @@ class Catalog:
     def load_ids(self, name: str) -> list[str]:
         """The loads attached to the table, found without opening a file; none if it is missing."""
         partitions = self._partitions(name) if self.exists(name) else []
-        return [unquote(partition.removeprefix(f"{LOAD_ID}=")) for partition in partitions]
+        return [unquote(partition.partition("=")[2]) for partition in partitions]
 
     def create(self, name: str, columns: StructType, path: str, layout: str = "") -> None:
         """Define an external table over Parquet files."""

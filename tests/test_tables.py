@@ -172,7 +172,7 @@ def test_a_catalog_name_follows_every_kind_of_write(spark, house, frame, tmp_pat
         lambda: table.append(spark.range(3, 5)),
         lambda: table.append(frame([(9, "H7")], "id long, `heat no.` string")),
         lambda: merge_into(table, spark.range(4, 7), MergeRule(["id"])),
-        lambda: table.overwrite(frame([], "other string")),
+        lambda: table.overwrite(frame([], "load_id string")),
         lambda: table.restore(2),
     ]
     for write in writes:
