@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
@@ -119,6 +120,18 @@ def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) ->
     return numbered.drop(bucket, shift)
 
 
+def commonest(counted: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``. Rows that tie stay or go together.
+
+    The least count comes from a histogram, whose size is bounded by the root of the counts' sum.
+    Sorting would instead send ``limit`` rows from every task to one.
+    """
+    histogram = sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    so_far = accumulate(rows for _, rows in histogram)
+    left_out = (count for (count, _), rows in zip(histogram, so_far) if rows > limit)
+    return counted.where(F.col("count") > next(left_out, 0))
+
+
 def count_labels(examples: DataFrame) -> list[Row]:
     """For rows ``(label, text)``, each ``label`` with its ``rows`` and about how many ``texts``."""
     counts = F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column
 from spoolhouse.llm import arrays, log_bilinear
-from spoolhouse.llm.frames import store, whole_text
+from spoolhouse.llm.frames import commonest, store, whole_text
 from spoolhouse.llm.learning import Weights
 
 _SPELLING_CHARACTERS = 2
@@ -105,8 +105,8 @@ def fit_corpus_model(
     partial = texts.mapInArrow(_count_words, "word string, count long")
     words, word_count, _ = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
-    commonest = words.where(F.octet_length("word") <= _LISTED_WORD_BYTES)
-    own = dict(commonest.orderBy(F.desc("count"), "word").take(own_words))
+    short = words.where(F.octet_length("word") <= _LISTED_WORD_BYTES)
+    own = dict(short.orderBy(F.desc("count"), "word").take(own_words))
     others = words.where(~F.col("word").isin(list(own)))
     spelling = F.substring("word", 1, _SPELLING_CHARACTERS).alias("spelling")
     by_spelling = others.groupBy(spelling).agg(F.sum(F.col("count") + 1).alias("mass"))
@@ -172,7 +172,7 @@ def score_likelihood(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in arrays.row_slices(batches, 8 * _SLICE_BYTES):
+    for rows in arrays.row_slices(batches, 3 * _SLICE_BYTES):
         counted = arrays.split_words(rows["text"])[0].value_counts()
         yield pa.record_batch(counted.flatten(), ["word", "count"])
 
@@ -199,7 +199,7 @@ def _count_class_runs(texts: DataFrame, classes: WordClasses) -> np.ndarray:
 def _scorer(model: CorpusModel, listed_words: int):
     """The task that sums all of a text's terms, except for the counts of its unlisted words."""
     short = model.word_counts.where(F.octet_length("word") <= _LISTED_WORD_BYTES)
-    listed = short.orderBy(F.desc("count"), "word").limit(listed_words).toArrow().combine_chunks()
+    listed = commonest(short, listed_words).toArrow().combine_chunks()
     # The model itself holds a DataFrame, and so can't travel with the task.
     classes, weights = model.classes, model.weights
     masses, text_count = model.masses, model.text_count

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolhouse.llm import arrays
-from spoolhouse.llm.frames import filter_by_keys, shuffle_partitions, store
+from spoolhouse.llm.frames import commonest, filter_by_keys, shuffle_partitions, store
 from spoolhouse.operators.joins import salted_join
 from spoolhouse.sources.scratch import Scratch
 
@@ -112,8 +112,8 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
 def _hot_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that are too common to be counted in one place, and how often they recurred."""
     by_shingle = described.select(F.inline("recurring")).groupBy("shingle")
-    ranked = by_shingle.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle")
-    hot = ranked.limit(MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
+    counted = by_shingle.agg(F.sum("count").alias("count"))
+    hot = commonest(counted, MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
     return hot["shingle"].to_numpy(), hot["count"].to_numpy()
 
 
