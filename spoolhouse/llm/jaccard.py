@@ -2,7 +2,8 @@
 
 1. Equal sets are folded into one, and every shingle is counted over the whole corpus. A set with
    too many shingles of its own can't have a link, and is finished (``shingle_sets``).
-2. The others are put into blocks of bounded weight, near copies mostly into the same one.
+2. The others are put into blocks of bounded weight, near copies mostly into the same one. In a
+   group that fills many blocks, the sets close to its centre are known to link (``cliques``).
 3. A set also visits each other block with which its prefix shares a shingle. Visits go one way
    between two blocks, so a pair of sets meets at most once.
 4. Each block is joined with itself and its visitors (``set_relations``). Links are only counted
@@ -10,6 +11,7 @@
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column
 from spoolhouse.llm import arrays, set_relations
+from spoolhouse.llm.cliques import clique_links, with_cliques
 from spoolhouse.llm.frames import Stored, filter_by_keys, look_up, store, whole_text
 from spoolhouse.llm.shingle_sets import shingle_sets
 from spoolhouse.llm.shingles import SHINGLE_WORDS
@@ -61,9 +64,7 @@ class JaccardJoin:
             members, shared = shingle_sets(
                 texts.dropna(subset="id"), self.shingle_words, self.min_percent, scratch
             )
-            placed = self._place(store(self._with_home(shared), scratch).rows, scratch)
-            tasks = self._tasks(placed, store(self._visits(placed), scratch).rows, scratch)
-            forest = store(_join_blocks(tasks, self.min_percent)).rows
+            forest = self._forest(store(self._with_home(shared), scratch).rows, scratch)
 
         components = connected_components(forest.selectExpr("set AS a", "root AS b"))
         outcomes = (
@@ -88,6 +89,17 @@ class JaccardJoin:
     def _id(self) -> Column:
         return column(self.id_column).cast("long")
 
+    def _forest(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """Rows ``(set, links, root)``, whose links add up and whose roots span the components."""
+        crowded, known = self._overweight(sets, "home", "parts", scratch), []
+        if crowded.row_count:
+            sets = store(with_cliques(sets, crowded, self.min_percent, scratch), scratch).rows
+            crowded = self._overweight(sets, "home", "parts", scratch)
+            known = [clique_links(sets, scratch)]
+        placed = self._place(sets, crowded)
+        tasks = self._tasks(placed, store(self._visits(placed), scratch).rows, scratch)
+        return store(reduce(DataFrame.union, known, _join_blocks(tasks, self.min_percent))).rows
+
     def _with_home(self, sets: DataFrame) -> DataFrame:
         """A set's home is a MinHash of its middle shingles.
 
@@ -98,15 +110,15 @@ class JaccardJoin:
         middle = F.slice("shingles", quarter + 1, F.size("shingles") - 2 * quarter)
         home = F.array_min(F.transform(middle, lambda shingle: F.xxhash64(shingle)))
         weight = F.size("shingles").cast("long") + _SET_WEIGHT
-        return sets.withColumns({"home": home, "weight": weight})
+        no_clique = F.lit(None).cast("long")
+        return sets.withColumns({"home": home, "weight": weight, "clique": no_clique})
 
-    def _place(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    def _place(self, sets: DataFrame, crowded: Stored) -> DataFrame:
         """Add each set's ``block``. The parts of a crowded home get the highest numbers."""
-        crowded = self._overweight(sets, "home", "parts", scratch)
         homed = look_up(sets, crowded, ["home"], F.col("set"), "left")
         number = F.shiftrightunsigned(F.xxhash64("home", F.pmod(F.xxhash64("set"), "parts")), 1)
         block = F.when(F.isnull("parts"), -1 - number).otherwise(number)
-        return homed.withColumn("block", block).drop("parts")
+        return homed.withColumn("block", block).drop("parts", "members")
 
     def _visits(self, placed: DataFrame) -> DataFrame:
         """Rows ``(set, host, weight)``: the higher blocks in which a set may have a partner.
@@ -118,21 +130,21 @@ class JaccardJoin:
         prefix = f"slice(shingles, 1, greatest(0, listed - ({percent} * size - 1) div 100))"
         reach = f"bigint(listed - place) * {100 + percent} div {percent} - size"
         entries = placed.withColumn("listed", F.size("shingles")).selectExpr(
-            "set", "block", "size", "listed", "weight", f"posexplode({prefix}) AS (place, shingle)"
+            *["set", "block", "clique", "size", "listed", "weight"],
+            f"posexplode({prefix}) AS (place, shingle)",
         )
-        lists = entries.groupBy("shingle", "block").agg(
+        lists = entries.groupBy("shingle", "block", "clique").agg(
             F.min("size").alias("size"),
             F.max(F.expr(reach)).alias("reach"),
             F.max("weight").alias("weight"),
             F.collect_list("set").alias("sets"),
         )
-        hosts = lists.selectExpr(
-            "shingle", "block AS host", "size AS host_size", "reach AS host_reach"
-        )
+        hosts = lists.select("shingle", F.struct("block", "clique", "size", "reach").alias("other"))
         return (
             lists.join(hosts, "shingle")
-            .where("block < host AND size <= host_reach AND host_size <= reach")
-            .groupBy("block", "host")
+            .where("block < other.block AND size <= other.reach AND other.size <= reach")
+            .where("(clique = other.clique) IS NOT TRUE")
+            .groupBy("block", F.col("other.block").alias("host"))
             .agg(F.max("weight").alias("weight"), F.flatten(F.collect_list("sets")).alias("sets"))
             .select(F.explode(F.array_distinct("sets")).alias("set"), "host", "weight")
         )
@@ -148,12 +160,13 @@ class JaccardJoin:
         residents = residents.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
         visitors = with_shifts(visits.drop("weight"))
         visitors = visitors.withColumn("shift", F.expr("pmod(hash(set), shifts)"))
-        return residents.unionByName(visitors.join(placed, "set")).drop("shifts", "weight")
+        return residents.unionByName(visitors.join(placed, "set")).drop("shifts", "members")
 
     def _overweight(self, rows: DataFrame, key: str, name: str, scratch: Scratch) -> Stored:
-        """The keys whose rows weigh more than one block, and how many blocks' weight they have."""
+        """The keys whose rows weigh more than one block, their blocks and their ``members``."""
         blocks = F.ceil(F.sum("weight") / self.block_weight).alias(name)
-        return store(rows.groupBy(key).agg(blocks).where(F.col(name) > 1), scratch)
+        weighed = rows.groupBy(key).agg(blocks, F.count("*").alias("members"))
+        return store(weighed.where(F.col(name) > 1), scratch)
 
 
 def _join_blocks(tasks: DataFrame, percent: int) -> DataFrame:
@@ -167,8 +180,9 @@ def _join_blocks(tasks: DataFrame, percent: int) -> DataFrame:
         sets = set_relations.Sets(sizes, arrays.flat_values(listed), arrays.list_offsets(listed))
 
         residents = len(rows) - np.count_nonzero(visiting)
-        probes = range(residents if rows["shift"][0].as_py() else 0, len(rows))
-        found = set_relations.answers(sets, residents, probes, percent) if len(rows) > 1 else []
+        only_visitors = residents == 1 or rows["clique"][0].is_valid or rows["shift"][0].as_py()
+        probes = range(residents if only_visitors else 0, len(rows))
+        found = set_relations.answers(sets, residents, probes, percent) if probes else []
         links, roots = set_relations.summarise(found, residents, copies)
         return pa.table({"set": names, "links": links, "root": names[roots]}).filter(links > 0)
 

@@ -102,6 +102,21 @@ def test_groups_chains_and_boilerplate(frame, either_join, tiny_hot_keys, percen
     assert rows_of(join.groups(frame(rows, DOCUMENTS))) == all_pairs(rows, percent)
 
 
+def test_a_large_group_of_close_copies_is_answered_without_visits(frame, monkeypatch):
+    draw, visits, plan = random.Random(7), [], JaccardJoin._tasks
+    base = prose(draw, 300).split()
+    copies = [[*base[: n % 300], f"own{n}", *base[n % 300 :]] for n in range(3000)]
+
+    def counting(join, placed, visiting, scratch):
+        visits.append(visiting.count())
+        return plan(join, placed, visiting, scratch)
+
+    monkeypatch.setattr(JaccardJoin, "_tasks", counting)
+    documents = frame(enumerate(map(" ".join, copies)), DOCUMENTS)
+    groups = JaccardJoin(block_weight=50_000).groups(documents)
+    assert rows_of(groups, "component_id", "n_links") == [(0, 2999)] * 3000 and visits == [0]
+
+
 def test_a_pair_exactly_at_the_threshold_links(frame):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "a b c d e f")]
     assert rows_of(JaccardJoin().groups(frame(rows, DOCUMENTS))) == [
