@@ -18,7 +18,7 @@ def with_cliques(sets: DataFrame, crowded: Stored, percent: int, scratch: Scratc
     """Give the sets near the centre of a ``crowded`` home a ``clique`` as their new home."""
     centres = store(_centres(look_up(sets, crowded, ["home"], F.col("set"))), scratch)
     shingle_count = centres.rows.agg(F.sum(F.size("centre"))).first()[0] or 0
-    sized = centres._replace(text_bytes=8 * shingle_count)
+    sized = centres._replace(content_bytes=8 * shingle_count)
     paired = look_up(sets.drop("clique"), sized, ["home"], F.col("set"), "left")
 
     overlap = F.size(F.array_intersect("shingles", "centre")).cast("long")

@@ -13,7 +13,7 @@ from spoolhouse.sources.control import rows_if_few
 from spoolhouse.sources.scratch import Scratch
 
 MAX_BROADCAST_ROWS = 250_000
-MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_LABELS = 1000
 
 _SALTS = 16
@@ -24,16 +24,17 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Stored(NamedTuple):
     """A working table in the shared checkpoint folder.
 
-    One that is used in a join has a few numbers or digests per row, or else states ``text_bytes``.
+    One that is used in a join has a few numbers or digests per row, or else states the
+    ``content_bytes`` of its texts and arrays.
     """
 
     rows: DataFrame
     row_count: int
-    text_bytes: int = 0
+    content_bytes: int = 0
 
     @property
     def is_small(self) -> bool:
-        return self.row_count <= MAX_BROADCAST_ROWS and self.text_bytes <= MAX_BROADCAST_TEXT_BYTES
+        return self.row_count <= MAX_BROADCAST_ROWS and self.content_bytes <= MAX_BROADCAST_BYTES
 
     def as_build_side(self) -> DataFrame:
         """The rows, for a join in which the other side's long texts should not be sorted."""

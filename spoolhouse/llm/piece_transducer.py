@@ -5,9 +5,10 @@
 A path through the composition spells the text in pieces. Weights add up along a path, and the
 least total wins. In a unigram model a piece weighs minus its score. A BPE model's scores are merge
 priorities instead, and the path with their best sum is not its encoding. But pieces are a text's
-BPE encoding exactly if each two neighbours are the encoding of their own text (Berglund, Martens
-and van der Merwe, "Constructing a BPE Tokenization DFA"). The grammar, whose state is the previous
-piece, gives such pairs weight 0 and all others infinity, so the shortest path is that encoding.
+BPE encoding exactly if each two neighbours are the encoding of their own text, since the first
+merge across their border would also happen between the two alone. The grammar, whose state is the
+previous piece, gives such pairs weight 0 and all others infinity. So the shortest path is that
+encoding.
 """
 
 from array import array
