@@ -5,7 +5,7 @@ def _shingles(table: str, key: str, words: str) -> str:
     """Rows ``(id, shingle)``: the distinct runs of five words, or all of fewer words as one."""
     return f"""(
         SELECT DISTINCT id, array_to_string(words[start:start + 4], ' ') AS shingle
-        FROM (SELECT {key} AS id, {words} AS words FROM {table}),
+        FROM (SELECT {key} AS id, coalesce({words}, []) AS words FROM {table}),
              unnest(generate_series(1, least(len(words), greatest(len(words) - 4, 1)))) AS t(start)
     )"""
 
