@@ -1,6 +1,6 @@
 """A SentencePiece model as a cascade of weighted transducers over the tropical semiring.
 
-    text  o  normaliser  o  lexicon with byte fallback  o  pair grammar
+    text  o  character map  o  space normaliser  o  lexicon with byte fallback  o  pair grammar
 
 A path through the composition spells the text in pieces. Weights add up along a path, and the
 least total wins. In a unigram model a piece weighs minus its score. A BPE model's scores are merge
@@ -23,7 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from spoolhouse.llm.arrays import Memo, flat_bytes
+from spoolhouse.llm.arrays import Memo, flat_bytes, offsets_of
+from spoolhouse.llm.character_map import CharacterMap
 
 SPACE = "▁"
 
@@ -43,6 +44,7 @@ class PieceModel:
     is_bpe: bool
     adds_space: bool
     squeezes_spaces: bool
+    character_map: bytes
 
 
 def read_piece_model(path: str | Path) -> PieceModel:
@@ -53,7 +55,6 @@ def read_piece_model(path: str | Path) -> PieceModel:
     unsupported = {
         "its model type": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
         "the lack of byte fallback": not trainer.byte_fallback,
-        "a character map": normaliser.precompiled_charsmap,
         "a character map for decoding": model.denormalizer_spec.precompiled_charsmap,
         "unescaped spaces": not normaliser.escape_whitespaces,
         "pieces that run past a word's end": any(SPACE in p.lstrip(SPACE) for p in ids),
@@ -80,6 +81,7 @@ def read_piece_model(path: str | Path) -> PieceModel:
         is_bpe=trainer.model_type == TrainerSpec.BPE,
         adds_space=normaliser.add_dummy_prefix,
         squeezes_spaces=normaliser.remove_extra_whitespaces,
+        character_map=normaliser.precompiled_charsmap,
     )
 
 
@@ -87,13 +89,16 @@ class Normaliser:
     """A transducer that writes the leading space and drops surplus ones, if the model says so.
 
     Its state says whether a byte is a text's first, follows only spaces, or follows a word's byte
-    or a space after one. An arc writes some spaces and then the byte, unless that is a space.
+    or a space after one. An arc writes some spaces and then the byte, unless that is a space. It
+    reads what the model's character map writes, if there is one.
     """
 
     _FIRST, _LEADING, _AFTER_WORD, _AFTER_SPACE = range(4)
 
     def __init__(self, model: PieceModel):
         lead, self._trims = int(model.adds_space), model.squeezes_spaces
+        self._map = CharacterMap(model.character_map) if model.character_map else None
+        self._always_leads = model.adds_space and not model.squeezes_spaces
         # Per state, the spaces written on reading a word's byte and on reading a space.
         if model.squeezes_spaces:
             self._spaces = np.array([[lead, 0], [lead, 0], [0, 0], [1, 0]], np.int8)
@@ -101,6 +106,15 @@ class Normaliser:
             self._spaces = np.array([[lead, lead + 1], [0, 1], [0, 1], [0, 1]], np.int8)
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The normalised bytes of all texts, and each text's offsets."""
+        if self._map is None:
+            return self._respace(texts)
+        data, offsets = self._respace(self._map.apply(texts))
+        # The leading space is due even where the map leaves nothing of a text.
+        due = self._always_leads & (np.diff(offsets) == 0) & (np.diff(flat_bytes(texts)[1]) > 0)
+        return np.insert(data, offsets[:-1][due], ord(" ")), offsets + offsets_of(due)
+
+    def _respace(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Run all texts through at once. A state follows from the bytes alone, with no loop."""
         data, offsets = flat_bytes(pc.utf8_rtrim(texts, f" {SPACE}") if self._trims else texts)
         in_word, lengths = data != ord(" "), np.diff(offsets)

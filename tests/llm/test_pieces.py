@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from spoolhouse.llm import pieces
@@ -15,20 +15,29 @@ from spoolhouse.llm.vocabulary_files import tokenizer_file
 from tests.llm.corpus import DOCUMENTS, odd_rows, with_clashing_columns
 
 FRAGMENTS = [" ", "   ", " " * 17, "▁", "\n", "a", "aaaa", "the", "ing", "=", "----", "é", "<s>"]
+# What a character map composes, expands, folds, turns into a space or drops.
+FRAGMENTS += ["e\u0301", "\u0323", "\u1100\u1161", "ｶﾞ", "ﬃ", "ﷺ", "´", "THE", "\u00a0", "\x01"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join)
 IDS = st.lists(st.integers(0, 262) | st.integers(0, 31_999) | st.just(28_705), max_size=8)
 
+CHARACTER_MAPS = {"mapping": "nmt_nfkc", "folding and squeezing": "nmt_nfkc_cf"}
+VARIATIONS = ["as published", "squeezing", "no leading space", "unigram", *CHARACTER_MAPS]
+
 
 def public_model() -> ModelProto:
     return ModelProto.FromString(tokenizer_file("piece_bpe_32k.model").read_bytes())
 
 
-@pytest.fixture(scope="module", params=["as published", "squeezing", "no leading space", "unigram"])
+@pytest.fixture(scope="module", params=VARIATIONS)
 def codec(request, tmp_path_factory):
     """The encoder, the decoder and the library, for the public model or a variation of it."""
     spec = public_model()
-    spec.normalizer_spec.remove_extra_whitespaces = request.param == "squeezing"
+    spec.normalizer_spec.remove_extra_whitespaces = "squeezing" in request.param
     spec.normalizer_spec.add_dummy_prefix = request.param != "no leading space"
+    if rule := CHARACTER_MAPS.get(request.param):
+        built_in = SentencePieceNormalizer(rule_name=rule)
+        rules = ModelProto.FromString(built_in.serialized_model_proto())
+        spec.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
     if request.param == "unigram":
         spec.trainer_spec.model_type, draw = TrainerSpec.UNIGRAM, random.Random(3)
         # Made-up scores, which add up without rounding.
