@@ -2,9 +2,12 @@
 
 Jaccard distance is a metric. So all sets within half the allowed distance of one centre link with
 each other, and their links can be counted without comparing any two of them.
+
+If only components are wanted, the whole allowed distance can be used. The set nearest to the centre
+serves as a hub, and all sets that link with it are connected, whether or not they link directly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolhouse.llm.frames import Stored, look_up, store
@@ -16,15 +19,24 @@ _HOMES_PER_CENTRE = 16
 
 def with_cliques(sets: DataFrame, crowded: Stored, percent: int, scratch: Scratch) -> DataFrame:
     """Give the sets near the centre of a ``crowded`` home a ``clique`` as their new home."""
-    centres = store(_centres(look_up(sets, crowded, ["home"], F.col("set"))), scratch)
-    shingle_count = centres.rows.agg(F.sum(F.size("centre"))).first()[0] or 0
-    sized = centres._replace(content_bytes=8 * shingle_count)
-    paired = look_up(sets.drop("clique"), sized, ["home"], F.col("set"), "left")
-
-    overlap = F.size(F.array_intersect("shingles", "centre")).cast("long")
-    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("centre"))
-    marked = paired.withColumn("clique", F.when(is_close, F.col("clique"))).drop("centre")
-    return marked.withColumn("home", F.coalesce("clique", "home"))
+    centres = _store_centres(_centres(look_up(sets, crowded, ["home"], F.col("set"))), scratch)
+    is_close = (300 + percent) * _overlap() >= (100 + percent) * (F.col("size") + F.size("centre"))
+    return _gathered(sets, centres, is_close)
+
+
+def with_stars(sets: DataFrame, crowded: Stored, percent: int, scratch: Scratch) -> DataFrame:
+    """Like :func:`with_cliques`, but a ``clique`` is a hub and all sets that link with it."""
+    centres = _store_centres(_centres(look_up(sets, crowded, ["home"], F.col("set"))), scratch)
+    paired = look_up(sets.drop("clique"), centres, ["home"], F.col("set"))
+    differences = F.col("size") + F.size("centre") - 2 * _overlap()
+    ranked = paired.select("clique", F.struct(differences, "set").alias("rank"))
+    nearest = store(ranked.groupBy("clique").agg(F.min("rank")["set"].alias("set")), scratch)
+    hubs = look_up(sets.drop("clique"), nearest, ["set"], F.col("set")).selectExpr(
+        "clique", "set AS hub", "size AS hub_size", "shingles AS centre"
+    )
+    by_home = _store_centres(centres.rows.drop("centre").join(hubs, "clique"), scratch)
+    links = (100 + percent) * _overlap() >= percent * (F.col("size") + F.col("hub_size"))
+    return _gathered(sets, by_home, links | (F.col("set") == F.col("hub")))
 
 
 def clique_links(sets: DataFrame, scratch: Scratch) -> DataFrame:
@@ -36,6 +48,23 @@ def clique_links(sets: DataFrame, scratch: Scratch) -> DataFrame:
     return joined.select("set", (F.col("total") - F.col("copies")).alias("links"), "root")
 
 
+def _overlap() -> Column:
+    return F.size(F.array_intersect("shingles", "centre")).cast("long")
+
+
+def _gathered(sets: DataFrame, centres: Stored, belongs: Column) -> DataFrame:
+    """The sets, each moved to the clique of its home's centre if it ``belongs`` there."""
+    paired = look_up(sets.drop("clique"), centres, ["home"], F.col("set"), "left")
+    marked = paired.withColumn("clique", F.when(belongs, F.col("clique"))).select(sets.columns)
+    return marked.withColumn("home", F.coalesce("clique", "home"))
+
+
+def _store_centres(centres: DataFrame, scratch: Scratch) -> Stored:
+    stored = store(centres, scratch)
+    shingle_count = stored.rows.agg(F.sum(F.size("centre"))).first()[0] or 0
+    return stored._replace(content_bytes=8 * shingle_count)
+
+
 def _centres(residents: DataFrame) -> DataFrame:
     """Rows ``(home, clique, centre)``. A centre has the shingles that most of a home's sets have.
 

@@ -10,6 +10,7 @@
    there and reduced to a spanning forest, so the pairs of a large group never become rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column
 from spoolhouse.llm import arrays, set_relations
-from spoolhouse.llm.cliques import clique_links, with_cliques
+from spoolhouse.llm.cliques import clique_links, with_cliques, with_stars
 from spoolhouse.llm.frames import Stored, filter_by_keys, look_up, store, whole_text
 from spoolhouse.llm.shingle_sets import shingle_sets
 from spoolhouse.llm.shingles import SHINGLE_WORDS
@@ -31,6 +32,9 @@ from spoolhouse.sources.scratch import Scratch
 # What a set weighs besides its shingles. It bounds the number of sets in a block.
 _SET_WEIGHT = 256
 
+# Marks the sets of crowded homes that need not be compared with each other.
+Shortcut = Callable[[DataFrame, Stored, int, Scratch], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -59,12 +63,28 @@ class JaccardJoin:
         The component is the least id that links lead to. ``n_links`` counts the other documents
         with which this one links directly, its copies included.
         """
+        return self._join(documents, with_cliques)
+
+    def components(self, documents: DataFrame) -> DataFrame:
+        """:meth:`groups` without ``n_links``, which is far cheaper for many variants of one text.
+
+        Variants that link with the text are connected already, so they aren't compared in pairs.
+        """
+        return self._join(documents, with_stars).drop("n_links")
+
+    def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
+        """The rows, unchanged, of each component's least id, and those without an id."""
+        others = self.components(documents).where(column(self.id_column) != F.col("component_id"))
+        dropped = store(others.select(column(self.id_column)))
+        return filter_by_keys(documents, self._id(), dropped, keep=False)
+
+    def _join(self, documents: DataFrame, shortcut: Shortcut) -> DataFrame:
         texts = documents.select(self._id().alias("id"), whole_text(self.text_column).alias("text"))
         with Scratch(documents.sparkSession, "jaccard") as scratch:
             members, shared = shingle_sets(
                 texts.dropna(subset="id"), self.shingle_words, self.min_percent, scratch
             )
-            forest = self._forest(store(self._with_home(shared), scratch).rows, scratch)
+            forest = self._forest(store(self._with_home(shared), scratch).rows, shortcut, scratch)
 
         components = connected_components(forest.selectExpr("set AS a", "root AS b"))
         outcomes = (
@@ -80,20 +100,14 @@ class JaccardJoin:
             F.expr("coalesce(links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
         )
 
-    def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
-        """The rows, unchanged, of each component's least id, and those without an id."""
-        others = self.groups(documents).where(column(self.id_column) != F.col("component_id"))
-        dropped = store(others.select(column(self.id_column)))
-        return filter_by_keys(documents, self._id(), dropped, keep=False)
-
     def _id(self) -> Column:
         return column(self.id_column).cast("long")
 
-    def _forest(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    def _forest(self, sets: DataFrame, shortcut: Shortcut, scratch: Scratch) -> DataFrame:
         """Rows ``(set, links, root)``, whose links add up and whose roots span the components."""
         crowded, known = self._overweight(sets, "home", "parts", scratch), []
         if crowded.row_count:
-            sets = store(with_cliques(sets, crowded, self.min_percent, scratch), scratch).rows
+            sets = store(shortcut(sets, crowded, self.min_percent, scratch), scratch).rows
             crowded = self._overweight(sets, "home", "parts", scratch)
             known = [clique_links(sets, scratch)]
         placed = self._place(sets, crowded)

@@ -98,25 +98,46 @@ def test_groups_chains_and_boilerplate(frame, either_join, tiny_hot_keys, percen
     texts += [prose(draw, draw.randint(1, 9)) for _ in range(60)] + [base.upper()] * 100
     rows = list(zip(draw.sample(range(-(2**40), 2**40, 1024), len(texts)), texts))
 
-    join = JaccardJoin(percent, block_weight=block_weight)
-    assert rows_of(join.groups(frame(rows, DOCUMENTS))) == all_pairs(rows, percent)
+    join, expected = JaccardJoin(percent, block_weight=block_weight), all_pairs(rows, percent)
+    assert rows_of(join.groups(frame(rows, DOCUMENTS))) == expected
+    assert rows_of(join.components(frame(rows, DOCUMENTS))) == [row[:3] for row in expected]
 
 
-def test_a_large_group_of_close_copies_is_answered_without_visits(frame, monkeypatch):
-    draw, visits, plan = random.Random(7), [], JaccardJoin._tasks
-    base = prose(draw, 300).split()
-    copies = [[*base[: n % 300], f"own{n}", *base[n % 300 :]] for n in range(3000)]
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """For each join, how often a set was sent to another block than its own."""
+    counts, plan = [], JaccardJoin._tasks
 
     def counting(join, placed, visiting, scratch):
-        visits.append(visiting.count())
+        counts.append(visiting.count())
         return plan(join, placed, visiting, scratch)
 
     monkeypatch.setattr(JaccardJoin, "_tasks", counting)
+    return counts
+
+
+def test_a_large_group_of_close_copies_is_answered_without_visits(frame, visits):
+    base = prose(random.Random(7), 300).split()
+    copies = [[*base[: n % 300], f"own{n}", *base[n % 300 :]] for n in range(3000)]
     documents = frame(enumerate(map(" ".join, copies)), DOCUMENTS)
     groups = JaccardJoin(block_weight=50_000).groups(documents)
     assert rows_of(groups, "component_id", "n_links") == [(0, 2999)] * 3000 and visits == [0]
 
 
+def test_variants_that_link_only_with_their_original_are_connected_without_visits(frame, visits):
+    draw = random.Random(9)
+    base, texts = prose(draw, 300).split(), []
+    for number in range(2000):
+        changed = {place: f"own{number}" for place in draw.sample(range(300), 7)}
+        texts.append(" ".join(changed.get(place, word) for place, word in enumerate(base)))
+    sets = [shingles_of(words_of(text)) for text in texts[:100]]
+    assert not any(linked(sets[0], other, 75) for other in sets[1:])
+
+    documents = frame(enumerate([*texts, " ".join(base)]), DOCUMENTS)
+    components = JaccardJoin(block_weight=50_000).components(documents)
+    assert rows_of(components, "component_id") == [(0,)] * 2001 and visits == [0]
+
+
 def test_a_pair_exactly_at_the_threshold_links(frame):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "a b c d e f")]
     assert rows_of(JaccardJoin().groups(frame(rows, DOCUMENTS))) == [
