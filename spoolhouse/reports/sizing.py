@@ -15,6 +15,8 @@ from spoolhouse.sources.folders import SHOP_TABLES, Tables
 
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a quantile by less than a thousandth of the rows.
+_KLL_SIZE = 4_096
 
 
 def changed_record_counts(changes: DataFrame, relative_error: float = 0.02) -> DataFrame:
@@ -89,28 +91,24 @@ def cdc_hot_records(spark: SparkSession, folder: Tables) -> DataFrame:
 def key_ranges(tables: Mapping[str, DataFrame], ranges: int = 16) -> DataFrame:
     """Each table's unique ``id`` cut into ``ranges`` consecutive ranges of about equal size.
 
-    The quantile sketch works in doubles. It is given each id's distance below the greatest one,
-    which a double still holds exactly where large ids lie close together. What is broadcast has
-    one row per table.
+    One scan sketches the ids as whole numbers, so large ones that lie close together stay apart,
+    and a second counts each range exactly. The sketch is randomised: in a table larger than it, the
+    cuts may differ slightly between runs. What is broadcast has one row per table.
     """
     ids = reduce(
         DataFrame.union,
         [rows.select(F.lit(name).alias("table_name"), "id") for name, rows in tables.items()],
     )
-    tops = ids.groupBy("table_name").agg(F.max("id").alias("top"))
-    top, key = F.col("top"), F.col("id")
-    distance = F.coalesce(F.try_subtract(top, key).cast("double"), top.cast("double") - key)
-    measured = ids.join(F.broadcast(tops), "table_name").withColumn("distance", distance)
-
-    shares = [step / ranges for step in range(1, ranges + 1)]
-    cuts = measured.groupBy("table_name").agg(
-        F.percentile_approx("distance", shares, _QUANTILE_ACCURACY).alias("ends")
-    )
-    starts = F.sort_array(F.transform("ends", lambda end: -end)).alias("starts")
-    placed = measured.join(F.broadcast(cuts.select("table_name", starts)), "table_name")
+    # Quantiles end their ranges, so those of the ids in reverse order start them.
+    key, shares = F.col("id"), F.lit([step / ranges for step in range(1, ranges + 1)])
+    sketch = F.kll_sketch_agg_bigint(F.bitwise_not(key), _KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, shares)
+    starts = F.sort_array(F.transform(quantiles, lambda quantile: F.bitwise_not(quantile)))
+    cuts = ids.groupBy("table_name").agg(starts.alias("starts"))
+    placed = ids.join(F.broadcast(cuts), "table_name")
     in_order = Window.partitionBy("table_name").orderBy("low_id")
     return (
-        with_rank(placed, "place", -F.col("distance"), F.col("starts"), ranges)
+        with_rank(placed, "place", key, F.col("starts"), ranges)
         .groupBy("table_name", "place")
         .agg(
             F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
