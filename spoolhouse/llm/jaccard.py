@@ -10,9 +10,11 @@
    there and reduced to a spanning forest, so the pairs of a large group never become rows.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,14 @@ from pyspark.sql import functions as F
 from spoolhouse.functions.identifiers import column
 from spoolhouse.llm import arrays, set_relations
 from spoolhouse.llm.cliques import clique_links, with_cliques, with_stars
-from spoolhouse.llm.frames import Stored, filter_by_keys, look_up, store, whole_text
+from spoolhouse.llm.frames import (
+    Stored,
+    filter_by_keys,
+    look_up,
+    shuffle_partitions,
+    store,
+    whole_text,
+)
 from spoolhouse.llm.shingle_sets import shingle_sets
 from spoolhouse.llm.shingles import SHINGLE_WORDS
 from spoolhouse.operators.graph import connected_components
@@ -31,6 +40,8 @@ from spoolhouse.sources.scratch import Scratch
 
 # What a set weighs besides its shingles. It bounds the number of sets in a block.
 _SET_WEIGHT = 256
+# A lighter block would cost more to send out than to join.
+_LIGHTEST_BLOCK = 2**16
 
 # Marks the sets of crowded homes that need not be compared with each other.
 Shortcut = Callable[[DataFrame, Stored, int, Scratch], DataFrame]
@@ -44,7 +55,7 @@ class JaccardJoin:
     ``shingle_words`` words is one shingle. One that is null or has no word links with nothing. Ids
     are integers. Rows without one take no part, and rows that share one are a single document, for
     which the text with the least hash counts. Other columns are ignored, and an empty table gives
-    an empty result. ``block_weight``, in shingles, only decides how the work is divided.
+    an empty result. ``block_weight``, the most shingles in a block, only divides the work.
     """
 
     min_percent: int = 75
@@ -84,7 +95,8 @@ class JaccardJoin:
             members, shared = shingle_sets(
                 texts.dropna(subset="id"), self.shingle_words, self.min_percent, scratch
             )
-            forest = self._forest(store(self._with_home(shared), scratch).rows, shortcut, scratch)
+            sets = store(self._with_home(shared), scratch).rows
+            forest = self._with_blocks_for(sets)._forest(sets, shortcut, scratch)
 
         components = connected_components(forest.selectExpr("set AS a", "root AS b"))
         outcomes = (
@@ -103,6 +115,15 @@ class JaccardJoin:
     def _id(self) -> Column:
         return column(self.id_column).cast("long")
 
+    def _with_blocks_for(self, sets: DataFrame) -> Self:
+        """The same join, with lighter blocks if a large group would else leave most tasks idle.
+
+        A group with a third of all weight should have a pair of blocks for each shuffle partition.
+        """
+        total = sets.agg(F.sum("weight")).first()[0] or 0
+        fair = int(total / 3 / math.sqrt(2 * shuffle_partitions(sets.sparkSession)))
+        return replace(self, block_weight=min(self.block_weight, max(fair, _LIGHTEST_BLOCK)))
+
     def _forest(self, sets: DataFrame, shortcut: Shortcut, scratch: Scratch) -> DataFrame:
         """Rows ``(set, links, root)``, whose links add up and whose roots span the components."""
         crowded, known = self._overweight(sets, "home", "parts", scratch), []

@@ -138,6 +138,14 @@ def test_variants_that_link_only_with_their_original_are_connected_without_visit
     assert rows_of(components, "component_id") == [(0,)] * 2001 and visits == [0]
 
 
+def test_a_dominant_group_is_divided_even_if_it_would_fit_one_block(frame, visits):
+    draw = random.Random(11)
+    base = prose(draw, 70)
+    rows = [(number, edited(draw, base, draw.randint(1, 2))) for number in range(900)]
+    assert rows_of(JaccardJoin().groups(frame(rows, DOCUMENTS))) == all_pairs(rows)
+    assert visits[0] > len(rows) / 2
+
+
 def test_a_pair_exactly_at_the_threshold_links(frame):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "a b c d e f")]
     assert rows_of(JaccardJoin().groups(frame(rows, DOCUMENTS))) == [
