@@ -7,18 +7,20 @@ size, and each partition's signatures are tuned to its upper bound. A signature
 hashes.
 
 1. An item's k exceeds the number of shingles that a containing document may lack. Such a document
-   therefore has a known number of the signature's hashes.
+   therefore has a known number of the signature's hashes. Stock phrases, which many items share,
+   rank after all other shingles, so that a document with one doesn't hit all those items.
 2. A document's k is chosen so that its signature reaches as far up as any item's.
 3. Signatures are joined on their hashes, and pairs with enough hits are candidates.
-4. Candidates are verified on the shingles' words, so no result rests on a hash.
+4. Candidates are verified on the shingles' words, so no result rests on a hash. A document is cut
+   into shingles once for this, even if it quotes a whole benchmark.
 
-No contained item is missed, and no shingle of the corpus is shuffled while the items' signatures
-are few enough to broadcast.
+No contained item is missed. While the items are few enough to broadcast, only those shingles of the
+corpus are shuffled that an item has too.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.identifiers import column
@@ -30,6 +32,8 @@ from spoolhouse.sources.scratch import Scratch
 _PARTITION_GROWTH = 1.25
 # Signature hashes beyond those that a document may lack. Chance phrases rarely hit that many.
 _SURE_HITS = 2
+# A shingle of more items than this is a stock phrase.
+_STOCK_HOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -69,52 +73,61 @@ class ContainmentSearch:
     def _search(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         text = whole_text(self.text_column).alias("text")
         texts = documents.select(self._key().alias("key"), text)
-        items, item_count, _ = store(self._describe_items(benchmark))
-        totals = items.agg(F.max(F.array_max("signature")), F.sum(F.octet_length("item_text")))
-        reach, item_bytes = (total or 0 for total in totals.first())
-
-        candidates = self._candidates(texts, items, reach).rows
-        wordings = Stored(items.select("item", "item_id", "item_text"), item_count, item_bytes)
+        items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
+        with Scratch(documents.sparkSession, "benchmark") as scratch:
+            items = store(items.withColumn("item", F.xxhash64("item_id", "text")), scratch).rows
+            candidates = store(self._candidates(texts, self._signatures(items, scratch))).rows
+            wordings = self._wordings(items)
         suspects = store(candidates.select("key").distinct())
-        suspect_texts = filter_by_keys(texts, F.col("key"), suspects, keep=True).distinct()
-        pairs = suspect_texts.join(candidates, "key")
-        return self._verify(look_up(pairs, wordings, ["item"], spread_by=F.col("key")))
-
-    def _describe_items(self, benchmark: DataFrame) -> DataFrame:
-        items = benchmark.select("item_id", whole_text("text").alias("item_text")).distinct()
-        size = F.size("hashes")
-        length = F.least(size, self._may_lack(_upper_bound(size)) + _SURE_HITS).cast("int")
-        described = items.withColumn("hashes", self._sorted_hashes(F.col("item_text"))).select(
-            F.xxhash64("item_id", "item_text").alias("item"),
-            "item_id",
-            "item_text",
-            F.slice("hashes", 1, length).alias("signature"),
-            (length - self._may_lack(size)).alias("hits_needed"),
+        suspect_texts = filter_by_keys(texts, F.col("key"), suspects, keep=True)
+        return self._verify(candidates, suspect_texts, wordings)
+
+    def _signatures(self, items: DataFrame, scratch: Scratch) -> Stored:
+        """Rows ``(item, hits_needed, hash)``, one for each hash of an item's signature."""
+        held = _exploded(items, self._sorted_hashes(F.col("text")), "hash")
+        stock = store(held.groupBy("hash").count().where(F.col("count") > _STOCK_HOLDERS), scratch)
+        size = F.col("item_shingles")
+        length = F.least(size, self._may_lack(_upper_bound(size)) + _SURE_HITS)
+        in_order = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash")
+        signatures = (
+            look_up(held, stock, ["hash"], spread_by=F.col("item"), how="left")
+            .withColumn("place", F.row_number().over(in_order))
+            .where(F.col("place") <= length)
+            .select("item", (length - self._may_lack(size)).alias("hits_needed"), "hash")
         )
-        return described.where(F.size("signature") > 0)
+        return store(signatures, scratch)
 
-    def _candidates(self, texts: DataFrame, items: DataFrame, reach: int) -> Stored:
+    def _candidates(self, texts: DataFrame, signatures: Stored) -> DataFrame:
         """Rows ``(key, item)`` for the pairs whose signatures share enough hashes."""
+        reach = signatures.rows.agg(F.max("hash")).first()[0] or 0
         signature = let(self._sorted_hashes(F.col("text")), lambda own: _signature(own, reach))
         probes = texts.select("key", F.explode(signature).alias("hash"))
-        entries = items.select("item", "hits_needed", F.explode("signature").alias("hash"))
-        with Scratch(texts.sparkSession, "benchmark") as scratch:
-            hits = look_up(probes, store(entries, scratch), ["hash"], spread_by=F.col("key"))
-            counted = hits.groupBy("key", "item", "hits_needed").count()
-            return store(counted.where("count >= hits_needed").select("key", "item"))
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        wanted = shingle_texts(plain_words(F.col("item_text")), self.shingle_words)
-        present = shingle_texts(plain_words(F.col("text")), self.shingle_words)
-        counts = F.struct(
-            F.size(F.array_distinct(wanted)).cast("long").alias("item_shingles"),
-            F.size(F.array_intersect(present, wanted)).cast("long").alias("shared_shingles"),
+        hits = look_up(probes, signatures, ["hash"], spread_by=F.col("key"))
+        counted = hits.groupBy("key", "item", "hits_needed").count()
+        return counted.where("count >= hits_needed").select("key", "item")
+
+    def _wordings(self, items: DataFrame) -> Stored:
+        """Rows ``(item_id, item, item_shingles, shingle)``, with the words of each shingle."""
+        wordings = store(_exploded(items, self._shingles(F.col("text")), "shingle"))
+        total = wordings.rows.agg(F.sum(F.octet_length("shingle"))).first()[0]
+        return wordings._replace(content_bytes=total or 0)
+
+    def _verify(self, candidates: DataFrame, texts: DataFrame, wordings: Stored) -> DataFrame:
+        key, shared, size = F.col("key"), F.col("shared_shingles"), F.col("item_shingles")
+        wanted = look_up(candidates, wordings, ["item"], spread_by=key)
+        present = texts.select("key", F.explode(self._shingles(F.col("text"))).alias("shingle"))
+        known = wordings._replace(rows=wordings.rows.select("shingle").distinct())
+        quoted = look_up(present, known, ["shingle"], spread_by=key, how="left_semi").distinct()
+        return (
+            wanted.join(quoted.hint("merge"), ["key", "shingle"], "left_semi")
+            .groupBy("key", "item", "item_id", "item_shingles")
+            .agg(F.count("*").alias("shared_shingles"))
+            .where(100 * shared >= self.min_percent * size)
+            .select("key", "key.id", "item_id", size, shared, (shared / size).alias("containment"))
         )
-        # Behind a generator, the counts are not computed a second time for the filter.
-        counted = pairs.select("key", "key.id", "item_id", F.inline(F.array(counts)))
-        shared, size = F.col("shared_shingles"), F.col("item_shingles")
-        contained = counted.where(100 * shared >= self.min_percent * size)
-        return contained.withColumn("containment", shared / size)
+
+    def _shingles(self, text: Column) -> Column:
+        return F.array_distinct(shingle_texts(plain_words(text), self.shingle_words))
 
     def _sorted_hashes(self, text: Column) -> Column:
         return F.sort_array(F.array_distinct(shingle_hashes(plain_words(text), self.shingle_words)))
@@ -124,6 +137,13 @@ class ContainmentSearch:
         return F.floor(size.cast("long") * (100 - self.min_percent) / 100)
 
 
+def _exploded(items: DataFrame, shingles: Column, name: str) -> DataFrame:
+    """One row for each of an item's shingles, with their number as ``item_shingles``."""
+    listed = items.select("item_id", "item", shingles.alias(name))
+    sized = listed.withColumn("item_shingles", F.size(name).cast("long"))
+    return sized.select("item_id", "item", "item_shingles", F.explode(name).alias(name))
+
+
 def _upper_bound(size: Column) -> Column:
     """The greatest size in this size's partition."""
     partition = F.ceil(F.log(_PARTITION_GROWTH, F.greatest(size, F.lit(1))))

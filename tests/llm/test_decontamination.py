@@ -50,6 +50,29 @@ def test_whole_and_edited_items_are_found_in_documents_of_any_size(frame, either
     assert 50 < found.count() < 160 and not uses_python(plan_of(found))
 
 
+def test_a_document_that_quotes_a_whole_benchmark_matches_every_item(frame):
+    draw = random.Random(4)
+    items = [(number, prose(draw, 30)) for number in range(3000)]
+    documents = frame([(1, "\n".join(text for _, text in items)), (2, prose(draw, 500))], DOCUMENTS)
+    found = ContainmentSearch().matches(documents, frame(items, ITEMS))
+    assert rows_of(found, "doc_id", "item_id") == [(1, number) for number in range(3000)]
+
+
+def test_a_stock_phrase_makes_no_candidates_but_is_found_as_an_item(frame, monkeypatch):
+    draw, counts, verify = random.Random(5), [], ContainmentSearch._verify
+    stock = prose(draw, 30)
+    items = [(0, stock), *[(number, f"{stock} {prose(draw, 30)}") for number in range(1, 100)]]
+    documents = [(number, f"{stock} {prose(draw, 60)}") for number in range(50)] + [items[77]]
+
+    def counting(search, candidates, *others):
+        counts.append(candidates.count())
+        return verify(search, candidates, *others)
+
+    monkeypatch.setattr(ContainmentSearch, "_verify", counting)
+    found = ContainmentSearch().matches(frame(documents, DOCUMENTS), frame(items, ITEMS))
+    assert rows_of(found) == every_pair(documents, items, 75) and counts == [52]
+
+
 def test_odd_rows_are_matched_and_dropped_one_by_one(frame, either_join):
     question = "Which of the seven valves closes first, and why?"
     leaks = [(None, question.upper()), (3, f"Quiz:\n{question.replace(' ', ' - ')}")] * 2
