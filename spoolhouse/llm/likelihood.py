@@ -10,7 +10,8 @@ the others are classed by their first letters. Each such spelling class also has
 with count 0. Both factors are learned from every training token.
 
 Word counts stay in a table. A bounded list of the commonest goes to the tasks, and all other words
-are joined with the table, so hot words are never shuffled and no word is left out.
+are joined with the table, so no word is left out. That join is salted, because a word that is too
+long for the list, or rare in the training texts, may still be in most of the scored ones.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from spoolhouse.functions.identifiers import column
 from spoolhouse.llm import arrays, log_bilinear
 from spoolhouse.llm.frames import commonest, store, whole_text
 from spoolhouse.llm.learning import Weights
+from spoolhouse.operators.joins import salted_join
 
 _SPELLING_CHARACTERS = 2
 _LISTED_WORD_BYTES = 64
@@ -137,40 +139,44 @@ def score_likelihood(
     the end token. Ids may be null or repeated, and other columns are ignored. ``listed_words`` only
     decides how many counts are looked up in the tasks instead of by the join.
     """
-    text = whole_text(text_column)
-    texts = documents.select(
-        column(id_column).alias("id"), F.xxhash64(text).alias("checksum"), text.alias("text")
-    )
+    texts = documents.select(column(id_column).alias("id"), whole_text(text_column).alias("text"))
     schema = f"""
-        id {texts.schema["id"].dataType.simpleString()}, checksum long, n_tokens long, n_known long,
+        id {texts.schema["id"].dataType.simpleString()}, n_tokens long, n_known long,
         log_counts double, log_classes double, unlisted array<struct<word: string, times: long>>
     """
-    partial = store(texts.mapInArrow(_scorer(model, listed_words), schema)).rows
+    scored = texts.mapInArrow(_scorer(model, listed_words), schema)
+    # Once stored, these numbers tell all rows apart, however often one of them repeats.
+    partial = store(scored.withColumn("row", F.monotonically_increasing_id())).rows
 
-    key = F.struct("id", "checksum").alias("key")
     sums = ["n_tokens", "n_known", "log_counts", "log_classes"]
-    found = partial.select(key, F.inline("unlisted")).join(model.word_counts, "word")
-    parts = partial.select(key, F.lit(1).alias("copies"), *sums).unionByName(
-        found.selectExpr("key", "times AS n_known", "times * log10(count + 1) AS log_counts"),
+    found = _with_counts(partial.select("row", F.inline("unlisted")), model.word_counts)
+    parts = partial.drop("unlisted").unionByName(
+        found.selectExpr("row", "times AS n_known", "times * log10(count + 1) AS log_counts"),
         allowMissingColumns=True,
     )
-    copies = F.sum("copies")
-    totals = parts.groupBy("key").agg(
-        copies.alias("copies"), *[(F.sum(name) / copies).alias(name) for name in sums]
+    totals = parts.groupBy("row").agg(
+        F.max("id").alias("id"), *[F.sum(name).alias(name) for name in sums]
     )
 
     divisor = np.log10(model.token_count + model.distinct_tokens + 1).item()
     score = F.least(F.col("log_counts") + F.col("log_classes"), F.lit(0.0))
-    return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        F.col("key.id").alias(id_column),
-        F.col("n_tokens").cast("long"),
-        F.col("n_known").cast("long"),
+    return totals.select(
+        F.col("id").alias(id_column),
+        "n_tokens",
+        "n_known",
         (F.col("log_counts") - F.col("n_tokens") * divisor).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
+def _with_counts(uses: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """The uses of known words, with their ``count``. Hot words may be long, so hashes name them."""
+    hashed, counted = (rows.withColumn("hash", F.hash("word")) for rows in (uses, word_counts))
+    known = counted.withColumnRenamed("word", "known")
+    return salted_join(hashed, known, ["hash"], condition=F.col("word") == F.col("known"))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in arrays.row_slices(batches, 3 * _SLICE_BYTES):
         counted = arrays.split_words(rows["text"])[0].value_counts()
@@ -226,7 +232,7 @@ def _scorer(model: CorpusModel, listed_words: int):
                 "log_classes": np.add.reduceat(table[tokens.contexts, tokens.classes], starts),
                 "unlisted": _words_per_text(tokens, ~known & (tokens.words >= 0)),
             }
-            yield pa.record_batch({"id": rows["id"], "checksum": rows["checksum"], **sums})
+            yield pa.record_batch({"id": rows["id"], **sums})
 
     return score
 

@@ -10,7 +10,7 @@ import pytest
 from spoolhouse.llm import log_bilinear
 from spoolhouse.llm.likelihood import fit_corpus_model, score_likelihood
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 END = " "
 
@@ -60,6 +60,14 @@ def test_odd_rows_score_as_they_do_token_by_token(frame, model, listed_words):
         assert ours[:3] == theirs[:3] and ours[3:] == pytest.approx(theirs[3:], rel=1e-9)
 
 
+def test_a_long_word_in_most_texts_is_joined_in_shares(frame, model, tiny_hot_keys):
+    rows = [*[(None, "b" * 500)] * 300, *documents(4, 3)]
+    scored = score_likelihood(frame(rows, DOCUMENTS), model)
+    expected = in_order(token_by_token(model, *row)[:3] for row in rows)
+    assert rows_of(scored, "doc_id", "n_tokens", "n_known") == expected
+    assert "_salt" in plan_of(scored)
+
+
 def test_probabilities_add_up_to_one_over_known_and_unknown_words(model):
     assert (model.token_count, model.distinct_tokens) == (COUNTS.total(), len(COUNTS))
     masses = Counter(range(len(model.classes.own_words), model.classes.count - 1))
