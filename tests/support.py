@@ -3,12 +3,13 @@
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import count
 from pathlib import Path
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.operators import joins
@@ -66,9 +67,13 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    counts += [engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    store, jobs = engine.statusStore(), tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    for stage in stages:
+        # A long session forgets its skipped stages first, however recent. They read nothing.
+        with suppress(Py4JJavaError):
+            counts.append(store.lastStageAttempt(stage).inputRecords())
+    assert len(stages) - len(counts) <= sum(store.job(job).numSkippedStages() for job in jobs)
 
 
 def unlisted_folders(table: LakeTable) -> list[Path]:
