Summarize transactions in one shuffle instead of four

Symptom: cdc_transaction_summary wrote and read 94 MB of shuffle for a change log of 24 MB.
Evidence: Dropping copies, counting records, grouping by instance and grouping by transaction each had its own exchange, and the first three barely shrank the rows (32, 29, 21 and 12 MB).
Fix: Deal the changes out by position once and do all four steps over one sort. A sample finds the postings too large for a task, and those keep the stepwise aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 247 -> 325 s, shuffle 1.04 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.29 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 693 -> 600 s, shuffle 6.48 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.96 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 230 -> 299 s, shuffle 1.03 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.29 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -1,6 +1,8 @@
 """The shape of a change log, and the rules that say which of its rows are still to be read."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.positions import parse_position, position_text
@@ -32,9 +34,20 @@ def operation_counts() -> list[Column]:
     return [F.count_if(is_operation(code)).alias(name) for code, name in OPERATION_COUNTS.items()]
 
 
-def distinct_changes(changes: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each change once, with its key and only the further columns that are needed."""
-    return changes.select(*CHANGE_KEY, *columns).distinct()
+def distinct_changes(
+    changes: DataFrame, *columns: str | Column, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Each change once, with its key and only the further columns that are needed.
+
+    With ``sort_by``, copies are found by a sort that begins with those columns. Windows in that
+    order share the sort, and no hash table of the changes is held beside it.
+    """
+    needed = changes.select(*CHANGE_KEY, *columns)
+    if not sort_by:
+        return needed.distinct()
+    others = [name for name in needed.columns if name not in sort_by]
+    copy_no = F.row_number().over(Window.partitionBy(*sort_by, *others).orderBy(*sort_by))
+    return needed.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
 def show_positions(rows: DataFrame, *names: str) -> DataFrame:

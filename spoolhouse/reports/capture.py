@@ -26,6 +26,7 @@ from spoolhouse.operators.changes import (
 from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.intervals import range_join
 from spoolhouse.operators.joins import hold_if_small, lookup_join
+from spoolhouse.operators.partitions import gather, split_hot
 from spoolhouse.operators.timeline import Timeline, total_after, total_before
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
@@ -221,8 +222,29 @@ def cdc_cutover_check(spark: SparkSession, folder: Tables) -> DataFrame:
     return compare_successors(instances, changes)
 
 
-def summarize_transactions(changes: DataFrame) -> DataFrame:
-    """Each source transaction with the instances and records that it touched and its operations."""
+def _summarize_ordinary(changes: DataFrame) -> DataFrame:
+    """Transactions that fit a task, in one shuffle and one sort."""
+    gathered, record = gather(changes, ["start_lsn"]), [INSTANCE, "record_id"]
+    in_order = Window.partitionBy("start_lsn").orderBy(*record)
+    new_instance = F.isnull("prior") | ~F.col(INSTANCE).eqNullSafe(F.col("prior")[INSTANCE])
+    new_record = F.isnotnull("record_id") & ~F.struct(*record).eqNullSafe(F.col("prior"))
+    # With a struct among them, Spark takes the aggregates from the sorted rows, not by hash table.
+    latest = F.max(F.struct("commit_time"))["commit_time"]
+    return (
+        distinct_changes(gathered, "record_id", "commit_time", sort_by=["start_lsn", *record])
+        .withColumn("prior", F.lag(F.struct(*record)).over(in_order))
+        .groupBy("start_lsn")
+        .agg(
+            latest.alias("commit_time"),
+            F.count_if(new_instance).alias("instance_count"),
+            F.count_if(new_record).alias("record_count"),
+            *operation_counts(),
+        )
+    )
+
+
+def _summarize_bulk(changes: DataFrame) -> DataFrame:
+    """Transactions of any size, reduced step by step so that no task gets all rows of one."""
     latest = F.max("commit_time").alias("commit_time")
     return (
         distinct_changes(changes, "record_id", "commit_time")
@@ -234,10 +256,16 @@ def summarize_transactions(changes: DataFrame) -> DataFrame:
             F.count("*").alias("instance_count"),
             *[F.sum(name).alias(name) for name in ("record_count", *OPERATION_COUNTS.values())],
         )
-        .transform(show_positions, "start_lsn")
     )
 
 
+def summarize_transactions(changes: DataFrame) -> DataFrame:
+    """Each source transaction with the instances and records that it touched and its operations."""
+    split = split_hot(changes, ["start_lsn"])
+    summaries = _summarize_ordinary(split.ordinary).unionByName(_summarize_bulk(split.hot))
+    return show_positions(summaries, "start_lsn")
+
+
 def cdc_transaction_summary(spark: SparkSession, folder: Tables) -> DataFrame:
     """The accounting transactions, to audit bulk postings and those that span tables."""
     return summarize_transactions(load(spark, folder, "cdc_changes"))

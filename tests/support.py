@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from itertools import count
 from pathlib import Path
 
@@ -12,7 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from spoolhouse.operators import joins
+from spoolhouse.operators import joins, partitions
 from spoolhouse.sources.lake import LakeTable
 
 REGISTRY = """
@@ -49,6 +49,7 @@ def stopped_at(owner: object, name: str, call: int = 1, seen_as=Stop) -> Iterato
 def make_tiny_keys_hot(patch: pytest.MonkeyPatch) -> None:
     """Let a few dozen rows make a key hot, so that small tables take the paths meant for skew."""
     patch.setattr(joins, "MIN_ROWS_PER_PROBE", 3)
+    patch.setattr(partitions, "MIN_ROWS_OF_HOT_KEY", 20)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -56,9 +57,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Afterwards the list holds, for each stage of the block, the rows that it read from files."""
+    return _stage_counts(spark, "inputRecords")
+
+
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Afterwards the list holds, for each stage of the block, the rows that it got by shuffle."""
+    return _stage_counts(spark, "shuffleReadRecords")
+
+
+@contextmanager
+def _stage_counts(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -72,7 +82,7 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
     for stage in stages:
         # A long session forgets its skipped stages first, however recent. They read nothing.
         with suppress(Py4JJavaError):
-            counts.append(store.lastStageAttempt(stage).inputRecords())
+            counts.append(getattr(store.lastStageAttempt(stage), metric)())
     assert len(stages) - len(counts) <= sum(store.job(job).numSkippedStages() for job in jobs)
 
 
