@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spoolhouse.operators.dedupe import latest_per_key
+from spoolhouse.operators.partitions import gather, split_hot
+
 
 def postings(rows: DataFrame, entering: Column, leaving: Column, *kept: str) -> DataFrame:
     """The ``kept`` columns and the fields of each non-null state, with ``sign`` 1 or -1."""
@@ -20,6 +23,23 @@ def postings(rows: DataFrame, entering: Column, leaving: Column, *kept: str) ->
     return posted.select(*kept, "sign", "_state.*")
 
 
+def gather_versions(
+    versions: DataFrame, keys: Sequence[str], order_by: Sequence[str], period: str
+) -> DataFrame:
+    """Deal out ``versions``, a plain scan, so that one shuffle serves :func:`period_postings`.
+
+    On its own, that shuffles a row per key and period twice. Where this is less than shuffling the
+    versions once, they are left as they are. A hot key sends only its newest version per period.
+    """
+    key_periods = F.approx_count_distinct(F.xxhash64(*keys, period))
+    row_count, reduced_count = versions.agg(F.count("*"), key_periods).first()
+    split = split_hot(versions, keys, row_count)
+    if row_count - split.estimated_hot_rows > 2 * reduced_count:
+        return versions
+    newest_of_hot = latest_per_key(split.hot, [*keys, period], order_by)
+    return gather(split.ordinary.unionByName(newest_of_hot), keys)
+
+
 def period_postings(
     versions: DataFrame,
     keys: Sequence[str],

@@ -17,22 +17,23 @@ class Split(NamedTuple):
 
     hot: DataFrame
     ordinary: DataFrame
+    estimated_hot_rows: float
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> Split:
+def split_hot(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Split:
     """Set apart the keys that would fill much of a task in :func:`gather`, going by a sample.
 
     ``rows`` should be a plain scan. Every key, null or not, lies whole on one side, so the sample
     affects only the balance between tasks. It is counted on the executors, and only the hot keys
     reach the caller. Without any, Spark drops the hot side and all built on it from the plan.
     """
-    total = rows.count()
+    total = rows.count() if row_count is None else row_count
     hot_size = max(_TASK_SHARE_OF_HOT_KEY * total / _task_count(rows), MIN_ROWS_OF_HOT_KEY)
     key, fraction = F.xxhash64(*keys), _DRAWS_OF_HOT_KEY / hot_size
     drawn = rows.select(key.alias("key")).sample(fraction=fraction, seed=1).groupBy("key").count()
     draws = dict(drawn.where(F.col("count") >= _DRAWS_OF_HOT_KEY).collect())
     is_hot = key.isin(list(draws))
-    return Split(rows.where(is_hot), rows.where(~is_hot))
+    return Split(rows.where(is_hot), rows.where(~is_hot), sum(draws.values()) / fraction)
 
 
 def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

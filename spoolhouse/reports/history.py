@@ -23,7 +23,7 @@ from spoolhouse.operators.changes import (
     show_positions,
 )
 from spoolhouse.operators.joins import lookup_join
-from spoolhouse.operators.ledger import period_postings, postings, running_total
+from spoolhouse.operators.ledger import gather_versions, period_postings, postings, running_total
 from spoolhouse.operators.normalize import text_columns
 from spoolhouse.operators.timeline import Timeline, following, previous, total_before
 from spoolhouse.reports.inputs import load
@@ -168,8 +168,12 @@ def month_end_balances(changes: DataFrame) -> DataFrame:
     """
     dated = changes.select("*", month_start(F.col("commit_time")).alias("month"), _cents())
     values = ["operation", INSTANCE, "job_no", "cents"]
+    # The values decide between rows that tie in their order, as they do in the postings.
+    precedence = [*CHANGE_ORDER, "job_no", "cents"]
+    needed = dated.select(*RECORD_KEY, "month", *precedence)
+    versions = gather_versions(needed, RECORD_KEY, precedence, "month")
     balances = (
-        period_postings(dated, RECORD_KEY, CHANGE_ORDER, "month", values)
+        period_postings(versions, RECORD_KEY, CHANGE_ORDER, "month", values)
         .where(~is_operation(DELETE))
         .groupBy(*_JOB, "month")
         .agg(F.sum("sign").alias("records"), F.sum(F.col("sign") * F.col("cents")).alias("cents"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolhouse.functions.positions import format_position
-from spoolhouse.reports import capture
+from spoolhouse.reports import capture, history
 from tests.feeds import DELETE, INSERT, UPDATE
 from tests.support import in_order, plan_of, position, rows_of, shuffled_rows
 
@@ -84,3 +84,32 @@ def test_transaction_summary_keeps_nulls_and_rows_that_share_a_key(odd_log):
         for start, rows in transactions.items()
     ]
     assert rows_of(capture.summarize_transactions(odd_log)) == in_order(expected)
+
+
+@pytest.mark.parametrize("record", ["id % 40000", "IF(id % 5 = 0, 0, id % 40000)"])
+def test_month_end_balances_shuffle_each_change_once_at_most(spark, record):
+    with shuffled_rows(spark) as counts:
+        history.month_end_balances(long_log(spark, record=record)).collect()
+    assert sum(counts) < 1.05 * ROWS
+
+
+@pytest.mark.parametrize("record, share", [("id % 1000", 0.1), ("IF(id % 5 = 0, id, 0)", 0.25)])
+def test_month_end_balances_reduce_busy_records_before_the_shuffle(spark, record, share):
+    with shuffled_rows(spark) as counts:
+        history.month_end_balances(long_log(spark, record=record)).collect()
+    assert sum(counts) < share * ROWS
+
+
+def test_month_end_balances_keep_nulls_late_rows_and_ties(odd_log):
+    rows, amounts = odd_log.collect(), defaultdict(list)
+    for time in {row.commit_time for row in rows} - {None}:
+        versions = defaultdict(list)
+        for instance, *order, committed, record, job, cents in rows:
+            if committed is None or committed <= time:
+                versions[instance, record].append((*order, job, cents or 0))
+        for (instance, _), known in versions.items():
+            *_, operation, job, cents = in_order(known)[-1]
+            if operation not in (None, DELETE):
+                amounts[time.date().replace(day=1), instance, job].append(cents)
+    expected = [(*key, len(cents), sum(cents)) for key, cents in amounts.items()]
+    assert rows_of(history.month_end_balances(odd_log)) == in_order(expected)

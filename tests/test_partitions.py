@@ -14,6 +14,7 @@ def test_a_hot_key_is_set_apart_whole_and_the_rest_is_dealt_evenly(spark, hot_ke
     key = F.when(F.col("id") % 5 == 0, F.lit(hot_key)).otherwise(F.col("id"))
     split = split_hot(spark.range(ROWS, numPartitions=4).select(key.alias("key")), ["key"])
     assert rows_of(split.hot.groupBy("key").count()) == [(hot_key, ROWS // 5)]
+    assert split.estimated_hot_rows == pytest.approx(ROWS / 5, rel=0.2)
 
     tasks = gather(split.ordinary, ["key"]).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tasks.collect()]
