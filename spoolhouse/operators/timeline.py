Plan a backfill from one shuffle of the change log

Symptom: cdc_backfill_plan wrote and read 33 MB of shuffle for a change log of 24 MB, although it needs only the four key columns.
Evidence: Nearly every instance is a hot key, so the log was scanned, shuffled and counted twice: for the running totals within each slice (17 MB) and again for the slices' own totals (16 MB).
Fix: Store the counted transactions once in a working table and take both totals from it. The table goes to spark.checkpoint.dir, which this report now needs on a cluster, and is removed as soon as the plan is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 293 -> 258 s, shuffle 0.32 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 705 -> 587 MB; at 6 GB of input CPU 814 -> 691 s, shuffle 1.94 -> 0.97 GB, spill 1.04 -> 0.61 GB, read 1.10 -> 1.15 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 2752 -> 2449 MB; with hot keys, at 1 GB of input CPU 307 -> 271 s, shuffle 0.32 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 587 MB.

@@ -17,6 +17,7 @@ from spoolhouse.operators.dedupe import earliest_per_key, has_key, latest_per_ke
 from spoolhouse.operators.intervals import with_rank
 from spoolhouse.operators.joins import MIN_PROBES_OF_HOT_KEY, equi_join, probe
 from spoolhouse.sources.control import control_frame
+from spoolhouse.sources.scratch import Scratch
 
 _SLICE, _IS_CUT = "_slice", "_is_cut"
 
@@ -117,13 +118,22 @@ class Timeline:
     def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
-    def annotate(self, **measures: Measure) -> Self:
-        """Add one column per measure. Annotating again needs no further shuffle."""
-        inputs = self.rows.withColumns({name: m.value for name, m in measures.items()})
+    def annotate(self, scratch: Scratch | None = None, /, **measures: Measure) -> Self:
+        """Add one new column per measure. Annotating again needs no further shuffle.
+
+        The rows of cut keys are scanned and shuffled a second time for the slice summaries. Where
+        they are most of the table, pass ``scratch`` to the last annotation. The reduced rows are
+        then stored there once for both uses, and the result can be read as long as it exists.
+        """
+        values = {name: m.value for name, m in measures.items()}
+        inputs = self.rows.withColumns(values)
         within = Window.partitionBy(*self._slice).orderBy(*self.order)
         inside = inputs.withColumns({name: m.over(name, within) for name, m in measures.items()})
         if not self.is_sliced:
             return replace(self, rows=inside)
+        if scratch is not None:
+            inside = scratch.store(inside)
+            inputs = inside.withColumns(values)
 
         position = F.struct(*self.order)
         summaries = (

@@ -30,6 +30,7 @@ from spoolhouse.operators.partitions import gather, split_hot
 from spoolhouse.operators.timeline import Timeline, total_after, total_before
 from spoolhouse.reports.inputs import load
 from spoolhouse.sources.folders import Tables
+from spoolhouse.sources.scratch import Scratch
 
 
 def backlog(instances: DataFrame, watermarks: DataFrame, changes: DataFrame) -> DataFrame:
@@ -130,24 +131,26 @@ def cdc_window_audit(spark: SparkSession, folder: Tables) -> DataFrame:
 
 
 def plan_backfill(changes: DataFrame, windows: int = 16) -> DataFrame:
-    """Up to ``windows`` position ranges of similar size per instance, with whole transactions."""
-    size = F.col("size")
-    transactions = (
-        Timeline.of(changes.select(*CHANGE_KEY), [INSTANCE], ["start_lsn"])
-        .aggregate(F.count_distinct("seqval", "operation").alias("size"))
-        .annotate(earlier=total_before(size), later=total_after(size))
-    )
+    """Up to ``windows`` position ranges of similar size per instance, with whole transactions.
+
+    Instances are few, so nearly all are hot keys. Their transactions are held in a working table
+    until the plan is made, which saves shuffling the log a second time.
+    """
+    spark, size = changes.sparkSession, F.col("size")
     window_no = F.expr(f"int({windows} * earlier DIV (earlier + size + later)) + 1")
-    return (
-        transactions.rows.groupBy(INSTANCE, window_no.alias("window_no"))
-        .agg(
+    with Scratch(spark, "transactions") as scratch:
+        transactions = (
+            Timeline.of(changes.select(*CHANGE_KEY), [INSTANCE], ["start_lsn"])
+            .aggregate(F.count_distinct("seqval", "operation").alias("size"))
+            .annotate(scratch, earlier=total_before(size), later=total_after(size))
+        )
+        plan = transactions.rows.groupBy(INSTANCE, window_no.alias("window_no")).agg(
             F.min("start_lsn").alias("from_lsn"),
             F.max("start_lsn").alias("to_lsn"),
             F.count("*").alias("transaction_count"),
             F.sum(size).alias("change_count"),
         )
-        .transform(show_positions, "from_lsn", "to_lsn")
-    )
+        return Scratch(spark, "backfill").store(show_positions(plan, "from_lsn", "to_lsn"))
 
 
 def cdc_backfill_plan(spark: SparkSession, folder: Tables) -> DataFrame:

@@ -1,15 +1,15 @@
 """Reports over the whole change log shuffle it once, and stay right on hot keys and odd rows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spoolhouse.functions.positions import format_position
 from spoolhouse.reports import capture, history
+from spoolhouse.sources import scratch
 from tests.feeds import DELETE, INSERT, UPDATE
 from tests.support import in_order, plan_of, position, rows_of, shuffled_rows
 
@@ -113,3 +113,32 @@ def test_month_end_balances_keep_nulls_late_rows_and_ties(odd_log):
                 amounts[time.date().replace(day=1), instance, job].append(cents)
     expected = [(*key, len(cents), sum(cents)) for key, cents in amounts.items()]
     assert rows_of(history.month_end_balances(odd_log)) == in_order(expected)
+
+
+def test_backfill_plan_shuffles_each_change_once(spark):
+    with shuffled_rows(spark) as counts:
+        capture.plan_backfill(long_log(spark)).collect()
+    assert ROWS <= sum(counts) < 1.05 * ROWS
+
+
+def test_backfill_plan_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    plan = capture.plan_backfill(long_log(spark))
+    assert [path.name.split("-")[0] for path in tmp_path.iterdir()] == ["backfill"]
+    assert sum(row.change_count for row in plan.collect()) == ROWS
+
+
+def test_backfill_plan_keeps_null_groups_and_counts_each_ordered_change_once(odd_log):
+    sizes, windows = defaultdict(Counter), defaultdict(Counter)
+    for instance, start, *order in in_order({row[:4] for row in odd_log.collect()}):
+        sizes[instance][shown(start)] += None not in order
+    for instance, transactions in sizes.items():
+        earlier = 0
+        for start, size in transactions.items():
+            windows[instance, 16 * earlier // transactions.total() + 1][start] = size
+            earlier += size
+    expected = []
+    for key, transactions in windows.items():
+        known = [start for start in transactions if start] or [None]
+        expected.append((*key, known[0], known[-1], len(transactions), transactions.total()))
+    assert rows_of(capture.plan_backfill(odd_log)) == in_order(expected)
